@@ -15,6 +15,8 @@ _QUERY_MODULES = (
     "duebook.plans.reports.queries",
     "duebook.plans.history.queries",
     "duebook.plans.accounting.queries",
+    "duebook.plans.models.queries",
+    "duebook.streaming.queries",
     "duebook.plans.snapshot.steps",
 )
 

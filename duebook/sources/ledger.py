@@ -4,6 +4,8 @@ A ledger in normal form is called `charges` throughout the library. In place of
 `realpaiddate` it has `due_day`, `paid_day` and `paid_time`, and its `repaymonth` is text.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -46,6 +48,12 @@ def scheduled_instalments(charges: DataFrame, rules: Rules = DEFAULT_RULES) -> D
     return charges.where(has_type(rules.instalment) & placed)
 
 
+def charges_as_of(charges: DataFrame, day: date) -> DataFrame:
+    """The charges with every payment after the given day undone."""
+    in_time = F.col("paid_day") <= day
+    return charges.withColumns({n: F.when(in_time, F.col(n)) for n in ("paid_day", "paid_time")})
+
+
 def _local_time(schedule: DataFrame, name: str) -> Column:
     if isinstance(schedule.schema[name].dataType, StringType):
         return parse_time(F.col(name))
