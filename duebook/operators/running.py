@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.operators.skew import split_hot
+from duebook.operators.skew import shuffle_partitions, split_hot
 from duebook.sources.scratch import materialize
 
 # `accumulate` or `accumulate_in_ranges`, which take the same arguments and give the same rows.
@@ -67,7 +67,9 @@ def accumulate_in_ranges(
     """
     in_ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(in_ranges, "ranges")
-    within = accumulate(ranged, ["_range", *by], order, **columns)
+    # Left to hash the range numbers, Spark would give some tasks several ranges and others none.
+    one_per_task = ranged.repartitionById(shuffle_partitions(rows), "_range")
+    within = accumulate(one_per_task, ["_range", *by], order, **columns)
 
     # Only the first group of a range can have begun earlier, so this is one row per range at most.
     carried = F.broadcast(_carried_in(ranged, by, columns))

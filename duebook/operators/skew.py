@@ -63,14 +63,18 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks over which the session of `rows` spreads a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the hot keys, each with the number of slices that it needs.
 
     Hashing makes null a key like any other, and a collision merely treats one more key as hot.
     """
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    most_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
     slices = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_slices))
     return (
         rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))

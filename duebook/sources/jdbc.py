@@ -91,14 +91,14 @@ def replace_rows(
     staging = target.beside(uuid4().hex[:8]).table
     try:
         write_jdbc(rows, target.url, staging, target.properties)
-        with _connect(rows.sparkSession, target) as database:
+        with connect(rows.sparkSession, target) as database:
             if not database.has_table(target.table):
                 database.create_table(target.table, types, key)
             # Spark stages text in Derby as CLOB, which cannot be compared.
             casts = {name: types[name] for name in text_widths if target.dialect == "derby"}
             database.copy_over(staging, target.table, casts)
     finally:
-        with _connect(rows.sparkSession, target) as database:
+        with connect(rows.sparkSession, target) as database:
             if database.has_table(staging):
                 database.execute(f"DROP TABLE {staging}")
 
@@ -111,7 +111,7 @@ def _column_types(schema: StructType, widths: Mapping[str, int], dialect: str) -
     return {f.name: texts.get(f.name) or known[f.dataType.simpleString()] for f in schema}
 
 
-class _Database:
+class Database:
     """The few statements that Spark's JDBC source cannot issue. No rows pass through here."""
 
     def __init__(self, connection: JavaObject):
@@ -169,11 +169,12 @@ class _Database:
 
 
 @contextmanager
-def _connect(spark: SparkSession, target: JdbcTarget) -> Iterator[_Database]:
+def connect(spark: SparkSession, target: JdbcTarget) -> Iterator[Database]:
+    """A connection to the target's database, for statements other than bulk reads and writes."""
     java = spark._jvm.java
     properties = java.util.Properties()
     for name, value in target.properties.items():
         properties.setProperty(name, value)
     with closing(java.sql.DriverManager.getConnection(target.url, properties)) as connection:
         connection.setAutoCommit(False)
-        yield _Database(connection)
+        yield Database(connection)

@@ -13,6 +13,15 @@ from duebook.sources.schemas import PARTNER_PLAN, PARTNER_TERMS, TABLES
 RUN_DAY = date(2020, 3, 15)
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
 
+_PARSERS = {
+    "long": int,
+    "integer": int,
+    "string": str,
+    "decimal": Decimal,
+    "date": date.fromisoformat,
+    "timestamp_ntz": datetime.fromisoformat,
+}
+
 _FLEET = 7
 _REGISTER_DAYS = [date(2019, 12, 31), date(2020, 2, 29), date(2020, 3, 14), RUN_DAY]
 _ODD_CODES = ["", " C3", "c3", "C4 ", "贷款5", "𠀀" * 20, "X" * 21, "SKIP", "skip"]
@@ -39,6 +48,17 @@ def write_table(path, name, rows):
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), path)
 
 
+def rows_of(table, text):
+    """Rows from a text table: a line of column names, then a line per row, with - for null."""
+    names, *lines = [line.split("#")[0].split() for line in text.strip().splitlines()]
+    schema = TABLES[table] if isinstance(table, str) else table
+    parsers = [_PARSERS[schema[name].dataType.typeName()] for name in names]
+    return [
+        {name: None if cell == "-" else parse(cell) for name, parse, cell in zip(names, parsers, line)}
+        for line in lines
+    ]
+
+
 def messy_tables(seed):
     """A book dense with boundary days, nulls, repeats, hot keys and extreme amounts."""
     rng = random.Random(seed)

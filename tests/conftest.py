@@ -8,6 +8,9 @@ from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.books import messy_tables, write_book
 from tests.support import session_settings
 
+# On small tables the JVM's optimising compiler costs more time than it saves.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,7 +21,8 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home}")
+        .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {_QUICK_START}")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         # Clocks change in this zone a week before the run day, so any use of it shows in results.
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -2,12 +2,20 @@
 
 import math
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook import crosscheck
 from duebook.sources.schemas import TABLES
 
+STOP = "stopped for the test"
+
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -38,6 +46,33 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def frame(spark, schema, rows):
+    """A DataFrame of `rows`, given as dicts, with a source table's schema or any other."""
+    schema = TABLES[schema] if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def failing(rows):
+    """The same rows, except that any job that reads them stops."""
+    return rows.where(F.raise_error(F.lit(STOP)).isNull())
+
+
+@contextmanager
+def stopping(owner, method, on_call, after=False):
+    """Expect the enclosed job to stop just before, or just after, the given call of a method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def interrupted(*args, **kwargs):
+        stops = next(calls) == on_call
+        result = original(*args, **kwargs) if after or not stops else None
+        if stops:
+            raise RuntimeError(STOP)
+        return result
+
+    with patch.object(owner, method, interrupted), pytest.raises(Exception, match=STOP):
+        yield
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
