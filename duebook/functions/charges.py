@@ -11,7 +11,8 @@ from duebook.rules import Rules
 
 def has_type(paytypes: Sequence[int]) -> Column:
     """Whether the charge is of one of the given kinds."""
-    return F.col("paytype").isin(list(paytypes))
+    listed = ", ".join(f"{paytype:d}" for paytype in paytypes)
+    return F.expr(f"paytype IN ({listed})" if listed else "false")
 
 
 def in_regular_term() -> Column:
@@ -34,9 +35,14 @@ def is_upcoming(run_day: date) -> Column:
     return F.col("due_day") >= run_day
 
 
+def is_billed(run_day: date, month: str = "repaymonth") -> Column:
+    """Whether the charge's billing month has begun. Months are compared as text."""
+    return F.col(month) <= f"{run_day:%Y%m}"
+
+
 def is_matured(run_day: date) -> Column:
-    """Whether the charge fell due before the run day and its billing month has begun."""
-    return (F.col("due_day") < run_day) & (F.col("repaymonth") <= f"{run_day:%Y%m}")
+    """Whether the charge fell due before the run day and has been billed."""
+    return (F.col("due_day") < run_day) & is_billed(run_day)
 
 
 def is_past_due(run_day: date) -> Column:

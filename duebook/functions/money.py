@@ -6,6 +6,7 @@ aggregations add whole cents instead, as two 64-bit integers per sum: one for th
 one for the low bits, so that even billions of the largest possible amounts do not overflow.
 """
 
+from collections.abc import Mapping
 from decimal import Decimal
 from functools import reduce
 from operator import add
@@ -18,6 +19,7 @@ TOTAL = "decimal(28,2)"
 
 _CENT = Decimal("0.01")
 _LOW_BITS = 30
+_HIGH_UNIT = 2**_LOW_BITS * _CENT
 
 
 def zero() -> Column:
@@ -52,40 +54,44 @@ def to_cents(amount: Column | str) -> Column:
     return (_column(amount) * 100).cast("long")
 
 
-def sum_cents(cents: Column) -> Column:
-    """Aggregate: the sum of `cents` as a total; null if every value is null."""
-    return _from_halves(*map(F.sum, _halves(cents)))
-
-
 def total_cents(cents: Column) -> Column:
     """Aggregate: the sum of `cents` as a total; 0 if every value is null."""
-    return or_zero(sum_cents(cents))
+    high, low = map(F.sum, _halves(cents))
+    return or_zero(high * _HIGH_UNIT + low * _CENT).cast(TOTAL)
 
 
-def subtotal_names(name: str) -> tuple[str, str]:
-    """The two columns in which `subtotal` keeps the sum called `name`."""
-    return f"{name}_high", f"{name}_low"
+def half_names(*names: str) -> list[str]:
+    """The columns in which `split_cents` keeps the named amounts."""
+    return [f"{name}_{half}" for name in names for half in ("high", "low")]
 
 
-def subtotal(name: str, cents: Column) -> list[Column]:
-    """Aggregates: the sum of `cents`, left as integers for a later `sum_subtotals`."""
-    return [F.sum(half).alias(part) for half, part in zip(_halves(cents), subtotal_names(name))]
+def split_cents(amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """Each named number of cents as two columns, which can be summed in any number of steps."""
+    halves = [half for cents in amounts.values() for half in _halves(cents)]
+    return dict(zip(half_names(*amounts), halves))
 
 
-def sum_subtotals(name: str, where: Column | None = None) -> Column:
-    """Aggregate: the total of the subtotals called `name` over the rows that pass `where`."""
-    halves = [F.col(part) for part in subtotal_names(name)]
-    if where is not None:
-        halves = [F.when(where, half) for half in halves]
-    return _from_halves(*map(F.sum, halves)).alias(name)
+def subtotals(*names: str) -> list[Column]:
+    """Aggregates: the sums of split amounts, still split."""
+    return [F.expr(f"sum({half}) AS {half}") for half in half_names(*names)]
 
 
-def _halves(cents: Column) -> tuple[Column, Column]:
-    return F.shiftright(cents, _LOW_BITS), cents.bitwiseAND(2**_LOW_BITS - 1)
+def grand_totals(*names: str, where: str | None = None) -> list[Column]:
+    """Aggregates: the sums of split amounts as totals; null if no row has a value.
 
+    `where` names a boolean column that selects the rows.
+    """
+    selected = f" FILTER (WHERE {where})" if where else ""
 
-def _from_halves(high: Column, low: Column) -> Column:
-    return (high * (2**_LOW_BITS * _CENT) + low * _CENT).cast(TOTAL)
+    def joined(name: str) -> Column:
+        high, low = (f"sum({half}){selected}" for half in half_names(name))
+        return F.expr(f"CAST({high} * {_HIGH_UNIT} + {low} * {_CENT} AS {TOTAL}) AS {name}")
+
+    return [joined(name) for name in names]
+
+
+def _halves(cents: Column) -> tuple[Column, Column]:
+    return F.shiftright(cents, _LOW_BITS), cents.bitwiseAND(2**_LOW_BITS - 1)
 
 
 def _column(value: Column | str) -> Column:

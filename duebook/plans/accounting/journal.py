@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.charges import is_unpaid
@@ -28,8 +28,9 @@ def running_balance(charges: DataFrame, run_day: date) -> DataFrame:
         is_credit = F.col("side") == 1
         signed = F.when(is_credit, -F.col("amount")).otherwise(F.col("amount"))
         order = ["entry_day", "side", "chargeid"]
+        sides = F.posexplode(F.array("due_day", "paid_day")).alias("side", "entry_day")
         entries = (
-            rows.select("*", F.posexplode(F.array("due_day", "paid_day")).alias("side", "entry_day"))
+            rows.select("*", sides)
             .where(F.col("entry_day") <= run_day)
             .groupBy("applyid", *order)
             .agg(total(signed).alias("entry_amount"))
@@ -64,14 +65,18 @@ def monetary_unit_sample(
         .groupBy("chargeid")
         .agg(F.min("applyid").alias("applyid"), total("amount").alias("book_value"))
     )
-    laid_out = accumulate_in_ranges(items, [], ["chargeid"], running_value=running_sum("book_value"))
-    points_to_end, points_to_start = (
-        F.expr(f"({position} + {interval - first_point}) div {interval}")
-        for position in ("running_value", "running_value - book_value")
-    )
+    lined = accumulate_in_ranges(items, [], ["chargeid"], running_value=running_sum("book_value"))
+
+    def points_up_to(position: str) -> Column:
+        shifted = f"({position} + {interval - first_point})"
+        # Dividing decimals is slow, so it is left to totals that do not fit an integer.
+        quick = f"try_cast({shifted} AS BIGINT) div {interval}"
+        return F.expr(f"coalesce({quick}, {shifted} div {interval})")
+
+    n_hits = points_up_to("running_value") - points_up_to("running_value - book_value")
     return (
-        laid_out.withColumn("running_value", F.col("running_value").cast(TOTAL))
-        .withColumn("n_hits", points_to_end - points_to_start)
+        lined.withColumn("running_value", F.col("running_value").cast(TOTAL))
+        .withColumn("n_hits", n_hits)
         .where(F.col("n_hits") > 0)
     )
 

@@ -51,11 +51,11 @@ def principal_roll_forward(
         total(signed).alias("net"),
         *[total("amount", shown == name).alias(name) for name in ("added", *_REPAYMENTS)],
     )
-    opening = F.col("closing") - F.col("added") + plus(*_REPAYMENTS)
+    opening = (F.col("closing") - F.col("added") + plus(*_REPAYMENTS)).cast(TOTAL)
     return (
         in_every_month(months, "book_month", first_month, last_month_end)
         .withColumn("closing", F.sum("net").over(series_up_to("book_month")).cast(TOTAL))
-        .select("book_month", opening.cast(TOTAL).alias("opening"), "added", *_REPAYMENTS, "closing")
+        .select("book_month", opening.alias("opening"), "added", *_REPAYMENTS, "closing")
     )
 
 
@@ -74,8 +74,8 @@ def interest_accrual(instalments: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
     )
 
     month = F.col("book_month")
-    days_in_month = F.datediff(F.least("due_day", F.last_day(month)), F.greatest("first_day", month))
-    share = (days_in_month + 1) / (F.datediff("due_day", "first_day") + 1)
+    since, until = F.greatest("first_day", month), F.least("due_day", F.last_day(month))
+    share = (F.datediff(until, since) + 1) / (F.datediff("due_day", "first_day") + 1)
     # A contract's periods adjoin, so it is counted in the first of them that touches the month.
     counted_before = F.col("previous_due") >= month
     every_month = F.explode(F.sequence(F.lit(0), months_apart("due_day", "first_day")))

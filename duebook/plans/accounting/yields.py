@@ -16,10 +16,11 @@ def contract_yield(charges: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     """Each contract's monthly internal rate of return, taking term k to be k months out."""
     planned = has_type(rules.instalment) & in_regular_term() & (F.col("amount") > 0)
     term = F.struct("seqno", F.col("cash").cast("double").alias("cash"))
+    capital = total("amount", has_type(rules.capital))
     return (
         charges.where(planned & F.isnotnull("applyid"))
         .groupBy("applyid", "seqno")
-        .agg(total("amount").alias("cash"), total("amount", has_type(rules.capital)).alias("capital"))
+        .agg(total("amount").alias("cash"), capital.alias("capital"))
         .groupBy("applyid")
         .agg(
             total("capital").alias("financed"),

@@ -17,7 +17,8 @@ def daily_arrears(instalments: DataFrame, first_day: date, last_day: date) -> Da
     counts while its own running number of spells is above 0.
     """
     spells = _spells(instalments, last_day).where(F.col("last_day") >= first_day)
-    starts = F.struct(F.greatest("first_day", F.lit(first_day)).alias("day"), F.lit(1).alias("sign"))
+    start_day = F.greatest("first_day", F.lit(first_day))
+    starts = F.struct(start_day.alias("day"), F.lit(1).alias("sign"))
     ends = F.struct(F.date_add("last_day", 1).alias("day"), F.lit(-1).alias("sign"))
     per_contract = (
         spells.select("applyid", "amount", F.inline(F.array(starts, ends)))

@@ -13,9 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.book import Book
+from duebook.functions.dates import clock_micros
+from duebook.functions.money import to_cents
+from duebook.sources.schemas import DAY, ID, MONEY, NUMBER, TIME
 
 EXPORTS = ("contracts", "repay_schedule", "partner_plan", "partner_terms")
 
+_AS_NUMBER = {ID: F.col, NUMBER: F.col, MONEY: to_cents, DAY: F.unix_date, TIME: clock_micros}
+
 
 def load_source_tables(book: Book, database: str, folder: str) -> dict[str, DataFrame]:
     """Store the book's four exports as tables of `database`, and return these by name.
@@ -45,22 +50,36 @@ def replace_register_day(contracts: DataFrame, day: date, database: str, folder:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, nulls and distinct values in every column of every table."""
-    return reduce(DataFrame.union, [_profile(name, rows) for name, rows in tables.items()])
-
+    """The exact numbers of rows, nulls and distinct values in every column of every table.
 
-def _profile(table_name: str, rows: DataFrame) -> DataFrame:
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.count_distinct(name).alias("n_distinct"),
+    Each column is scanned on its own, which in Parquet reads no byte twice. Several distinct counts
+    in one aggregation would instead copy each whole row once for every column.
+    """
+    columns = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    cells = [_cells(tables[table], name, n) for n, (table, name) in enumerate(columns)]
+    is_null = F.isnull("number") & F.isnull("text")
+    counts = (
+        reduce(DataFrame.union, cells)
+        .groupBy("position", "number", "text")
+        .count()
+        .groupBy("position")
+        .agg(
+            F.sum("count").alias("n_rows"),
+            F.sum(F.when(is_null, F.col("count"))).alias("n_null"),
+            F.count_if(~is_null).alias("n_distinct"),
         )
-        for name in rows.columns
-    ]
-    figures = rows.agg(F.array(*per_column).alias("figures"))
-    return figures.select(F.lit(table_name).alias("table_name"), F.inline("figures"))
+    )
+    names = counts.sparkSession.tvf.posexplode(F.lit([list(column) for column in columns]))
+    names = names.selectExpr("pos AS position", "col[0] AS table_name", "col[1] AS column_name")
+    return names.join(counts, "position", "left").drop("position").fillna(0)
+
+
+def _cells(rows: DataFrame, name: str, position: int) -> DataFrame:
+    """A column's values under its `position`, as a `number` if possible and else as `text`."""
+    as_number = _AS_NUMBER.get(rows.schema[name].dataType)
+    number, text = (as_number(name), F.lit(None)) if as_number else (F.lit(None), F.col(name))
+    cells = rows.select(F.lit(position), number.cast("long"), text.cast("string"))
+    return cells.toDF("position", "number", "text")
 
 
 def _new(folder: str, name: str) -> str:

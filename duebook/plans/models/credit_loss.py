@@ -133,6 +133,7 @@ def term_cash_flows(
         F.when(is_open_on(month_end), cents).alias("outstanding"),
     )
     owed = plus("termnomprin", "termnomint", "termovdprin", "termovdint")
+    settled = F.col("status").eqNullSafe(rules.settled_status)
     partner = partner_terms.where(F.col("termno") > 0).select(
         F.lit(PARTNER).alias("branch"),
         "applyid",
@@ -140,7 +141,7 @@ def term_cash_flows(
         F.col("termenddate").alias("due_day"),
         to_cents(plus(owed, "paidprinbal", "paidintbal")).alias("cash"),
         to_cents(plus("termnomprin", "termovdprin", "paidprinbal")).alias("capital"),
-        F.when(~F.col("status").eqNullSafe(rules.settled_status), to_cents(owed)).alias("outstanding"),
+        F.when(~settled, to_cents(owed)).alias("outstanding"),
     )
     sums = [total_cents(F.col(name)).alias(name) for name in ("cash", "capital", "outstanding")]
     return (

@@ -76,7 +76,7 @@ def _features() -> Column:
 
 
 def _fit(training: DataFrame) -> Column:
-    """The fitted model as an expression over `features`, so that scoring stays in generated code."""
+    """The fitted model as an expression over `features`, which scores without leaving SQL."""
     target = F.col("target")
     n_examples, n_positive = training.agg(F.count("*"), F.coalesce(F.sum(target), F.lit(0))).first()
     if not 0 < n_positive < n_examples:

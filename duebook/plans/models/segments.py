@@ -44,7 +44,7 @@ def repayment_segments(
     model = KMeans(k=n_segments, maxIter=50, tol=0.01, seed=1).fit(points)
     candidates = [
         F.struct(
-            sum((value - float(mean)) ** 2 for value, mean in zip(scaled, centre)).alias("distance"),
+            sum((x - float(mean)) ** 2 for x, mean in zip(scaled, centre)).alias("distance"),
             F.lit(segment).alias("segment"),
         )
         for segment, centre in enumerate(sorted(model.clusterCenters(), key=sum))

@@ -60,7 +60,7 @@ class RollModel:
 
 
 def lifetime_default_rates(roll_rates: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
-    """For each bucket that has moves, its chance of default within 1 to `months` months and ever."""
+    """For each bucket with moves, its chance of default within 1 to `months` months and ever."""
     model = RollModel.fit(roll_rates)
     n_moves = model.moves.sum(axis=1)
     moving = np.flatnonzero(n_moves)

@@ -16,7 +16,12 @@ from duebook.sources.schemas import COUNT, DAY, ID, NUMBER, SUM, TEXT, TIME, col
 from duebook.sources.versioned import FileFormat, VersionedTable
 
 FUNDER_STATEMENT = columns(
-    fininstid=NUMBER, applyid=ID, applycd=TEXT, remark=TEXT, unpaid_principal=SUM, unpaid_interest=SUM
+    fininstid=NUMBER,
+    applyid=ID,
+    applycd=TEXT,
+    remark=TEXT,
+    unpaid_principal=SUM,
+    unpaid_interest=SUM,
 )
 
 STATEMENT_TERM = columns(
@@ -34,7 +39,12 @@ _LOSSLESS_CSV = FileFormat(
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },
-    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": uuid4().hex, "mode": "FAILFAST"},
+    read_options={
+        **_CSV_DIALECT,
+        "multiLine": "true",
+        "nullValue": uuid4().hex,
+        "mode": "FAILFAST",
+    },
 )
 
 # Spark's default time format stops at milliseconds.

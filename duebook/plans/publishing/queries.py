@@ -28,7 +28,8 @@ def conform_output(spark: SparkSession, data_dir: str, settings: Settings = PINN
 def write_jdbc(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Copy the whole snapshot, bad ids included, to a keyless table beside the reporting table."""
     copy = _reporting_table(Book(spark, data_dir, settings)).beside("unchecked")
-    jdbc.write_jdbc(conform_output(spark, data_dir, settings), copy.url, copy.table, copy.properties)
+    rows = conform_output(spark, data_dir, settings)
+    jdbc.write_jdbc(rows, copy.url, copy.table, copy.properties)
     return jdbc.read_jdbc(spark, copy, nightly.PUBLISHED)
 
 

@@ -39,9 +39,10 @@ class GuardedSnapshot:
         accepted = offenders.isEmpty()
         if accepted:
             self.table.commit(snapshot.withColumn("run_day", F.lit(run_day)))
-            offenders = offenders.agg(F.min("applyid").alias("applyid"), F.count("*").alias("n_rows"))
-        verdict = F.lit("accepted" if accepted else "refused")
-        self.verdicts.commit(offenders.withColumns({"run_day": F.lit(run_day), "verdict": verdict}))
+            record = offenders.agg(F.count("*").alias("n_rows"), F.lit("accepted").alias("verdict"))
+        else:
+            record = offenders.withColumn("verdict", F.lit("refused"))
+        self.verdicts.commit(record.withColumn("run_day", F.lit(run_day)).to(VERDICTS))
         return accepted
 
 
@@ -80,7 +81,9 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         for name in sorted(SNAPSHOT.names)
     ]
     kind = (
-        F.when(F.isnull("old_row"), "insert").when(F.isnull("new_row"), "delete").otherwise("update")
+        F.when(F.isnull("old_row"), "insert")
+        .when(F.isnull("new_row"), "delete")
+        .otherwise("update")
     )
     return (
         old_rows.join(new_rows, "applyid", "full")

@@ -96,7 +96,7 @@ def _with_median(rows: DataFrame) -> DataFrame:
 def _with_median_of_hot_groups(rows: DataFrame) -> DataFrame:
     """Add `n_peers` and `median_amount` without bringing any group into one task.
 
-    The two tables that are broadcast have one row per hot group, of which there is a bounded number.
+    The two broadcast tables have one row per hot group, and `split_hot` bounds their number.
     """
     histogram = rows.groupBy(*_PEERS, "amount").count()
     cumulative = accumulate_in_ranges(histogram, _PEERS, ["amount"], n_up_to=running_sum("count"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from duebook.operators.keys import key_violations
 from duebook.operators.skew import lookup_join
@@ -10,7 +9,7 @@ from duebook.sources.schemas import LEDGER, TEXT, columns
 from duebook.sources.scratch import materialize
 from duebook.sources.versioned import VersionedTable
 
-VALIDATED_LEDGER = columns(LEDGER, problems=ArrayType(TEXT), verdict=TEXT)
+VALIDATED_LEDGER = columns(LEDGER, problems=TEXT, verdict=TEXT)
 CLEAN = "clean"
 QUARANTINED = "quarantined"
 
@@ -20,7 +19,7 @@ _BILLING_MONTH = r"\A[0-9]{4}(0[1-9]|1[0-2])\z"
 
 def validate_ledger(ledger: DataFrame, contracts: DataFrame, folder: str) -> DataFrame:
     """Store the ledger in a clean and a quarantined part, in one job, and return both."""
-    verdict = F.when(F.size("problems") == 0, CLEAN).otherwise(QUARANTINED)
+    verdict = F.when(F.col("problems") == "", CLEAN).otherwise(QUARANTINED)
     table = VersionedTable(ledger.sparkSession, folder, VALIDATED_LEDGER, ["verdict"])
     return table.commit(with_problems(ledger, contracts).withColumn("verdict", verdict))
 
@@ -28,11 +27,12 @@ def validate_ledger(ledger: DataFrame, contracts: DataFrame, folder: str) -> Dat
 def problem_list(validated: DataFrame) -> DataFrame:
     """One row per quarantined ledger row and problem."""
     quarantined = validated.where(F.col("verdict") == QUARANTINED)
-    return quarantined.select("chargeid", "applyid", "amount", F.explode("problems").alias("problem"))
+    problem = F.explode(F.split("problems", ","))
+    return quarantined.select("chargeid", "applyid", "amount", problem.alias("problem"))
 
 
 def with_problems(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Add to each ledger row the list of its `problems`.
+    """Add to each ledger row its `problems`, separated by commas.
 
     The offending keys are found first, from the key columns alone, and stored. Spark then knows
     their true size, and while they are few the wide ledger rows are not shuffled at all.
@@ -45,14 +45,15 @@ def with_problems(ledger: DataFrame, contracts: DataFrame) -> DataFrame:
     marked = lookup_join(marked, repeated, ["chargeid"], "left")
 
     month_is_valid = F.coalesce(F.col("repaymonth").rlike(_BILLING_MONTH), F.lit(False))
-    problems = F.array(
+    problems = F.concat_ws(
+        ",",
         F.when(F.greatest(*map(F.isnull, _REQUIRED)), "missing_value"),
         F.when(F.col("amount") < 0, "negative_amount"),
         F.when(~month_is_valid, "bad_month"),
         F.col("contract_problem"),
         F.when(F.isnotnull("n_rows"), "repeated_id"),
     )
-    return marked.select(*ledger.columns, F.array_compact(problems).alias("problems"))
+    return marked.select(*ledger.columns, problems.alias("problems"))
 
 
 def _unregistered(ledger: DataFrame, contracts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.charges import is_matured, is_repaid_capital
-from duebook.functions.money import or_zero, sum_subtotals
+from duebook.functions.money import grand_totals, or_zero, split_cents, subtotals
 from duebook.operators.skew import lookup_join
 from duebook.plans.snapshot import measures
 from duebook.plans.snapshot.layout import SNAPSHOT
@@ -61,31 +61,33 @@ def sum_charges(
     matured = is_matured(last_day)
     repays_term = is_repaid_capital(rules) & F.isnotnull("seqno")
     term_matters = measures.bears_on_arrears(last_day, rules) | repays_term
-    receivables = measures.receivable_cents(rules)
+    amounts = measures.balance_cents(first_day, rules) | {
+        name: F.when(matured, cents) for name, cents in measures.receivable_cents(rules).items()
+    }
     return (
         measures.with_cents(charges)
-        .withColumn("seqno", F.when(term_matters, F.col("seqno")))
-        .groupBy("applyid", "seqno", *by)
+        .withColumns(split_cents(amounts) | measures.arrears_facts(last_day, rules))
+        .groupBy("applyid", F.when(term_matters, F.col("seqno")).alias("seqno"), *by)
         .agg(
-            *measures.subtotals(measures.balance_cents(first_day, rules)),
-            *measures.subtotals({name: F.when(matured, receivables[name]) for name in receivables}),
-            *measures.term_arrears(last_day, rules),
+            *subtotals(*amounts),
+            *measures.term_arrears(),
             measures.count_unpaid(rules.principal).alias("n_principal"),
             measures.count_unpaid(rules.balloon).alias("n_balloon"),
             F.max("paid_time").alias("last_paid"),
-            F.bool_or(repays_term).alias("repaid"),
+            F.bool_or(repays_term).cast("int").alias("n_repaid"),
         )
     )
 
 
 def sum_terms(terms: DataFrame, run_day: Column, rules: Rules, by: Sequence[str] = ()) -> DataFrame:
     """Aggregate the rows of `sum_charges` to all 21 measures per contract and `by`."""
-    return terms.groupBy("applyid", *by).agg(
-        *[sum_subtotals(name) for name in measures.BALANCES + measures.RECEIVABLES],
+    contracts = measures.mark_overdue(terms).groupBy("applyid", *by)
+    return contracts.agg(
+        *grand_totals(*measures.BALANCES, *measures.RECEIVABLES),
         *measures.contract_arrears(run_day, rules),
         measures.repayments_left(F.sum("n_principal"), F.sum("n_balloon")),
         F.max("last_paid").alias("recentdeducttime"),
-        F.count_if("repaid").alias("leasehold"),
+        F.sum("n_repaid").alias("leasehold"),
     )
 
 

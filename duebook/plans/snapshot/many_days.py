@@ -1,16 +1,21 @@
-"""Snapshots for several run days from a single pass over the ledger."""
+"""Snapshots for several run days from a single pass over the ledger.
 
-from collections.abc import Callable, Iterable, Sequence
+As the days go by a charge stops being upcoming once and matures once. So the ledger is aggregated
+into a few pieces per contract whose charges switch on the same days, and only these pieces are
+repeated per day, after the last large shuffle.
+"""
+
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.charges import is_matured, is_upcoming
-from duebook.functions.money import subtotal_names
+from duebook.functions.charges import is_billed, is_matured, is_upcoming
+from duebook.functions.money import half_names, subtotals
 from duebook.plans.snapshot import inhouse, partner
 from duebook.plans.snapshot.layout import DATED_SNAPSHOT
-from duebook.plans.snapshot.measures import RECEIVABLES
+from duebook.plans.snapshot.measures import BALANCES, RECEIVABLES, term_arrears
 from duebook.plans.snapshot.scope import ExcludedCodes, covered_contracts, exclude_contracts
 from duebook.rules import DEFAULT_RULES, Rules
 
@@ -26,15 +31,16 @@ def snapshots_for_days(
 ) -> DataFrame:
     """The rows of `delinquency_snapshot` for each of the days, which `run_day` tells apart."""
     days = sorted(set(run_days))
-    figures = inhouse.sum_terms(
-        _terms_by_day(charges, days, rules), F.col("run_day"), rules, by=["run_day"]
-    )
     covered = covered_contracts(contracts, days, rules, excluded_codes)
+    days_covered = covered.groupBy("applyid").agg(F.collect_set("dt").alias("days"))
+    pieces = _pooled(_term_parts(charges, days, rules)).join(days_covered, "applyid")
+    figures = inhouse.sum_terms(_as_seen_each_day(pieces), F.col("run_day"), rules, by=["run_day"])
     own_rows = inhouse.with_ledger_figures(
         covered.withColumnRenamed("dt", "run_day"), figures, ["applyid", "run_day"]
     )
 
-    terms = _for_each_day(exclude_contracts(partner_terms, excluded_codes), days)
+    terms = exclude_contracts(partner_terms, excluded_codes)
+    terms = terms.withColumn("run_day", F.explode(F.lit(days)))
     rollup = partner.partner_rollup(terms, F.col("run_day"), rules, by=["run_day"])
     partner_rows = partner.match_partner_plan(rollup, partner.partner_arrears(partner_plan))
     return (
@@ -44,46 +50,61 @@ def snapshots_for_days(
     )
 
 
-def _terms_by_day(charges: DataFrame, days: Sequence[date], rules: Rules) -> DataFrame:
-    """Rows that add up, for each `run_day`, to what `sum_charges` gives for that day alone.
-
-    As the days go by a charge stops being upcoming once and matures once. So each term is
-    aggregated into pieces whose charges switch on the same days, and only these pieces are
-    repeated per day, after the last shuffle.
-    """
-    switches = {
-        "upcoming_until": _first_day_when(is_upcoming, reversed(days)),
-        "matured_from": _first_day_when(is_matured, days),
+def _term_parts(charges: DataFrame, days: list[date], rules: Rules) -> DataFrame:
+    """Each term's sums, split by the days `upcoming_until` and `matured_from`."""
+    first, last = days[0], days[-1]
+    # Days and months beyond either end of the run days make no difference, so they are cut off.
+    timing = {
+        "upcoming_until": F.when(is_upcoming(first), F.least("due_day", F.lit(last))),
+        "billed_in": F.when(is_matured(last), F.greatest("repaymonth", F.lit(f"{first:%Y%m}"))),
     }
-    pieces = inhouse.sum_charges(
-        charges.withColumns(switches), days[0], days[-1], rules, by=list(switches)
-    )
+    parts = inhouse.sum_charges(charges.withColumns(timing), first, last, rules, by=list(timing))
 
-    # Facts about a whole term go to all its pieces, but only its earliest overdue piece counts it.
-    term = Window.partitionBy("applyid", "seqno")
-    leads = F.row_number().over(term.orderBy(F.isnull("last_past_due"), "matured_from")) == 1
-    pieces = pieces.repartition("applyid").withColumns(
-        {
-            "first_due": F.min("first_due").over(term),
-            "waived": F.bool_or("waived").over(term),
-            "repaid": F.bool_or("repaid").over(term) & leads,
-            "seqno": F.when(leads, F.col("seqno")),
-        }
-    )
+    months = sorted({day.replace(day=1) for day in days})
+    billed_from = F.coalesce(*[F.when(is_billed(m, "billed_in"), F.lit(m)) for m in months])
+    matured_from = F.greatest(F.date_add("upcoming_until", 1), billed_from)
+    return parts.withColumn("matured_from", F.when(F.isnotnull("billed_in"), matured_from))
 
-    upcoming = F.col("run_day") <= F.col("upcoming_until")
-    matured = F.col("run_day") >= F.col("matured_from")
-    while_upcoming = subtotal_names("remainamount")
-    once_matured = ["last_past_due", *(part for name in RECEIVABLES for part in subtotal_names(name))]
-    return _for_each_day(pieces, days).withColumns(
-        {name: F.when(upcoming, F.col(name)).otherwise(0) for name in while_upcoming}
-        | {name: F.when(matured, F.col(name)) for name in once_matured}
+
+def _pooled(parts: DataFrame) -> DataFrame:
+    """Merge the parts of different terms wherever their term number no longer matters.
+
+    Facts about a whole term go to all its parts, but only the first to be overdue counts it.
+    """
+    overdue_first = Window.partitionBy("applyid", "seqno").orderBy("never_late", "matured_from")
+    term = overdue_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    leads = F.row_number().over(overdue_first) == 1
+    overdue = ~F.col("never_late") & ~F.bool_or("waived").over(term)
+    shared = {
+        "first_due": F.min("first_due").over(term),
+        "n_repaid": F.when(leads, F.max("n_repaid").over(term)),
+        "last_past_due": F.when(overdue, F.col("last_past_due")),
+        "seqno": F.when(leads & overdue, F.col("seqno")),
+    }
+    return (
+        parts.withColumn("never_late", F.isnull("last_past_due"))
+        .repartition("applyid")
+        .withColumns(shared)
+        .groupBy("applyid", "seqno", F.isnull("last_past_due"), "upcoming_until", "matured_from")
+        .agg(
+            *subtotals(*BALANCES, *RECEIVABLES),
+            *term_arrears(),
+            *[F.sum(name).alias(name) for name in ("n_principal", "n_balloon", "n_repaid")],
+            F.max("last_paid").alias("last_paid"),
+        )
     )
 
 
-def _first_day_when(test: Callable[[date], Column], days: Iterable[date]) -> Column:
-    return F.coalesce(*[F.when(test(day), F.lit(day)) for day in days])
+def _as_seen_each_day(pieces: DataFrame) -> DataFrame:
+    """Rows that add up, for each `run_day` in `days`, to that day's own `sum_charges`."""
 
+    def only_if(condition: Column, names: Sequence[str]) -> dict[str, Column]:
+        return {name: F.when(condition, F.col(name)) for name in names}
 
-def _for_each_day(rows: DataFrame, days: Sequence[date]) -> DataFrame:
-    return rows.withColumn("run_day", F.explode(F.lit(list(days))))
+    run_day = F.col("run_day")
+    upcoming = only_if(run_day <= F.col("upcoming_until"), half_names("remainamount"))
+    dated = ["last_past_due", *half_names(*RECEIVABLES)]
+    return pieces.withColumn("run_day", F.explode("days")).withColumns(
+        {name: cents.otherwise(0) for name, cents in upcoming.items()}
+        | only_if(run_day >= F.col("matured_from"), dated)
+    )

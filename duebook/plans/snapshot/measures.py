@@ -19,7 +19,7 @@ from duebook.functions.charges import (
     is_upcoming,
     is_waiver,
 )
-from duebook.functions.money import subtotal, sum_subtotals, to_cents
+from duebook.functions.money import grand_totals, split_cents, subtotals, to_cents
 from duebook.rules import Rules
 
 BALANCES = (
@@ -34,6 +34,9 @@ BALANCES = (
 RECEIVABLES = ("receiverefundamount", "overduefine")
 ARREARS = ("dueseed", "dueinterest", "dueremain")
 
+# What decides whether and since when a term is overdue, and how its charges' values combine.
+TERM_FACTS = {"first_due": F.min, "waived": F.bool_or, "last_past_due": F.max, "lowest_flag": F.min}
+
 
 def with_cents(charges: DataFrame) -> DataFrame:
     """The charges that name a contract, with the `cents` column that the measures add up."""
@@ -89,37 +92,43 @@ def bears_on_arrears(run_day: date, rules: Rules) -> Column:
     return ~is_upcoming(run_day) | is_waiver(rules)
 
 
-def term_arrears(run_day: date, rules: Rules) -> list[Column]:
-    """Aggregates over a term's charges, which `contract_arrears` builds on."""
+def arrears_facts(run_day: date, rules: Rules) -> dict[str, Column]:
+    """What each charge contributes to its term's arrears: TERM_FACTS and the split ARREARS."""
     past_due = is_past_due(run_day)
     amounts = {name: F.when(past_due, cents) for name, cents in arrears_cents(rules).items()}
-    return [
-        F.min("due_day").alias("first_due"),
-        F.bool_or(is_waiver(rules)).alias("waived"),
-        F.max(F.when(past_due, F.col("due_day"))).alias("last_past_due"),
-        F.min(F.when(past_due, F.col("resultflg"))).alias("lowest_flag"),
-        *subtotals(amounts),
-    ]
+    return {
+        "first_due": F.col("due_day"),
+        "waived": is_waiver(rules),
+        "last_past_due": F.when(past_due, F.col("due_day")),
+        "lowest_flag": F.when(past_due, F.col("resultflg")),
+        **split_cents(amounts),
+    }
+
 
+def term_arrears() -> list[Column]:
+    """Aggregates that merge the `arrears_facts` of a term's charges, under the same names."""
+    facts = [merge(name).alias(name) for name, merge in TERM_FACTS.items()]
+    return [*facts, *subtotals(*ARREARS)]
 
-def is_overdue_term() -> Column:
-    """Whether a term aggregated by `term_arrears` is overdue."""
-    return F.isnotnull("last_past_due") & ~F.col("waived")
+
+def mark_overdue(terms: DataFrame) -> DataFrame:
+    """Add to terms aggregated by `term_arrears` whether they are `overdue`."""
+    return terms.withColumn("overdue", F.isnotnull("last_past_due") & ~F.col("waived"))
 
 
 def contract_arrears(run_day: Column, rules: Rules) -> list[Column]:
-    """Aggregates over a contract's terms: the overdue measures.
+    """Aggregates over a contract's terms, after `mark_overdue`: the overdue measures.
 
     Days past due run from the lowest-numbered overdue term, and from the earliest due day among
     all that term's charges, paid ones too.
     """
-    overdue = is_overdue_term()
+    overdue = F.col("overdue")
     overdue_term = F.when(overdue, F.col("seqno"))
     lowest_flag = F.min(F.when(overdue, F.col("lowest_flag")))
     overdue_since = F.min_by("first_due", overdue_term)
     return [
         F.count(overdue_term).alias("dueterms"),
-        *[sum_subtotals(name, where=overdue) for name in ARREARS],
+        *grand_totals(*ARREARS, where="overdue"),
         F.min(overdue_term).alias("dueseqno"),
         F.max(F.when(overdue, F.col("last_past_due"))).alias("maxduedate"),
         lowest_flag.eqNullSafe(rules.chuck_flag).cast("int").alias("chuckflg"),
@@ -128,11 +137,6 @@ def contract_arrears(run_day: Column, rules: Rules) -> list[Column]:
     ]
 
 
-def subtotals(amounts: Mapping[str, Column]) -> list[Column]:
-    """Aggregates: a subtotal of each named amount in cents."""
-    return [part for name, cents in amounts.items() for part in subtotal(name, cents)]
-
-
 def _cents_if(selections: Mapping[str, Column]) -> dict[str, Column]:
     cents = F.col("cents")
     return {name: F.when(selected, cents).otherwise(0) for name, selected in selections.items()}

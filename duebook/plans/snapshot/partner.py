@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import TOTAL, or_zero, sum_cents, to_cents, zero
+from duebook.functions.money import TOTAL, grand_totals, or_zero, split_cents, to_cents, zero
 from duebook.operators.skew import lookup_join
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, exclude_contracts
@@ -55,21 +55,23 @@ def partner_rollup(
     is_late = late > 0
     late_since = F.min(F.when(is_late, due_day))
 
-    def summed(cents: Column, selected: Column) -> Column:
-        return sum_cents(F.when(selected, cents).otherwise(0))
-
+    amounts = {
+        "remainseed": F.when(~settled, principal + late_principal),
+        "remaininterest": F.when(~settled, interest + late_interest),
+        "remainamount": F.when(~fallen_due, current + late),
+        "receiverefundamount": F.when(fallen_due, current + paid),
+        "realreceiverefundamount": F.when(fallen_due, paid),
+    }
     return (
         partner_terms.withColumns({name: to_cents(name) for name in _BALANCES})
+        .withColumns(split_cents({name: cents.otherwise(0) for name, cents in amounts.items()}))
         .groupBy("applyid", "applycd", *by)
         .agg(
             F.count_if(status == rules.overdue_status).alias("dueterms"),
             F.count_if(~settled).alias("remaincount"),
-            summed(principal + late_principal, ~settled).alias("remainseed"),
-            summed(interest + late_interest, ~settled).alias("remaininterest"),
+            *grand_totals("remainseed", "remaininterest"),
             F.count_if(settled).alias("leasehold"),
-            summed(current + late, ~fallen_due).alias("remainamount"),
-            summed(current + paid, fallen_due).alias("receiverefundamount"),
-            summed(paid, fallen_due).alias("realreceiverefundamount"),
+            *grand_totals("remainamount", "receiverefundamount", "realreceiverefundamount"),
             late_since.alias("duedate"),
             F.min(F.when(is_late, F.col("termno"))).alias("dueseqno"),
             F.max(F.when(is_late, due_day)).alias("maxduedate"),

@@ -16,7 +16,7 @@ from duebook.functions.charges import (
     is_repaid_capital,
     is_waiver,
 )
-from duebook.functions.money import sum_cents
+from duebook.functions.money import grand_totals, or_zero, split_cents
 from duebook.operators.skew import lookup_join
 from duebook.plans.snapshot import measures
 from duebook.plans.snapshot.inhouse import with_ledger_figures
@@ -89,9 +89,10 @@ def contract_balances(
     amounts = measures.balance_cents(run_day, rules)
     figures = (
         measures.with_cents(charges)
+        .withColumns(split_cents(amounts))
         .groupBy("applyid")
         .agg(
-            *[sum_cents(cents).alias(name) for name, cents in amounts.items()],
+            *grand_totals(*amounts),
             measures.repayments_left(
                 measures.count_unpaid(rules.principal), measures.count_unpaid(rules.balloon)
             ),
@@ -110,23 +111,29 @@ def receivables_to_date(
     amounts = measures.receivable_cents(rules)
     figures = (
         measures.with_cents(matured_charges(charges, run_day))
+        .withColumns(split_cents(amounts))
         .groupBy("applyid")
-        .agg(*[sum_cents(cents).alias(name) for name, cents in amounts.items()])
+        .agg(*grand_totals(*amounts))
     )
     return figures.join(open_contract_ids(contracts, run_day), "applyid", "left_semi")
 
 
 def arrears_summary(charges: DataFrame, run_day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The overdue measures of every contract in the ledger that has an overdue term."""
-    return (
-        measures.with_cents(charges)
-        .where(in_regular_term() & measures.bears_on_arrears(run_day, rules))
-        .groupBy("applyid", "seqno")
-        .agg(*measures.term_arrears(run_day, rules))
-        .where(measures.is_overdue_term())
-        .groupBy("applyid")
-        .agg(*measures.contract_arrears(F.lit(run_day), rules))
-    )
+    return sum_arrears_facts(with_arrears_facts(charges, run_day, rules), run_day, rules)
+
+
+def with_arrears_facts(charges: DataFrame, run_day: date, rules: Rules) -> DataFrame:
+    """The charges that bear on arrears, each with what it contributes."""
+    bearing = charges.where(in_regular_term() & measures.bears_on_arrears(run_day, rules))
+    return measures.with_cents(bearing).withColumns(measures.arrears_facts(run_day, rules))
+
+
+def sum_arrears_facts(facts: DataFrame, run_day: date, rules: Rules) -> DataFrame:
+    """Aggregate the rows of `with_arrears_facts` to the overdue measures per contract."""
+    terms = facts.groupBy("applyid", "seqno").agg(*measures.term_arrears())
+    overdue = measures.mark_overdue(terms).where("overdue")
+    return overdue.groupBy("applyid").agg(*measures.contract_arrears(F.lit(run_day), rules))
 
 
 def term_due_dates(charges: DataFrame, run_day: date) -> DataFrame:
@@ -146,7 +153,7 @@ def repaid_terms(charges: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
         .groupBy("applyid", F.shiftright("seqno", 6))
         .agg(F.bit_or(F.expr("shiftleft(1L, seqno & 63)")).alias("terms"))
         .groupBy("applyid")
-        .agg(F.coalesce(F.sum(F.bit_count("terms")), F.lit(0)).alias("leasehold"))
+        .agg(or_zero(F.sum(F.bit_count("terms"))).alias("leasehold"))
     )
 
 

@@ -3,49 +3,75 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from duebook.functions.money import subtotals
 from duebook.operators.keys import newest_per_key
 from duebook.operators.skew import lookup_join
 from duebook.plans.ingest.ledger_changes import live_charges
-from duebook.plans.snapshot.parts import arrears_summary
+from duebook.plans.snapshot.measures import ARREARS, TERM_FACTS
+from duebook.plans.snapshot.parts import sum_arrears_facts, with_arrears_facts
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.ledger import normalize_schedule
-from duebook.sources.scratch import materialize
+from duebook.sources.versioned import VersionedTable
 from duebook.streaming.job import LoggingJob
 
+# Charges that agree in these differ only in amount. `unpriced_type` is the kind of a charge that
+# has no amount, which decides whether a sum is null.
+_TALLY_KEY = ("applyid", "seqno", *TERM_FACTS, "unpriced_type")
+
 
 class ArrearsJob(LoggingJob):
     """Keeps `arrears_summary` for `run_day` in step with the changes to an exported `ledger`.
 
-    A batch recomputes only the contracts that its charges belong or belonged to. The export is
-    filtered for them, but never rewritten.
+    The export is aggregated once, into tallies of like charges per term. A batch takes the old
+    version of each changed charge out of the tallies and puts the new one in, and then recomputes
+    the contracts concerned from their tallies. The export is only searched for charges that change
+    for the first time, so even the largest contract is never added up again.
     """
 
     def __init__(self, ledger: DataFrame, folder: str, run_day: date, rules: Rules = DEFAULT_RULES):
         self.ledger = ledger
         self.run_day = run_day
         self.rules = rules
-        self.initial = self._arrears(ledger)
-        super().__init__(ledger.sparkSession, folder, self.initial.schema, "applyid")
+        self.opening = self._tally(ledger.withColumn("n_charges", F.lit(1)))
+        self.tallies = VersionedTable(ledger.sparkSession, f"{folder}/tallies", self.opening.schema)
+        schema = sum_arrears_facts(self.opening, run_day, rules).schema
+        super().__init__(ledger.sparkSession, folder, schema, "applyid")
 
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        self.results.seed(self.initial)
+        opening = self.tallies.commit(self.opening, version=0)
+        self.results.seed(sum_arrears_facts(opening, self.run_day, self.rules))
         return super().writers(changes)
 
     def revise(self, batch_id: int, touched: DataFrame) -> None:
-        changes = self.log.read_all()
-        ids = ["chargeid", "applyid"]
-        owners = self.ledger.select(ids).union(changes.select(ids))
-        affected = lookup_join(owners, touched, ["chargeid"], "left_semi").select("applyid")
-        affected = materialize(affected.dropna().distinct(), "affected")
-
-        exported = lookup_join(self.ledger, affected, ["applyid"], "left_semi")
-        changed_ids = changes.select("chargeid").distinct()
-        unchanged = lookup_join(exported, changed_ids, ["chargeid"], "left_anti")
-        newest = live_charges(newest_per_key(changes, ["chargeid"], ["changeid"]))
-        current = unchanged.unionByName(lookup_join(newest, affected, ["applyid"], "left_semi"))
-        self.results.replace(batch_id, self._arrears(current), affected)
-
-    def _arrears(self, ledger: DataFrame) -> DataFrame:
-        return arrears_summary(normalize_schedule(ledger), self.run_day, self.rules)
+        corrections = self._tally(self._versions_swapped(batch_id, touched))
+        affected = self.tallies.commit(corrections, batch_id + 1).select("applyid").distinct()
+        tallies = _added_up(self.tallies.read_all().join(affected, "applyid", "left_semi"))
+        current = tallies.where(F.col("n_charges") > 0)
+        self.results.replace(
+            batch_id, sum_arrears_facts(current, self.run_day, self.rules), affected
+        )
+
+    def _versions_swapped(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The touched charges before the batch, with `n_charges` -1, and after it, with +1."""
+        before, after = (
+            newest_per_key(self.history(last_batch, touched), ["chargeid"], ["changeid"])
+            for last_batch in (batch_id - 1, batch_id)
+        )
+        first_timers = touched.join(before, "chargeid", "left_anti")
+        exported = lookup_join(self.ledger, first_timers, ["chargeid"], "left_semi")
+        old = exported.unionByName(live_charges(before)).withColumn("n_charges", F.lit(-1))
+        return old.unionByName(live_charges(after).withColumn("n_charges", F.lit(1)))
+
+    def _tally(self, ledger: DataFrame) -> DataFrame:
+        signed = ledger.withColumn("amount", F.col("amount") * F.col("n_charges"))
+        facts = with_arrears_facts(normalize_schedule(signed), self.run_day, self.rules)
+        unpriced_type = F.when(F.isnull("amount"), F.col("paytype"))
+        return _added_up(facts.withColumn("unpriced_type", unpriced_type))
+
+
+def _added_up(tallies: DataFrame) -> DataFrame:
+    n_charges = F.sum("n_charges").alias("n_charges")
+    return tallies.groupBy(*_TALLY_KEY).agg(n_charges, *subtotals(*ARREARS))

@@ -61,9 +61,10 @@ class LoggingJob(ChangeJob):
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         return {"results": changes.writeStream.foreachBatch(self._log_and_revise)}
 
-    def history(self, touched: DataFrame) -> DataFrame:
-        """All changes so far to the given charges, repeated deliveries included."""
-        return lookup_join(self.log.read_all(), touched, ["chargeid"], "left_semi")
+    def history(self, batch_id: int, touched: DataFrame) -> DataFrame:
+        """The changes to the given charges up to a batch, repeated deliveries included."""
+        changes = self.log.read_versions(range(batch_id + 1))
+        return lookup_join(changes, touched, ["chargeid"], "left_semi")
 
     def _log_and_revise(self, batch: DataFrame, batch_id: int) -> None:
         self.revise(batch_id, self.log.commit(batch, batch_id).select("chargeid").distinct())

@@ -29,7 +29,8 @@ class RecoveriesJob(LoggingJob):
         self.rules = rules
 
     def revise(self, batch_id: int, touched: DataFrame) -> None:
-        self.results.replace(batch_id, failed_debit_recoveries(self.history(touched), self.rules))
+        changes = self.history(batch_id, touched)
+        self.results.replace(batch_id, failed_debit_recoveries(changes, self.rules))
 
 
 def failed_debit_recoveries(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -59,7 +60,7 @@ def failed_debit_recoveries(changes: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 
 def _failures_with_next_payment(attempts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each failure once, with its group's next `payment` and the `soonest` time of any later one."""
+    """Each failure once, with its group's next `payment` and the `soonest` time of any after."""
 
     def look_ahead(rows: DataFrame, accumulate: Accumulator) -> DataFrame:
         paid = F.col("paid")
@@ -88,7 +89,8 @@ def _search_by_time(failures: DataFrame, payments: DataFrame) -> DataFrame:
     cells = F.when(F.col("paid"), F.array(F.expr("shiftright(micros, level)"))).when(
         first_cell <= last_cell, F.array(first_cell, last_cell)
     )
-    payments = lookup_join(payments, failures.select("chargeid").distinct(), ["chargeid"], "left_semi")
+    searched = failures.select("chargeid").distinct()
+    payments = lookup_join(payments, searched, ["chargeid"], "left_semi")
     in_cells = (
         failures.unionByName(payments)
         .withColumn("micros", clock_micros("changedat"))

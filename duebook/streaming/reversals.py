@@ -26,7 +26,8 @@ class ReversalsJob(LoggingJob):
 
     def revise(self, batch_id: int, touched: DataFrame) -> None:
         paid = lookup_join(self.paid, touched, ["chargeid"], "left_semi")
-        self.results.replace(batch_id, payment_reversals(self.history(touched), paid), touched)
+        alerts = payment_reversals(self.history(batch_id, touched), paid)
+        self.results.replace(batch_id, alerts, touched)
 
 
 def payment_reversals(changes: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -31,9 +31,10 @@ _ODD_TIMES = [
     *("", " ", "null", "0000-00-00 00:00:00", "0000-01-01", "2019-02-30", "2019/05/10", "2019"),
     *("2019-5-10", "2019-05-10T09:00:00", "2019-05-10 24:00:00", "2019-05-10 09:00", "２０１９-05-10"),
     *("2019-05-10 09:00:60", "2019-05-10 09:00:00.1234567", "2019-05-10\n", "\t2019-05-10"),
-    *("2019-05-10", "  2019-05-10 09:00:00.0 ", "2020-02-29 23:59:59.999999", "2020-03-08 02:30:00"),
+    *("2019-05-10", "  2019-05-10 09:00:00.0 ", "2020-02-29 23:59:59.999999"),
+    "2020-03-08 02:30:00",
 ]
-_ODD_FIELDS = ["", " ", "x", "-1", "1.", ".5", "1.234", "1e3", "+1", "１", "2020-02-30", "9" * 17, "1\n"]
+_ODD_FIELDS = ["", " ", "1\n", "9" * 17, *"x -1 1. .5 1.234 1e3 +1 １ 2020-02-30".split()]
 
 
 def write_book(folder, **tables):
@@ -52,9 +53,9 @@ def rows_of(table, text):
     """Rows from a text table: a line of column names, then a line per row, with - for null."""
     names, *lines = [line.split("#")[0].split() for line in text.strip().splitlines()]
     schema = TABLES[table] if isinstance(table, str) else table
-    parsers = [_PARSERS[schema[name].dataType.typeName()] for name in names]
+    parsers = {name: _PARSERS[schema[name].dataType.typeName()] for name in names}
     return [
-        {name: None if cell == "-" else parse(cell) for name, parse, cell in zip(names, parsers, line)}
+        {name: None if cell == "-" else parsers[name](cell) for name, cell in zip(names, line)}
         for line in lines
     ]
 

@@ -1,7 +1,6 @@
 """The loss provision, by hand on a few contracts and by its laws on whole books."""
 
 from datetime import date
-from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -31,11 +30,10 @@ def test_provision_by_hand(spark):
         partner 3 -   # nothing outstanding
         """,
     )
+    term = columns(branch=TEXT, applyid=ID, seqno=NUMBER, due_day=DAY)
     cash_flows = table(
         spark,
-        columns(
-            branch=TEXT, applyid=ID, seqno=NUMBER, due_day=DAY, cash=SUM, capital=SUM, outstanding=SUM
-        ),
+        columns(term, cash=SUM, capital=SUM, outstanding=SUM),
         """
         inhouse 1 1 2020-04-10 100 100 100
         inhouse 1 2 2021-10-10 100 100 100
@@ -89,9 +87,9 @@ def checked_provisions(spark, data_dir):
 def test_cover_rises_with_the_stage_in_both_books(spark, data_root):
     rows = checked_provisions(spark, data_root / "sf0.01")
     for branch in ("inhouse", "partner"):
-        stages = [[row for row in rows if (row.branch, row.stage) == (branch, n)] for n in (1, 2, 3)]
+        stages = [[r for r in rows if (r.branch, r.stage) == (branch, n)] for n in (1, 2, 3)]
         cover = [sum(r.expected_loss for r in s) / sum(r.exposure for r in s) for s in stages]
-        assert Decimal(0) < cover[0] < cover[1] < cover[2] < 1
+        assert 0 < cover[0] < cover[1] < cover[2] < 1
 
 
 def test_provision_stays_within_bounds_on_odd_books(spark, messy_book, empty_book):

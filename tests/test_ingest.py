@@ -80,7 +80,8 @@ def test_changes_can_be_merged_newest_first_twice_and_after_a_stop(book, tmp_pat
     ledger_changes.merge_ledger_changes(book.ledger, changes.where("changeid >= 250"), folder)
     with pytest.raises(Exception, match=STOP):
         ledger_changes.merge_ledger_changes(book.ledger, failing(changes), folder)
-    merged = ledger_changes.merge_ledger_changes(book.ledger, changes.where("changeid < 300"), folder)
+    older = changes.where("changeid < 300")
+    merged = ledger_changes.merge_ledger_changes(book.ledger, older, folder)
     assert_matches_statement(merged, "ledger_change_merge", book.data_dir)
 
 

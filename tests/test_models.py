@@ -60,7 +60,7 @@ def test_forecast_beats_the_mean(spark, data_root):
 
 def test_segments_are_tight_and_ordered_by_punctuality(spark, data_root):
     result = checked_result(queries.repayment_segments, spark, data_root / "sf0.01")
-    points = np.column_stack([result[name] for name in ("late_share", "unpaid_share", "mean_delay")])
+    points = np.column_stack([result["late_share"], result["unpaid_share"], result["mean_delay"]])
     points, segments = (points - points.mean(0)) / points.std(0), result["segment"].astype(int)
     means = np.array([points[segments == segment].mean(0) for segment in range(5)])
     nearest = ((points[:, None] - means) ** 2).sum(2).argmin(1)
@@ -88,7 +88,8 @@ def test_scores_do_not_see_later_payments_or_debit_results(spark, data_root, mod
 @pytest.mark.parametrize("n_contracts", [0, 2])
 def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, query, n_contracts):
     charge = {"seqno": 1, "paytype": 12, "amount": Decimal(5), "repaydate": datetime(2019, 11, 20)}
-    ledger = [charge | {"applyid": 1}, charge | {"applyid": 2, "realpaiddate": datetime(2020, 2, 2)}]
+    paid = charge | {"realpaiddate": datetime(2020, 2, 2)}
+    ledger = [charge | {"applyid": 1}, paid | {"applyid": 2}]
     book = write_book(tmp_path, repay_schedule=ledger[:n_contracts])
     assert len(checked_result(query, spark, book)["applyid"]) == n_contracts
 

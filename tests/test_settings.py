@@ -32,7 +32,8 @@ def test_settings_file_overrides_only_what_it_names(monkeypatch):
     assert (settings.run_day, settings.excluded_codes) == (date(2021, 6, 1), ("A",))
     assert settings.rules == Rules(interest=(13,))
     assert settings.target.dialect == "mysql"
-    assert settings.target.properties == {"batchsize": "500", "user": "nightly", "password": "made-up"}
+    login = {"user": "nightly", "password": "made-up"}
+    assert settings.target.properties == {"batchsize": "500", **login}
     assert "made-up" not in repr(settings)
 
 

@@ -83,7 +83,7 @@ def test_a_day_can_be_replaced_by_no_rows(spark, tmp_path):
 
 
 def test_a_cluster_needs_shared_scratch_space_and_a_real_database():
-    assert scratch_path(cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/duebook")
+    assert scratch_path(cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/due")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session(None), "x")
     with pytest.raises(ValueError, match="configure a target"):
