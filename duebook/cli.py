@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from duebook.registry import QUERIES
 from duebook.settings import Settings
+from duebook.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -21,11 +22,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one query, and save its result or show the first rows."""
-    result = QUERIES[arguments.query](spark, arguments.data, _settings(arguments))
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.limit(arguments.show).show(arguments.show)
+    with scratch_scope(spark):
+        result = QUERIES[arguments.query](spark, arguments.data, _settings(arguments))
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(arguments.show)
 
 
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:

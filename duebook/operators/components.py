@@ -15,19 +15,17 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     expected to shrink by a constant factor per step, even if it is one long path, and the steps
     go on until no edge is left.
     """
-    merges = []
+    merges = [nodes.withColumn("component", F.col("node"))]
     edges = _stored_without_loops(edges)
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, step=len(merges)), "merges"))
+        merges.append(materialize(_lowest_neighbours(edges, len(merges)), "merges"))
         edges = _stored_without_loops(_relabel(edges, merges[-1], "left", "right"))
 
     # Later steps cover fewer nodes, so resolving them first keeps every join small.
-    resolved = None
-    for merge in reversed([nodes.withColumn("component", F.col("node")), *merges]):
-        if resolved is not None:
-            merge = materialize(_relabel(merge, resolved, "component"), "components")
-        resolved = merge
-    return resolved
+    resolved = merges.pop()
+    for earlier in reversed(merges):
+        resolved = _relabel(earlier, resolved, "component")
+    return materialize(resolved, "components")
 
 
 def _stored_without_loops(edges: DataFrame) -> DataFrame:
@@ -43,7 +41,7 @@ def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
     """
     ends = F.array("left", "right")
     neighbours = edges.withColumn("node", F.explode(ends)).withColumn("other", F.explode(ends))
-    rank = F.xxhash64(F.lit(step), "other") if step else F.col("other")
+    rank = F.xxhash64(F.lit(step), "other") if step > 1 else F.col("other")
     return neighbours.groupBy("node").agg(F.min_by("other", rank).alias("component"))
 
 

@@ -6,14 +6,15 @@ actual outcome is returned beside each score, for back-testing once it is comple
 
 from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import compress
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.aging import BAD_DAYS, BUCKET_LIMITS, DEFAULT_DAYS
-from duebook.functions.money import ratio
+from duebook.functions.money import or_zero, ratio
 from duebook.plans.models.behaviour import CURE_DAYS, OUTLOOK_DAYS, is_performing, payment_behaviour
 from duebook.sources.scratch import materialize
 
@@ -51,43 +52,47 @@ def _score(
 ) -> DataFrame:
     """Learn a `target` between 0 and 1 from the past, and estimate it for `day` as `score`."""
     cutoffs = [day - timedelta(days=horizon_days * back) for back in range(TRAINING_CUTOFFS + 1)]
+    features = {name: value.cast("double") for name, value in _features().items()}
     examples = materialize(
         payment_behaviour(instalments, cutoffs)
         .where(population)
-        .select("applyid", "cutoff", *shown, target.alias("target"), _features().alias("features")),
+        .withColumns({"target": target, **features})
+        .select("applyid", "cutoff", *shown, "target", *features),
         "examples",
     )
-    score = _fit(examples.where(F.col("cutoff") < day))
+    score = _fit(examples.where(F.col("cutoff") < day), list(features))
     return examples.where(F.col("cutoff") == day).select("applyid", *shown, score.alias("score"))
 
 
-def _features() -> Column:
+def _features() -> dict[str, Column]:
+    """The traits of `payment_behaviour` in forms that suit a linear model."""
     days = F.col("overduedays")
     spans = ("overduedays", "days_since_payment", "worst_delay")
-    features = [
-        *[days > limit for limit in BUCKET_LIMITS.values()],
-        F.least(days, F.lit(BAD_DAYS)),
-        *[F.log1p(F.least(name, F.lit(365))) for name in spans],
-        F.log1p("age_days"),
-        *map(F.col, ("can_go_bad", "late_share", "week_late_share", "log_delay")),
-        *map(F.col, ("log_delay_half_year", "log_delay_quarter", "log_delay_month")),
-    ]
-    return F.array([feature.cast("double") for feature in features])
-
-
-def _fit(training: DataFrame) -> Column:
-    """The fitted model as an expression over `features`, which scores without leaving SQL."""
-    target = F.col("target")
-    n_examples, n_positive = training.agg(F.count("*"), F.coalesce(F.sum(target), F.lit(0))).first()
-    if not 0 < n_positive < n_examples:
-        # One outcome or none leaves nothing to tell apart: use Laplace's estimate of the base rate.
+    shares = ("can_go_bad", "late_share", "week_late_share")
+    delays = ("log_delay", "log_delay_half_year", "log_delay_quarter", "log_delay_month")
+    return {
+        **{f"beyond_{limit}_days": days > limit for limit in BUCKET_LIMITS.values()},
+        "way_to_bad": F.least(days / BAD_DAYS, F.lit(1.0)),
+        **{f"log_{name}": F.log1p(F.least(name, F.lit(365))) for name in spans},
+        "log_age": F.log1p("age_days"),
+        **{name: F.col(name) for name in shares + delays},
+    }
+
+
+def _fit(training: DataFrame, features: Sequence[str]) -> Column:
+    """The fitted model as an expression over the `features`, which scores without leaving SQL."""
+    n_examples, n_positive, *varies = training.agg(
+        F.count("*"), or_zero(F.sum("target")), *[F.min(name) < F.max(name) for name in features]
+    ).first()
+    telling = list(compress(features, varies))
+    if not (telling and 0 < n_positive < n_examples):
+        # With nothing to tell apart, use Laplace's estimate of the base rate.
         return F.lit((n_positive + 1) / (n_examples + 2))
 
-    # A share counts as a success and a failure, weighted by the share and the rest.
-    weighted = training.select(
-        array_to_vector(F.col("features")).alias("features"),
-        F.posexplode(F.array(1 - target, target)).alias("label", "weight"),
-    ).where(F.col("weight") > 0)
-    model = LogisticRegression(weightCol="weight", regParam=_RIDGE_PENALTY).fit(weighted)
-    terms = [F.col("features")[i] * float(slope) for i, slope in enumerate(model.coefficients)]
+    # Unlike LogisticRegression, this takes shares as targets and needs only a handful of passes.
+    estimator = GeneralizedLinearRegression(
+        family="binomial", labelCol="target", regParam=_RIDGE_PENALTY
+    )
+    model = estimator.fit(training.withColumn("features", array_to_vector(F.array(telling))))
+    terms = [F.col(name) * float(slope) for name, slope in zip(telling, model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

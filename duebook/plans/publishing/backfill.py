@@ -19,13 +19,16 @@ def snapshot_history(spark: SparkSession, folder: str) -> DailyTable:
     return DailyTable(spark, folder, DATED_SNAPSHOT, "run_day")
 
 
-def backfill(book: Book, history: DailyTable, days_per_pass: int = DAYS_PER_PASS) -> list[date]:
-    """Run every day of the contract register that the history lacks, and return those days."""
+def backfill(
+    book: Book, history: DailyTable, rerun: Sequence[date] = (), days_per_pass: int = DAYS_PER_PASS
+) -> list[date]:
+    """Run the register's days that the history lacks or that are in `rerun`, and return them."""
     registered = {row.dt for row in book.contracts.select("dt").dropna().distinct().collect()}
-    missing = sorted(registered - history.folders().keys())
-    for start in range(0, len(missing), days_per_pass):
-        run_days(book, history, missing[start : start + days_per_pass])
-    return missing
+    finished = history.folders().keys() - set(rerun)
+    pending = sorted(registered - finished)
+    for start in range(0, len(pending), days_per_pass):
+        run_days(book, history, pending[start : start + days_per_pass])
+    return pending
 
 
 def run_days(book: Book, history: DailyTable, days: Sequence[date]) -> None:

@@ -30,7 +30,7 @@ def write_jdbc(spark: SparkSession, data_dir: str, settings: Settings = PINNED)
     copy = _reporting_table(Book(spark, data_dir, settings)).beside("unchecked")
     rows = conform_output(spark, data_dir, settings)
     jdbc.write_jdbc(rows, copy.url, copy.table, copy.properties)
-    return jdbc.read_jdbc(spark, copy, nightly.PUBLISHED)
+    return jdbc.read_jdbc(spark, copy, nightly.PUBLISHED, "applyid")
 
 
 def guarded_refresh(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
@@ -58,7 +58,7 @@ def snapshot_backfill(spark: SparkSession, data_dir: str, settings: Settings = P
     """Keep a snapshot for every day of the contract register, resuming after a stop."""
     book = Book(spark, data_dir, settings)
     history = backfill.snapshot_history(spark, book.output_folder("snapshot_history"))
-    backfill.backfill(book, history)
+    backfill.backfill(book, history, settings.rerun_days)
     return history.read()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.money import TOTAL, or_zero, total
+from duebook.operators.skew import lookup_join
 
 
 def source_coverage(
@@ -63,8 +64,7 @@ def partner_header_reconciliation(partner_plan: DataFrame, partner_terms: DataFr
     parts = ("principal", "interest")
     gaps = {f"{part}_gap": F.col(f"header_{part}") - F.col(f"terms_{part}") for part in parts}
     return (
-        headers.distinct()
-        .join(sums, "applyid", "left")
+        lookup_join(headers.distinct(), sums, ["applyid"], "left")
         .withColumns({f"terms_{part}": or_zero(f"terms_{part}") for part in parts})
         .withColumns({name: gap.cast(TOTAL) for name, gap in gaps.items()})
         .where((F.col("principal_gap") != 0) | (F.col("interest_gap") != 0))

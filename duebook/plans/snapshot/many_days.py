@@ -39,10 +39,11 @@ def snapshots_for_days(
         covered.withColumnRenamed("dt", "run_day"), figures, ["applyid", "run_day"]
     )
 
-    terms = exclude_contracts(partner_terms, excluded_codes)
-    terms = terms.withColumn("run_day", F.explode(F.lit(days)))
+    terms = partner_terms.withColumn("run_day", F.explode(F.lit(days)))
     rollup = partner.partner_rollup(terms, F.col("run_day"), rules, by=["run_day"])
-    partner_rows = partner.match_partner_plan(rollup, partner.partner_arrears(partner_plan))
+    partner_rows = partner.match_partner_plan(
+        exclude_contracts(rollup, excluded_codes), partner.partner_arrears(partner_plan)
+    )
     return (
         inhouse.inhouse_defaults(own_rows)
         .select(DATED_SNAPSHOT.names)

@@ -26,7 +26,7 @@ def partner_snapshot(
 
     The contract register plays no part. A repeated header gives a repeated row.
     """
-    rollup = partner_rollup(exclude_contracts(partner_terms, excluded_codes), run_day, rules)
+    rollup = exclude_contracts(partner_rollup(partner_terms, run_day, rules), excluded_codes)
     return align_partner(match_partner_plan(rollup, partner_arrears(partner_plan)))
 
 

@@ -42,7 +42,7 @@ def covered_contracts(
 ) -> DataFrame:
     """The distinct `dt`, `applyid` and `applycd` that the in-house snapshot has a row for."""
     funded = for_funders(open_contracts(contracts, *run_days), rules.funders)
-    return exclude_contracts(funded.select("dt", "applyid", "applycd"), excluded_codes).distinct()
+    return exclude_contracts(funded.select("dt", "applyid", "applycd").distinct(), excluded_codes)
 
 
 def contract_scope(

@@ -20,6 +20,7 @@ class Settings:
         history_start: The first day that reports over time cover.
         scoring_day: The day that contracts are scored on; if None, the latest month end whose
             outcome is known.
+        rerun_days: Days that a backfill computes again although they are finished.
         rules: The portfolio's funders and business codes.
         excluded_codes: Contract codes to leave out; if None, the table of that name lists them.
         tables: The catalog name or path of each source table that is not in the data folder.
@@ -34,6 +35,7 @@ class Settings:
     run_day: date = field(default_factory=date.today)
     history_start: date = date(2017, 1, 1)
     scoring_day: date | None = None
+    rerun_days: tuple[date, ...] = ()
     rules: Rules = DEFAULT_RULES
     excluded_codes: tuple[str, ...] | None = None
     tables: Mapping[str, str] = field(default_factory=dict)

@@ -1,4 +1,4 @@
-"""Marker files on whichever file system Spark writes to."""
+"""Markers and folders on whichever file system Spark writes to."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -16,6 +16,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its contents. Only for scratch folders that this run made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

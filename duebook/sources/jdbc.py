@@ -13,8 +13,13 @@ from pyspark.sql.types import StructType
 
 from duebook.sources.scratch import runs_in_one_process
 
-# Each partition opens a connection, and one database takes few writers whatever the cluster's size.
-_WRITE_DEFAULTS = {"numPartitions": "8", "batchsize": "10000"}
+# Each partition opens a connection, and one database takes only a few whatever the cluster's size.
+_DEFAULTS = {
+    "numPartitions": "8",
+    "batchsize": "10000",
+    "fetchsize": "10000",
+    "preferTimestampNTZ": "true",
+}
 
 # Standard SQL names of Spark's types, and where a database departs from them.
 _SQL_TYPES = {
@@ -60,9 +65,12 @@ def embedded_target(spark: SparkSession, table: str) -> JdbcTarget:
     return JdbcTarget("jdbc:derby:memory:duebook;create=true", table)
 
 
-def read_jdbc(spark: SparkSession, target: JdbcTarget, schema: StructType) -> DataFrame:
-    """The target's rows with the names and types of `schema`."""
-    properties = {"preferTimestampNTZ": "true", **target.properties}
+def read_jdbc(spark: SparkSession, target: JdbcTarget, schema: StructType, key: str) -> DataFrame:
+    """The target's rows as `schema`, read in parallel over ranges of the numeric `key`."""
+    with connect(spark, target) as database:
+        lowest, highest = database.value_range(target.table, key)
+    ranges = {"partitionColumn": key, "lowerBound": str(lowest), "upperBound": str(highest)}
+    properties = {**_DEFAULTS, **ranges, **target.properties}
     stored = spark.read.jdbc(target.url, target.table, properties=properties)
     return stored.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
@@ -74,7 +82,7 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, s
     is read or has a key, use `replace_rows`.
     """
     writer = rows.write.mode("overwrite").option("truncate", "true")
-    writer.jdbc(url, table, properties={**_WRITE_DEFAULTS, **properties})
+    writer.jdbc(url, table, properties={**_DEFAULTS, **properties})
 
 
 def replace_rows(
@@ -131,14 +139,18 @@ class Database:
     def columns(self, table: str) -> dict[str, str]:
         """Each column's quoted name in the database, by its name in lower case."""
         quote = self.connection.getMetaData().getIdentifierQuoteString()
-        try:
-            with closing(self.connection.createStatement()) as cursor:
-                header = cursor.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-                names = [header.getColumnName(i + 1) for i in range(header.getColumnCount())]
-        finally:
-            self.connection.rollback()
+        with self._query(f"SELECT * FROM {table} WHERE 1 = 0") as result:
+            header = result.getMetaData()
+            names = [header.getColumnName(i + 1) for i in range(header.getColumnCount())]
         return {name.lower(): f"{quote}{name}{quote}" for name in names}
 
+    def value_range(self, table: str, name: str) -> tuple[int, int]:
+        """The lowest and highest value of a numeric column; zeros if it has none."""
+        column = self.columns(table)[name]
+        with self._query(f"SELECT MIN({column}), MAX({column}) FROM {table}") as result:
+            result.next()
+            return result.getLong(1), result.getLong(2)
+
     def has_table(self, table: str) -> bool:
         """Whether the table can be read."""
         try:
@@ -167,6 +179,14 @@ class Database:
             f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {source}",
         )
 
+    @contextmanager
+    def _query(self, statement: str) -> Iterator[JavaObject]:
+        try:
+            with closing(self.connection.createStatement()) as cursor:
+                yield cursor.executeQuery(statement)
+        finally:
+            self.connection.rollback()
+
 
 @contextmanager
 def connect(spark: SparkSession, target: JdbcTarget) -> Iterator[Database]:

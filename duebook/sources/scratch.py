@@ -1,12 +1,20 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.files import remove_folder
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The tables that `materialize` has written inside the current `scratch_scope`, if there is one.
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session runs in local mode, where all tasks share one JVM."""
@@ -26,9 +34,26 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
+    _scoped_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end, the tables that were materialized inside. Use their results up first.
+
+    Outside any scope these tables are kept, since a lazy result may still need them.
+    """
+    written: list[str] = []
+    token = _scoped_tables.set(written)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for path in written:
+            remove_folder(spark, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

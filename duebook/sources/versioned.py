@@ -129,7 +129,8 @@ def _committed(spark: SparkSession, parent: str) -> list[str]:
 def _read(
     spark: SparkSession, root: str, folders: list[str], schema: StructType, file_format: FileFormat
 ) -> DataFrame:
-    reader = spark.read.schema(schema).options(**file_format.read_options)
-    if folders:
-        reader = reader.option("basePath", root)
+    if not folders:
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return spark.range(1).select(nulls).where(F.lit(False))
+    reader = spark.read.schema(schema).options(basePath=root, **file_format.read_options)
     return reader.load(folders, file_format.name).select(schema.names)

@@ -10,8 +10,6 @@ from duebook.rules import Rules
 from duebook.sources.schemas import LEDGER_CHANGES
 from duebook.sources.versioned import FileFormat, VersionedTable
 
-REPLAY_BATCHES = 3
-
 
 def read_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The stream of changes that land in `folder` as Parquet files."""
@@ -19,12 +17,11 @@ def read_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return reader.parquet(folder)
 
 
-def replay_changes(log: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay_changes(log: DataFrame, folder: str, rows_per_file: int, n_batches: int) -> DataFrame:
     """A stored change log as a stream of about `n_batches` batches.
 
     The log is cut into files in `folder` once, so a job that resumes sees the same files again.
     """
-    rows_per_file = max(1, ceil(log.count() / n_batches))
     cut = FileFormat("parquet", write_options={"maxRecordsPerFile": str(rows_per_file)})
     landing = VersionedTable(log.sparkSession, folder, LEDGER_CHANGES, file_format=cut)
     n_files = len(landing.commit(log, version=0).inputFiles())

@@ -1,16 +1,24 @@
 """What all jobs on the change feed have in common."""
 
 from abc import ABC, abstractmethod
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import lookup_join, shuffle_partitions
 from duebook.sources.schemas import LEDGER_CHANGES
+from duebook.sources.scratch import scratch_scope
 from duebook.sources.versioned import VersionedTable
+from duebook.streaming.feed import replay_changes
 from duebook.streaming.results import ResultTable
 
+REPLAY_BATCHES = 3
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_CHANGES_PER_STATE_PARTITION = 25_000
+
 
 class ChangeJob(ABC):
     """A job that keeps `results` current. Started again on the same folder, it resumes."""
@@ -24,16 +32,28 @@ class ChangeJob(ABC):
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries by name, before checkpoints and triggers are set."""
 
-    def start(self, changes: DataFrame, **trigger: str | bool) -> list[StreamingQuery]:
-        """Follow the stream with the given trigger, such as `processingTime="1 hour"`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+    def start(
+        self, changes: DataFrame, state_partitions: int | None = None, **trigger: str | bool
+    ) -> list[StreamingQuery]:
+        """Follow the stream with the given trigger, such as `processingTime="1 hour"`.
+
+        The first start fixes the number of partitions of Spark's state store for good. By default
+        it is the session's number of shuffle partitions.
+        """
+        writers = [
+            writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
             for name, writer in self.writers(changes).items()
         ]
+        usual = self.spark.conf.get(_PARTITIONS_SETTING)
+        self.spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
+        try:
+            return [writer.start() for writer in writers]
+        finally:
+            self.spark.conf.set(_PARTITIONS_SETTING, usual)
 
-    def catch_up(self, changes: DataFrame) -> DataFrame:
+    def catch_up(self, changes: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process, batch by batch, all changes that have arrived, and return the results."""
-        running = self.start(changes, availableNow=True)
+        running = self.start(changes, state_partitions, availableNow=True)
         try:
             for query in running:
                 query.awaitTermination()
@@ -42,6 +62,14 @@ class ChangeJob(ABC):
                 query.stop()
         return self.results.read()
 
+    def replay(self, log: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Catch up with a stored change log as if it arrived in about `n_batches` batches."""
+        n_rows = max(1, log.count())
+        changes = replay_changes(log, f"{self.folder}/replay", ceil(n_rows / n_batches), n_batches)
+        # Spark never merges state partitions, and each one writes files in every batch.
+        needed = ceil(n_rows / _CHANGES_PER_STATE_PARTITION)
+        return self.catch_up(changes, min(needed, shuffle_partitions(log)))
+
 
 class LoggingJob(ChangeJob):
     """A job that needs the earlier changes of a charge whenever a new one arrives.
@@ -67,4 +95,5 @@ class LoggingJob(ChangeJob):
         return lookup_join(changes, touched, ["chargeid"], "left_semi")
 
     def _log_and_revise(self, batch: DataFrame, batch_id: int) -> None:
-        self.revise(batch_id, self.log.commit(batch, batch_id).select("chargeid").distinct())
+        with scratch_scope(self.spark):
+            self.revise(batch_id, self.log.commit(batch, batch_id).select("chargeid").distinct())

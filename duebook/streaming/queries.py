@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.book import Book
 from duebook.settings import PINNED, Settings
 from duebook.streaming.arrears import ArrearsJob
-from duebook.streaming.feed import read_changes, replay_changes
+from duebook.streaming.feed import read_changes
 from duebook.streaming.hourly import HourlyCollectionsJob
 from duebook.streaming.job import ChangeJob
 from duebook.streaming.recoveries import RecoveriesJob
@@ -68,4 +68,4 @@ def _catch_up(job: ChangeJob, book: Book) -> DataFrame:
     """Run the job on the live feed if there is one, or else on a replay of the stored log."""
     if book.settings.change_feed_dir:
         return job.catch_up(read_changes(book.spark, book.settings.change_feed_dir))
-    return job.catch_up(replay_changes(book.table("schedule_changes"), f"{job.folder}/replay"))
+    return job.replay(book.table("schedule_changes"))

@@ -11,7 +11,7 @@ from duebook.functions.money import total
 from duebook.operators.intervals import number_stretches
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.schemas import COUNT, ID, SUM, TIME, columns
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.streaming.feed import is_failed_debit, is_payment
 from duebook.streaming.job import ChangeJob
 
@@ -54,12 +54,18 @@ class DebitSessionsJob(ChangeJob):
 
     def _merge(self, attempts: DataFrame, batch_id: int) -> None:
         slot = F.window("first_at", f"{SESSION_GAP.total_seconds()} seconds")
-        slots = materialize(attempts.groupBy("applyid", slot).agg(*_joined()), "slots")
-        stored = self.results.read().join(slots.select("applyid"), "applyid", "left_semi")
-        pieces = stored.unionByName(slots.drop("window"))
-        reach = F.col("last_at") + interval(SESSION_GAP)
-        numbered = number_stretches(pieces, ["applyid"], "first_at", reach, "session")
-        self.results.replace(batch_id, numbered.groupBy("applyid", "session").agg(*_joined()))
+        per_slot = attempts.groupBy("applyid", slot).agg(*_joined()).drop("window")
+        with scratch_scope(self.spark):
+            arrived = materialize(per_slot, "slots")
+            stored = self.results.read().join(arrived, "applyid", "left_semi")
+            self.results.replace(batch_id, _merged_sessions(stored.unionByName(arrived)))
+
+
+def _merged_sessions(pieces: DataFrame) -> DataFrame:
+    """Join each contract's sessions wherever no more than the gap lies between them."""
+    reach = F.col("last_at") + interval(SESSION_GAP)
+    numbered = number_stretches(pieces, ["applyid"], "first_at", reach, "session")
+    return numbered.groupBy("applyid", "session").agg(*_joined())
 
 
 def _joined() -> list[Column]:

@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from tests.books import messy_tables, write_book
-from tests.support import session_settings
+from tests.support import LARGE_SCALE_PLANS, session_settings
 
 # On small tables the JVM's optimising compiler costs more time than it saves.
 _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -50,12 +49,5 @@ def empty_book(tmp_path_factory):
 
 @pytest.fixture
 def large_scale_plans(spark):
-    """Make small tables take the paths of large ones: no broadcasts, hot keys and many ranges."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-        HOT_KEY_ROWS_SETTING: "40",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_SCALE_PLANS):
         yield

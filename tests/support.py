@@ -12,8 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook import crosscheck
+from duebook.operators.skew import HOT_KEY_ROWS_SETTING
 from duebook.sources.schemas import TABLES
 
+# These make small tables take the paths of large ones: no broadcasts, hot keys and many ranges.
+LARGE_SCALE_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+    HOT_KEY_ROWS_SETTING: "40",
+}
+
 STOP = "stopped for the test"
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}

@@ -126,7 +126,7 @@ def test_backfill_resumes_and_reruns_single_days(spark, messy_book, tmp_path):
     assert backfill.backfill(book, history) == [RUN_DAY]
 
     before = history.folders()
-    backfill.run_days(book, history, [DAY_BEFORE])
+    backfill.backfill(book, history, rerun=[DAY_BEFORE])
     assert [day for day, _ in history.folders().items() - before.items()] == [DAY_BEFORE]
     assert len(list(tmp_path.glob("run_day=*"))) == 4
     assert_matches_statement(history.read(), "snapshot_backfill", messy_book)

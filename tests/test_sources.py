@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 from unittest.mock import Mock
 from uuid import uuid4
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from duebook.sources import jdbc, versioned
 from duebook.sources.readers import SchemaError, read_source
 from duebook.sources.schemas import DAY, ID, MONEY, TEXT, TIME, columns
-from duebook.sources.scratch import scratch_path
+from duebook.sources.scratch import materialize, scratch_path, scratch_scope
 from duebook.sources.versioned import DailyTable, VersionedTable
 from tests.support import STOP, assert_same_rows, failing, frame, stopping
 
@@ -38,7 +39,7 @@ def target(spark):
 
 def replace_codes(rows, target):
     jdbc.replace_rows(rows, target, "applyid", {"applycd": 2})
-    return jdbc.read_jdbc(rows.sparkSession, target, CODES).collect()
+    return jdbc.read_jdbc(rows.sparkSession, target, CODES, "applyid").collect()
 
 
 def test_reader_widens_narrow_types_and_ignores_extra_columns(spark, tmp_path):
@@ -82,6 +83,19 @@ def test_a_day_can_be_replaced_by_no_rows(spark, tmp_path):
     assert table.read().collect() == [(1, "a", days[1])]
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def stored_file():
+        return Path(materialize(spark.range(1), "rows").inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with scratch_scope(spark):
+            inner = stored_file()
+        assert outer.exists() and not inner.parent.exists()
+    assert before.exists() and not outer.parent.exists()
+
+
 def test_a_cluster_needs_shared_scratch_space_and_a_real_database():
     assert scratch_path(cluster_session("hdfs:///shared/"), "x").startswith("hdfs:///shared/due")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
@@ -102,7 +116,7 @@ def test_target_keeps_its_rows_when_a_write_fails_or_breaks_the_key(spark, targe
         replace_codes(failing(codes(spark, (2, "b"))), target)
     with pytest.raises(Exception, match="duplicate key"):
         replace_codes(codes(spark, (2, "b"), (2, "c")), target)
-    assert jdbc.read_jdbc(spark, target, CODES).collect() == [(1, "a")]
+    assert jdbc.read_jdbc(spark, target, CODES, "applyid").collect() == [(1, "a")]
 
     tables = spark.read.jdbc(target.url, "sys.systables")
     assert tables.where(F.col("tablename").startswith(target.table.upper())).count() == 1
