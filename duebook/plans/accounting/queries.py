@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.book import Book
-from duebook.plans.accounting import journal, movements, yields
+from duebook.plans.accounting import journal, movements, payoff, yields
 from duebook.settings import PINNED, Settings
 
 
@@ -50,6 +50,12 @@ def receipts_by_owning_funder(
     return movements.receipts_by_owning_funder(book.charges, book.contracts, settings.rules)
 
 
+def payoff_quotes(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """What each open in-house contract must pay to settle on the run day."""
+    book = Book(spark, data_dir, settings)
+    return payoff.payoff_quotes(book.contracts, book.charges, settings.run_day, settings.rules)
+
+
 def contract_yield(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The monthly interest rate that each contract's schedule implies."""
     return yields.contract_yield(Book(spark, data_dir, settings).charges, settings.rules)

@@ -37,6 +37,16 @@ def daily_arrears(spark: SparkSession, data_dir: str, settings: Settings = PINNE
     return spells.daily_arrears(instalments, settings.history_start, settings.run_day)
 
 
+def arrears_roll_forward(
+    spark: SparkSession, data_dir: str, settings: Settings = PINNED
+) -> DataFrame:
+    """The monthly movement of arrears: how much fell overdue and how much was cured."""
+    book = Book(spark, data_dir, settings)
+    return spells.arrears_roll_forward(
+        book.instalments, settings.history_start, settings.last_month_end()
+    )
+
+
 def delinquency_episodes(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:

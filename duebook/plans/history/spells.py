@@ -5,10 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from duebook.functions.money import TOTAL, total
-from duebook.operators.calendars import on_every_day, series_up_to
+from duebook.functions.dates import month_of
+from duebook.functions.money import TOTAL, plus, total
+from duebook.operators.calendars import in_every_month, on_every_day, series_up_to
 from duebook.operators.intervals import number_stretches
 
+_MOVES = ("fell_overdue", "cured")
+
 
 def daily_arrears(instalments: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """For every day, the instalments, contracts and amount in arrears.
@@ -41,6 +44,34 @@ def daily_arrears(instalments: DataFrame, first_day: date, last_day: date) -> Da
     )
 
 
+def arrears_roll_forward(
+    instalments: DataFrame, first_day: date, last_month_end: date
+) -> DataFrame:
+    """Each month's opening arrears, what fell overdue in it, what was cured, and what is left."""
+    first_month = first_day.replace(day=1)
+    move, amount = F.col("move"), F.col("amount")
+    # Moves before the first month are shown in no column, but belong to its balance.
+    shown = F.col("month") >= first_month
+    months = (
+        _spells(instalments, last_month_end)
+        .groupBy(month_of("first_day").alias("fell_overdue"), month_of("paid_day").alias("cured"))
+        .agg(total("amount").alias("amount"))
+        .unpivot("amount", _MOVES, "move", "month")
+        .where(F.isnotnull("month"))
+        .groupBy(F.greatest("month", F.lit(first_month)).alias("book_month"))
+        .agg(
+            total(F.when(move == "cured", -amount).otherwise(amount)).alias("net"),
+            *[total(amount, shown & (move == name)).alias(name) for name in _MOVES],
+        )
+    )
+    opening = plus("closing", "cured", -F.col("fell_overdue"))
+    return (
+        in_every_month(months, "book_month", first_month, last_month_end)
+        .withColumn("closing", F.sum("net").over(series_up_to("book_month")).cast(TOTAL))
+        .select("book_month", opening.alias("opening"), *_MOVES, "closing")
+    )
+
+
 def delinquency_episodes(instalments: DataFrame, run_day: date) -> DataFrame:
     """Each contract's unbroken runs of days in arrears, up to the run day."""
     spells = (

@@ -1,7 +1,7 @@
 """The models, learned from a folder of source tables.
 
 Scores and evidence are for the latest month end whose outcome is complete by the run day, so that
-they can be judged. To score a later day, set `scoring_day`.
+they can be checked. To score a later day, set `scoring_day`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,13 @@ def scorecard_evidence(
     return scorecard.scorecard_evidence(instalments, settings.last_month_end(OUTLOOK_DAYS))
 
 
+def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The default risk scores by grade, against what really happened to the contracts."""
+    instalments = Book(spark, data_dir, settings).instalments
+    scored = scores.default_risk_scores(instalments, settings.last_month_end(OUTLOOK_DAYS))
+    return scorecard.score_backtest(scored)
+
+
 def repayment_segments(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:

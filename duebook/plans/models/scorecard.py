@@ -1,14 +1,19 @@
-"""The evidence that a behaviour scorecard is built from."""
+"""The evidence that a behaviour scorecard is built from, and its test against outcomes."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duebook.functions.money import ratio
+from duebook.operators.calendars import series_up_to
 from duebook.plans.models.behaviour import is_performing, payment_behaviour
 
 TOP_BAND = 5
 
+# The lowest score of each risk grade, from the best grade to the worst.
+GRADE_FLOORS = (0.0, 0.01, 0.02, 0.05, 0.1, 0.2, 0.5)
+
 # Added to every count, so that a band with only one outcome still has a finite weight.
 _SMOOTHING = 0.5
 
@@ -42,3 +47,24 @@ def scorecard_evidence(instalments: DataFrame, day: date) -> DataFrame:
         .withColumn("information_value", F.sum(F.col("gap") * F.col("woe")).over(trait))
         .drop("gap")
     )
+
+
+def score_backtest(scores: DataFrame) -> DataFrame:
+    """Per risk grade, the mean `score` beside the share that really `went_bad`.
+
+    `share_flagged` and `share_caught` are the shares of all contracts and of all bad ones that lie
+    in this grade or a worse one: what a cut-off here would cost and what it would find.
+    """
+    floors = [F.when(F.col("score") >= floor, floor) for floor in reversed(GRADE_FLOORS)]
+    grades = scores.groupBy(F.coalesce(*floors).alias("grade_floor")).agg(
+        F.count("*").alias("n_contracts"),
+        F.count_if("went_bad").alias("n_bad"),
+        F.avg("score").alias("mean_score"),
+    )
+    worst_first = series_up_to(F.desc("grade_floor"))
+    all_grades = worst_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shares = {
+        name: ratio(F.sum(count).over(worst_first), F.sum(count).over(all_grades))
+        for name, count in (("share_flagged", "n_contracts"), ("share_caught", "n_bad"))
+    }
+    return grades.withColumns({"bad_rate": ratio("n_bad", "n_contracts"), **shares})

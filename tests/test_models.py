@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook import Book
 from duebook.plans.accounting.yields import contract_yield
-from duebook.plans.models import queries, scores
+from duebook.plans.models import queries, scorecard, scores
 from duebook.plans.models.transitions import STATES, RollModel
 from duebook.settings import PINNED
 from duebook.sources.ledger import charges_as_of
@@ -94,6 +94,17 @@ def test_models_cope_with_nothing_to_learn_from(spark, tmp_path, query, n_contra
     assert len(checked_result(query, spark, book)["applyid"]) == n_contracts
 
 
+def test_backtest_against_counting_by_hand(spark):
+    scored = [(0.0, False), (0.005, False), (0.01, True), (0.01, False), (0.6, True), (1.0, True)]
+    result = scorecard.score_backtest(spark.createDataFrame(scored, ["score", "went_bad"]))
+    expected = [
+        (0.5, 2, 2, 0.8, 1.0, 2 / 6, 2 / 3),
+        (0.01, 2, 1, 0.01, 0.5, 4 / 6, 1.0),
+        (0.0, 2, 0, 0.0025, 0.0, 1.0, 1.0),
+    ]
+    assert_same_rows(result.collect(), expected)
+
+
 def test_default_chances_with_a_closed_loop_and_a_bucket_without_moves():
     observed = {
         ("current", "current"): 5,
