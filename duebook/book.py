@@ -35,10 +35,13 @@ class Book:
         return readers.read_source(self.spark, self.source(name), schemas.TABLES[name])
 
     def output_folder(self, name: str) -> str:
-        """The folder for one job's output: its own in `settings.output_dir`, or a new one."""
-        if self.settings.output_dir is None:
-            return scratch_path(self.spark, name)
-        return f"{self.settings.output_dir}/{name}"
+        """The folder for one job's output."""
+        return f"{self.output_dir}/{name}"
+
+    @cached_property
+    def output_dir(self) -> str:
+        """Where all output goes: to the configured folder, or else to a new one."""
+        return self.settings.output_dir or scratch_path(self.spark, "output")
 
     @cached_property
     def contracts(self) -> DataFrame:

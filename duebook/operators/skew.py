@@ -18,6 +18,7 @@ _HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 4096
 
 _SLICES_PER_PARTITION = 4
+_TINY_BYTES = 2**20
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -63,6 +64,11 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
+    """Have a short list broadcast even where the session broadcasts nothing; leave others be."""
+    return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session of `rows` spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,5 +94,8 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

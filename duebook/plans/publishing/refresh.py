@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.operators.keys import key_violations
 from duebook.plans.snapshot.layout import DATED_SNAPSHOT, SNAPSHOT
 from duebook.sources.schemas import COUNT, DAY, ID, NUMBER, TEXT, columns
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.versioned import VersionedTable
 
 VERDICTS = columns(run_day=DAY, verdict=TEXT, applyid=ID, n_rows=COUNT)
@@ -35,15 +35,18 @@ class GuardedSnapshot:
 
     def offer(self, snapshot: DataFrame, run_day: date) -> bool:
         """Replace the stored rows unless an id is null or repeated; return whether they were."""
-        offenders = materialize(key_violations(snapshot), "offenders")
-        accepted = offenders.isEmpty()
-        if accepted:
+        with scratch_scope(snapshot.sparkSession):
+            offenders = materialize(key_violations(snapshot), "offenders")
+            if not offenders.isEmpty():
+                self._record(run_day, "refused", offenders)
+                return False
             self.table.commit(snapshot.withColumn("run_day", F.lit(run_day)))
-            record = offenders.agg(F.count("*").alias("n_rows"), F.lit("accepted").alias("verdict"))
-        else:
-            record = offenders.withColumn("verdict", F.lit("refused"))
-        self.verdicts.commit(record.withColumn("run_day", F.lit(run_day)).to(VERDICTS))
-        return accepted
+            self._record(run_day, "accepted", offenders.agg(F.count("*").alias("n_rows")))
+            return True
+
+    def _record(self, run_day: date, verdict: str, details: DataFrame) -> None:
+        stamped = details.withColumns({"run_day": F.lit(run_day), "verdict": F.lit(verdict)})
+        self.verdicts.commit(stamped.to(VERDICTS))
 
 
 class MergedSnapshot:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from duebook.operators.keys import key_violations
 from duebook.operators.skew import lookup_join
 from duebook.sources.schemas import LEDGER, TEXT, columns
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.versioned import VersionedTable
 
 VALIDATED_LEDGER = columns(LEDGER, problems=TEXT, verdict=TEXT)
@@ -21,7 +21,8 @@ def validate_ledger(ledger: DataFrame, contracts: DataFrame, folder: str) -> Dat
     """Store the ledger in a clean and a quarantined part, in one job, and return both."""
     verdict = F.when(F.col("problems") == "", CLEAN).otherwise(QUARANTINED)
     table = VersionedTable(ledger.sparkSession, folder, VALIDATED_LEDGER, ["verdict"])
-    return table.commit(with_problems(ledger, contracts).withColumn("verdict", verdict))
+    with scratch_scope(ledger.sparkSession):
+        return table.commit(with_problems(ledger, contracts).withColumn("verdict", verdict))
 
 
 def problem_list(validated: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.money import or_zero
-from duebook.operators.skew import lookup_join
+from duebook.operators.skew import broadcast_if_tiny, lookup_join
 from duebook.rules import DEFAULT_RULES, Rules
 
 # Contract codes to leave out: a table with the column `applycd`, or a plain list.
@@ -33,7 +33,8 @@ def exclude_contracts(rows: DataFrame, excluded_codes: ExcludedCodes) -> DataFra
     """Drop rows with a listed code, matched exactly, and rows with no code at all."""
     coded = rows.where(F.isnotnull("applycd"))
     if isinstance(excluded_codes, DataFrame):
-        return coded.join(excluded_codes, "applycd", "left_anti").select(rows.columns)
+        kept = coded.join(broadcast_if_tiny(excluded_codes), "applycd", "left_anti")
+        return kept.select(rows.columns)
     return coded.where(~F.col("applycd").isin(list(excluded_codes)))
 
 
@@ -78,5 +79,5 @@ def contract_scope(
 def _mark_listed(rows: DataFrame, excluded_codes: ExcludedCodes) -> DataFrame:
     if isinstance(excluded_codes, DataFrame):
         listed = excluded_codes.select("applycd", F.lit(True).alias("listed")).distinct()
-        return rows.join(listed, "applycd", "left")
+        return rows.join(broadcast_if_tiny(listed), "applycd", "left")
     return rows.withColumn("listed", F.col("applycd").isin(list(excluded_codes)))
