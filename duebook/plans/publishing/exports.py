@@ -42,6 +42,7 @@ _LOSSLESS_CSV = FileFormat(
     read_options={
         **_CSV_DIALECT,
         "multiLine": "true",
+        "charToEscapeQuoteEscaping": '"',  # left unset, a NUL beside a quote is lost
         "nullValue": uuid4().hex,
         "mode": "FAILFAST",
     },

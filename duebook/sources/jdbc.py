@@ -1,6 +1,6 @@
 """Database tables as targets. The database's JDBC jar must be on Spark's class path."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from uuid import uuid4
@@ -9,17 +9,12 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from duebook.sources.scratch import runs_in_one_process
 
 # Each partition opens a connection, and one database takes only a few whatever the cluster's size.
-_DEFAULTS = {
-    "numPartitions": "8",
-    "batchsize": "10000",
-    "fetchsize": "10000",
-    "preferTimestampNTZ": "true",
-}
+_DEFAULTS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
 # Standard SQL names of Spark's types, and where a database departs from them.
 _SQL_TYPES = {
@@ -70,7 +65,8 @@ def read_jdbc(spark: SparkSession, target: JdbcTarget, schema: StructType, key:
     with connect(spark, target) as database:
         lowest, highest = database.value_range(target.table, key)
     ranges = {"partitionColumn": key, "lowerBound": str(lowest), "upperBound": str(highest)}
-    properties = {**_DEFAULTS, **ranges, **target.properties}
+    as_text = ", ".join(f"{name} STRING" for name in _local_times(schema))
+    properties = {**_DEFAULTS, **ranges, "customSchema": as_text, **target.properties}
     stored = spark.read.jdbc(target.url, target.table, properties=properties)
     return stored.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
@@ -79,9 +75,10 @@ def write_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, s
     """Empty a table and fill it with `rows`, keeping its definition; create it if absent.
 
     Readers see the table fill up, and a retried task may insert its rows twice. For a table that
-    is read or has a key, use `replace_rows`.
+    is read or has a key, use `replace_rows`. Local times are sent as text.
     """
-    writer = rows.write.mode("overwrite").option("truncate", "true")
+    as_text = {name: F.col(name).cast("string") for name in _local_times(rows.schema)}
+    writer = rows.withColumns(as_text).write.mode("overwrite").option("truncate", "true")
     writer.jdbc(url, table, properties={**_DEFAULTS, **properties})
 
 
@@ -96,14 +93,16 @@ def replace_rows(
     `text_widths` gives the width in characters of every text column.
     """
     types = _column_types(rows.schema, text_widths, target.dialect)
+    # Spark stages text in Derby as CLOB, which can be neither compared nor read as a time.
+    plain_text = ["VARCHAR(32672)"] if target.dialect == "derby" else []
+    casts = dict.fromkeys(text_widths, plain_text)
+    casts |= {name: [*plain_text, types[name]] for name in _local_times(rows.schema)}
     staging = target.beside(uuid4().hex[:8]).table
     try:
         write_jdbc(rows, target.url, staging, target.properties)
         with connect(rows.sparkSession, target) as database:
             if not database.has_table(target.table):
                 database.create_table(target.table, types, key)
-            # Spark stages text in Derby as CLOB, which cannot be compared.
-            casts = {name: types[name] for name in text_widths if target.dialect == "derby"}
             database.copy_over(staging, target.table, casts)
     finally:
         with connect(rows.sparkSession, target) as database:
@@ -111,6 +110,11 @@ def replace_rows(
                 database.execute(f"DROP TABLE {staging}")
 
 
+def _local_times(schema: StructType) -> list[str]:
+    """The columns that travel as text, because Spark would shift them by the JVM's UTC offset."""
+    return [column.name for column in schema if isinstance(column.dataType, TimestampNTZType)]
+
+
 def _column_types(schema: StructType, widths: Mapping[str, int], dialect: str) -> dict[str, str]:
     known = _MYSQL_TYPES if dialect in ("mysql", "mariadb") else _SQL_TYPES
     # Derby measures text in UTF-16 units, of which one character may take two.
@@ -164,16 +168,15 @@ class Database:
         definitions = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
         self.execute(f"CREATE TABLE {table} ({definitions}, PRIMARY KEY ({key}))")
 
-    def copy_over(self, source: str, table: str, casts: Mapping[str, str]) -> None:
-        """Make the distinct rows of `source` the only rows of `table`."""
+    def copy_over(self, source: str, table: str, casts: Mapping[str, Sequence[str]]) -> None:
+        """Make the distinct rows of `source`, after each column's `casts`, those of `table`."""
         offered, accepted = self.columns(source), self.columns(table)
         if missing := sorted(offered.keys() - accepted.keys()):
             raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
-        names = ", ".join(accepted[name] for name in offered)
-        values = ", ".join(
-            f"CAST({column} AS {casts[name]})" if name in casts else column
-            for name, column in offered.items()
-        )
+        for name, sql_types in casts.items():
+            for sql_type in sql_types:
+                offered[name] = f"CAST({offered[name]} AS {sql_type})"
+        names, values = ", ".join(accepted[name] for name in offered), ", ".join(offered.values())
         self.execute(
             f"DELETE FROM {table}",
             f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {source}",

@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from uuid import uuid4
 
@@ -148,6 +149,14 @@ def test_a_delivery_replaces_the_last_and_is_ordinary_csv(spark, messy_book, tmp
     assert_same_rows(delivered, [["" if v is None else str(v) for v in row] for row in expected])
 
 
+def test_every_short_text_of_awkward_characters_survives_delivery(spark, tmp_path):
+    remarks = [None] + ["".join(c) for n in range(4) for c in product('\0",\\\r\n a', repeat=n)]
+    rows = [{"fininstid": 4, "applyid": n, "remark": remark} for n, remark in enumerate(remarks)]
+    statements = frame(spark, exports.FUNDER_STATEMENT, rows)
+    delivered = exports.deliver_to_funders(statements, str(tmp_path))
+    assert_same_rows(delivered.collect(), statements.collect())
+
+
 def test_statements_are_one_json_document_per_contract(spark, tmp_path, settings):
     queries.contract_statements(spark, write_book(tmp_path, **worked_example.TABLES), settings)
     files = exports.statement_files(spark, f"{settings.output_dir}/contract_statements")

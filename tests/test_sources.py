@@ -122,6 +122,20 @@ def test_target_keeps_its_rows_when_a_write_fails_or_breaks_the_key(spark, targe
     assert tables.where(F.col("tablename").startswith(target.table.upper())).count() == 1
 
 
+def test_database_gets_the_clock_time_whatever_the_zone_of_the_jvm(spark, target):
+    zones, schema = spark._jvm.java.util.TimeZone, columns(applyid=ID, paid=TIME)
+    paid, usual = datetime(2020, 1, 11, 23, 30, 0, 1), zones.getDefault()
+    rows = frame(spark, schema, [{"applyid": 1, "paid": paid}, {"applyid": 2}])
+    zones.setDefault(zones.getTimeZone("Asia/Shanghai"))
+    try:
+        jdbc.replace_rows(rows, target, "applyid", {})
+        found = f"(SELECT applyid FROM {target.table} WHERE paid = TIMESTAMP('{paid}')) AS matches"
+        assert spark.read.jdbc(target.url, found).collect() == [(1,)]
+        assert_same_rows(jdbc.read_jdbc(spark, target, schema, "applyid").collect(), rows.collect())
+    finally:
+        zones.setDefault(usual)
+
+
 def test_existing_target_keeps_its_own_columns_and_their_order(spark, target):
     with jdbc.connect(spark, target) as database:
         own_columns = "serial INT GENERATED ALWAYS AS IDENTITY, applycd VARCHAR(4)"
