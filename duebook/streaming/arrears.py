@@ -8,14 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.money import subtotals
 from duebook.operators.keys import newest_per_key
-from duebook.operators.skew import lookup_join
 from duebook.plans.ingest.ledger_changes import live_charges
 from duebook.plans.snapshot.measures import ARREARS, TERM_FACTS
 from duebook.plans.snapshot.parts import sum_arrears_facts, with_arrears_facts
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.ledger import normalize_schedule
 from duebook.sources.versioned import VersionedTable
-from duebook.streaming.job import LoggingJob
+from duebook.streaming.job import LoggingJob, of_same_charges
 
 # Charges that agree in these differ only in amount. `unpriced_type` is the kind of a charge that
 # has no amount, which decides whether a sum is null.
@@ -45,8 +44,8 @@ class ArrearsJob(LoggingJob):
         self.results.seed(sum_arrears_facts(opening, self.run_day, self.rules))
         return super().writers(changes)
 
-    def revise(self, batch_id: int, touched: DataFrame) -> None:
-        corrections = self._tally(self._versions_swapped(batch_id, touched))
+    def revise(self, batch_id: int, arrived: DataFrame) -> None:
+        corrections = self._tally(self._versions_swapped(batch_id, arrived))
         affected = self.tallies.commit(corrections, batch_id + 1).select("applyid").distinct()
         tallies = _added_up(self.tallies.read_all().join(affected, "applyid", "left_semi"))
         current = tallies.where(F.col("n_charges") > 0)
@@ -54,14 +53,14 @@ class ArrearsJob(LoggingJob):
             batch_id, sum_arrears_facts(current, self.run_day, self.rules), affected
         )
 
-    def _versions_swapped(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """The touched charges before the batch, with `n_charges` -1, and after it, with +1."""
+    def _versions_swapped(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        """The changed charges before the batch, with `n_charges` -1, and after it, with +1."""
         before, after = (
-            newest_per_key(self.history(last_batch, touched), ["chargeid"], ["changeid"])
-            for last_batch in (batch_id - 1, batch_id)
+            newest_per_key(of_same_charges(changes, arrived), ["chargeid"], ["changeid"])
+            for changes in (self.logged_up_to(batch_id - 1), self.logged_up_to(batch_id))
         )
-        first_timers = touched.join(before, "chargeid", "left_anti")
-        exported = lookup_join(self.ledger, first_timers, ["chargeid"], "left_semi")
+        first_timers = arrived.select("chargeid").distinct().join(before, "chargeid", "left_anti")
+        exported = of_same_charges(self.ledger, first_timers)
         old = exported.unionByName(live_charges(before)).withColumn("n_charges", F.lit(-1))
         return old.unionByName(live_charges(after).withColumn("n_charges", F.lit(1)))
 

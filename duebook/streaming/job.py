@@ -4,11 +4,12 @@ from abc import ABC, abstractmethod
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from duebook.operators.skew import lookup_join, shuffle_partitions
-from duebook.sources.schemas import LEDGER_CHANGES
+from duebook.sources.schemas import DAY, LEDGER_CHANGES, columns
 from duebook.sources.scratch import scratch_scope
 from duebook.sources.versioned import VersionedTable
 from duebook.streaming.feed import replay_changes
@@ -19,6 +20,9 @@ REPLAY_BATCHES = 3
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _CHANGES_PER_STATE_PARTITION = 25_000
 
+# Spark skips Parquet files by their range of days, but not by their range of local times.
+_LOGGED_CHANGES = columns(LEDGER_CHANGES, changed_on=DAY)
+
 
 class ChangeJob(ABC):
     """A job that keeps `results` current. Started again on the same folder, it resumes."""
@@ -80,20 +84,25 @@ class LoggingJob(ChangeJob):
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
         super().__init__(spark, folder, schema, key)
-        self.log = VersionedTable(spark, f"{folder}/log", LEDGER_CHANGES)
+        self.log = VersionedTable(spark, f"{folder}/log", _LOGGED_CHANGES)
 
     @abstractmethod
-    def revise(self, batch_id: int, touched: DataFrame) -> None:
-        """Bring the results up to date after a batch, given its distinct `chargeid`."""
+    def revise(self, batch_id: int, arrived: DataFrame) -> None:
+        """Bring the results up to date with the changes that `arrived` in a batch."""
 
     def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"results": changes.writeStream.foreachBatch(self._log_and_revise)}
+        dated = changes.withColumn("changed_on", F.col("changedat").cast("date"))
+        return {"results": dated.writeStream.foreachBatch(self._log_and_revise)}
 
-    def history(self, batch_id: int, touched: DataFrame) -> DataFrame:
-        """The changes to the given charges up to a batch, repeated deliveries included."""
-        changes = self.log.read_versions(range(batch_id + 1))
-        return lookup_join(changes, touched, ["chargeid"], "left_semi")
+    def logged_up_to(self, batch_id: int) -> DataFrame:
+        """The changes of a batch and of all before it, repeated deliveries included."""
+        return self.log.read_versions(range(batch_id + 1))
 
     def _log_and_revise(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            self.revise(batch_id, self.log.commit(batch, batch_id).select("chargeid").distinct())
+            self.revise(batch_id, self.log.commit(batch, batch_id))
+
+
+def of_same_charges(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those of `rows` whose `chargeid` occurs in `changes`."""
+    return lookup_join(rows, changes.select("chargeid").distinct(), ["chargeid"], "left_semi")

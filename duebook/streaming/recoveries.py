@@ -8,29 +8,37 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import clock_micros, interval
 from duebook.operators.running import Accumulator, by_group_size, running_min
-from duebook.operators.skew import lookup_join
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.schemas import ID, MONEY, TIME, columns
 from duebook.sources.scratch import materialize
 from duebook.streaming.feed import is_failed_debit, is_payment
-from duebook.streaming.job import LoggingJob
+from duebook.streaming.job import LoggingJob, of_same_charges
 
-RECOVERY_PERIOD = timedelta(hours=168)
+RECOVERY_PERIOD = timedelta(days=7)
 
 FAILURES = columns(changeid=ID, chargeid=ID, applyid=ID, amount=MONEY, failed_at=TIME)
 RECOVERIES = columns(FAILURES, recovery_changeid=ID, recovered_at=TIME)
 
 
 class RecoveriesJob(LoggingJob):
-    """Keeps every failed debit together with its recovery, once one has arrived."""
+    """Keeps every failed debit together with its recovery, once one has arrived.
+
+    A batch can only affect failures from one period before its earliest change up to its latest,
+    so the work does not grow with the age of the stream.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, folder, RECOVERIES, "chargeid")
+        super().__init__(spark, folder, RECOVERIES, "changeid")
         self.rules = rules
 
-    def revise(self, batch_id: int, touched: DataFrame) -> None:
-        changes = self.history(batch_id, touched)
-        self.results.replace(batch_id, failed_debit_recoveries(changes, self.rules))
+    def revise(self, batch_id: int, arrived: DataFrame) -> None:
+        first, last = map(F.lit, arrived.agg(F.min("changed_on"), F.max("changed_on")).first())
+        in_reach = F.col("changed_on").between(
+            F.date_sub(first, RECOVERY_PERIOD.days), F.date_add(last, RECOVERY_PERIOD.days)
+        )
+        history = of_same_charges(self.logged_up_to(batch_id).where(in_reach), arrived)
+        matches = failed_debit_recoveries(history, self.rules)
+        self.results.replace(batch_id, matches.where(F.col("failed_at").cast("date") <= last))
 
 
 def failed_debit_recoveries(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -89,10 +97,8 @@ def _search_by_time(failures: DataFrame, payments: DataFrame) -> DataFrame:
     cells = F.when(F.col("paid"), F.array(F.expr("shiftright(micros, level)"))).when(
         first_cell <= last_cell, F.array(first_cell, last_cell)
     )
-    searched = failures.select("chargeid").distinct()
-    payments = lookup_join(payments, searched, ["chargeid"], "left_semi")
     in_cells = (
-        failures.unionByName(payments)
+        failures.unionByName(of_same_charges(payments, failures))
         .withColumn("micros", clock_micros("changedat"))
         .withColumn("level", levels)
         .withColumn("cell", F.explode(cells))

@@ -7,7 +7,7 @@ from duebook.operators.running import Accumulator, by_group_size, previous_max
 from duebook.operators.skew import lookup_join
 from duebook.plans.ingest.ledger_changes import DELETE
 from duebook.sources.schemas import ID, MONEY, TIME, columns
-from duebook.streaming.job import LoggingJob
+from duebook.streaming.job import LoggingJob, of_same_charges
 
 REVERSALS = columns(
     changeid=ID, chargeid=ID, applyid=ID, amount=MONEY, reversed_at=TIME, was_paid_at=TIME
@@ -24,10 +24,10 @@ class ReversalsJob(LoggingJob):
         super().__init__(ledger.sparkSession, folder, REVERSALS, "chargeid")
         self.paid = ledger.select("chargeid", "realpaiddate").dropna()
 
-    def revise(self, batch_id: int, touched: DataFrame) -> None:
-        paid = lookup_join(self.paid, touched, ["chargeid"], "left_semi")
-        alerts = payment_reversals(self.history(batch_id, touched), paid)
-        self.results.replace(batch_id, alerts, touched)
+    def revise(self, batch_id: int, arrived: DataFrame) -> None:
+        history = of_same_charges(self.logged_up_to(batch_id), arrived)
+        alerts = payment_reversals(history, of_same_charges(self.paid, arrived))
+        self.results.replace(batch_id, alerts, arrived.select("chargeid").distinct())
 
 
 def payment_reversals(changes: DataFrame, ledger: DataFrame) -> DataFrame:

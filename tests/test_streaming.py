@@ -12,7 +12,7 @@ from duebook.settings import PINNED
 from duebook.sources.schemas import ID, TEXT, columns
 from duebook.streaming.feed import read_changes
 from duebook.streaming.hourly import HourlyCollectionsJob
-from duebook.streaming.recoveries import failed_debit_recoveries
+from duebook.streaming.recoveries import RecoveriesJob, failed_debit_recoveries
 from duebook.streaming.results import COMPACTION_SETTING, ResultTable
 from duebook.streaming.reversals import ReversalsJob
 from duebook.streaming.sessions import DebitSessionsJob
@@ -115,6 +115,14 @@ def test_late_changes_are_set_aside_once(spark, tmp_path, feed):
     assert job.late_changes().collect() == frame(spark, "schedule_changes", [late]).collect()
 
 
+def test_a_batch_revises_only_the_failures_within_its_reach(spark, tmp_path, feed):
+    feed.deliver(change(5, NOON, paid=False))
+    feed.deliver(change(6, NOON + WEEK, paid=True))
+    feed.deliver(change(1, NOON - WEEK, paid=False))
+    matches = RecoveriesJob(spark, str(tmp_path / "job")).catch_up(feed.stream(spark))
+    assert_same_rows(matches.select("changeid", "recovery_changeid").collect(), [(1, None), (5, 6)])
+
+
 def test_recovery_skips_payments_timed_outside_the_week(spark):
     payment_times = {
         1: [NOON - TICK, NOON + WEEK + TICK, NOON + WEEK, NOON],
