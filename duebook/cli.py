@@ -1,6 +1,7 @@
 """The command line: run any query or job by name."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -16,6 +17,8 @@ from duebook.sources.scratch import scratch_scope
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in a Spark session of its own."""
     arguments = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("duebook").setLevel(logging.INFO)
     with SparkSession.builder.appName(f"duebook {arguments.query}").getOrCreate() as spark:
         run(spark, arguments)
 

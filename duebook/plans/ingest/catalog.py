@@ -19,24 +19,33 @@ from duebook.sources.schemas import DAY, ID, MONEY, NUMBER, TIME
 
 EXPORTS = ("contracts", "repay_schedule", "partner_plan", "partner_terms")
 
+_DAY_COLUMNS = {"contracts": "dt"}
 _AS_NUMBER = {ID: F.col, NUMBER: F.col, MONEY: to_cents, DAY: F.unix_date, TIME: clock_micros}
 
 
 def load_source_tables(book: Book, database: str, folder: str) -> dict[str, DataFrame]:
     """Store the book's four exports as tables of `database`, and return these by name.
 
-    All four are checked against their declared schemas before the first is written. The contract
-    register is partitioned by day.
+    All four are checked against their declared schemas before the first is written, and all are
+    written before the catalog changes. The contract register is partitioned by day.
     """
+    spark = book.spark
     exports = {name: book.table(name) for name in EXPORTS}
-    book.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
+    tables = {name: f"{database}.{name}" for name in EXPORTS}
+    for table in filter(spark.catalog.tableExists, tables.values()):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} is not an external table, so replacing it would destroy it")
+
+    locations = {name: _new(folder, name) for name in EXPORTS}
+    for name, rows in exports.items():
+        day = _DAY_COLUMNS.get(name)
+        placed = rows.hint("rebalance", day) if day else rows
+        placed.write.parquet(locations[name], partitionBy=day)
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
     for name, rows in exports.items():
-        if name == "contracts":
-            writer = rows.hint("rebalance", "dt").write.partitionBy("dt")
-        else:
-            writer = rows.write
-        writer.saveAsTable(f"{database}.{name}", "parquet", "overwrite", path=_new(folder, name))
-    return {name: book.spark.table(f"{database}.{name}") for name in EXPORTS}
+        _register(rows, tables[name], locations[name], _DAY_COLUMNS.get(name))
+    return {name: spark.table(table) for name, table in tables.items()}
 
 
 def replace_register_day(contracts: DataFrame, day: date, database: str, folder: str) -> None:
@@ -74,6 +83,18 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return names.join(counts, "position", "left").drop("position").fillna(0)
 
 
+def _register(rows: DataFrame, table: str, location: str, partition_column: str | None) -> None:
+    """Make `table` the name of the files in which `rows` were stored."""
+    spark = rows.sparkSession
+    definition = f"{table} ({rows.schema.toDDL()}) USING parquet LOCATION {_quoted(location)}"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    if partition_column:
+        spark.sql(f"CREATE TABLE {definition} PARTITIONED BY ({partition_column})")
+        spark.catalog.recoverPartitions(table)
+    else:
+        spark.sql(f"CREATE TABLE {definition}")
+
+
 def _cells(rows: DataFrame, name: str, position: int) -> DataFrame:
     """A column's values under its `position`, as a `number` if possible and else as `text`."""
     as_number = _AS_NUMBER.get(rows.schema[name].dataType)

@@ -1,5 +1,6 @@
 """A history of snapshots, one folder per run day."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -10,6 +11,8 @@ from duebook.plans.snapshot.layout import DATED_SNAPSHOT
 from duebook.plans.snapshot.many_days import snapshots_for_days
 from duebook.sources.versioned import DailyTable
 
+log = logging.getLogger(__name__)
+
 # Days computed per pass over the ledger. A stop loses at most the pass that was under way.
 DAYS_PER_PASS = 31
 
@@ -43,3 +46,4 @@ def run_days(book: Book, history: DailyTable, days: Sequence[date]) -> None:
         book.excluded_codes,
     )
     history.commit(snapshots.hint("rebalance", "run_day"), days)
+    log.info("Stored the snapshots of %d days from %s to %s", len(days), min(days), max(days))

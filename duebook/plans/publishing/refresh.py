@@ -1,5 +1,6 @@
 """Two ways of bringing a stored snapshot up to date: whole, or change by change."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from duebook.sources.schemas import COUNT, DAY, ID, NUMBER, TEXT, columns
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 VERDICTS = columns(run_day=DAY, verdict=TEXT, applyid=ID, n_rows=COUNT)
 
 CHANGES = columns(
@@ -39,6 +42,7 @@ class GuardedSnapshot:
             offenders = materialize(key_violations(snapshot), "offenders")
             if not offenders.isEmpty():
                 self._record(run_day, "refused", offenders)
+                log.warning("Refused the snapshot of %s; see %s", run_day, self.verdicts.path)
                 return False
             self.table.commit(snapshot.withColumn("run_day", F.lit(run_day)))
             self._record(run_day, "accepted", offenders.agg(F.count("*").alias("n_rows")))

@@ -47,11 +47,11 @@ class ArrearsJob(LoggingJob):
     def revise(self, batch_id: int, arrived: DataFrame) -> None:
         corrections = self._tally(self._versions_swapped(batch_id, arrived))
         affected = self.tallies.commit(corrections, batch_id + 1).select("applyid").distinct()
-        tallies = _added_up(self.tallies.read_all().join(affected, "applyid", "left_semi"))
-        current = tallies.where(F.col("n_charges") > 0)
-        self.results.replace(
-            batch_id, sum_arrears_facts(current, self.run_day, self.rules), affected
-        )
+        tallies = self.tallies.read_all().join(affected, "applyid", "left_semi")
+        # A contract has few tallies, so one shuffle can serve all the aggregations that follow.
+        current = _added_up(tallies.repartition("applyid")).where(F.col("n_charges") > 0)
+        arrears = sum_arrears_facts(current, self.run_day, self.rules)
+        self.results.replace(batch_id, arrears, affected)
 
     def _versions_swapped(self, batch_id: int, arrived: DataFrame) -> DataFrame:
         """The changed charges before the batch, with `n_charges` -1, and after it, with +1."""

@@ -35,6 +35,14 @@ _ODD_TIMES = [
     "2020-03-08 02:30:00",
 ]
 _ODD_FIELDS = ["", " ", "1\n", "9" * 17, *"x -1 1. .5 1.234 1e3 +1 １ 2020-02-30".split()]
+_EXTREMES = [
+    *({"seqno": seqno} for seqno in (-(2**31), -64, 63, 64, 65, 2**31 - 1)),
+    *({"chargeid": chargeid} for chargeid in (-(2**63), 2**63 - 1)),
+    {"amount": -LARGEST_AMOUNT},
+    {"realpaiddate": datetime(1582, 10, 10)},
+    {"realpaiddate": datetime(2020, 3, 8, 2, 30)},
+    {"realpaiddate": datetime(9999, 12, 31, 23, 59, 59, 999_999)},
+]
 
 
 def write_book(folder, **tables):
@@ -63,7 +71,7 @@ def rows_of(table, text):
 def messy_tables(seed):
     """A book dense with boundary days, nulls, repeats, hot keys and extreme amounts."""
     rng = random.Random(seed)
-    ids = [*range(1, 70), 2**40]
+    ids = [*range(1, 70), 2**62]
     ledger = _ledger(rng, ids[5:55] + ids[-1:])
     terms = [_term(rng, applyid, n) for applyid in ids[45:] for n in rng.sample(range(9), 5)]
     headers = [
@@ -138,7 +146,9 @@ def _ledger(rng, ids):
         row.update(chargeid=chargeid - (chargeid % 50 == 1), applycd=_code(rng, row["applyid"]))
     huge = {**rows[0], "paytype": 12, "amount": LARGEST_AMOUNT, "realpaiddate": None}
     unknown = {**huge, "applyid": 2, "seqno": 1, "amount": None}
-    return rows + [huge] * 50 + [unknown]
+    plain = rows[0] | {"applyid": ids[3], "seqno": 1, "paytype": 12, "amount": Decimal(900)}
+    plain |= {"repaydate": datetime(2020, 1, 5), "realpaiddate": datetime(2020, 1, 9)}
+    return rows + [huge] * 50 + [unknown] + [plain | extreme for extreme in _EXTREMES]
 
 
 def _charge(rng, due):

@@ -57,6 +57,15 @@ def test_a_faulty_export_is_refused_before_anything_is_stored(spark, book, tmp_p
     assert not spark.catalog.databaseExists("never_made")
 
 
+def test_a_table_that_owns_its_files_is_not_replaced(spark, book, tmp_path):
+    database = f"books_{uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database}")
+    spark.range(3).write.saveAsTable(f"{database}.partner_plan")
+    with pytest.raises(ValueError, match="not an external table"):
+        catalog.load_source_tables(book, database, str(tmp_path))
+    assert spark.table(f"{database}.partner_plan").count() == 3
+
+
 def test_feed_lines_are_stored_once_and_bad_ones_keep_their_text(spark, book, tmp_path):
     feed, store = book.table("partner_feed"), partner_feed.FeedStore(spark, str(tmp_path))
     with stopping(VersionedTable, "commit", on_call=2):

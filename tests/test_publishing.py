@@ -48,11 +48,14 @@ def latest_files(table, pattern):
 
 
 def test_nightly_job_replaces_the_target_and_accounts_for_every_row(
-    spark, messy_book, tmp_path, settings
+    spark, messy_book, tmp_path, settings, caplog
 ):
     settings = replace(settings, target=embedded_target(spark, f"report_{uuid4().hex}"))
     other_book = write_book(tmp_path / "other", **worked_example.TABLES)
     assert queries.publish_snapshot(spark, other_book, settings).count() == 7
+    unregistered_day = replace(settings, run_day=date(2020, 3, 16))
+    assert queries.publish_snapshot(spark, other_book, unregistered_day).count() == 2
+    assert caplog.text.count("only partner rows") == 1
 
     published = queries.publish_snapshot(spark, messy_book, settings)
     n_published = assert_matches_statement(published, "publish_snapshot", messy_book)
