@@ -22,6 +22,9 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={home} {_QUICK_START}")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # These two let the sessions of different tests share generated code.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.warehouse.dir", str(home / "warehouse"))
         # Clocks change in this zone a week before the run day, so any use of it shows in results.
         .config("spark.sql.session.timeZone", "America/New_York")
