@@ -17,7 +17,9 @@ _HOT_KEY_ROWS = 100_000
 # the ordinary way, and holds less than one part in this many of the rows.
 _MAX_HOT_KEYS = 4096
 
+# More slices than partitions even out the collisions between the slices' hashes.
 _SLICES_PER_PARTITION = 4
+
 _TINY_BYTES = 2**20
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 

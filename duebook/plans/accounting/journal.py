@@ -65,7 +65,9 @@ def monetary_unit_sample(
         .groupBy("chargeid")
         .agg(F.min("applyid").alias("applyid"), total("amount").alias("book_value"))
     )
-    lined = accumulate_in_ranges(items, [], ["chargeid"], running_value=running_sum("book_value"))
+    laid_out = accumulate_in_ranges(
+        items, by=[], order=["chargeid"], running_value=running_sum("book_value")
+    )
 
     def points_up_to(position: str) -> Column:
         shifted = f"({position} + {interval - first_point})"
@@ -75,7 +77,7 @@ def monetary_unit_sample(
 
     n_hits = points_up_to("running_value") - points_up_to("running_value - book_value")
     return (
-        lined.withColumn("running_value", F.col("running_value").cast(TOTAL))
+        laid_out.withColumn("running_value", F.col("running_value").cast(TOTAL))
         .withColumn("n_hits", n_hits)
         .where(F.col("n_hits") > 0)
     )

@@ -120,10 +120,11 @@ def receipts_by_owning_funder(
     in_time = Window.partitionBy("applyid").orderBy("day", F.isnull("owner"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    owner = F.coalesce(F.last("owner", True).over(so_far), F.first("owner", True).over(whole))
+    latest_owner = F.last("owner", ignorenulls=True).over(so_far)
+    first_owner = F.first("owner", ignorenulls=True).over(whole)
     return (
         payments.unionByName(owners, allowMissingColumns=True)
-        .withColumn("fininstid", owner)
+        .withColumn("fininstid", F.coalesce(latest_owner, first_owner))
         .where(F.isnotnull("n_payments"))
         .groupBy(month_of("day").alias("paid_month"), "fininstid")
         .agg(F.sum("n_payments").alias("n_payments"), *[total(n).alias(n) for n in amounts])

@@ -62,7 +62,8 @@ class FeedStore:
 
     def read(self) -> DataFrame:
         """Every stored line with its problem or its typed values."""
-        both = self.quarantine.read_all().unionByName(self.lines.read_all(), True)
+        bad, good = self.quarantine.read_all(), self.lines.read_all()
+        both = bad.unionByName(good, allowMissingColumns=True)
         return both.select("lineid", "filedate", "problem", *_FIELDS)
 
 
@@ -73,10 +74,7 @@ def upsert_partner_terms(partner_terms: DataFrame, feed: DataFrame, folder: str)
     within a file the last to arrive, so a late or repeated file never undoes a newer balance.
     """
     table = VersionedTable(feed.sparkSession, folder, GOOD_LINES)
-    if table.exists():
-        stored = table.read()
-    else:
-        stored = partner_terms.to(GOOD_LINES)
+    stored = table.read() if table.exists() else partner_terms.to(GOOD_LINES)
     updates = good_lines(parse_feed(feed))
     merged = merge_newest(stored, updates, ["applyid", "termno"], ["filedate", "lineid"])
     return table.commit(merged).drop("lineid")

@@ -8,7 +8,7 @@ repeated per day, after the last large shuffle.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.functions.charges import is_billed, is_matured, is_upcoming
@@ -98,14 +98,11 @@ def _pooled(parts: DataFrame) -> DataFrame:
 
 def _as_seen_each_day(pieces: DataFrame) -> DataFrame:
     """Rows that add up, for each `run_day` in `days`, to that day's own `sum_charges`."""
-
-    def only_if(condition: Column, names: Sequence[str]) -> dict[str, Column]:
-        return {name: F.when(condition, F.col(name)) for name in names}
-
-    run_day = F.col("run_day")
-    upcoming = only_if(run_day <= F.col("upcoming_until"), half_names("remainamount"))
-    dated = ["last_past_due", *half_names(*RECEIVABLES)]
+    upcoming = F.col("run_day") <= F.col("upcoming_until")
+    matured = F.col("run_day") >= F.col("matured_from")
+    while_upcoming = half_names("remainamount")
+    once_matured = ["last_past_due", *half_names(*RECEIVABLES)]
     return pieces.withColumn("run_day", F.explode("days")).withColumns(
-        {name: cents.otherwise(0) for name, cents in upcoming.items()}
-        | only_if(run_day >= F.col("matured_from"), dated)
+        {name: F.when(upcoming, F.col(name)).otherwise(0) for name in while_upcoming}
+        | {name: F.when(matured, F.col(name)) for name in once_matured}
     )

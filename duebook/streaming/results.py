@@ -40,7 +40,8 @@ class ResultTable:
         number = batch_id + 1
         revision = rows.withColumn("is_row", F.lit(True))
         if keys is not None:
-            revision = revision.unionByName(keys.withColumn("is_row", F.lit(False)), True)
+            markers = keys.withColumn("is_row", F.lit(False))
+            revision = revision.unionByName(markers, allowMissingColumns=True)
         self.revisions.commit(revision.withColumn("revision", F.lit(number).cast(COUNT)), number)
         if number % int(self.spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_COMPACTION))) == 0:
             self.copies.commit(self.read(), number)
@@ -50,7 +51,9 @@ class ResultTable:
         copied = max(self.copies.folders(), default=0)
         revisions = self.revisions.read_versions(n for n in self.revisions.folders() if n > copied)
         latest = revisions.groupBy(self.key).agg(F.max("revision").alias("latest"))
-        stored = revisions.where("is_row").unionByName(self.copies.read_versions([copied]), True)
+        # A copied row has no revision, so it survives exactly if its key has none either.
+        copy = self.copies.read_versions([copied])
+        stored = revisions.where("is_row").unionByName(copy, allowMissingColumns=True)
         return (
             lookup_join(stored, latest, [self.key], "left")
             .where(F.equal_null("revision", "latest"))
