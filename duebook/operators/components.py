@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import lookup_join
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -15,17 +15,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     expected to shrink by a constant factor per step, even if it is one long path, and the steps
     go on until no edge is left.
     """
-    merges = [nodes.withColumn("component", F.col("node"))]
-    edges = _stored_without_loops(edges)
-    while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, len(merges)), "merges"))
-        edges = _stored_without_loops(_relabel(edges, merges[-1], "left", "right"))
+    with scratch_scope(nodes.sparkSession) as keep:
+        merges = [nodes.withColumn("component", F.col("node"))]
+        edges = _stored_without_loops(edges)
+        while not edges.isEmpty():
+            merges.append(materialize(_lowest_neighbours(edges, len(merges)), "merges"))
+            edges = _stored_without_loops(_relabel(edges, merges[-1], "left", "right"))
 
-    # Later steps cover fewer nodes, so resolving them first keeps every join small.
-    resolved = merges.pop()
-    for earlier in reversed(merges):
-        resolved = _relabel(earlier, resolved, "component")
-    return materialize(resolved, "components")
+        # Later steps cover fewer nodes, so resolving them first keeps every join small.
+        resolved = merges.pop()
+        for earlier in reversed(merges):
+            resolved = _relabel(earlier, resolved, "component")
+        return keep(resolved, "components")
 
 
 def _stored_without_loops(edges: DataFrame) -> DataFrame:
@@ -49,6 +50,6 @@ def _relabel(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in `columns` by those that they were merged into, if any."""
     for column in columns:
         renamed = merge.select(F.col("node").alias(column), F.col("component").alias("_merged"))
-        joined = lookup_join(rows, renamed, [column], "left")
+        joined = lookup_join(rows, renamed, [column], "left", spread_by=rows.columns)
         rows = joined.withColumn(column, F.coalesce("_merged", column)).select(rows.columns)
     return rows

@@ -9,14 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The session setting for the number of rows above which a key is hot, and its default.
+# The session setting for the number of rows up to which a key is never hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
 
-# The list of hot keys is broadcast, so it is bounded. A key that misses the list is processed in
-# the ordinary way, and holds less than one part in this many of the rows.
-_MAX_HOT_KEYS = 4096
-
 # More slices than partitions even out the collisions between the slices' hashes.
 _SLICES_PER_PARTITION = 4
 
@@ -24,26 +20,40 @@ _TINY_BYTES = 2**20
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Join `rows`, whose keys may be hot or null, to `lookup`, which has few rows per key.
 
     If either side is small enough for Spark to broadcast, the join needs no help. Otherwise the
     rows of each hot key are dealt into slices that go to different tasks, and only that key's
     lookup rows are copied to each slice.
+
+    Args:
+        spread_by: Narrow columns that tell the rows of a hot key apart. Without them the rows
+            stay spread as they come, by input partition, but filters cannot pass the join.
+        key_counts: `keys` with their `count` in `rows`, if the caller has them. This saves a scan.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {', '.join(_LOOKUP_JOINS)}, not {how}")
-    if _is_broadcastable(rows) or _is_broadcastable(lookup):
+    if is_broadcastable(rows) or is_broadcastable(lookup):
         return rows.join(lookup, list(keys), how)
 
     # Equal numbers of different types have different hashes.
     key_types = rows.select(*keys).union(lookup.select(*keys)).schema
     alike = {field.name: F.col(field.name).cast(field.dataType) for field in key_types}
     rows, lookup = rows.withColumns(alike), lookup.withColumns(alike)
-    hot = F.broadcast(_hot_keys(rows, keys))
+    counts = rows.groupBy(*keys).count() if key_counts is None else key_counts.withColumns(alike)
+    hot = F.broadcast(_hot_keys(counts, keys))
 
-    # The partition id separates identical rows and, unlike a random number, survives a retry.
-    one_slice = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.col("_slices"))
+    # Unlike a random number, both choices survive a retry.
+    one_slice = F.pmod(F.xxhash64(*(spread_by or [F.spark_partition_id()])), F.col("_slices"))
     every_slice = F.explode_outer(F.sequence(F.lit(0), F.col("_slices") - 1))
     salted_rows, copied_lookup = (
         side.join(hot, F.xxhash64(*keys) == F.col("_key_hash"), "left")
@@ -59,16 +69,21 @@ def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFram
 
     This runs a job that counts the keys.
     """
-    hashes = [key_hash for key_hash, _ in _hot_keys(rows, keys).collect()]
+    hashes = hot_key_hashes(rows, keys)
     if not hashes:
         return rows, None
     is_hot = F.xxhash64(*keys).isin(hashes)
     return rows.where(~is_hot), rows.where(is_hot)
 
 
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each hot key: a few per shuffle partition at most."""
+    return [key_hash for key_hash, _ in _hot_keys(rows.groupBy(*keys).count(), keys).collect()]
+
+
 def broadcast_if_tiny(rows: DataFrame) -> DataFrame:
     """Have a short list broadcast even where the session broadcasts nothing; leave others be."""
-    return F.broadcast(rows) if _estimated_bytes(rows) <= _TINY_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= _TINY_BYTES else rows
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -76,28 +91,30 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hashes of the hot keys, each with the number of slices that it needs.
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
-    Hashing makes null a key like any other, and a collision merely treats one more key as hot.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
-    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows)
-    slices = F.least(F.ceil(F.col("count") / hot_rows), F.lit(most_slices))
-    return (
-        rows.groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > hot_rows)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(_MAX_HOT_KEYS)
-        .select("_key_hash", slices.alias("_slices"))
-    )
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`; for a stored table, the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def _is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hashes of all hot keys, each with the number of slices that it needs.
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    A key is hot if it overfills one slice. All rows together fill a fixed number of slices at
+    most, so the list is shorter than that number without being cut. Hashing makes null a key like
+    any other.
+    """
+    fewest_rows = int(counts.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_HOT_KEY_ROWS)))
+    most_slices = _SLICES_PER_PARTITION * shuffle_partitions(counts)
+    all_rows = counts.agg(F.sum("count")).scalar()
+    slices = F.ceil(F.col("count") / F.greatest(F.lit(fewest_rows), all_rows / most_slices))
+    return (
+        counts.select(F.xxhash64(*keys).alias("_key_hash"), slices.alias("_slices"))
+        .where(F.col("_slices") > 1)
+        .groupBy("_key_hash")
+        .agg(F.max("_slices").alias("_slices"))
+    )

@@ -1,9 +1,10 @@
 """Scratch space that every executor can reach and that outlives any one of them."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.sources.files import remove_folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The tables that `materialize` has written inside the current `scratch_scope`, if there is one.
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
@@ -32,28 +34,47 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, fixes the rows for all later readers and tells Spark their true size.
     """
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    _scoped_tables.get([]).append(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(_scoped_tables.get([]), rows, label)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Remove, at the end, the tables that were materialized inside. Use their results up first.
 
-    Outside any scope these tables are kept, since a lazy result may still need them.
+    The scope yields a variant of `materialize` for the results that must outlive it. Outside any
+    scope all tables are kept, since a lazy result may still need them.
     """
+    keep = partial(_store, _scoped_tables.get([]))
     written: list[str] = []
     token = _scoped_tables.set(written)
     try:
-        yield
+        yield keep
     finally:
         _scoped_tables.reset(token)
         for path in written:
             remove_folder(spark, path)
 
 
+def _store(scope: list[str], rows: DataFrame, label: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    with _prompt_shuffle_cleanup(spark):
+        rows.write.parquet(path)
+    scope.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
