@@ -1,18 +1,75 @@
-"""Each corpus operator on the tables of one folder, with the settings meant for production."""
+"""Each corpus operator on the tables of one folder, with the settings meant for production.
 
+The folder holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id, quality,
+toxic), `benchmark` (item_id, text) and `pages` (page_id, url), each as `<name>.parquet`.
+"""
+
+import os
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.bpe import Vocabulary, encode_texts
 from duebook.llm.decontamination import find_overlaps
 from duebook.llm.jaccard_join import jaccard_join
+from duebook.llm.language_id import identify_languages, train_language_model
+from duebook.llm.licenses import scan_licenses
 from duebook.llm.line_dedup import dedup_lines
+from duebook.llm.quality_classifier import classify_quality
+from duebook.llm.quality_rules import apply_quality_rules, learn_decision_list
+from duebook.llm.text_statistics import text_statistics
+from duebook.llm.token_files import TextTokenizer, read_token_files, write_token_files
+from duebook.llm.url_filter import ALLOW, BLOCK, judge_urls
+from duebook.sources.scratch import materialize, scratch_path
+
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": BLOCK},
+    {"host": "example.net", "path": "/en/", "verdict": ALLOW},
+    {"host": "example.com", "path": "/de/", "verdict": BLOCK},
+    {"host": "org", "path": "/fr/", "verdict": ALLOW},
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables `documents`, `labels`, `benchmark` and `pages`."""
+    """One table of the corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> Path:
+    """A vocabulary file in the given folder, or in the one that `TOKENIZER_DIR` names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def multilingual_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """The byte-level ranks that the corpus is encoded with."""
+    return Vocabulary.from_rank_file(tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+
+
+def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Look for junk and for toxic text.
+
+    Documents carry no URL, so their source stands for the host, and their language for the path
+    under which a site keeps it.
+    """
+    defects = {"junk": F.col("quality") == 0, "toxic": F.col("toxic") == 1}
+    return classify_quality(docs, labels, defects, host=F.col("source"), path=F.col("lang"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, with their coverage and their place in the text."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model from which a quarter of them are held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that repeat or nearly repeat an earlier one."""
     return dedup_lines(read_table(spark, data_dir, "documents")).select(
@@ -20,6 +77,24 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_file_index(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as compressed token ids, and list each document as the files give it back."""
+    folder = folder or scratch_path(spark, "token-files")
+    tokenizer = TextTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=0)
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    rules = spark.createDataFrame(pa.Table.from_pylist(list(URL_RULES)))
+    judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class under a similarity of 0.85 between sets of 4-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -27,6 +102,32 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, multilingual_vocabulary(tokenizer_dir), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether the base rules and the learned ones keep it."""
+    statistics = materialize(text_statistics(read_table(spark, data_dir, "documents")), "statistics")
+    rules = learn_decision_list(statistics, read_table(spark, data_dir, "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    judged = apply_quality_rules(statistics, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chances of being junk or toxic, given its text and its site."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels).drop("key")
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark passage, and of which items and where."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))

@@ -71,6 +71,11 @@ class Ragged:
         starts = self.offsets[rows]
         return Ragged.ranges(starts, self.offsets[rows + 1] - starts).looked_up(self.values)
 
+    def between(self, start: int, stop: int) -> "Ragged":
+        """The rows from `start` up to `stop`."""
+        offsets = self.offsets[start : stop + 1]
+        return Ragged(self.values[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def expanded(self, table: "Ragged") -> "Ragged":
         """Replace each value by all the values of its row in `table`."""
         parts = table.take(self.values)
