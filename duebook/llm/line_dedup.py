@@ -150,15 +150,18 @@ def _as_other(postings: DataFrame) -> DataFrame:
     return postings.toDF(*(c if c == "token" else f"other_{c}" for c in postings.columns))
 
 
-def _may_match(threshold: JaccardThreshold) -> Column:
-    """The length, positional and bitmap filters on two postings of one token."""
-    size, other_size = F.col("size"), F.col("other_size")
-    flipped = F.col("bitmap").bitwiseXOR(F.col("other_bitmap"))
-    upper = F.coalesce(F.col("upper_bitmap").bitwiseXOR(F.col("other_upper_bitmap")), F.lit(0))
+def _may_match(threshold: JaccardThreshold, own: str = "", other: str = "other_") -> Column:
+    """The length, positional and bitmap filters on two postings, given their columns' prefixes."""
+    (size, other_size), (position, other_position), bitmaps, upper_bitmaps = (
+        (F.col(own + name), F.col(other + name))
+        for name in ("size", "position", "bitmap", "upper_bitmap")
+    )
+    flipped = bitmaps[0].bitwiseXOR(bitmaps[1])
+    upper = F.coalesce(upper_bitmaps[0].bitwiseXOR(upper_bitmaps[1]), F.lit(0))
     distance = F.bit_count(upper) + F.bit_count(flipped.bitwiseXOR(upper))
     return (
         threshold.sizes_fit(size, other_size)
-        & threshold.positions_fit(size, F.col("position"), other_size, F.col("other_position"))
+        & threshold.positions_fit(size, position, other_size, other_position)
         & threshold.distance_fits(distance, size, other_size)
     )
 
@@ -172,14 +175,14 @@ def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
     postings = _postings(sets, "fingerprint")
     hot = hot_key_hashes(postings.where(F.col("token") >= _FIRST_COMMON_TOKEN), ["token"])
     is_hot = F.xxhash64("token").isin(hot) if hot else F.lit(False)
-    ordinary = postings.where(~is_hot)
-    others = _as_other(ordinary).withColumnRenamed("token", "other_token")
+    # With their columns not renamed, the two sides share one shuffle.
+    own, other = (postings.where(~is_hot).alias(side) for side in ("own", "other"))
     is_partner = (
-        (F.col("token") == F.col("other_token"))
-        & _may_match(threshold)
-        & (F.col("fingerprint") != F.col("other_fingerprint"))
+        (F.col("own.token") == F.col("other.token"))
+        & _may_match(threshold, "own.", "other.")
+        & (F.col("own.fingerprint") != F.col("other.fingerprint"))
     )
-    suspected = ordinary.join(others, is_partner, "left_semi").union(postings.where(is_hot))
+    suspected = own.join(other, is_partner, "left_semi").union(postings.where(is_hot))
     fingerprints = materialize(suspected.select("fingerprint").distinct(), "suspected")
     return sets.join(fingerprints, "fingerprint", "left_semi")
 
