@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from duebook.llm.ragged import Ragged
 
 # A task works on about this much text at a time, or on one longer text.
-_SLICE_BYTES = 2**21
+_SLICE_BYTES = 2**22
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 

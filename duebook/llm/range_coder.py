@@ -38,8 +38,7 @@ _FULL_RANGE = 2**64 - 1
 
 MAX_VOCABULARY = 2 ** (_FREQUENCY_BITS - 1)
 
-# How the confidence in an expected id, 0 to 3, moves after a miss and after a hit.
-_CONFIDENCE_STEP = np.array([0, -1, -1, -1, 1, 1, 1, 0], np.int32)
+_MAX_CONFIDENCE = 3
 
 
 class CorruptBlockError(ValueError):
@@ -107,6 +106,8 @@ class _Frequencies:
         self.sizes = (1 + smoothed * (total - len(counts)) // smoothed.sum()).astype(np.int32)
         self.sizes[counts.argmax()] += total - self.sizes.sum()
         self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.intervals = np.empty(len(counts), [("start", np.int32), ("size", np.int32)])
+        self.intervals["start"], self.intervals["size"] = self.starts, self.sizes
         self._owners = None
 
     def owner_of(self, points: np.ndarray) -> np.ndarray:
@@ -133,8 +134,8 @@ class _Mixture:
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each id's share of the probability."""
-        start = self._order0_start(ids)
-        size = self.weight0 * self.frequencies.sizes.take(ids)
+        order0 = self.frequencies.intervals.take(ids)
+        start, size = self.weight0 * order0["start"], self.weight0 * order0["size"]
         for expected, mass in ((self.expected1, self.mass1), (self.expected2, self.mass2)):
             start += mass * (expected < ids)
             size += mass * (expected == ids)
@@ -171,7 +172,7 @@ class _Successors:
         """Revise the contexts last consulted, and return 1 where they were right, else 0."""
         hits = (self.expected == ids).astype(np.int32)
         expected = self.expected + (ids - self.expected) * (self.confidence == 0)
-        confidence = self.confidence + _CONFIDENCE_STEP.take(self.confidence + 4 * hits)
+        confidence = np.minimum(np.maximum(self.confidence + 2 * hits - 1, 0), _MAX_CONFIDENCE)
         self._entries[self._contexts] = 4 * expected + confidence
         return hits
 
@@ -195,8 +196,11 @@ class _Model:
         first.consult(self._last)
         second.consult((self._before_last * 0x9E3779B1 >> 13 ^ self._last) & 2**_ORDER2_BITS - 1)
         agree = first.expected == second.expected
-        self._situations = (8 * first.confidence + 2 * second.confidence + agree).astype(np.intp)
-        weight0, mass1, mass2 = (table.take(self._situations) for table in self._weights)
+        self._situations = 8 * first.confidence + 2 * second.confidence + agree
+        weights = self._weights.take(self._situations)
+        weight1, weight2 = weights >> _WEIGHT_BITS, weights & 2**_WEIGHT_BITS - 1
+        weight0 = 2**_WEIGHT_BITS - weight1 - weight2
+        mass1, mass2 = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
         return _Mixture(self._frequencies, weight0, first.expected, mass1, second.expected, mass2)
 
     def learn(self, ids: np.ndarray) -> None:
@@ -222,8 +226,7 @@ class _Model:
             (right * (whole - 1) // counts.sum(axis=1)).astype(np.int32)
             for right in (counts[:, 1], counts[:, 2] + counts[:, 3])
         )
-        masses = weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS
-        self._weights = whole - weight1 - weight2, *masses
+        self._weights = weight1 << _WEIGHT_BITS | weight2
 
 
 class _Encoders:
