@@ -38,7 +38,7 @@ def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return join_by_row(docs, keys.select("key"), "left_anti").select("row.*")
 
 
-def words(text: Column, *, lower: bool = False) -> Column:
+def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space; none for a null text.
 
     Splitting at one literal character is several times as fast as any pattern, so the other kinds
@@ -48,7 +48,7 @@ def words(text: Column, *, lower: bool = False) -> Column:
     spaced = F.when(has_rare_space, F.regexp_replace(text, r"[\x09-\x0D]", " ")).otherwise(
         F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
     )
-    return F.array_remove(F.split(F.lower(spaced) if lower else spaced, " "), "")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def has_word(text: Column) -> Column:

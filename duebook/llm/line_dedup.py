@@ -13,14 +13,14 @@ All steps are DataFrame operations:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.llm.documents import has_word, join_by_row, row_key, words
+from duebook.llm.documents import join_by_row, row_key
 from duebook.llm.similarity import JaccardThreshold
 from duebook.operators.skew import hot_key_hashes, lookup_join
 from duebook.sources.scratch import materialize, scratch_scope
 
 # A token is its frequency grade followed by this many bits of its hash, so rare tokens sort first.
 _HASH_BITS = 55
-_GRADES_PER_DOUBLING = 4
+_GRADES_PER_DOUBLING = 2
 
 # Tokens that occur fewer than 2**12 times cannot crowd a task, so their postings are not counted.
 _FIRST_COMMON_TOKEN = 12 * _GRADES_PER_DOUBLING << _HASH_BITS
@@ -28,23 +28,25 @@ _FIRST_COMMON_TOKEN = 12 * _GRADES_PER_DOUBLING << _HASH_BITS
 # From this size on, a set's bitmap has 128 bits instead of 64.
 _WIDE_BITMAP_SIZE = 64
 
+# A set is known by its first line. The fingerprint goes first because it is quicker to sort by.
+_SET = ["fingerprint", "line"]
 
-def dedup_lines(
-    docs: DataFrame, similarity: float = 0.8, *, rarity_buckets: int = 2**20
-) -> DataFrame:
+
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, *, rarity_bits: int = 20) -> DataFrame:
     """Remove every line that is at least `similarity` alike to any earlier line of the corpus.
 
-    Lines end at line feeds, and are compared by the Jaccard similarity of their sets of lower-case
-    words. They are ordered by `doc_id`, then by their place in the text. An earlier line counts
-    even if it is itself removed, so the result depends on nothing but that order.
+    Lines end at LF or CR LF, and are compared by the Jaccard similarity of their sets of lower-case
+    words, which lie between spaces and tabs. They are ordered by `doc_id`, then by their place in
+    the text. An earlier line counts even if it is itself removed, so the result depends on nothing
+    but that order.
 
     Lines without a word always stay, and a null text stays null. Null ids come last, different
     texts under one id are ordered by their hash, and repeated rows count once and get the same
     result.
 
     Args:
-        rarity_buckets: Tokens are counted in this many hash buckets, which bounds the table that
-            each task holds at two bytes per bucket. It affects the speed only.
+        rarity_bits: Tokens are counted in buckets by this many bits of their hash, which bounds
+            the table that each task holds at one byte per bucket. It affects the speed only.
 
     Returns:
         Per input row: `row`, a struct of all its columns; the remaining `text`; `n_lines`, the
@@ -52,48 +54,75 @@ def dedup_lines(
     """
     threshold = JaccardThreshold(similarity)
     with scratch_scope(docs.sparkSession) as keep:
-        sets = materialize(_distinct_sets(_lines(docs), threshold, rarity_buckets), "line-sets")
-        surviving = sets.select("line").join(_near_copies(docs, sets, threshold), "line", "left_anti")
-        numbers = F.collect_list("line.number").alias("surviving")
-        survivors = keep(surviving.groupBy("line.key").agg(numbers), "surviving-lines")
+        sets = materialize(_distinct_sets(_lines(docs), threshold, rarity_bits), "line-sets")
+        near_copies = _near_copies(docs, sets, threshold)
+        survivors = keep(_numbers_by_row(sets.join(near_copies, _SET, "left_anti")), "survivors")
     return _rebuilt(join_by_row(docs, survivors, "left"))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """The `content` of each line with a word, and `line`, a struct that sorts in corpus order."""
+    contents = F.transform(F.split("text", "\n"), _trimmed)
     numbered = docs.select(row_key(), "text").select(
-        "key", F.posexplode(F.split("text", "\n")).alias("number", "content")
+        "key", F.posexplode(contents).alias("number", "content")
     )
     line = F.struct("key", "number").alias("line")
-    return numbered.where(has_word(F.col("content"))).select(line, "content")
+    return numbered.where(F.col("content") != "").select(line, "content")
+
+
+def _numbers_by_row(sets: DataFrame) -> DataFrame:
+    """The line `numbers` of the given sets, per row `key`."""
+    grouped = sets.groupBy("line.key.id", "line.key.variant")
+    return grouped.agg(F.collect_list("line.number").alias("numbers")).select(
+        F.struct("id", "variant").alias("key"), "numbers"
+    )
+
+
+def _word_hashes() -> Column:
+    """The distinct 64-bit hashes of the words of a line's `content`."""
+    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
+
+
+def _words() -> Column:
+    """The lower-case words of a line's `content`. Splitting at one character is much the fastest."""
+    content = F.col("content")
+    spaced = F.when(content.contains("\t"), F.replace(content, F.lit("\t"), F.lit(" ")))
+    return F.array_remove(F.split(F.lower(spaced.otherwise(content)), " "), "")
+
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r"))
 
-def _frequency_grades(lines: DataFrame, buckets: int) -> Column:
+
+def _bucket(word_hash: Column, bits: int) -> Column:
+    return word_hash.bitwiseAND(2**bits - 1)
+
+
+def _frequency_grades(lines: DataFrame, bits: int) -> Column:
     """An array with the logarithm of the number of tokens that fall in each hash bucket."""
-    tokens = lines.select(F.explode(words(F.col("content"), lower=True)).alias("word"))
-    counts = tokens.groupBy(F.pmod(F.xxhash64("word"), F.lit(buckets)).alias("id")).count()
+    tokens = lines.select(F.explode(_words()).alias("word"))
+    counts = tokens.groupBy(_bucket(F.xxhash64("word"), bits).alias("id")).count()
     grade = F.floor(F.log2(F.coalesce("count", F.lit(1))) * _GRADES_PER_DOUBLING)
-    in_bucket_order = F.sort_array(F.collect_list(F.col("id") * 256 + grade))
+    in_bucket_order = F.sort_array(F.collect_list(F.col("id") * 128 + grade))
     return (
-        lines.sparkSession.range(buckets)
+        lines.sparkSession.range(2**bits)
         .join(counts, "id", "left")
-        .agg(F.transform(in_bucket_order, lambda entry: (entry % 256).cast("smallint")))
+        .agg(F.transform(in_bucket_order, lambda entry: (entry % 128).cast("tinyint")))
         .scalar()
     )
 
 
-def _distinct_sets(lines: DataFrame, threshold: JaccardThreshold, buckets: int) -> DataFrame:
+def _distinct_sets(lines: DataFrame, threshold: JaccardThreshold, bits: int) -> DataFrame:
     """Per distinct token set: its first line, its number of copies and what the filters need."""
 
     def ranked(word_hash: Column) -> Column:
-        grade = F.col("grades")[F.pmod(word_hash, F.lit(buckets))].cast("bigint")
-        token = F.shiftleft(grade, _HASH_BITS) + F.shiftrightunsigned(word_hash, 64 - _HASH_BITS)
+        grade = F.get("grades", _bucket(word_hash, bits).cast("int")).cast("bigint")
+        token = F.shiftleft(grade, _HASH_BITS).bitwiseOR(_bucket(word_hash, _HASH_BITS))
         # Spark sorts an array much faster if its type rules out nulls.
         return F.coalesce(token, F.lit(0))
 
-    hashes = F.transform(words(F.col("content"), lower=True), lambda word: F.xxhash64(word))
-    tokenized = lines.withColumn("grades", _frequency_grades(lines, buckets)).select(
-        "line", F.sort_array(F.transform(F.array_distinct(hashes), ranked)).alias("tokens")
+    tokenized = lines.withColumn("grades", _frequency_grades(lines, bits)).select(
+        "line", F.sort_array(F.transform(_word_hashes(), ranked)).alias("tokens")
     )
     tokens, size = F.col("tokens"), F.size("tokens").cast("bigint")
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
@@ -102,7 +131,7 @@ def _distinct_sets(lines: DataFrame, threshold: JaccardThreshold, buckets: int)
         F.xxhash64(tokens).alias("fingerprint"),
         size.alias("size"),
         _bitmap(tokens).alias("bitmap"),
-        F.when(size >= _WIDE_BITMAP_SIZE, _bitmap(upper_half)).alias("upper_bitmap"),
+        F.when(size >= _WIDE_BITMAP_SIZE, _bitmap(upper_half)).otherwise(0).alias("upper_bitmap"),
         F.struct("line", prefix.alias("prefix")).alias("first"),
     )
     identity = ["fingerprint", "size", "bitmap", "upper_bitmap"]
@@ -127,18 +156,20 @@ def _bitmap(tokens: Column) -> Column:
 
 
 def _near_copies(docs: DataFrame, sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    """The `line` of each distinct set that is similar to an earlier one."""
-    suspects = materialize(_suspects(sets, threshold), "suspect-lines")
-    spelled = materialize(_words_of_lines(docs, suspects), "suspect-words")
-    postings = _postings(suspects, "line", "copies")
-    is_candidate = (F.col("other_line") < F.col("line")) & _may_match(threshold)
+    """The distinct sets that are similar to an earlier one."""
+    suspects = materialize(_suspects(sets, threshold), "suspect-sets")
+    whole_sets = materialize(_whole_sets(docs, suspects), "suspect-words")
+    postings = _postings(suspects, *_SET, "copies")
 
-    with_leaders = lookup_join(postings, _leaders(postings), ["token"], "inner", spread_by=["line"])
-    settled = materialize(_verified(with_leaders.where(is_candidate), spelled, threshold), "settled")
+    def matches(pairs: DataFrame) -> DataFrame:
+        candidates = pairs.where(_may_match(threshold) & (F.col("other_line") < F.col("line")))
+        return _verified(candidates, whole_sets, threshold)
 
-    standing = postings.join(settled, "line", "left_anti")
+    with_leaders = lookup_join(postings, _leaders(postings), ["token"], "inner", spread_by=["line"])
+    settled = materialize(matches(with_leaders), "settled-sets")
+    standing = _postings(suspects.join(settled, _SET, "left_anti"), *_SET)
     pairs = lookup_join(_as_other(postings), standing, ["token"], "inner", spread_by=["other_line"])
-    return settled.union(_verified(pairs.where(is_candidate), spelled, threshold))
+    return settled.union(matches(pairs))
 
 
 def _postings(sets: DataFrame, *carried: str) -> DataFrame:
@@ -157,17 +188,20 @@ def _may_match(threshold: JaccardThreshold, own: str = "", other: str = "other_"
         for name in ("size", "position", "bitmap", "upper_bitmap")
     )
     flipped = bitmaps[0].bitwiseXOR(bitmaps[1])
-    upper = F.coalesce(upper_bitmaps[0].bitwiseXOR(upper_bitmaps[1]), F.lit(0))
+    # This runs for every two postings of a token, so the test that nearly always fails goes first,
+    # and it has no branches: the shift gives a mask of all ones if both bitmaps are wide.
+    both_wide = (_WIDE_BITMAP_SIZE - 1 - size).bitwiseAND(_WIDE_BITMAP_SIZE - 1 - other_size)
+    upper = upper_bitmaps[0].bitwiseXOR(upper_bitmaps[1]).bitwiseAND(F.shiftright(both_wide, 63))
     distance = F.bit_count(upper) + F.bit_count(flipped.bitwiseXOR(upper))
     return (
-        threshold.sizes_fit(size, other_size)
+        threshold.distance_fits(distance, size, other_size)
+        & threshold.sizes_fit(size, other_size)
         & threshold.positions_fit(size, position, other_size, other_position)
-        & threshold.distance_fits(distance, size, other_size)
     )
 
 
 def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    """The sets that pass all filters with some other set.
+    """The sets that pass all filters with some other set, with as much prefix as that takes.
 
     The semi-join stops at a posting's first partner and emits no pairs. The postings of a hot token
     would meet in one task, so their sets are suspected without that test.
@@ -183,23 +217,22 @@ def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
         & (F.col("own.fingerprint") != F.col("other.fingerprint"))
     )
     suspected = own.join(other, is_partner, "left_semi").union(postings.where(is_hot))
-    fingerprints = materialize(suspected.select("fingerprint").distinct(), "suspected")
-    return sets.join(fingerprints, "fingerprint", "left_semi")
+    reach = suspected.groupBy("fingerprint").agg((F.max("position") + 1).alias("reach"))
+    return sets.join(materialize(reach, "suspected"), "fingerprint").withColumn(
+        "prefix", F.slice("prefix", 1, F.col("reach"))
+    )
 
 
-def _words_of_lines(docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The distinct `words` of each listed `line`, read again from its document."""
-    wanted = sets.groupBy("line.key").agg(F.collect_list("line.number").alias("numbers"))
+def _whole_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The hashes of all `words` of each listed `line`, read again from its document."""
+    wanted = materialize(_numbers_by_row(sets), "wanted-lines")
     return (
-        join_by_row(docs.select("doc_id", "text"), materialize(wanted, "wanted-lines"), "inner")
+        join_by_row(docs.select("doc_id", "text"), wanted, "inner")
         .select("key", "numbers", F.split("row.text", "\n").alias("contents"))
         .select("key", "contents", F.explode("numbers").alias("number"))
-        .select(
-            F.struct("key", "number").alias("line"),
-            F.col("contents")[F.col("number")].alias("content"),
-        )
+        .withColumn("content", _trimmed(F.col("contents")[F.col("number")]))
+        .select(F.struct("key", "number").alias("line"), _word_hashes().alias("words"))
         .distinct()
-        .select("line", F.array_distinct(words(F.col("content"), lower=True)).alias("words"))
     )
 
 
@@ -212,25 +245,25 @@ def _leaders(postings: DataFrame) -> DataFrame:
     return _as_other(both.select(F.inline(F.array_distinct("leaders"))))
 
 
-def _verified(candidates: DataFrame, spelled: DataFrame, threshold: JaccardThreshold) -> DataFrame:
-    """Each `line` whose words really are similar to those of one of its `other_line`s."""
-    pairs = materialize(candidates.select("line", "other_line").distinct(), "line-pairs")
-    pairs = pairs.join(spelled, "line").join(_as_other(spelled), "other_line")
+def _verified(candidates: DataFrame, sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
+    """Each set whose words really are similar to those of one of its `other_line`s."""
+    pairs = materialize(candidates.select(*_SET, "other_line").distinct(), "line-pairs")
+    pairs = pairs.join(sets, "line").join(_as_other(sets), "other_line")
     overlap = F.size(F.array_intersect("words", "other_words"))
     sizes = (F.size(side).cast("bigint") for side in ("words", "other_words"))
-    return pairs.where(threshold.is_reached(overlap, *sizes)).select("line")
+    return pairs.where(threshold.is_reached(overlap, *sizes)).select(_SET)
 
 
 def _rebuilt(rows: DataFrame) -> DataFrame:
-    """Put each text together again from its `surviving` lines and those without a word."""
+    """Put each text together again from the lines in `numbers` and those without a word."""
     contents = F.col("contents")
     numbers = F.transform(contents, lambda _, number: number)
-    surviving = F.coalesce("surviving", F.array().cast("array<int>"))
+    surviving = F.coalesce("numbers", F.array().cast("array<int>"))
     staying = F.array_except(numbers, "removed_lines")
     text = F.array_join(F.transform(staying, lambda number: contents[number]), "\n")
     return (
         rows.withColumn("contents", F.split(F.coalesce("row.text", F.lit("")), "\n"))
-        .withColumn("worded", F.filter(numbers, lambda number: has_word(contents[number])))
+        .withColumn("worded", F.filter(numbers, lambda number: _trimmed(contents[number]) != ""))
         .withColumn("removed_lines", F.array_except("worded", surviving))
         .select(
             "row",
