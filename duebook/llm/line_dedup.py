@@ -50,7 +50,8 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, *, rarity_bits: int =
 
     Returns:
         Per input row: `row`, a struct of all its columns; the remaining `text`; `n_lines`, the
-        number of its lines with a word; and `removed_lines`, the zero-based numbers of those gone.
+        number of its lines with a word; `removed_lines`, the zero-based numbers of those gone; and
+        `emptied`, whether it had such lines and lost them all.
     """
     threshold = JaccardThreshold(similarity)
     with scratch_scope(docs.sparkSession) as keep:
@@ -256,13 +257,13 @@ def _verified(candidates: DataFrame, sets: DataFrame, threshold: JaccardThreshol
 
 def _rebuilt(rows: DataFrame) -> DataFrame:
     """Put each text together again from the lines in `numbers` and those without a word."""
-    contents = F.col("contents")
+    original, contents = F.coalesce("row.text", F.lit("")), F.col("contents")
     numbers = F.transform(contents, lambda _, number: number)
     surviving = F.coalesce("numbers", F.array().cast("array<int>"))
     staying = F.array_except(numbers, "removed_lines")
     text = F.array_join(F.transform(staying, lambda number: contents[number]), "\n")
     return (
-        rows.withColumn("contents", F.split(F.coalesce("row.text", F.lit("")), "\n"))
+        rows.withColumn("contents", F.split(original, "\n"))
         .withColumn("worded", F.filter(numbers, lambda number: _trimmed(contents[number]) != ""))
         .withColumn("removed_lines", F.array_except("worded", surviving))
         .select(
@@ -270,5 +271,6 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
             F.when(F.col("row.text").isNotNull(), text).alias("text"),
             F.size("worded").alias("n_lines"),
             "removed_lines",
+            (F.col("numbers").isNull() & original.rlike(r"[^ \t\r\n]")).alias("emptied"),
         )
     )

@@ -1,4 +1,4 @@
-"""Logistic regression on the shape of a text and on the words that best signal a defect."""
+"""Logistic regression on the shape of a text and on the words and stems that signal a defect."""
 
 import math
 from collections.abc import Sequence
@@ -26,6 +26,13 @@ _WORD_KINDS = (
 )
 _SHORT_WORD = 3
 
+# A word stands for itself and for its beginnings of these lengths, which its inflections share.
+_STEM_LENGTHS = (3, 5, 7)
+
+# Cues count by their density, since a long text has some by chance. In a text of this many words a
+# cue counts once, and in a very short one twice.
+_TYPICAL_WORDS = 300
+
 _RIDGE = 0.3
 _TOLERANCE = 1e-6
 
@@ -51,33 +58,46 @@ class TextProfile:
         ]
         shares = np.column_stack(totals) / np.maximum(n_words, 1)[:, None]
         self.shape = np.column_stack([shares, np.log1p(n_words)])
+        self.cue_scale = 2 * _TYPICAL_WORDS / (_TYPICAL_WORDS + n_words)
 
-        bare = pc.utf8_trim(pc.utf8_lower(spellings), punctuation).dictionary_encode()
-        self.spellings = bare.dictionary
-        self.word_sets = distinct.looked_up(bare.indices.to_numpy()).as_sets()
+        bare = pc.utf8_trim(pc.utf8_lower(spellings), punctuation)
+        whole = pc.binary_join_element_wise(bare, " ", "")
+        stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
+        self._word_sets, self._forms = distinct, pa.concat_arrays([whole, *stems])
 
-    def cues_present(self, cues: Sequence[str]) -> Ragged:
-        """For each text, the numbers of the cue words that it holds."""
-        numbers = pc.index_in(self.spellings, pa.array(cues, pa.string())).fill_null(-1).to_numpy()
-        found = self.word_sets.looked_up(numbers)
-        return found.where(found.values >= 0)
+    def distinct_forms(self) -> pa.Array:
+        """All words and stems of the texts. A whole word ends in a space."""
+        return self._forms.unique()
+
+    def present(self, forms: Sequence[str] | pa.Array) -> Ragged:
+        """For each text, the number of a given word or stem once per distinct word that has it."""
+        numbers = pc.index_in(self._forms, pa.array(forms, pa.string())).fill_null(-1).to_numpy()
+        per_word = 1 + len(_STEM_LENGTHS)
+        by_word = numbers.reshape(per_word, -1).T.ravel()
+        found = Ragged(by_word, np.arange(0, len(by_word) + 1, per_word)).where(by_word >= 0)
+        return self._word_sets.expanded(found)
 
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """A linear model of one defect. Its bias leaves out the log odds of the training sample."""
+    """A linear model of one defect. Its bias leaves out the log odds of the training sample.
+
+    A shape beyond the `shape_range` seen in training counts as at its edge.
+    """
 
-    cues: list[str]
-    cue_weights: np.ndarray
-    shape_weights: np.ndarray | None
-    bias: float
+    cues: Sequence[str] = ()
+    cue_weights: np.ndarray | None = None
+    shape_range: tuple[np.ndarray, np.ndarray] | None = None
+    shape_weights: np.ndarray | None = None
+    bias: float = 0.0
 
     def evidence(self, profile: TextProfile) -> np.ndarray:
         """Each text's log likelihood ratio for the defect; minus infinity if none was ever seen."""
         if self.shape_weights is None:
             return np.full(len(profile.shape), -np.inf)
-        from_cues = profile.cues_present(self.cues).looked_up(self.cue_weights).sums()
-        return (profile.shape * self.shape_weights).sum(axis=1) + from_cues + self.bias
+        from_cues = profile.present(self.cues).looked_up(self.cue_weights).sums()
+        from_shape = (profile.shape.clip(*self.shape_range) * self.shape_weights).sum(axis=1)
+        return from_shape + from_cues * profile.cue_scale + self.bias
 
 
 def train_text_classifier(sample: DataFrame, target: str, max_cues: int) -> TextClassifier:
@@ -85,36 +105,41 @@ def train_text_classifier(sample: DataFrame, target: str, max_cues: int) -> Text
     labelled = sample.select(F.col(target).alias("label"), "text").dropna(subset="label")
     n_rows, n_marked = labelled.agg(F.count("*"), F.count_if("label")).first()
     if not n_marked:
-        return TextClassifier([], np.zeros(0), None, 0.0)
+        return TextClassifier()
     cues = _cue_words(labelled, n_rows, n_marked, max_cues)
 
     def describe(texts: pa.StringArray) -> Columns:
         profile = TextProfile(texts)
-        return [list(profile.shape), profile.cues_present(cues).to_arrow()]
+        return [list(profile.shape), profile.cue_scale, profile.present(cues).to_arrow()]
 
-    rows = map_texts(labelled, describe, "shape array<double>, cues array<int>").toArrow()
+    added = "shape array<double>, cue_scale double, cues array<int>"
+    rows = map_texts(labelled, describe, added).toArrow()
     shape = pc.list_flatten(rows["shape"]).to_numpy().reshape(n_rows, -1)
     centre, scale = shape.mean(axis=0), np.maximum(shape.std(axis=0), 0.01)
     present = Ragged.from_arrow(rows["cues"].combine_chunks())
-    design = np.zeros((n_rows, len(cues) + len(centre) + 1), np.float32)
-    design[present.owners, present.values] = 1
-    design[:, len(cues) :] = np.column_stack([(shape - centre) / scale, np.ones(n_rows)])
+    density = np.zeros((n_rows, len(cues)), np.float32)
+    np.add.at(density, (present.owners, present.values), 1)
+    density *= rows["cue_scale"].to_numpy()[:, None]
 
+    # All cues share one more weight, through which the rare ones gain from the frequent.
+    parts = [np.ones(n_rows), density.sum(axis=1), density, (shape - centre) / scale]
+    design = np.column_stack([part.astype(np.float32, copy=False) for part in parts])
     weights = _logistic_fit(design, rows["label"].to_numpy())
-    shape_weights = weights[len(cues) : -1] / scale
+    (intercept, any_cue), own, standardised = np.split(weights, [2, 2 + len(cues)])
     sample_odds = math.log((n_marked + 1) / (n_rows - n_marked + 1))
-    bias = weights[-1] - centre @ shape_weights - sample_odds
-    return TextClassifier(cues, weights[: len(cues)], shape_weights, float(bias))
+    bias = intercept - centre @ (standardised / scale) - sample_odds
+    seen = shape.min(axis=0), shape.max(axis=0)
+    return TextClassifier(cues, own + any_cue, seen, standardised / scale, float(bias))
 
 
 def _cue_words(labelled: DataFrame, n_rows: int, n_marked: int, max_cues: int) -> list[str]:
-    """The words most surely tied to the label by a G-test, allowing for how many are tested."""
+    """The forms most surely tied to the label by a G-test, allowing for how many are tested."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         profile = TextProfile(texts_of(batch))
-        sets, size = profile.word_sets, len(profile.spellings)
+        sets = profile.present(forms := profile.distinct_forms()).as_sets()
         marked = sets.values[flags(batch["label"])[sets.owners]]
-        return [profile.spellings, *(np.bincount(v, minlength=size) for v in (sets.values, marked))]
+        return [forms, *(np.bincount(found, minlength=len(forms)) for found in (sets.values, marked))]
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)
