@@ -31,13 +31,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     `n_chars` follows the new text. A document that loses nothing, such as one whose text is null
     or empty, passes unchanged.
     """
-    n_removed = F.size("removed_lines")
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    n_chars = F.when(n_removed > 0, length).otherwise(F.col("row.n_chars"))
+    n_chars = F.when(F.size("removed_lines") > 0, length).otherwise(F.col("row.n_chars"))
     shortened = F.col("row").withField("text", F.col("text")).withField("n_chars", n_chars)
-    stays = (n_removed == 0) | (n_removed < F.col("n_lines"))
-    # A filter would be pushed below the projections and compute the removed lines once more.
-    return dedup_lines(docs).select(F.inline(F.when(stays, F.array(shortened))))
+    return dedup_lines(docs).where(~F.col("emptied")).select(shortened.alias("row")).select("row.*")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
