@@ -78,7 +78,7 @@ def split_words(texts: pa.StringArray, separator: str | None = None) -> tuple[Ra
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of the bytes of each string."""
-    contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    contents = as_list(strings.cast(pa.binary()))
     return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(strings))
 
 
@@ -114,6 +114,11 @@ def as_binary(rows: Ragged) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, offsets, data])
 
 
+def as_list(strings: pa.Array) -> list:
+    """The values of a string or binary array. This is several times as fast as `to_pylist`."""
+    return strings.to_numpy(zero_copy_only=False).tolist()
+
+
 def flags(condition: pa.BooleanArray) -> np.ndarray:
     """A boolean array without nulls, for NumPy."""
     return condition.to_numpy(zero_copy_only=False)

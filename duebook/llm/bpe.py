@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from duebook.llm.batches import Columns, as_binary, bytes_of, map_texts, share
+from duebook.llm.batches import Columns, as_binary, as_list, bytes_of, map_texts, share
 from duebook.llm.chunks import ChunkEncoder
 from duebook.llm.perfect_hash import PerfectHash
 from duebook.llm.ragged import Ragged
@@ -47,16 +47,16 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, texts: list[str]) -> Ragged:
+    def encode(self, texts: pa.StringArray) -> Ragged:
         """The token ids of each text."""
         split = regex.compile(SPLIT_PATTERN).findall
-        matches = pa.array(map(split, texts), pa.list_(pa.string()), size=len(texts))
+        matches = pa.array([split(text) for text in as_list(texts)], pa.list_(pa.string()))
         coded = matches.flatten().dictionary_encode()
         pieces = coded.dictionary.view(pa.binary())
 
         whole = self._whole.find(pieces)
         misses = np.flatnonzero(whole < 0)
-        merged = Ragged.from_lists([self._merge(piece) for piece in pieces.take(misses).to_pylist()])
+        merged = Ragged.from_lists(list(map(self._merge, as_list(pieces.take(misses)))))
         ids = Ragged(whole, np.arange(len(whole) + 1)).followed_by(merged)
         rows = np.arange(len(whole))
         rows[misses] = len(whole) + np.arange(len(misses))

@@ -1,7 +1,8 @@
 """Tokenizing each distinct word of a corpus once instead of at every occurrence.
 
 The split pattern of byte-level BPE never lets a token run from a visible character into white
-space. So a text may be cut there into *chunks*, such as " word,", which encode independently.
+space, or from a letter into punctuation. So a text may be cut there into *chunks*, such as " word"
+and ",", which encode independently.
 """
 
 from collections.abc import Callable
@@ -17,26 +18,38 @@ from duebook.llm.ragged import Ragged
 _CAPACITY = 1_500_000
 
 
+def find_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in UTF-8 bytes, the end included, whether it is sure to be safe to cut at."""
+    # White space and the most frequent punctuation all come before the digits.
+    marks = np.flatnonzero(data[1:] < ord("0")) + 1
+    mark, last = data.take(marks), data.take(marks - 1)
+    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    after_visible = last > ord(" ")
+    # All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    wide = np.flatnonzero(last >= 0x80)
+    second, third = (data.take(marks[wide] - back, mode="clip") for back in (2, 3))
+    after_visible[wide] = (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))
+
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[marks] = after_letter | (after_visible & ((mark == ord(" ")) | (mark == ord("\n"))))
+    return is_cut
+
+
 def split_chunks(texts: pa.StringArray) -> tuple[Ragged, pa.Array]:
     """Each text's chunks as numbers, and the distinct chunks that the numbers stand for."""
     content = bytes_of(texts)
-    data = content.values
-    spaces = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
-    # In UTF-8, all white space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    may_be_space = (second == 0xC2) | ((third >= 0xE1) & (third <= 0xE3))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[(last > ord(" ")) & ((last < 0x80) | ~may_be_space)]] = True
+    is_cut = find_cuts(content.values)
     is_cut[content.offsets] = True
     cuts = np.flatnonzero(is_cut)
-    coded = as_binary(Ragged(data, cuts)).view(pa.string()).dictionary_encode()
-    return Ragged(coded.indices.to_numpy(), np.searchsorted(cuts, content.offsets)), coded.dictionary
+    coded = as_binary(Ragged(content.values, cuts)).view(pa.string()).dictionary_encode()
+    first_chunks = np.searchsorted(cuts, content.offsets)
+    return Ragged(coded.indices.to_numpy(), first_chunks), coded.dictionary
 
 
 class ChunkEncoder:
     """Encodes texts through a function on chunks, and remembers its answers up to a bound."""
 
-    def __init__(self, encode_chunks: Callable[[list[str]], Ragged], capacity: int = _CAPACITY):
+    def __init__(self, encode_chunks: Callable[[pa.Array], Ragged], capacity: int = _CAPACITY):
         self._encode_chunks = encode_chunks
         self._capacity = capacity
         self._forget()
@@ -54,7 +67,7 @@ class ChunkEncoder:
         missing = np.flatnonzero(rows < 0)
         rows[missing] = len(self._chunks) + np.arange(len(missing))
         new_chunks = chunks.take(missing)
-        self._ids = self._ids.followed_by(self._encode_chunks(new_chunks.to_pylist()))
+        self._ids = self._ids.followed_by(self._encode_chunks(new_chunks))
         self._chunks = pa.concat_arrays([self._chunks, new_chunks])
         return numbers.expanded(self._ids.take(rows))
 

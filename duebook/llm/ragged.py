@@ -67,9 +67,13 @@ class Ragged:
         return Ragged(self.values[places], np.searchsorted(places, self.offsets))
 
     def take(self, rows: np.ndarray) -> "Ragged":
-        """The given rows, in that order."""
-        starts = self.offsets[rows]
-        return Ragged.ranges(starts, self.offsets[rows + 1] - starts).looked_up(self.values)
+        """The given rows, in that order. Arrow copies each as a whole, which beats indexing."""
+        width = self.values.itemsize
+        buffers = [None, *map(pa.py_buffer, (self.offsets * width, np.ascontiguousarray(self.values)))]
+        taken = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(rows)
+        _, offsets, data = taken.buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(rows) + 1) // width
+        return Ragged(np.frombuffer(data, self.values.dtype, bounds[-1]), bounds)
 
     def between(self, start: int, stop: int) -> "Ragged":
         """The rows from `start` up to `stop`."""

@@ -94,7 +94,7 @@ def _shape(n_ids: int) -> tuple[int, int]:
 
 
 def _checksum(ids: np.ndarray) -> int:
-    return zlib.crc32(ids.astype("<u4"))
+    return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
 
 class _Frequencies:

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from duebook.llm.batches import as_binary, bounded_slices, share, texts_of
-from duebook.llm.chunks import ChunkEncoder
+from duebook.llm.batches import as_binary, as_list, bounded_slices, bytes_of, share, texts_of
+from duebook.llm.chunks import ChunkEncoder, find_cuts
 from duebook.llm.ragged import Ragged
 from duebook.llm.range_coder import MAX_VOCABULARY, decode_block, encode_block
 from duebook.operators.skew import shuffle_partitions
@@ -31,6 +31,8 @@ _BLOCKS = (
 )
 _SHARDS = "shard int, start bigint, n_ids bigint"
 
+_CHUNKS_PER_TEXT = 64
+
 # Blocks are large and already compressed, so row groups must be allowed to close after any row.
 _PARQUET_OPTIONS = {
     "compression": "none",
@@ -51,22 +53,36 @@ class TextTokenizer:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._match_special_tokens = match_special_tokens
         self._loaded: Tokenizer | None = None
-        self.vocabulary_size = max(self._load().get_vocab().values()) + 1
-        cuts_at_spaces = _cuts_at_spaces(json.loads(self._definition))
-        self._by_chunks = ChunkEncoder(self._encode_each) if cuts_at_spaces else None
+        vocabulary = self._load().get_vocab()
+        self.vocabulary_size = max(vocabulary.values()) + 1
+        self._by_chunks = None
+        if _can_be_chunked(json.loads(self._definition)):
+            # A byte-level vocabulary spells each byte as one character.
+            self._token_bytes = np.zeros(self.vocabulary_size, np.int32)
+            self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+            self._by_chunks = ChunkEncoder(self._encode_chunks)
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         """The token ids of each text."""
         if self._by_chunks:
             return self._by_chunks.encode(texts)
-        return self._encode_each(texts.to_pylist())
-
-    def _encode_each(self, texts: list[str]) -> Ragged:
+        return Ragged.from_lists([self._ids_of([text]) for text in as_list(texts)])
+
+    def _encode_chunks(self, chunks: pa.StringArray) -> Ragged:
+        """The library is faster on longer texts, so chunks stay joined wherever that is safe."""
+        content = bytes_of(chunks)
+        stays_apart = ~find_cuts(content.values)[content.offsets]
+        stays_apart[::_CHUNKS_PER_TEXT] = True
+        joined = as_binary(Ragged(content.values, content.offsets[stays_apart])).view(pa.string())
+        ids = np.array(self._ids_of(as_list(joined)), np.int32)
+        token_ends = np.cumsum(self._token_bytes[ids])
+        return Ragged(ids, np.searchsorted(token_ends, content.offsets, side="right"))
+
+    def _ids_of(self, texts: list[str]) -> list[int]:
         """Passing the texts as the words of one input keeps the library to a single thread."""
         self._loaded = self._loaded or self._load()
-        encoding = self._loaded.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(texts))
-        return Ragged.from_sizes(np.array(encoding.ids, np.int32), sizes)
+        options = {"is_pretokenized": True, "add_special_tokens": False}
+        return self._loaded.encode_batch_fast([texts], **options)[0].ids
 
     def _load(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
@@ -144,7 +160,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard, offset, _, doc_ids, lengths, block in zip(*batch.columns):
-                values = decode_block(block.as_py()).astype("<u4")
+                values = decode_block(block.as_py()).astype("<i4", copy=False)
                 ids = Ragged.from_sizes(values, lengths.values.to_numpy())
                 documents = {
                     "doc_id": doc_ids.values,
@@ -162,18 +178,22 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_BLOCKS).parquet(f"{folder}/blocks")
 
 
-def _cuts_at_spaces(definition: dict) -> bool:
-    """Whether a tokenizer splits by the plain byte-level pattern, on which `chunks` relies."""
+def _can_be_chunked(definition: dict) -> bool:
+    """Whether a tokenizer splits by the plain byte-level pattern, and no cut harms a special token."""
+
+    def stays_whole(token: dict) -> bool:
+        content = token["content"]
+        is_plain = not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        has_cut = find_cuts(np.frombuffer(content.encode(), np.uint8)).any()
+        return is_plain and content.isascii() and not has_cut
+
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
-            for token in definition.get("added_tokens", [])
-        )
+        and all(map(stays_whole, definition.get("added_tokens", [])))
     )
 
 

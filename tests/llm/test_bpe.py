@@ -52,7 +52,7 @@ def test_perfect_hash_is_minimal_and_knows_strangers(keys):
 
 def test_equal_ranks_merge_from_the_left_and_a_whole_entry_wins():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"aa": 256, b"xyz": 257}
-    ids = Vocabulary(ranks).encode(["aaa", "xyz", "xyzx"])
+    ids = Vocabulary(ranks).encode(pa.array(["aaa", "xyz", "xyzx"]))
     assert [row.tolist() for row in ids] == [[256, 97], [257], [120, 121, 122, 120]]
 
 
