@@ -1,7 +1,9 @@
 """A lender's source tables, opened on first use."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from functools import cached_property
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +12,8 @@ from duebook.sources import readers, schemas
 from duebook.sources.ledger import normalize_schedule, scheduled_instalments
 from duebook.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 
 class Book:
     """Finds each source table by name, and gives jobs a place for their output.
@@ -22,8 +26,8 @@ class Book:
         self.data_dir = data_dir
         self.settings = settings
 
-    def source(self, name: str) -> str:
-        """The catalog name or path of a source table."""
+    def source(self, name: str) -> readers.Source:
+        """Where a source table is found."""
         if name in self.settings.tables:
             return self.settings.tables[name]
         if self.data_dir is None:
@@ -32,7 +36,7 @@ class Book:
 
     def table(self, name: str) -> DataFrame:
         """A source table with all its declared columns."""
-        return readers.read_source(self.spark, self.source(name), schemas.TABLES[name])
+        return self._read(readers.read_source, name, schemas.TABLES[name])
 
     def output_folder(self, name: str) -> str:
         """The folder for one job's output."""
@@ -41,12 +45,21 @@ class Book:
     @cached_property
     def output_dir(self) -> str:
         """Where all output goes: to the configured folder, or else to a new one."""
-        return self.settings.output_dir or scratch_path(self.spark, "output")
+        if self.settings.output_dir:
+            return self.settings.output_dir
+        folder = scratch_path(self.spark, "output")
+        log.warning("No output_dir is set, so this run writes to %s", folder)
+        return folder
+
+    @cached_property
+    def short_id(self) -> str:
+        """A few characters that tell this book from others, for the names of its tables."""
+        return sha256(str(self.source("repay_schedule")).encode()).hexdigest()[:12]
 
     @cached_property
     def contracts(self) -> DataFrame:
         """The daily copies of the contract register, without the collectors' notes."""
-        return readers.read_contracts(self.spark, self.source("contracts"))
+        return self._read(readers.read_contracts, "contracts")
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -56,13 +69,19 @@ class Book:
     @cached_property
     def schedule(self) -> DataFrame:
         """The in-house ledger without its row ids and contract codes, which no measure needs."""
-        return readers.read_schedule(self.spark, self.source("repay_schedule"))
+        return self._read(readers.read_schedule, "repay_schedule")
 
     @cached_property
     def charges(self) -> DataFrame:
         """The in-house ledger in normal form."""
         return normalize_schedule(self.schedule)
 
+    @cached_property
+    def all_charges(self) -> DataFrame:
+        """The current and the older in-house ledger together, in normal form."""
+        older = normalize_schedule(self.table("legacy_schedule"))
+        return self.charges.unionByName(older.select(self.charges.columns))
+
     @cached_property
     def charges_with_ids(self) -> DataFrame:
         """The in-house ledger in normal form, for results that name single charges."""
@@ -76,12 +95,17 @@ class Book:
     @cached_property
     def partner_plan(self) -> DataFrame:
         """The partner bank's header per contract."""
-        return readers.read_partner_plan(self.spark, self.source("partner_plan"))
+        return self._read(readers.read_partner_plan, "partner_plan")
 
     @cached_property
     def partner_terms(self) -> DataFrame:
         """The partner bank's balances per contract and term."""
-        return readers.read_partner_terms(self.spark, self.source("partner_terms"))
+        return self._read(readers.read_partner_terms, "partner_terms")
+
+    @cached_property
+    def partner_charges(self) -> DataFrame:
+        """The partner bank's terms as charges in normal form, without results or billing months."""
+        return normalize_schedule(self.table("partner_schedule").to(self.schedule.schema))
 
     @cached_property
     def excluded_codes(self) -> DataFrame | Sequence[str]:
@@ -89,3 +113,6 @@ class Book:
         if self.settings.excluded_codes is None:
             return self.table("excluded_codes")
         return self.settings.excluded_codes
+
+    def _read(self, reader: Callable[..., DataFrame], name: str, *arguments) -> DataFrame:
+        return reader(self.spark, self.source(name), *arguments, loose=self.settings.loose_types)

@@ -4,6 +4,7 @@ The tables are external. Each load writes to a new folder and points the catalog
 twice doubles nothing and never touches the files of an earlier load.
 """
 
+import logging
 from collections.abc import Mapping
 from datetime import date
 from functools import reduce
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 from duebook.book import Book
 from duebook.functions.dates import clock_micros
 from duebook.functions.money import to_cents
-from duebook.sources.schemas import DAY, ID, MONEY, NUMBER, TIME
+from duebook.sources.readers import read_whole_source
+from duebook.sources.schemas import DAY, ID, MONEY, NUMBER, TABLES, TIME
+
+log = logging.getLogger(__name__)
 
 EXPORTS = ("contracts", "repay_schedule", "partner_plan", "partner_terms")
 
@@ -27,10 +31,11 @@ def load_source_tables(book: Book, database: str, folder: str) -> dict[str, Data
     """Store the book's four exports as tables of `database`, and return these by name.
 
     All four are checked against their declared schemas before the first is written, and all are
-    written before the catalog changes. The contract register is partitioned by day.
+    written before the catalog changes. Further columns are stored too. The contract register is
+    partitioned by day.
     """
     spark = book.spark
-    exports = {name: book.table(name) for name in EXPORTS}
+    exports = {name: read_whole_source(spark, book.source(name), TABLES[name]) for name in EXPORTS}
     tables = {name: f"{database}.{name}" for name in EXPORTS}
     for table in filter(spark.catalog.tableExists, tables.values()):
         if spark.catalog.getTable(table).tableType != "EXTERNAL":
@@ -45,6 +50,7 @@ def load_source_tables(book: Book, database: str, folder: str) -> dict[str, Data
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_quoted(folder)}")
     for name, rows in exports.items():
         _register(rows, tables[name], locations[name], _DAY_COLUMNS.get(name))
+    log.info("Loaded %s", ", ".join(tables.values()))
     return {name: spark.table(table) for name, table in tables.items()}
 
 
@@ -97,9 +103,10 @@ def _register(rows: DataFrame, table: str, location: str, partition_column: str
 
 def _cells(rows: DataFrame, name: str, position: int) -> DataFrame:
     """A column's values under its `position`, as a `number` if possible and else as `text`."""
+    values = rows.toDF(*("value" if other == name else "other" for other in rows.columns))
     as_number = _AS_NUMBER.get(rows.schema[name].dataType)
-    number, text = (as_number(name), F.lit(None)) if as_number else (F.lit(None), F.col(name))
-    cells = rows.select(F.lit(position), number.cast("long"), text.cast("string"))
+    number, text = (as_number("value"), F.lit(None)) if as_number else (F.lit(None), F.col("value"))
+    cells = values.select(F.lit(position), number.cast("long"), text.cast("string"))
     return cells.toDF("position", "number", "text")
 
 

@@ -1,7 +1,5 @@
 """The loading jobs, run on a folder of source tables. Each returns what it stored."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.book import Book
@@ -16,7 +14,7 @@ def load_source_tables(
 ) -> DataFrame:
     """Load the four raw exports into catalog tables, and profile every stored column."""
     book = Book(spark, data_dir, settings)
-    database = settings.database or f"duebook_{uuid4().hex[:12]}"
+    database = settings.database or f"duebook_{book.short_id}"
     stored = catalog.load_source_tables(book, database, book.output_folder("warehouse"))
     return catalog.profile_tables(stored)
 

@@ -9,6 +9,7 @@ from typing import Any
 
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.jdbc import JdbcTarget
+from duebook.sources.readers import Source
 
 
 @dataclass(frozen=True)
@@ -20,26 +21,35 @@ class Settings:
         history_start: The first day that reports over time cover.
         scoring_day: The day that contracts are scored on; if None, the latest month end whose
             outcome is known.
+        training_cutoffs: How many earlier cutoffs the default and cure classifiers learn from.
+            Each adds one labelled row per contract.
         rerun_days: Days that a backfill computes again although they are finished.
         rules: The portfolio's funders and business codes.
         excluded_codes: Contract codes to leave out; if None, the table of that name lists them.
-        tables: The catalog name or path of each source table that is not in the data folder.
+        tables: The catalog name, path or DataFrame of each source table that is not in the data
+            folder.
+        loose_types: Whether sources may hold dates as text and amounts as any kind of number.
         change_feed_dir: Where the ledger's change files land; if None, streams replay the
             stored change log.
+        replay_batches: About how many batches a replay makes of the changes that are new to it.
         output_dir: Where jobs keep their tables and files from run to run; if None, each call
             starts afresh in the scratch space.
-        database: The catalog database that exports are loaded into; if None, a new one.
+        database: The catalog database that exports are loaded into; if None, one named after the
+            book, which is the same on every run.
         target: The reporting table; if None, one in a database embedded in this process.
     """
 
     run_day: date = field(default_factory=date.today)
     history_start: date = date(2017, 1, 1)
     scoring_day: date | None = None
+    training_cutoffs: int = 4
     rerun_days: tuple[date, ...] = ()
     rules: Rules = DEFAULT_RULES
     excluded_codes: tuple[str, ...] | None = None
-    tables: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, Source] = field(default_factory=dict)
+    loose_types: bool = False
     change_feed_dir: str | None = None
+    replay_batches: int = 3
     output_dir: str | None = None
     database: str | None = None
     target: JdbcTarget | None = None

@@ -1,13 +1,17 @@
 """Readers that hold each source to its declared schema.
 
-A source is a Parquet path if it contains a slash, and otherwise the name of a catalog table.
+A source is a DataFrame, a Parquet path if it contains a slash, or the name of a catalog table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DecimalType, StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType, StructType
 
+from duebook.functions.text import parse_time
 from duebook.sources import schemas
 
+Source = DataFrame | str
+
 # For each declared type, the other stored types that convert to it without loss.
 _CONVERTIBLE = {
     "bigint": {"tinyint", "smallint", "int"},
@@ -20,13 +24,29 @@ class SchemaError(ValueError):
     """A source lacks a declared column or stores it as the wrong type."""
 
 
-def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFrame:
+def read_source(
+    spark: SparkSession, source: Source, schema: StructType, *, loose: bool = False
+) -> DataFrame:
     """The declared columns of a source; any others are ignored.
 
     The stored schema is inspected rather than overridden, because Spark would read a missing
     column as nulls, and a ledger without payment times would pass for entirely unpaid.
+
+    Args:
+        loose: Also accept days and times as text, of which the unreadable become null; days as
+            times; amounts of any numeric type, rounded to cents; and whole numbers for text.
+            A filter on a converted partition column still prunes partitions.
     """
-    stored = spark.read.parquet(source) if "/" in source else spark.table(source)
+    return read_whole_source(spark, source, schema, loose=loose).select(schema.names)
+
+
+def read_whole_source(
+    spark: SparkSession, source: Source, schema: StructType, *, loose: bool = False
+) -> DataFrame:
+    """Like `read_source`, but with the source's further columns after the declared ones."""
+    stored = _opened(spark, source)
+    if loose:
+        stored = stored.withColumns(_loose_conversions(stored.schema, schema))
     types = {field.name.lower(): field.dataType for field in stored.schema}
     problems = []
     for field in schema:
@@ -37,27 +57,52 @@ def read_source(spark: SparkSession, source: str, schema: StructType) -> DataFra
             problems.append(f"{field.name} is {found}, not {wanted}")
     if problems:
         raise SchemaError(f"{source}: {'; '.join(problems)}")
-    return stored.to(schema)
+    further = [field for field in stored.schema if field.name.lower() not in schema.names]
+    return stored.to(StructType([*schema, *further]))
 
 
-def read_contracts(spark: SparkSession, source: str) -> DataFrame:
+def read_contracts(spark: SparkSession, source: Source, *, loose: bool = False) -> DataFrame:
     """The columns of the contract register that decide which contracts a snapshot covers."""
-    return read_source(spark, source, schemas.without(schemas.CONTRACTS, "remark"))
+    return read_source(spark, source, schemas.without(schemas.CONTRACTS, "remark"), loose=loose)
 
 
-def read_schedule(spark: SparkSession, source: str) -> DataFrame:
+def read_schedule(spark: SparkSession, source: Source, *, loose: bool = False) -> DataFrame:
     """The columns of the in-house ledger that the measures are computed from."""
-    return read_source(spark, source, schemas.without(schemas.LEDGER, "chargeid", "applycd"))
+    needed = schemas.without(schemas.LEDGER, "chargeid", "applycd")
+    return read_source(spark, source, needed, loose=loose)
 
 
-def read_partner_plan(spark: SparkSession, source: str) -> DataFrame:
+def read_partner_plan(spark: SparkSession, source: Source, *, loose: bool = False) -> DataFrame:
     """The partner bank's header per contract."""
-    return read_source(spark, source, schemas.PARTNER_PLAN)
+    return read_source(spark, source, schemas.PARTNER_PLAN, loose=loose)
 
 
-def read_partner_terms(spark: SparkSession, source: str) -> DataFrame:
+def read_partner_terms(spark: SparkSession, source: Source, *, loose: bool = False) -> DataFrame:
     """The partner bank's balances per contract and term."""
-    return read_source(spark, source, schemas.PARTNER_TERMS)
+    return read_source(spark, source, schemas.PARTNER_TERMS, loose=loose)
+
+
+def _opened(spark: SparkSession, source: Source) -> DataFrame:
+    if isinstance(source, DataFrame):
+        return source
+    return spark.read.parquet(source) if "/" in source else spark.table(source)
+
+
+def _loose_conversions(stored: StructType, schema: StructType) -> dict[str, Column]:
+    conversions = {}
+    for field in stored:
+        if (name := field.name.lower()) not in schema.names:
+            continue
+        found, wanted = field.dataType, schema[name].dataType
+        if found == schemas.TEXT and wanted in (schemas.DAY, schemas.TIME):
+            conversions[name] = parse_time(F.col(name)).cast(wanted)
+        elif (
+            (wanted == schemas.DAY and found.typeName().startswith("timestamp"))
+            or (wanted == schemas.MONEY and isinstance(found, NumericType))
+            or (wanted == schemas.TEXT and isinstance(found, IntegralType))
+        ):
+            conversions[name] = F.col(name).cast(wanted)
+    return conversions
 
 
 def _converts(stored: DataType, declared: DataType) -> bool:

@@ -78,6 +78,8 @@ PARTNER_TERMS = columns(
     paidintbal=MONEY,
 )
 
+PARTNER_SCHEDULE = without(LEDGER, "chargeid", "applycd", "resultflg", "repaymonth")
+
 PARTNER_FEED = columns(lineid=ID, filedate=DAY, rawline=TEXT)
 
 TABLES = {
@@ -87,6 +89,7 @@ TABLES = {
     "schedule_changes": LEDGER_CHANGES,
     "partner_plan": PARTNER_PLAN,
     "partner_terms": PARTNER_TERMS,
+    "partner_schedule": PARTNER_SCHEDULE,
     "partner_feed": PARTNER_FEED,
     "excluded_codes": columns(applycd=TEXT),
 }

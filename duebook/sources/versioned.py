@@ -19,6 +19,10 @@ from duebook.sources.files import matching_paths, touch
 
 _MARKER = "_COMMITTED"
 
+# The session setting for how many batches of changes are stored between full copies of a table.
+COMPACTION_SETTING = "spark.duebook.batchesPerCompaction"
+_BATCHES_PER_COMPACTION = 24
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -109,6 +113,11 @@ class DailyTable:
             touch(self.spark, f"{self.path}/{self.day_column}={day}/version={attempt}/{_MARKER}")
 
 
+def is_compaction_due(spark: SparkSession, batch_number: int) -> bool:
+    """Whether a table should get a new full copy after this batch of changes, counted from 1."""
+    return batch_number % int(spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_COMPACTION))) == 0
+
+
 def _new_attempt(version: int) -> str:
     return f"{version:010d}-{uuid4().hex}"
 
