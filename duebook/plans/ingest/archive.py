@@ -32,7 +32,8 @@ def split_ledger(ledger: DataFrame, contracts: DataFrame, run_day: date, folder:
 
     One job writes both stores as one version, so a stop can neither lose nor double a row.
     """
-    placed = lookup_join(ledger, closed_contracts(contracts, run_day), ["applyid"], "left")
+    closed = closed_contracts(contracts, run_day)
+    placed = lookup_join(ledger, closed, ["applyid"], "left", spread_by=["chargeid"])
     store = F.when(F.isnull("close_year"), "live").otherwise("archive")
     table = VersionedTable(ledger.sparkSession, folder, SPLIT_LEDGER, ["store", "close_year"])
     return table.commit(placed.withColumn("store", store))

@@ -1,7 +1,6 @@
 """The publishing jobs, run on a folder of source tables. Each returns what it stored."""
 
 from datetime import timedelta
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from duebook.book import Book
 from duebook.operators.keys import uniquely_keyed
 from duebook.plans.publishing import backfill, exports, nightly, refresh
-from duebook.plans.snapshot.combined import book_snapshot
+from duebook.plans.snapshot.combined import book_snapshot, snapshot_keys
 from duebook.settings import PINNED, Settings
 from duebook.sources import jdbc
 
@@ -29,7 +28,7 @@ def write_jdbc(spark: SparkSession, data_dir: str, settings: Settings = PINNED)
     """Copy the whole snapshot, bad ids included, to a keyless table beside the reporting table."""
     copy = _reporting_table(Book(spark, data_dir, settings)).beside("unchecked")
     rows = conform_output(spark, data_dir, settings)
-    jdbc.write_jdbc(rows, copy.url, copy.table, copy.properties)
+    jdbc.write_jdbc(rows, copy.url, copy.table, copy.properties, nightly.TEXT_WIDTHS)
     return jdbc.read_jdbc(spark, copy, nightly.PUBLISHED, "applyid")
 
 
@@ -39,7 +38,7 @@ def guarded_refresh(spark: SparkSession, data_dir: str, settings: Settings = PIN
     stored = refresh.GuardedSnapshot(spark, book.output_folder("guarded_snapshot"))
     if not stored.table.exists():
         stored.table.commit(_good_rows_of_day_before(book))
-    stored.offer(book_snapshot(book), settings.run_day)
+    stored.offer(book_snapshot(book), settings.run_day, snapshot_keys(book))
     return stored.table.read()
 
 
@@ -84,8 +83,7 @@ def contract_statements(
 
 def _reporting_table(book: Book) -> jdbc.JdbcTarget:
     """The configured target, or else an embedded table of this book's own."""
-    book_id = sha256(book.source("repay_schedule").encode()).hexdigest()[:12]
-    return book.settings.target or jdbc.embedded_target(book.spark, f"delinquency_{book_id}")
+    return book.settings.target or jdbc.embedded_target(book.spark, f"delinquency_{book.short_id}")
 
 
 def _good_rows_of_day_before(book: Book) -> DataFrame:

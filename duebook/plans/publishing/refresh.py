@@ -36,16 +36,20 @@ class GuardedSnapshot:
         self.table = VersionedTable(spark, f"{folder}/rows", DATED_SNAPSHOT)
         self.verdicts = VersionedTable(spark, f"{folder}/verdicts", VERDICTS)
 
-    def offer(self, snapshot: DataFrame, run_day: date) -> bool:
-        """Replace the stored rows unless an id is null or repeated; return whether they were."""
+    def offer(self, snapshot: DataFrame, run_day: date, keys: DataFrame | None = None) -> bool:
+        """Replace the stored rows unless an id is null or repeated; return whether they were.
+
+        `keys` may list the snapshot's ids more cheaply than it does itself. The verdict is
+        recorded first, so a stop never leaves new rows without one.
+        """
         with scratch_scope(snapshot.sparkSession):
-            offenders = materialize(key_violations(snapshot), "offenders")
+            offenders = materialize(key_violations(snapshot if keys is None else keys), "offenders")
             if not offenders.isEmpty():
                 self._record(run_day, "refused", offenders)
                 log.warning("Refused the snapshot of %s; see %s", run_day, self.verdicts.path)
                 return False
-            self.table.commit(snapshot.withColumn("run_day", F.lit(run_day)))
             self._record(run_day, "accepted", offenders.agg(F.count("*").alias("n_rows")))
+            self.table.commit(snapshot.withColumn("run_day", F.lit(run_day)))
             return True
 
     def _record(self, run_day: date, verdict: str, details: DataFrame) -> None:

@@ -8,7 +8,7 @@ from duebook.functions.money import total
 from duebook.operators.components import connected_components
 from duebook.operators.skew import lookup_join
 from duebook.rules import DEFAULT_RULES, Rules
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 
 
 def refinancing_chains(
@@ -19,9 +19,11 @@ def refinancing_chains(
     A chain is named after its lowest id, and `chain_principal` is all its unpaid capital.
     """
     pairs = contracts.where(F.isnotnull("applyid")).select("applyid", "applycd").distinct()
-    pairs = materialize(pairs, "codes")
-    nodes = pairs.select(F.col("applyid").alias("node")).distinct()
-    members = connected_components(nodes, _links(pairs)).withColumnRenamed("node", "applyid")
+    with scratch_scope(contracts.sparkSession) as keep:
+        pairs = materialize(pairs, "codes")
+        nodes = pairs.select(F.col("applyid").alias("node")).distinct()
+        components = connected_components(nodes, _links(pairs))
+        members = keep(components.withColumnRenamed("node", "applyid"), "chain-members")
 
     unpaid = (
         charges.where(is_unpaid() & has_type(rules.capital))
@@ -37,12 +39,13 @@ def refinancing_chains(
             total("principal").alias("chain_principal"),
         )
     )
-    return lookup_join(members, chains, ["component"], "inner").drop("component")
+    joined = lookup_join(members, chains, ["component"], "inner", spread_by=["applyid"])
+    return joined.drop("component")
 
 
 def _links(pairs: DataFrame) -> DataFrame:
     """An edge from each holder of a code to its lowest holder, which connects all of them."""
     coded = pairs.where(F.col("applycd") != "")
     lowest = coded.groupBy("applycd").agg(F.min("applyid").alias("left"))
-    linked = lookup_join(coded, lowest, ["applycd"], "inner")
+    linked = lookup_join(coded, lowest, ["applycd"], "inner", spread_by=["applyid"])
     return linked.select("left", F.col("applyid").alias("right"))

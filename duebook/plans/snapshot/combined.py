@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from duebook.book import Book
 from duebook.plans.snapshot.inhouse import inhouse_snapshot
 from duebook.plans.snapshot.layout import INHOUSE, PARTNER
-from duebook.plans.snapshot.partner import partner_snapshot
-from duebook.plans.snapshot.scope import ExcludedCodes
+from duebook.plans.snapshot.partner import match_partner_plan, partner_snapshot
+from duebook.plans.snapshot.scope import ExcludedCodes, covered_contracts, exclude_contracts
 from duebook.rules import DEFAULT_RULES, Rules
 
 
@@ -45,6 +45,18 @@ def book_snapshot(book: Book, run_day: date | None = None, with_branch: bool = F
     )
 
 
+def snapshot_keys(book: Book, register_day: date | None = None) -> DataFrame:
+    """The `applyid`, `applycd` and `branch` of each row of a book's snapshot.
+
+    The ledger decides no row, so it is not read. The register's copy is by default the run day's.
+    """
+    day, excluded = register_day or book.settings.run_day, book.excluded_codes
+    inhouse = covered_contracts(book.contracts, [day], book.settings.rules, excluded).drop("dt")
+    coded = exclude_contracts(book.partner_terms.select("applyid", "applycd").distinct(), excluded)
+    partner = match_partner_plan(coded, book.partner_plan.select("applyid"))
+    return combine_portfolios(inhouse, partner, with_branch=True)
+
+
 def combine_portfolios(
     inhouse: DataFrame, partner: DataFrame, with_branch: bool = False
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.charges import is_matured, is_repaid_capital
+from duebook.functions.charges import is_matured, is_past_due, is_repaid_capital
 from duebook.functions.money import grand_totals, or_zero, split_cents, subtotals
 from duebook.operators.skew import lookup_join
 from duebook.plans.snapshot import measures
@@ -66,7 +66,7 @@ def sum_charges(
     }
     return (
         measures.with_cents(charges)
-        .withColumns(split_cents(amounts) | measures.arrears_facts(last_day, rules))
+        .withColumns(split_cents(amounts) | measures.arrears_facts(is_past_due(last_day), rules))
         .groupBy("applyid", F.when(term_matters, F.col("seqno")).alias("seqno"), *by)
         .agg(
             *subtotals(*amounts),
@@ -97,7 +97,7 @@ def with_ledger_figures(covered: DataFrame, figures: DataFrame, keys: Sequence[s
     A blanket default would be wrong here: a balance whose amounts are all unknown stays null.
     """
     no_charges = F.isnull("remaincount")
-    return lookup_join(covered, figures, keys, "left").withColumns(
+    return lookup_join(covered, figures, keys, "left", spread_by=["applycd"]).withColumns(
         {
             name: F.when(no_charges, 0).otherwise(F.col(name))
             for name in (*measures.BALANCES, "remaincount")

@@ -14,7 +14,6 @@ from duebook.functions.charges import (
     has_type,
     is_owed_penalty,
     is_paid,
-    is_past_due,
     is_unpaid,
     is_upcoming,
     is_waiver,
@@ -92,9 +91,8 @@ def bears_on_arrears(run_day: date, rules: Rules) -> Column:
     return ~is_upcoming(run_day) | is_waiver(rules)
 
 
-def arrears_facts(run_day: date, rules: Rules) -> dict[str, Column]:
+def arrears_facts(past_due: Column, rules: Rules) -> dict[str, Column]:
     """What each charge contributes to its term's arrears: TERM_FACTS and the split ARREARS."""
-    past_due = is_past_due(run_day)
     amounts = {name: F.when(past_due, cents) for name, cents in arrears_cents(rules).items()}
     return {
         "first_due": F.col("due_day"),

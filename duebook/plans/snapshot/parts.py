@@ -24,6 +24,9 @@ from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, covered_contracts, open_contract_ids
 from duebook.rules import DEFAULT_RULES, Rules
 
+# The narrow columns by which the charges of a very large contract are spread over tasks.
+_WITHIN_CONTRACT = ("seqno", "paytype", "amount")
+
 
 def matured_charges(charges: DataFrame, run_day: date) -> DataFrame:
     """The charges that have fallen due and been billed, paid or not."""
@@ -42,8 +45,12 @@ def repaid_capital_charges(charges: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def contract_charges(contracts: DataFrame, charges: DataFrame) -> DataFrame:
     """Each row of `contracts` with each of its charges, or once with nulls if it has none."""
-    charged = lookup_join(charges, contracts, ["applyid"], "inner")
-    ids = charges.select("applyid").distinct()
+    counts = charges.where(F.isnotnull("applyid")).groupBy("applyid").count()
+    charged = lookup_join(
+        charges, contracts, ["applyid"], "inner", spread_by=_WITHIN_CONTRACT, key_counts=counts
+    )
+    # Testing the count keeps it in the plan, so that both joins share one aggregation.
+    ids = counts.where(F.col("count") > 0).select("applyid")
     uncharged = lookup_join(contracts, ids, ["applyid"], "left_anti")
     return uncharged.unionByName(charged, allowMissingColumns=True)
 
@@ -51,16 +58,21 @@ def contract_charges(contracts: DataFrame, charges: DataFrame) -> DataFrame:
 def contract_matured_charges(contracts: DataFrame, charges: DataFrame, run_day: date) -> DataFrame:
     """The matured charges of the contracts that are open on the run day, of any funder."""
     open_ids = open_contract_ids(contracts, run_day)
-    return lookup_join(matured_charges(charges, run_day), open_ids, ["applyid"], "left_semi")
+    matured = matured_charges(charges, run_day)
+    return lookup_join(matured, open_ids, ["applyid"], "left_semi", spread_by=_WITHIN_CONTRACT)
 
 
 def drop_waived_terms(
     selected: DataFrame, charges: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The `selected` charges, less those whose term has a waived penalty anywhere in `charges`."""
+    """The `selected` charges, less those whose term has a waived penalty anywhere in `charges`.
+
+    Counting hot terms would take a third scan. Instead the waivers are made distinct on one more
+    column than the join needs. They are then shuffled afresh, which lets Spark split a hot term.
+    """
     term = ["applyid", "seqno"]
-    waived = charges.where(is_waiver(rules)).select(term).distinct()
-    return lookup_join(selected, waived, term, "left_anti").select(selected.columns)
+    waivers = charges.where(is_waiver(rules)).select(*term, "paytype").distinct()
+    return selected.join(waivers, term, "left_anti").select(selected.columns)
 
 
 def overdue_charges(charges: DataFrame, run_day: date, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -126,7 +138,8 @@ def arrears_summary(charges: DataFrame, run_day: date, rules: Rules = DEFAULT_RU
 def with_arrears_facts(charges: DataFrame, run_day: date, rules: Rules) -> DataFrame:
     """The charges that bear on arrears, each with what it contributes."""
     bearing = charges.where(in_regular_term() & measures.bears_on_arrears(run_day, rules))
-    return measures.with_cents(bearing).withColumns(measures.arrears_facts(run_day, rules))
+    facts = measures.arrears_facts(is_past_due(run_day), rules)
+    return measures.with_cents(bearing).withColumns(facts)
 
 
 def sum_arrears_facts(facts: DataFrame, run_day: date, rules: Rules) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.book import Book
 from duebook.plans.snapshot import combined, inhouse, partner, parts, scope
 from duebook.settings import PINNED, Settings
-from duebook.sources.ledger import normalize_schedule
 
 _OTHER_FUNDERS = files("duebook.plans.snapshot") / "other_funders.toml"
 
@@ -48,10 +47,8 @@ def snapshot_from_mixed_ledgers(
 ) -> DataFrame:
     """The in-house snapshot over the current ledger and the older text ledger together."""
     book = Book(spark, data_dir, settings)
-    older = normalize_schedule(book.table("legacy_schedule")).select(book.charges.columns)
-    charges = book.charges.unionByName(older)
     return inhouse.inhouse_snapshot(
-        book.contracts, charges, settings.run_day, settings.rules, book.excluded_codes
+        book.contracts, book.all_charges, settings.run_day, settings.rules, book.excluded_codes
     )
 
 
@@ -59,8 +56,7 @@ def snapshot_key_violations(
     spark: SparkSession, data_dir: str, settings: Settings = PINNED
 ) -> DataFrame:
     """The ids that the reporting table's key would reject, and the books they come from."""
-    snapshot = combined.book_snapshot(Book(spark, data_dir, settings), with_branch=True)
-    return combined.snapshot_key_violations(snapshot)
+    return combined.snapshot_key_violations(combined.snapshot_keys(Book(spark, data_dir, settings)))
 
 
 def contract_scope(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

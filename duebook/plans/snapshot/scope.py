@@ -67,7 +67,8 @@ def contract_scope(
     )
     counts = charges.groupBy("applyid").agg(F.count("*").alias("n_charges"))
     verdict = F.coalesce("obstacle", F.when(F.col("listed"), "excluded"), F.lit("in_scope"))
-    return lookup_join(_mark_listed(pairs, excluded_codes), counts, ["applyid"], "left").select(
+    marked = _mark_listed(pairs, excluded_codes)
+    return lookup_join(marked, counts, ["applyid"], "left", spread_by=["applycd"]).select(
         "applyid",
         "applycd",
         verdict.alias("verdict"),

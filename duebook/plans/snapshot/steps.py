@@ -147,4 +147,4 @@ def combine_portfolios(
 
 def key_violations(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The snapshot's null or repeated ids, with their number of rows."""
-    return keys.key_violations(combined.book_snapshot(Book(spark, data_dir, settings)))
+    return keys.key_violations(combined.snapshot_keys(Book(spark, data_dir, settings)))

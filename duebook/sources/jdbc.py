@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
-from duebook.sources.scratch import runs_in_one_process
+from duebook.sources.scratch import materialize, runs_in_one_process, scratch_scope
 
 # Each partition opens a connection, and one database takes only a few whatever the cluster's size.
 _DEFAULTS = {"numPartitions": "8", "batchsize": "10000", "fetchsize": "10000"}
 
-# Standard SQL names of Spark's types, and where a database departs from them.
+# The standard SQL names of the types that Spark names otherwise, and where MySQL departs from them.
 _SQL_TYPES = {
-    "bigint": "BIGINT",
     "int": "INTEGER",
     "tinyint": "SMALLINT",
     "double": "DOUBLE PRECISION",
+    "string": "VARCHAR(32672)",
     "timestamp_ntz": "TIMESTAMP",
 }
-_MYSQL_TYPES = {**_SQL_TYPES, "tinyint": "TINYINT", "timestamp_ntz": "DATETIME(6)"}
+_MYSQL_TYPES = _SQL_TYPES | {"tinyint": "TINYINT", "string": "TEXT", "timestamp_ntz": "DATETIME(6)"}
+
+# The SQL states for "no such table" of MySQL and MariaDB, of PostgreSQL and of Derby.
+_NO_SUCH_TABLE = ("42S02", "42P01", "42X05")
+
+_ROW_NUMBER = "staged_row"
 
 
 @dataclass(frozen=True)
@@ -71,15 +76,22 @@ def read_jdbc(spark: SparkSession, target: JdbcTarget, schema: StructType, key:
     return stored.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
 
 
-def write_jdbc(rows: DataFrame, url: str, table: str, properties: Mapping[str, str]) -> None:
-    """Empty a table and fill it with `rows`, keeping its definition; create it if absent.
+def write_jdbc(
+    rows: DataFrame,
+    url: str,
+    table: str,
+    properties: Mapping[str, str],
+    text_widths: Mapping[str, int] | None = None,
+) -> None:
+    """Like `replace_rows`, for rows that may repeat. A table that it creates has no key.
 
-    Readers see the table fill up, and a retried task may insert its rows twice. For a table that
-    is read or has a key, use `replace_rows`. Local times are sent as text.
+    The rows are numbered first, which tells a repeated row from one that a retried task sent twice.
     """
-    as_text = {name: F.col(name).cast("string") for name in _local_times(rows.schema)}
-    writer = rows.withColumns(as_text).write.mode("overwrite").option("truncate", "true")
-    writer.jdbc(url, table, properties={**_DEFAULTS, **properties})
+    target = JdbcTarget(url, table, options=properties)
+    types = _column_types(rows.schema, text_widths or {}, target.dialect)
+    with scratch_scope(rows.sparkSession):
+        numbered = rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id())
+        _swap_in(materialize(numbered, "rows"), _ROW_NUMBER, target, types, primary_key=None)
 
 
 def replace_rows(
@@ -90,24 +102,40 @@ def replace_rows(
     The executors fill a staging table without a key, where the rows of a retried task do no
     harm. The database then copies the distinct rows across, so readers see either all the old
     rows or all the new ones. The target keeps its definition, indexes and any further columns.
-    `text_widths` gives the width in characters of every text column.
+    `text_widths` gives the widths in characters for the text columns of a new table.
     """
-    types = _column_types(rows.schema, text_widths, target.dialect)
+    _swap_in(rows, key, target, _column_types(rows.schema, text_widths, target.dialect), key)
+
+
+def _swap_in(
+    rows: DataFrame,
+    unique_column: str,
+    target: JdbcTarget,
+    types: Mapping[str, str],
+    primary_key: str | None,
+) -> None:
     # Spark stages text in Derby as CLOB, which can be neither compared nor read as a time.
-    plain_text = ["VARCHAR(32672)"] if target.dialect == "derby" else []
-    casts = dict.fromkeys(text_widths, plain_text)
+    plain_text = [_SQL_TYPES["string"]] if target.dialect == "derby" else []
+    casts = {name: plain_text if kind == "string" else [] for name, kind in rows.dtypes}
     casts |= {name: [*plain_text, types[name]] for name in _local_times(rows.schema)}
-    staging = target.beside(uuid4().hex[:8]).table
+    staging = target.beside(uuid4().hex[:8])
     try:
-        write_jdbc(rows, target.url, staging, target.properties)
+        _stage(rows, staging)
         with connect(rows.sparkSession, target) as database:
             if not database.has_table(target.table):
-                database.create_table(target.table, types, key)
-            database.copy_over(staging, target.table, casts)
+                database.create_table(target.table, types, primary_key)
+            distinct = database.has_repeats(staging.table, unique_column)
+            database.copy_over(staging.table, target.table, list(types), casts, distinct=distinct)
     finally:
         with connect(rows.sparkSession, target) as database:
-            if database.has_table(staging):
-                database.execute(f"DROP TABLE {staging}")
+            if database.has_table(staging.table):
+                database.execute(f"DROP TABLE {staging.table}")
+
+
+def _stage(rows: DataFrame, staging: JdbcTarget) -> None:
+    as_text = {name: F.col(name).cast("string") for name in _local_times(rows.schema)}
+    properties = {**_DEFAULTS, **staging.properties}
+    rows.withColumns(as_text).write.jdbc(staging.url, staging.table, properties=properties)
 
 
 def _local_times(schema: StructType) -> list[str]:
@@ -120,7 +148,8 @@ def _column_types(schema: StructType, widths: Mapping[str, int], dialect: str) -
     # Derby measures text in UTF-16 units, of which one character may take two.
     units = 2 if dialect == "derby" else 1
     texts = {name: f"VARCHAR({width * units})" for name, width in widths.items()}
-    return {f.name: texts.get(f.name) or known[f.dataType.simpleString()] for f in schema}
+    kinds = {column.name: column.dataType.simpleString() for column in schema}
+    return {name: texts.get(name) or known.get(kind, kind.upper()) for name, kind in kinds.items()}
 
 
 class Database:
@@ -155,31 +184,55 @@ class Database:
             result.next()
             return result.getLong(1), result.getLong(2)
 
+    def has_repeats(self, table: str, name: str) -> bool:
+        """Whether a column has fewer distinct values than the table has rows."""
+        column = self.columns(table)[name]
+        with self._query(f"SELECT COUNT(*) - COUNT(DISTINCT {column}) FROM {table}") as result:
+            result.next()
+            return result.getLong(1) > 0
+
     def has_table(self, table: str) -> bool:
-        """Whether the table can be read."""
+        """Whether the table exists. Any other reason why it cannot be read is an error."""
         try:
             return bool(self.columns(table))
-        except Py4JJavaError:
-            return False
-
-    def create_table(self, table: str, types: Mapping[str, str], key: str) -> None:
-        """Create a table with a primary key."""
-        types = {**types, key: f"{types[key]} NOT NULL"}
-        definitions = ", ".join(f"{name} {sql_type}" for name, sql_type in types.items())
-        self.execute(f"CREATE TABLE {table} ({definitions}, PRIMARY KEY ({key}))")
+        except Py4JJavaError as error:
+            cause = error.java_exception
+            if "getSQLState" in dir(cause) and cause.getSQLState() in _NO_SUCH_TABLE:
+                return False
+            raise
 
-    def copy_over(self, source: str, table: str, casts: Mapping[str, Sequence[str]]) -> None:
-        """Make the distinct rows of `source`, after each column's `casts`, those of `table`."""
+    def create_table(self, table: str, types: Mapping[str, str], key: str | None) -> None:
+        """Create a table, with a primary key if one is named."""
+        definitions = [
+            f"{name} {sql_type} NOT NULL PRIMARY KEY" if name == key else f"{name} {sql_type}"
+            for name, sql_type in types.items()
+        ]
+        self.execute(f"CREATE TABLE {table} ({', '.join(definitions)})")
+
+    def copy_over(
+        self,
+        source: str,
+        table: str,
+        names: Sequence[str],
+        casts: Mapping[str, Sequence[str]],
+        *,
+        distinct: bool,
+    ) -> None:
+        """Make the named columns of `source`, after each column's `casts`, the rows of `table`."""
         offered, accepted = self.columns(source), self.columns(table)
-        if missing := sorted(offered.keys() - accepted.keys()):
+        names = [name.lower() for name in names]
+        if missing := [name for name in names if name not in accepted]:
             raise ValueError(f"{table} lacks the columns {', '.join(missing)}")
+        values = dict(offered)
         for name, sql_types in casts.items():
             for sql_type in sql_types:
-                offered[name] = f"CAST({offered[name]} AS {sql_type})"
-        names, values = ", ".join(accepted[name] for name in offered), ", ".join(offered.values())
+                values[name.lower()] = f"CAST({values[name.lower()]} AS {sql_type})"
+        if distinct:
+            converted = ", ".join(f"{values[name]} AS {offered[name]}" for name in offered)
+            source, values = f"(SELECT DISTINCT {converted} FROM {source}) AS staged", offered
+        into, selected = (", ".join(side[name] for name in names) for side in (accepted, values))
         self.execute(
-            f"DELETE FROM {table}",
-            f"INSERT INTO {table} ({names}) SELECT DISTINCT {values} FROM {source}",
+            f"DELETE FROM {table}", f"INSERT INTO {table} ({into}) SELECT {selected} FROM {source}"
         )
 
     @contextmanager

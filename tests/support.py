@@ -23,6 +23,13 @@ LARGE_SCALE_PLANS = {
     HOT_KEY_ROWS_SETTING: "40",
 }
 
+# These make Spark itself split the skewed partitions of small tables.
+EAGER_SKEW_SPLITS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 STOP = "stopped for the test"
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -86,6 +93,24 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scans_run(rows):
+    """Compute the rows, and return the file scans that this took after all reuse."""
+    rows.collect()
+    depth, scans = None, []
+    for line in physical_plan(rows).splitlines():
+        indent = len(line) - len(line.lstrip(" :"))
+        if depth is not None and indent > depth:
+            continue
+        depth = indent if "== Initial Plan ==" in line else None
+        scans += [line] * ("FileScan" in line)
+    return scans
+
+
+def largest_task_share(rows):
+    placed = rows.withColumn("task", F.spark_partition_id()).toArrow()
+    return max(size["counts"].as_py() for size in placed["task"].value_counts()) / len(placed)
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

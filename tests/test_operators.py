@@ -13,9 +13,9 @@ from duebook.operators.running import (
     running_min,
     running_sum,
 )
-from duebook.operators.skew import lookup_join, split_hot
+from duebook.operators.skew import hot_key_hashes, lookup_join, split_hot
 from duebook.sources.schemas import ID, columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, largest_task_share, session_settings
 
 pytestmark = pytest.mark.usefixtures("large_scale_plans")
 
@@ -30,11 +30,6 @@ def skewed(spark):
     return spark.range(N_ROWS, numPartitions=12).selectExpr("id", key, value)
 
 
-def largest_task_share(rows):
-    placed = rows.withColumn("task", F.spark_partition_id()).toArrow()
-    return max(size["counts"].as_py() for size in placed["task"].value_counts()) / len(placed)
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_gives_the_rows_of_a_plain_join(spark, skewed, how):
     lookup = spark.range(60).selectExpr("cast(nullif(id % 50, 7) AS int) AS key", "id AS label")
@@ -43,11 +38,18 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(spark, skewed, how):
     assert_same_rows(joined.collect(), plain.collect())
 
 
-@pytest.mark.parametrize("kept", [["key", "id"], ["key"]], ids=["distinct rows", "copies"])
-def test_lookup_join_spreads_a_hot_key(skewed, kept):
-    rows, lookup = skewed.select(kept), skewed.groupBy("key").count()
+@pytest.mark.parametrize("spread_by", [["id"], []], ids=["distinct rows", "copies"])
+def test_lookup_join_spreads_a_hot_key(skewed, spread_by):
+    rows, lookup = skewed.select("key", *spread_by), skewed.groupBy("key").count()
     assert largest_task_share(rows.join(lookup, "key", "left")) >= 0.6
-    assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.45
+    assert largest_task_share(lookup_join(rows, lookup, ["key"], "left", spread_by=spread_by)) < 0.45
+
+
+def test_the_hot_keys_are_bounded_by_their_share_and_not_by_a_cut(spark):
+    rows = spark.range(N_ROWS).selectExpr("id % 50 AS key")
+    assert hot_key_hashes(rows, ["key"]) == []
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "13"}):
+        assert len(hot_key_hashes(rows, ["key"])) == 50
 
 
 def test_lookup_join_refuses_joins_that_would_repeat_unmatched_lookup_rows(skewed):

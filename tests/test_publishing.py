@@ -92,6 +92,9 @@ def test_a_stop_during_a_guarded_refresh_keeps_the_old_rows(spark, tmp_path):
     with pytest.raises(Exception, match=STOP):
         stored.offer(breaks_midway, RUN_DAY)
     assert stored.table.read().select("run_day", "applyid").collect() == [(DAY_BEFORE, 1)]
+    with stopping(refresh.GuardedSnapshot, "_record", on_call=1):
+        stored.offer(snapshot_of(spark, (2, "b")), RUN_DAY)
+    assert stored.table.read().select("run_day", "applyid").collect() == [(DAY_BEFORE, 1)]
 
 
 def test_guarded_refresh_takes_a_snapshot_whose_key_holds(spark, tmp_path):

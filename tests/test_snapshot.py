@@ -4,16 +4,26 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from duebook import Book, Rules
 from duebook.plans.reports.queries import collection_worklist
-from duebook.plans.snapshot import queries
+from duebook.plans.snapshot import parts, queries, steps
 from duebook.plans.snapshot.inhouse import inhouse_snapshot
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.settings import PINNED
+from duebook.sources.ledger import normalize_schedule
+from duebook.sources.schemas import LEDGER
 from tests import worked_example
 from tests.books import RUN_DAY, write_book
-from tests.support import assert_same_rows, physical_plan
+from tests.support import (
+    EAGER_SKEW_SPLITS,
+    assert_same_rows,
+    largest_task_share,
+    physical_plan,
+    scans_run,
+    session_settings,
+)
 
 
 @pytest.fixture(scope="module")
@@ -84,8 +94,52 @@ def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
         assert unwanted not in plan
 
 
-def test_checking_the_key_does_not_read_the_ledger(spark, example):
-    assert "seqno" not in physical_plan(queries.snapshot_key_violations(spark, example))
+@pytest.mark.usefixtures("large_scale_plans")
+@pytest.mark.parametrize("query", [queries.snapshot_key_violations, steps.key_violations])
+def test_checking_the_key_does_not_read_the_ledger(spark, example, query):
+    assert not any("repay_schedule" in path for path in query(spark, example).inputFiles())
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+@pytest.mark.parametrize(
+    "query", [steps.contract_charges, steps.contract_matured_charges, queries.overdue_charges]
+)
+def test_large_joins_scan_the_ledger_twice_at_most_and_push_filters(spark, messy_book, query):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert 1 <= sum("repay_schedule" in s for s in scans_run(query(spark, messy_book))) <= 2
+        narrowed = physical_plan(query(spark, messy_book).where("applyid = 7").select("amount"))
+    (main_scan,) = (line for line in narrowed.splitlines() if "amount:" in line)
+    assert "EqualTo(applyid,7)" in main_scan and "resultflg:" not in main_scan
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_large_joins_spread_the_charges_of_one_huge_term(spark):
+    ledger = spark.range(6000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, id % 50, 0) AS applyid",
+        "1 AS seqno",
+        "16 AS paytype",
+        "cast(id AS decimal(18,2)) AS amount",
+        "if(id = 3, 6, 0) AS resultflg",
+    )
+    charges, contracts = normalize_schedule(ledger.to(LEDGER)), ledger.select("applyid").distinct()
+    assert largest_task_share(parts.contract_charges(contracts, charges)) < 0.5
+    with session_settings(spark, EAGER_SKEW_SPLITS):
+        assert largest_task_share(parts.drop_waived_terms(charges, charges)) < 0.5
+
+
+def test_a_text_partition_day_is_converted_on_request_and_still_pruned(spark, example, tmp_path):
+    register = Book(spark, example, PINNED).table("contracts")
+    loose = register.withColumns({name: F.col(name).cast("string") for name in ("dt", "closedate")})
+    loose.write.parquet(folder := str(tmp_path / "register"), partitionBy="dt")
+    for other_day in ("2020-03-01", "unknown"):
+        (tmp_path / "register" / f"dt={other_day}").mkdir()
+        (tmp_path / "register" / f"dt={other_day}" / "part.parquet").write_text("not to be read")
+
+    settings = replace(PINNED, tables={"contracts": spark.read.schema(loose.schema).parquet(folder)})
+    with pytest.raises(ValueError, match="dt is string"):
+        queries.delinquency_snapshot(spark, example, settings)
+    snapshot = queries.delinquency_snapshot(spark, example, replace(settings, loose_types=True))
+    assert_same_rows(snapshot.collect(), worked_example.SNAPSHOT_ROWS)
 
 
 def test_worklist_is_cut_down_before_its_shuffle(spark, example):

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from uuid import uuid4
 
 import pytest
@@ -56,6 +56,15 @@ def test_reader_names_every_missing_or_wrongly_typed_column(spark):
         read_source(spark, "faulty", DECLARED)
 
 
+def test_loose_reader_converts_text_and_numbers(spark):
+    stored = spark.sql(
+        "FROM VALUES (1, 0.1D + 0.2D, ' 2020-03-08 02:30:00.5'), (2, 7D, '2020-02-30') "
+        "AS stored(applyid, AMOUNT, repaydate) SELECT *"
+    )
+    expected = [(1, Decimal("0.30"), datetime(2020, 3, 8, 2, 30, 0, 500_000)), (2, 7, None)]
+    assert read_source(spark, stored, DECLARED, loose=True).collect() == expected
+
+
 def test_a_version_counts_only_once_it_is_marked(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "a table"), CODES, partition_by=["applyid"])
     assert table.read().collect() == []
@@ -84,16 +93,16 @@ def test_a_day_can_be_replaced_by_no_rows(spark, tmp_path):
 
 
 def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
-    def stored_file():
-        return Path(materialize(spark.range(1), "rows").inputFiles()[0].removeprefix("file://"))
+    def stored_file(store=materialize):
+        return Path(store(spark.range(1), "rows").inputFiles()[0].removeprefix("file://"))
 
     before = stored_file()
     with scratch_scope(spark):
         outer = stored_file()
-        with scratch_scope(spark):
-            inner = stored_file()
-        assert outer.exists() and not inner.parent.exists()
-    assert before.exists() and not outer.parent.exists()
+        with scratch_scope(spark) as keep:
+            inner, kept = stored_file(), stored_file(keep)
+        assert outer.exists() and kept.exists() and not inner.parent.exists()
+    assert before.exists() and not outer.parent.exists() and not kept.parent.exists()
 
 
 def test_a_cluster_needs_shared_scratch_space_and_a_real_database():
@@ -143,3 +152,46 @@ def test_existing_target_keeps_its_own_columns_and_their_order(spark, target):
     replace_codes(codes(spark, (7, "a")), target)
     replace_codes(codes(spark, (8, "b")), target)
     assert spark.read.jdbc(target.url, target.table).collect() == [(2, "b", 8)]
+
+
+def test_a_keyless_table_gets_real_types_and_keeps_repeats_but_not_retries(spark, target):
+    paid, stage = datetime(2020, 3, 8, 2, 30), jdbc._stage
+    rows = frame(spark, DECLARED, [{"applyid": 1, "amount": Decimal("0.10"), "repaydate": paid}, {}] * 2)
+    with patch.object(jdbc, "_stage", lambda sent, staging: stage(sent.union(sent), staging)):
+        jdbc.write_jdbc(rows, target.url, target.table, {})
+    stored = spark.read.jdbc(target.url, target.table)
+    assert [kind for _, kind in stored.dtypes] == ["bigint", "decimal(18,2)", "timestamp"]
+    assert_same_rows(jdbc.read_jdbc(spark, target, DECLARED, "applyid").collect(), rows.collect())
+
+
+def test_writing_twice_into_an_existing_table_keeps_its_key(spark, target):
+    with jdbc.connect(spark, target) as database:
+        database.create_table(target.table, {"applyid": "INT", "applycd": "CHAR(1)"}, "applyid")
+    for rows in ([(1, "a"), (2, "b")], [(2, None)]):
+        jdbc.write_jdbc(codes(spark, *rows), target.url, target.table, {})
+    with pytest.raises(Exception, match="duplicate key"):
+        jdbc.write_jdbc(codes(spark, (3, "c"), (3, "c")), target.url, target.table, {})
+    assert jdbc.read_jdbc(spark, target, CODES, "applyid").collect() == [(2, None)]
+
+
+def test_only_a_missing_table_counts_as_absent(spark, target):
+    with jdbc.connect(spark, target) as database:
+        assert not database.has_table(target.table)
+        with pytest.raises(Exception, match="Syntax error"):
+            database.has_table("not a name")
+
+
+def test_statements_for_mysql():
+    database = jdbc.Database(connection := Mock())
+    types = jdbc._column_types(columns(CODES, note=TEXT, paid=TIME), {"applycd": 20}, "mysql")
+    database.create_table("report", types, "applyid")
+    with patch.object(database, "columns", return_value={"applyid": "`applyid`", "paid": "`paid`"}):
+        database.copy_over("staging", "report", ["paid"], {"paid": [types["paid"]]}, distinct=True)
+    sent = [call.args[0] for call in connection.createStatement().executeUpdate.call_args_list]
+    assert sent == [
+        "CREATE TABLE report (applyid BIGINT NOT NULL PRIMARY KEY, applycd VARCHAR(20), "
+        "note TEXT, paid DATETIME(6))",
+        "DELETE FROM report",
+        "INSERT INTO report (`paid`) SELECT `paid` FROM (SELECT DISTINCT `applyid` AS `applyid`, "
+        "CAST(`paid` AS DATETIME(6)) AS `paid` FROM staging) AS staged",
+    ]
