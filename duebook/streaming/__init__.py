@@ -1,5 +1,7 @@
 """Structured Streaming jobs over the ledger's change feed.
 
 Changes can arrive days late, out of order and more than once, and every one of them counts. So no
-job uses a watermark. Instead each batch revises the stored results of the keys that it touches.
+job uses a watermark, and without one Spark's state store would never shrink. Instead each job
+keeps what it must remember in partitioned tables, and a batch reads only the partitions and
+revises only the results that its changes touch.
 """

@@ -4,73 +4,93 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from duebook.functions.money import subtotals
+from duebook.functions.charges import in_regular_term, is_billed, is_unpaid
+from duebook.functions.money import half_names, subtotals
 from duebook.operators.keys import newest_per_key
-from duebook.plans.ingest.ledger_changes import live_charges
-from duebook.plans.snapshot.measures import ARREARS, TERM_FACTS
-from duebook.plans.snapshot.parts import sum_arrears_facts, with_arrears_facts
+from duebook.plans.ingest.ledger_changes import apply_ledger_changes, live_charges
+from duebook.plans.snapshot.measures import ARREARS, TERM_FACTS, arrears_facts, with_cents
+from duebook.plans.snapshot.parts import sum_arrears_facts
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.ledger import normalize_schedule
-from duebook.sources.versioned import VersionedTable
-from duebook.streaming.job import LoggingJob, of_same_charges
+from duebook.sources.scratch import materialize
+from duebook.streaming.history import History, by_hash
+from duebook.streaming.job import Batch, ChangeJob, of_same_charges
+from duebook.streaming.results import ResultTable
 
 # Charges that agree in these differ only in amount. `unpriced_type` is the kind of a charge that
 # has no amount, which decides whether a sum is null.
-_TALLY_KEY = ("applyid", "seqno", *TERM_FACTS, "unpriced_type")
+_TALLY_KEY = ("applyid", "seqno", *TERM_FACTS, "billed_in", "unpriced_type")
 
 
-class ArrearsJob(LoggingJob):
+class ArrearsJob(ChangeJob):
     """Keeps `arrears_summary` for `run_day` in step with the changes to an exported `ledger`.
 
-    The export is aggregated once, into tallies of like charges per term. A batch takes the old
-    version of each changed charge out of the tallies and puts the new one in, and then recomputes
-    the contracts concerned from their tallies. The export is only searched for charges that change
-    for the first time, so even the largest contract is never added up again.
+    The export is read at the first start only. It opens the log, which is partitioned by charge,
+    and is aggregated into tallies of like charges per term, which are partitioned by contract. A
+    batch takes the old version of each changed charge out of the tallies and puts the new one in,
+    and then recomputes the contracts concerned from their tallies.
+
+    The tallies hold for any day. So the same folder can be resumed for another `run_day`, which
+    gets results of its own from one pass over the tallies. It cannot be for other `rules`.
     """
 
     def __init__(self, ledger: DataFrame, folder: str, run_day: date, rules: Rules = DEFAULT_RULES):
+        spark = ledger.sparkSession
         self.ledger = ledger
         self.run_day = run_day
         self.rules = rules
         self.opening = self._tally(ledger.withColumn("n_charges", F.lit(1)))
-        self.tallies = VersionedTable(ledger.sparkSession, f"{folder}/tallies", self.opening.schema)
-        schema = sum_arrears_facts(self.opening, run_day, rules).schema
-        super().__init__(ledger.sparkSession, folder, schema, "applyid")
-
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        opening = self.tallies.commit(self.opening, version=0)
-        self.results.seed(sum_arrears_facts(opening, self.run_day, self.rules))
-        return super().writers(changes)
-
-    def revise(self, batch_id: int, arrived: DataFrame) -> None:
-        corrections = self._tally(self._versions_swapped(batch_id, arrived))
-        affected = self.tallies.commit(corrections, batch_id + 1).select("applyid").distinct()
-        tallies = self.tallies.read_all().join(affected, "applyid", "left_semi")
-        # A contract has few tallies, so one shuffle can serve all the aggregations that follow.
-        current = _added_up(tallies.repartition("applyid")).where(F.col("n_charges") > 0)
-        arrears = sum_arrears_facts(current, self.run_day, self.rules)
-        self.results.replace(batch_id, arrears, affected)
-
-    def _versions_swapped(self, batch_id: int, arrived: DataFrame) -> DataFrame:
+        by_contract = by_hash(spark, folder, "applyid")
+        self.tallies = History(spark, f"{folder}/tallies", self.opening.schema, by_contract, _added)
+        schema = self._arrears(self.opening).schema
+        results = ResultTable(spark, f"{folder}/results/{run_day}", schema, "applyid")
+        super().__init__(folder, results, by_hash(spark, folder, "chargeid"))
+
+    def prepare(self) -> None:
+        self.log.add(0, self.ledger.drop("applycd"))
+        self.tallies.add(0, self.opening)
+        reached = self.tallies.last_number()
+        self.results.start_from(reached, self._arrears(self.tallies.up_to(reached)))
+
+    def revise(self, batch: Batch) -> None:
+        corrections = materialize(self._tally(self._versions_swapped(batch)), "corrections")
+        self.tallies.add(batch.number, corrections)
+        affected = corrections.select("applyid").distinct()
+        nearby = self.tallies.up_to(batch.number, self.tallies.partitions_of(corrections))
+        arrears = self._arrears(nearby.join(affected, "applyid", "left_semi"))
+        self.results.replace(batch.number, arrears, affected)
+
+    def _versions_swapped(self, batch: Batch) -> DataFrame:
         """The changed charges before the batch, with `n_charges` -1, and after it, with +1."""
-        before, after = (
-            newest_per_key(of_same_charges(changes, arrived), ["chargeid"], ["changeid"])
-            for changes in (self.logged_up_to(batch_id - 1), self.logged_up_to(batch_id))
-        )
-        first_timers = arrived.select("chargeid").distinct().join(before, "chargeid", "left_anti")
-        exported = of_same_charges(self.ledger, first_timers)
-        old = exported.unionByName(live_charges(before)).withColumn("n_charges", F.lit(-1))
+        logged = self.log.up_to(batch.number - 1, batch.partitions)
+        known = materialize(of_same_charges(logged, batch.changes), "known-versions")
+        exported, earlier = known.where(F.isnull("changeid")), known.where(F.isnotnull("changeid"))
+        before = apply_ledger_changes(exported, earlier)
+        after = newest_per_key(earlier.unionByName(batch.changes), ["chargeid"], ["changeid"])
+        old = live_charges(before).withColumn("n_charges", F.lit(-1))
         return old.unionByName(live_charges(after).withColumn("n_charges", F.lit(1)))
 
     def _tally(self, ledger: DataFrame) -> DataFrame:
+        """Tallies in which every unpaid charge counts as past due, whenever that will be."""
         signed = ledger.withColumn("amount", F.col("amount") * F.col("n_charges"))
-        facts = with_arrears_facts(normalize_schedule(signed), self.run_day, self.rules)
-        unpriced_type = F.when(F.isnull("amount"), F.col("paytype"))
-        return _added_up(facts.withColumn("unpriced_type", unpriced_type))
+        facts = arrears_facts(is_unpaid(), self.rules) | {
+            "billed_in": F.when(is_unpaid(), F.col("repaymonth")),
+            "unpriced_type": F.when(is_unpaid() & F.isnull("amount"), F.col("paytype")),
+        }
+        charges = with_cents(normalize_schedule(signed).where(in_regular_term()))
+        return _added(charges.withColumns(facts))
+
+    def _arrears(self, tallies: DataFrame) -> DataFrame:
+        """The overdue measures on the run day, for which only matured tallies are past due."""
+        matured = (F.col("last_past_due") < self.run_day) & is_billed(self.run_day, "billed_in")
+        once_matured = ("last_past_due", "lowest_flag", *half_names(*ARREARS))
+        bearing = tallies.where((F.col("first_due") < self.run_day) | F.col("waived"))
+        current = _added(bearing).where(F.col("n_charges") > 0)
+        facts = current.withColumns({name: F.when(matured, F.col(name)) for name in once_matured})
+        return sum_arrears_facts(facts, self.run_day, self.rules)
 
 
-def _added_up(tallies: DataFrame) -> DataFrame:
+def _added(tallies: DataFrame) -> DataFrame:
     n_charges = F.sum("n_charges").alias("n_charges")
     return tallies.groupBy(*_TALLY_KEY).agg(n_charges, *subtotals(*ARREARS))

@@ -1,5 +1,6 @@
 """The change feed as a stream, and what its rows mean."""
 
+from dataclasses import replace
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,15 +18,21 @@ def read_changes(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return reader.parquet(folder)
 
 
-def replay_changes(log: DataFrame, folder: str, rows_per_file: int, n_batches: int) -> DataFrame:
-    """A stored change log as a stream of about `n_batches` batches.
+def replay_changes(log: DataFrame, folder: str, n_batches: int) -> DataFrame:
+    """A stored change log, which may have grown since the last call, as a stream.
 
-    The log is cut into files in `folder` once, so a job that resumes sees the same files again.
+    The changes that are not in `folder` yet land there as new files, enough for about `n_batches`
+    batches. Files stay as they are, so a job that resumes sees the same ones again.
     """
-    cut = FileFormat("parquet", write_options={"maxRecordsPerFile": str(rows_per_file)})
-    landing = VersionedTable(log.sparkSession, folder, LEDGER_CHANGES, file_format=cut)
-    n_files = len(landing.commit(log, version=0).inputFiles())
-    return read_changes(log.sparkSession, landing.folders()[0], max(1, ceil(n_files / n_batches)))
+    landing = VersionedTable(log.sparkSession, folder, LEDGER_CHANGES)
+    new = log.join(landing.read_all().select("changeid"), "changeid", "left_anti")
+    n_new = new.count()
+    if n_new or not landing.exists():
+        cut = FileFormat("parquet", {"maxRecordsPerFile": str(ceil(n_new / n_batches))})
+        replace(landing, file_format=cut).commit(new)
+    files_per_batch = max(1, ceil(len(landing.read().inputFiles()) / n_batches))
+    # Any files of a stopped landing are read too. They only deliver some changes twice.
+    return read_changes(log.sparkSession, f"{folder}/version=*", files_per_batch)
 
 
 def is_payment() -> Column:

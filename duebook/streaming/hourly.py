@@ -4,14 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import interval
 from duebook.functions.money import total
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.schemas import COUNT, LEDGER_CHANGES, SUM, TIME, columns
+from duebook.sources.versioned import VersionedTable
 from duebook.streaming.feed import is_failed_debit, is_payment
-from duebook.streaming.job import ChangeJob
+from duebook.streaming.history import by_day
+from duebook.streaming.job import Batch, ChangeJob
+from duebook.streaming.results import ResultTable
 
 # A change that takes longer than this to arrive is late.
 LATE_AFTER = timedelta(hours=24)
@@ -30,18 +32,21 @@ HOURLY_COLLECTIONS = columns(
 class HourlyCollectionsJob(ChangeJob):
     """Keeps totals per hour of change. Late changes are only counted, and set aside whole.
 
-    Lateness is judged from each change's own two times, so it does not depend on the batches.
+    Lateness is judged from each change's own two times, so it does not depend on the batches. A
+    batch adds up again the days on which its changes were made, and no others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, folder, HOURLY_COLLECTIONS, "hour_start")
+        results = ResultTable(spark, f"{folder}/results", HOURLY_COLLECTIONS, "hour_start")
+        super().__init__(folder, results, by_day("changedat"))
         self.rules = rules
+        self.set_aside = VersionedTable(spark, f"{folder}/late", LEDGER_CHANGES)
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
+    def revise(self, batch: Batch) -> None:
         late = F.col("receivedat") > F.col("changedat") + interval(LATE_AFTER)
         paid, failed = ~late & is_payment(), ~late & is_failed_debit(self.rules)
         totals = (
-            changes.dropDuplicates(["changeid"])
+            self.log.up_to(batch.number, batch.partitions)
             .groupBy(F.window("changedat", "1 hour"))
             .agg(
                 F.count_if(~late).alias("n_changes"),
@@ -53,18 +58,9 @@ class HourlyCollectionsJob(ChangeJob):
             )
             .withColumn("hour_start", F.col("window.start"))
         )
-        set_aside = changes.where(late).dropDuplicates(["changeid"])
-        return {
-            "results": totals.writeStream.outputMode("update").foreachBatch(self._store),
-            "late": set_aside.writeStream.format("parquet").option("path", f"{self.folder}/late"),
-        }
+        self.set_aside.commit(batch.changes.where(late), batch.number)
+        self.results.replace(batch.number, totals)
 
     def late_changes(self) -> DataFrame:
         """The changes that were set aside, each once."""
-        return self.spark.read.schema(LEDGER_CHANGES).parquet(f"{self.folder}/late")
-
-    def _store(self, updated_hours: DataFrame, batch_id: int) -> None:
-        if self.results.has_batch(batch_id):
-            # Spark saves its state only as a batch is read, so a replayed one must be read too.
-            updated_hours.write.save(format="noop", mode="append")
-        self.results.replace(batch_id, updated_hours)
+        return self.set_aside.read_all()

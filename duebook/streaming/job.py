@@ -1,106 +1,75 @@
 """What all jobs on the change feed have in common."""
 
 from abc import ABC, abstractmethod
-from math import ceil
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.skew import lookup_join, shuffle_partitions
-from duebook.sources.schemas import DAY, LEDGER_CHANGES, columns
-from duebook.sources.scratch import scratch_scope
-from duebook.sources.versioned import VersionedTable
+from duebook.operators.skew import lookup_join
+from duebook.sources.schemas import LEDGER_CHANGES
+from duebook.sources.scratch import materialize, scratch_scope
 from duebook.streaming.feed import replay_changes
+from duebook.streaming.history import History
 from duebook.streaming.results import ResultTable
 
-REPLAY_BATCHES = 3
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_CHANGES_PER_STATE_PARTITION = 25_000
+@dataclass(frozen=True)
+class Batch:
+    """A batch's `number`, from 1; its `changes` never seen before; and their log `partitions`."""
 
-# Spark skips Parquet files by their range of days, but not by their range of local times.
-_LOGGED_CHANGES = columns(LEDGER_CHANGES, changed_on=DAY)
+    number: int
+    changes: DataFrame
+    partitions: list[int]
 
 
 class ChangeJob(ABC):
-    """A job that keeps `results` current. Started again on the same folder, it resumes."""
+    """A job that keeps `results` current. Started again on the same folder, it resumes.
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
-        self.spark = spark
+    Every change is kept once in `log`. Copies of a change are equal in all columns, so they fall
+    in the same `log_partition`, and only that one is searched for them.
+    """
+
+    def __init__(self, folder: str, results: ResultTable, log_partition: Column):
+        self.spark = results.spark
         self.folder = folder
-        self.results = ResultTable(spark, f"{folder}/results", schema, key)
+        self.results = results
+        self.log = History(self.spark, f"{folder}/log", LEDGER_CHANGES, log_partition)
+
+    def prepare(self) -> None:
+        """Store whatever the job needs ahead of its next batch. Most jobs need nothing."""
 
     @abstractmethod
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's streaming queries by name, before checkpoints and triggers are set."""
-
-    def start(
-        self, changes: DataFrame, state_partitions: int | None = None, **trigger: str | bool
-    ) -> list[StreamingQuery]:
-        """Follow the stream with the given trigger, such as `processingTime="1 hour"`.
-
-        The first start fixes the number of partitions of Spark's state store for good. By default
-        it is the session's number of shuffle partitions.
-        """
-        writers = [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress/{name}")
-            for name, writer in self.writers(changes).items()
-        ]
-        usual = self.spark.conf.get(_PARTITIONS_SETTING)
-        self.spark.conf.set(_PARTITIONS_SETTING, state_partitions or usual)
-        try:
-            return [writer.start() for writer in writers]
-        finally:
-            self.spark.conf.set(_PARTITIONS_SETTING, usual)
+    def revise(self, batch: Batch) -> None:
+        """Bring the results up to date with a batch, which is in the log already."""
+
+    def start(self, changes: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Follow the stream with the given trigger, such as `processingTime="1 hour"`."""
+        self.prepare()
+        writer = changes.writeStream.foreachBatch(self._process).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").start()
 
-    def catch_up(self, changes: DataFrame, state_partitions: int | None = None) -> DataFrame:
+    def catch_up(self, changes: DataFrame) -> DataFrame:
         """Process, batch by batch, all changes that have arrived, and return the results."""
-        running = self.start(changes, state_partitions, availableNow=True)
+        running = self.start(changes, availableNow=True)
         try:
-            for query in running:
-                query.awaitTermination()
+            running.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            running.stop()
         return self.results.read()
 
-    def replay(self, log: DataFrame, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-        """Catch up with a stored change log as if it arrived in about `n_batches` batches."""
-        n_rows = max(1, log.count())
-        changes = replay_changes(log, f"{self.folder}/replay", ceil(n_rows / n_batches), n_batches)
-        # Spark never merges state partitions, and each one writes files in every batch.
-        needed = ceil(n_rows / _CHANGES_PER_STATE_PARTITION)
-        return self.catch_up(changes, min(needed, shuffle_partitions(log)))
-
-
-class LoggingJob(ChangeJob):
-    """A job that needs the earlier changes of a charge whenever a new one arrives.
-
-    These are kept in a table rather than in Spark's state store, which would have to bring each
-    charge's whole history into one task.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
-        super().__init__(spark, folder, schema, key)
-        self.log = VersionedTable(spark, f"{folder}/log", _LOGGED_CHANGES)
-
-    @abstractmethod
-    def revise(self, batch_id: int, arrived: DataFrame) -> None:
-        """Bring the results up to date with the changes that `arrived` in a batch."""
-
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
-        dated = changes.withColumn("changed_on", F.col("changedat").cast("date"))
-        return {"results": dated.writeStream.foreachBatch(self._log_and_revise)}
-
-    def logged_up_to(self, batch_id: int) -> DataFrame:
-        """The changes of a batch and of all before it, repeated deliveries included."""
-        return self.log.read_versions(range(batch_id + 1))
+    def replay(self, log: DataFrame, n_batches: int) -> DataFrame:
+        """Catch up with a stored change log as if its new rows arrived in about `n_batches`."""
+        return self.catch_up(replay_changes(log, f"{self.folder}/replay", n_batches))
 
-    def _log_and_revise(self, batch: DataFrame, batch_id: int) -> None:
+    def _process(self, delivered: DataFrame, batch_id: int) -> None:
+        number, partitions = batch_id + 1, self.log.partitions_of(delivered)
+        seen = self.log.up_to(number - 1, partitions).select("changeid")
         with scratch_scope(self.spark):
-            self.revise(batch_id, self.log.commit(batch, batch_id))
+            unseen = delivered.distinct().join(seen, "changeid", "left_anti")
+            batch = Batch(number, materialize(unseen, "new-changes"), partitions)
+            self.log.add(number, batch.changes)
+            self.revise(batch)
 
 
 def of_same_charges(rows: DataFrame, changes: DataFrame) -> DataFrame:

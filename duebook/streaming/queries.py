@@ -24,7 +24,7 @@ def stream_arrears(
 ) -> DataFrame:
     """Each contract's overdue figures for the run day, kept current from the change feed."""
     book = Book(spark, data_dir, settings)
-    folder = book.output_folder(f"stream_arrears_{settings.run_day:%Y%m%d}")
+    folder = book.output_folder("stream_arrears")
     return _catch_up(ArrearsJob(book.ledger, folder, settings.run_day, settings.rules), book)
 
 
@@ -68,4 +68,4 @@ def _catch_up(job: ChangeJob, book: Book) -> DataFrame:
     """Run the job on the live feed if there is one, or else on a replay of the stored log."""
     if book.settings.change_feed_dir:
         return job.catch_up(read_changes(book.spark, book.settings.change_feed_dir))
-    return job.replay(book.table("schedule_changes"))
+    return job.replay(book.table("schedule_changes"), book.settings.replay_batches)

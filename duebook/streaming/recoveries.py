@@ -12,7 +12,9 @@ from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.schemas import ID, MONEY, TIME, columns
 from duebook.sources.scratch import materialize
 from duebook.streaming.feed import is_failed_debit, is_payment
-from duebook.streaming.job import LoggingJob, of_same_charges
+from duebook.streaming.history import by_day
+from duebook.streaming.job import Batch, ChangeJob, of_same_charges
+from duebook.streaming.results import ResultTable
 
 RECOVERY_PERIOD = timedelta(days=7)
 
@@ -20,25 +22,25 @@ FAILURES = columns(changeid=ID, chargeid=ID, applyid=ID, amount=MONEY, failed_at
 RECOVERIES = columns(FAILURES, recovery_changeid=ID, recovered_at=TIME)
 
 
-class RecoveriesJob(LoggingJob):
+class RecoveriesJob(ChangeJob):
     """Keeps every failed debit together with its recovery, once one has arrived.
 
-    A batch can only affect failures from one period before its earliest change up to its latest,
-    so the work does not grow with the age of the stream.
+    A change can only affect failures up to one period before it, and these only look one period
+    ahead. So a batch reads just those days, and the work does not grow with the age of the stream.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, folder, RECOVERIES, "changeid")
+        results = ResultTable(spark, f"{folder}/results", RECOVERIES, "changeid")
+        super().__init__(folder, results, by_day("changedat"))
         self.rules = rules
 
-    def revise(self, batch_id: int, arrived: DataFrame) -> None:
-        first, last = map(F.lit, arrived.agg(F.min("changed_on"), F.max("changed_on")).first())
-        in_reach = F.col("changed_on").between(
-            F.date_sub(first, RECOVERY_PERIOD.days), F.date_add(last, RECOVERY_PERIOD.days)
-        )
-        history = of_same_charges(self.logged_up_to(batch_id).where(in_reach), arrived)
+    def revise(self, batch: Batch) -> None:
+        period = range(RECOVERY_PERIOD.days + 1)
+        failure_days = {day - back for day in batch.partitions for back in period}
+        days = {day + ahead for day in failure_days for ahead in period}
+        history = of_same_charges(self.log.up_to(batch.number, days), batch.changes)
         matches = failed_debit_recoveries(history, self.rules)
-        self.results.replace(batch_id, matches.where(F.col("failed_at").cast("date") <= last))
+        self.results.replace(batch.number, matches.where(by_day("failed_at").isin(failure_days)))
 
 
 def failed_debit_recoveries(changes: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -6,17 +6,13 @@ from pyspark.sql.types import BooleanType, StructType
 
 from duebook.operators.skew import lookup_join
 from duebook.sources.schemas import COUNT, columns
-from duebook.sources.versioned import VersionedTable
-
-# The session setting for how many batches are stored as revisions between full copies.
-COMPACTION_SETTING = "spark.duebook.batchesPerCompaction"
-_BATCHES_PER_COMPACTION = 24
+from duebook.sources.versioned import VersionedTable, is_compaction_due
 
 
 class ResultTable:
     """A table in which each batch replaces all rows of the keys that it touched.
 
-    A batch writes only those rows, as revision `batch_id + 1`, so a replayed batch changes nothing.
+    A batch writes only those rows, under its own number, so a replayed batch changes nothing.
     Readers lay the revisions over the last full copy, which is renewed every so many batches.
     """
 
@@ -27,23 +23,19 @@ class ResultTable:
         revision = columns(schema, revision=COUNT, is_row=BooleanType())
         self.revisions = VersionedTable(spark, f"{folder}/revisions", revision)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Set the rows that the table has before its first batch, unless that was done before."""
-        self.copies.commit(rows, version=0)
-
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether the batch has been stored whole."""
-        return batch_id + 1 in self.revisions.folders()
+    def start_from(self, number: int, rows: DataFrame) -> None:
+        """Set all rows as they are after batch `number`, unless the table has got there itself."""
+        if number not in self.revisions.folders():
+            self.copies.commit(rows, number)
 
-    def replace(self, batch_id: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
+    def replace(self, number: int, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Replace the rows of every key in `rows`. Any further `keys` are left with none."""
-        number = batch_id + 1
         revision = rows.withColumn("is_row", F.lit(True))
         if keys is not None:
             markers = keys.withColumn("is_row", F.lit(False))
             revision = revision.unionByName(markers, allowMissingColumns=True)
         self.revisions.commit(revision.withColumn("revision", F.lit(number).cast(COUNT)), number)
-        if number % int(self.spark.conf.get(COMPACTION_SETTING, str(_BATCHES_PER_COMPACTION))) == 0:
+        if is_compaction_due(self.spark, number):
             self.copies.commit(self.read(), number)
 
     def read(self) -> DataFrame:

@@ -7,27 +7,38 @@ from duebook.operators.running import Accumulator, by_group_size, previous_max
 from duebook.operators.skew import lookup_join
 from duebook.plans.ingest.ledger_changes import DELETE
 from duebook.sources.schemas import ID, MONEY, TIME, columns
-from duebook.streaming.job import LoggingJob, of_same_charges
+from duebook.sources.scratch import materialize
+from duebook.streaming.history import by_hash
+from duebook.streaming.job import Batch, ChangeJob, of_same_charges
+from duebook.streaming.results import ResultTable
 
 REVERSALS = columns(
     changeid=ID, chargeid=ID, applyid=ID, amount=MONEY, reversed_at=TIME, was_paid_at=TIME
 )
 
 
-class ReversalsJob(LoggingJob):
+class ReversalsJob(ChangeJob):
     """Keeps an alert for every change that makes a paid charge unpaid.
 
-    A late change may show that an alert belongs to another change, and then withdraws it.
+    A late change may show that an alert belongs to another change, and then withdraws it. The
+    exported `ledger` is read at the first start only: its payment times open the log, which is
+    partitioned by charge.
     """
 
     def __init__(self, ledger: DataFrame, folder: str):
-        super().__init__(ledger.sparkSession, folder, REVERSALS, "chargeid")
-        self.paid = ledger.select("chargeid", "realpaiddate").dropna()
+        results = ResultTable(ledger.sparkSession, f"{folder}/results", REVERSALS, "chargeid")
+        super().__init__(folder, results, by_hash(ledger.sparkSession, folder, "chargeid"))
+        self.ledger = ledger
 
-    def revise(self, batch_id: int, arrived: DataFrame) -> None:
-        history = of_same_charges(self.logged_up_to(batch_id), arrived)
-        alerts = payment_reversals(history, of_same_charges(self.paid, arrived))
-        self.results.replace(batch_id, alerts, arrived.select("chargeid").distinct())
+    def prepare(self) -> None:
+        self.log.add(0, self.ledger.select("chargeid", "realpaiddate").dropna())
+
+    def revise(self, batch: Batch) -> None:
+        logged = self.log.up_to(batch.number, batch.partitions)
+        known = materialize(of_same_charges(logged, batch.changes), "known-versions")
+        exported, changes = known.where(F.isnull("changeid")), known.where(F.isnotnull("changeid"))
+        touched = batch.changes.select("chargeid").distinct()
+        self.results.replace(batch.number, payment_reversals(changes, exported), touched)
 
 
 def payment_reversals(changes: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -4,16 +4,17 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from duebook.functions.dates import interval
 from duebook.functions.money import total
 from duebook.operators.intervals import number_stretches
 from duebook.rules import DEFAULT_RULES, Rules
 from duebook.sources.schemas import COUNT, ID, SUM, TIME, columns
-from duebook.sources.scratch import materialize, scratch_scope
+from duebook.sources.scratch import materialize
 from duebook.streaming.feed import is_failed_debit, is_payment
-from duebook.streaming.job import ChangeJob
+from duebook.streaming.history import History, by_day, by_hash
+from duebook.streaming.job import Batch, ChangeJob
+from duebook.streaming.results import ResultTable
 
 # A longer pause than this between two debit results starts a new session.
 SESSION_GAP = timedelta(minutes=30)
@@ -27,41 +28,40 @@ class DebitSessionsJob(ChangeJob):
     """Keeps each contract's sessions of payments and failed debits.
 
     A batch is first aggregated per time slot as long as the gap, which no session break can fall
-    inside, so even the busiest contract shrinks to a few rows a day. These are merged with the
-    contract's stored sessions, where a late change may join two of them. Spark's own session
+    inside, so even the busiest contract shrinks to a few rows a day. These pieces are merged with
+    the contract's earlier ones, where a late change may join two sessions. Spark's own session
     windows cannot revise a session once they have emitted it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
-        super().__init__(spark, folder, DEBIT_SESSIONS, "applyid")
+        results = ResultTable(spark, f"{folder}/results", DEBIT_SESSIONS, "applyid")
+        super().__init__(folder, results, by_day("changedat"))
         self.rules = rules
+        by_contract = by_hash(spark, folder, "applyid")
+        self.pieces = History(spark, f"{folder}/pieces", DEBIT_SESSIONS, by_contract, _merged)
 
-    def writers(self, changes: DataFrame) -> dict[str, DataStreamWriter]:
+    def revise(self, batch: Batch) -> None:
+        arrived = materialize(self._per_slot(batch.changes), "slots")
+        self.pieces.add(batch.number, arrived)
+        nearby = self.pieces.up_to(batch.number, self.pieces.partitions_of(arrived))
+        self.results.replace(batch.number, _merged(nearby.join(arrived, "applyid", "left_semi")))
+
+    def _per_slot(self, changes: DataFrame) -> DataFrame:
         paid = is_payment()
-        single_attempts = (
-            changes.where(F.isnotnull("applyid") & (paid | is_failed_debit(self.rules)))
-            .dropDuplicates(["changeid"])
-            .select(
-                "applyid",
-                F.col("changedat").alias("first_at"),
-                F.col("changedat").alias("last_at"),
-                paid.cast("long").alias("n_paid"),
-                (~paid).cast("long").alias("n_failed"),
-                F.when(paid, F.col("amount")).alias("paid_amount"),
-            )
+        attempts = changes.where(F.isnotnull("applyid") & (paid | is_failed_debit(self.rules)))
+        single_sessions = attempts.select(
+            "applyid",
+            F.col("changedat").alias("first_at"),
+            F.col("changedat").alias("last_at"),
+            paid.cast("long").alias("n_paid"),
+            (~paid).cast("long").alias("n_failed"),
+            F.when(paid, F.col("amount")).alias("paid_amount"),
         )
-        return {"results": single_attempts.writeStream.foreachBatch(self._merge)}
-
-    def _merge(self, attempts: DataFrame, batch_id: int) -> None:
         slot = F.window("first_at", f"{SESSION_GAP.total_seconds()} seconds")
-        per_slot = attempts.groupBy("applyid", slot).agg(*_joined()).drop("window")
-        with scratch_scope(self.spark):
-            arrived = materialize(per_slot, "slots")
-            stored = self.results.read().join(arrived, "applyid", "left_semi")
-            self.results.replace(batch_id, _merged_sessions(stored.unionByName(arrived)))
+        return single_sessions.groupBy("applyid", slot).agg(*_joined()).drop("window")
 
 
-def _merged_sessions(pieces: DataFrame) -> DataFrame:
+def _merged(pieces: DataFrame) -> DataFrame:
     """Join each contract's sessions wherever no more than the gap lies between them."""
     reach = F.col("last_at") + interval(SESSION_GAP)
     numbered = number_stretches(pieces, ["applyid"], "first_at", reach, "session")

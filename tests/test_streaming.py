@@ -10,16 +10,20 @@ import pytest
 from duebook.registry import QUERIES
 from duebook.settings import PINNED
 from duebook.sources.schemas import ID, TEXT, columns
+from duebook.sources.versioned import COMPACTION_SETTING
+from duebook.streaming import history
+from duebook.streaming.arrears import ArrearsJob
 from duebook.streaming.feed import read_changes
 from duebook.streaming.hourly import HourlyCollectionsJob
 from duebook.streaming.recoveries import RecoveriesJob, failed_debit_recoveries
-from duebook.streaming.results import COMPACTION_SETTING, ResultTable
+from duebook.streaming.results import ResultTable
 from duebook.streaming.reversals import ReversalsJob
 from duebook.streaming.sessions import DebitSessionsJob
 from tests.books import messy_tables, write_book, write_table
 from tests.support import (
     assert_matches_statement,
     assert_same_rows,
+    failing,
     frame,
     session_settings,
     stopping,
@@ -88,6 +92,55 @@ def test_job_resumes_after_a_stop_inside_a_batch(spark, tmp_path, feed, name, af
     assert assert_matches_statement(QUERIES[name](spark, book, settings), name, book) > 0
 
 
+@pytest.mark.parametrize("name", [name for name in QUERIES if name.startswith("stream_")])
+def test_a_rerun_picks_up_what_was_added_to_the_stored_log(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(history, "MERGE_FACTOR", 2)
+    tables = messy_tables(seed=3)
+    changes = tables.pop("schedule_changes")
+    settings = replace(PINNED, output_dir=str(tmp_path / "output"), replay_batches=1)
+    for n_changes, run_day in ((len(changes) // 2, date(2020, 1, 2)), (None, date(2020, 4, 15))):
+        book = write_book(tmp_path / "book", **tables, schedule_changes=changes[:n_changes])
+        result = QUERIES[name](spark, book, replace(settings, run_day=run_day))
+    assert assert_matches_statement(result, name, book) > 0
+
+
+def spoil_other_partitions(folder, kept):
+    """Overwrite the files of all other partitions, so that any job which opens one fails."""
+    others = [path for path in folder.glob("*/part=*/*.parquet") if path.parent.name != f"part={kept}"]
+    assert others
+    for path in others:
+        path.write_text("not to be read")
+
+
+def test_an_arrears_batch_reads_only_the_partitions_that_it_touches(spark, tmp_path, feed):
+    term = {"seqno": 1, "paytype": 12, "repaydate": NOON - WEEK, "repaymonth": "202003"}
+    charges = [term | {"chargeid": n, "applyid": n, "amount": Decimal(n)} for n in range(1, 9)]
+    ledger, folder = frame(spark, "repay_schedule", charges), tmp_path / "job"
+    feed.deliver(*[change(n, NOON, paid=False, **charge) for n, charge in enumerate(charges)])
+    ArrearsJob(ledger, str(folder), NOON.date()).catch_up(feed.stream(spark))
+
+    job = ArrearsJob(failing(ledger), str(folder), NOON.date())
+    for name, table in (("log", job.log), ("tallies", job.tallies)):
+        spoil_other_partitions(folder / name, *table.partitions_of(ledger.where("applyid = 1")))
+    feed.deliver(change(99, NOON, paid=True, **charges[0]))
+    overdue = job.catch_up(feed.stream(spark)).select("applyid", "dueseed").collect()
+    assert sorted(overdue) == [(n, n) for n in range(2, 9)]
+
+
+def test_an_hourly_batch_reads_only_its_day_also_after_many(spark, tmp_path, feed):
+    job, n_days = HourlyCollectionsJob(spark, str(tmp_path / "job")), history.MERGE_FACTOR + 1
+    for n in range(n_days):
+        feed.deliver(change(n, NOON + timedelta(days=n), paid=True))
+    job.catch_up(feed.stream(spark))
+    assert len({path.split("/")[-3] for path in job.log.up_to(n_days).inputFiles()}) == 2
+    assert not (tmp_path / "job" / "progress" / "state").exists()
+
+    spoil_other_partitions(tmp_path / "job" / "log", (NOON - datetime(1970, 1, 1)).days)
+    feed.deliver(change(0, NOON, paid=True), change(99, NOON, paid=True))
+    hours = sorted(job.catch_up(feed.stream(spark)).collect())
+    assert [row.n_paid for row in hours] == [2] + [1] * (n_days - 1)
+
+
 def test_a_late_change_joins_two_sessions(spark, tmp_path, feed):
     job, half_hour = DebitSessionsJob(spark, str(tmp_path / "job")), timedelta(minutes=30)
     feed.deliver(change(1, NOON, paid=False), change(3, NOON + 2 * half_hour, paid=True))
@@ -147,10 +200,10 @@ def test_result_table_replaces_whole_keys_across_compactions(spark, tmp_path):
         return frame(spark, schema, [dict(zip(schema.names, pair)) for pair in pairs])
 
     with session_settings(spark, {COMPACTION_SETTING: "2"}):
-        table.seed(rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")))
-        table.replace(0, rows((1, "f")))
-        table.replace(1, rows((5, "g")), keys=rows((2,)).select("key"))
-        table.replace(2, rows((3, "h"), (3, "i")))
-        table.replace(2, rows((4, "replayed")))
+        table.start_from(0, rows((1, "a"), (1, "b"), (2, "c"), (3, "d"), (4, "e")))
+        table.replace(1, rows((1, "f")))
+        table.replace(2, rows((5, "g")), keys=rows((2,)).select("key"))
+        table.replace(3, rows((3, "h"), (3, "i")))
+        table.replace(3, rows((4, "replayed")))
     assert list(table.copies.folders()) == [0, 2]
     assert_same_rows(table.read().collect(), [(1, "f"), (3, "h"), (3, "i"), (4, "e"), (5, "g")])
