@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.keys import merge_newest
+from duebook.plans.ingest.merged import merge_into_folder
 from duebook.sources.schemas import ID, LEDGER, TEXT, columns
-from duebook.sources.versioned import VersionedTable
 
 UPDATE = "U"
 DELETE = "D"
@@ -17,9 +17,8 @@ TRACKED_LEDGER = columns(LEDGER, changeid=ID, changetype=TEXT)
 
 def merge_ledger_changes(ledger: DataFrame, changes: DataFrame, folder: str) -> DataFrame:
     """Merge changes into the ledger kept in `folder`, which starts as `ledger`, and return it."""
-    table = VersionedTable(ledger.sparkSession, folder, TRACKED_LEDGER)
-    stored = table.read() if table.exists() else ledger
-    return live_charges(table.commit(apply_ledger_changes(stored, changes)))
+    opening, updates = ledger.to(TRACKED_LEDGER), changes.select(TRACKED_LEDGER.names)
+    return live_charges(merge_into_folder(folder, opening, updates, ["chargeid"], ["changeid"]))
 
 
 def apply_ledger_changes(ledger: DataFrame, changes: DataFrame) -> DataFrame:

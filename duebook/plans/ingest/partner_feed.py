@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.text import parse_amount, parse_count, parse_day, parse_id
-from duebook.operators.keys import merge_newest
+from duebook.plans.ingest.merged import merge_into_folder
 from duebook.sources.schemas import DAY, ID, MONEY, PARTNER_FEED, PARTNER_TERMS, TEXT, columns
 from duebook.sources.versioned import VersionedTable
 
@@ -73,11 +73,9 @@ def upsert_partner_terms(partner_terms: DataFrame, feed: DataFrame, folder: str)
     The first call starts from `partner_terms`. For each term the line of the latest file wins, and
     within a file the last to arrive, so a late or repeated file never undoes a newer balance.
     """
-    table = VersionedTable(feed.sparkSession, folder, GOOD_LINES)
-    stored = table.read() if table.exists() else partner_terms.to(GOOD_LINES)
-    updates = good_lines(parse_feed(feed))
-    merged = merge_newest(stored, updates, ["applyid", "termno"], ["filedate", "lineid"])
-    return table.commit(merged).drop("lineid")
+    opening, updates = partner_terms.to(GOOD_LINES), good_lines(parse_feed(feed))
+    term, version = ["applyid", "termno"], ["filedate", "lineid"]
+    return merge_into_folder(folder, opening, updates, term, version).drop("lineid")
 
 
 def _unseen(lines: DataFrame, table: VersionedTable) -> DataFrame:

@@ -4,6 +4,7 @@ from dataclasses import replace
 from datetime import date
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from duebook.plans.ingest import archive, catalog, ledger_changes, partner_feed,
 from duebook.plans.quality import validation
 from duebook.settings import PINNED
 from duebook.sources.readers import SchemaError
-from duebook.sources.versioned import VersionedTable
+from duebook.sources.versioned import COMPACTION_SETTING, VersionedTable
 from tests.books import RUN_DAY
 from tests.support import (
     STOP,
@@ -20,6 +21,7 @@ from tests.support import (
     assert_same_rows,
     failing,
     physical_plan,
+    session_settings,
     stated_result,
     stopping,
 )
@@ -49,6 +51,15 @@ def test_loaded_tables_are_read_by_name_and_replaced_by_day(spark, book, tmp_pat
     assert_same_rows(stored.table("contracts").collect(), expected.collect())
 
 
+def test_further_columns_are_loaded_too_and_under_a_stable_name(spark, book, tmp_path):
+    book.partner_plan.withColumn("Our.Note", F.lit("x")).write.parquet(wider := str(tmp_path / "p"))
+    settings = replace(PINNED, tables={"partner_plan": wider})
+    profile = queries.load_source_tables(spark, book.data_dir, settings)
+    (noted,) = profile.where("column_name = 'Our.Note'").collect()
+    assert noted[2:] == (book.partner_plan.count(), 0, 1)
+    assert spark.table(f"duebook_{book.short_id}.partner_plan").columns[-1] == "Our.Note"
+
+
 def test_a_faulty_export_is_refused_before_anything_is_stored(spark, book, tmp_path):
     book.partner_terms.drop("status").write.parquet(faulty := str(tmp_path / "terms"))
     settings = replace(PINNED, tables={"partner_terms": faulty}, database="never_made")
@@ -77,10 +88,12 @@ def test_feed_lines_are_stored_once_and_bad_ones_keep_their_text(spark, book, tm
     assert list(tmp_path.glob("lines/*/filedate=2020-03-16"))
 
 
-def test_feed_files_can_be_merged_newest_first_and_twice(book, tmp_path):
-    for days in ([19], [17, 18], [16, 19]):
-        files = book.table("partner_feed").where(F.day("filedate").isin(days))
-        merged = partner_feed.upsert_partner_terms(book.partner_terms, files, str(tmp_path))
+def test_feed_files_can_be_merged_newest_first_twice_and_across_compactions(spark, book, tmp_path):
+    with session_settings(spark, {COMPACTION_SETTING: "2"}):
+        for days in ([19], [18], [17, 18], [16, 19]):
+            files = book.table("partner_feed").where(F.day("filedate").isin(days))
+            merged = partner_feed.upsert_partner_terms(book.partner_terms, files, str(tmp_path))
+    assert len(list(tmp_path.glob("copies/*"))) == 2
     assert_matches_statement(merged, "partner_terms_upsert", book.data_dir)
 
 
@@ -94,6 +107,19 @@ def test_changes_can_be_merged_newest_first_twice_and_after_a_stop(book, tmp_pat
     assert_matches_statement(merged, "ledger_change_merge", book.data_dir)
 
 
+def test_a_later_merge_writes_only_the_charges_that_have_news(book, tmp_path):
+    def rows_written():
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    changes = book.table("schedule_changes")
+    ledger_changes.merge_ledger_changes(book.ledger, changes.where("changeid < 449"), str(tmp_path))
+    at_first = rows_written()
+    for _ in range(2):
+        merged = ledger_changes.merge_ledger_changes(book.ledger, changes, str(tmp_path))
+    assert rows_written() == at_first + 1
+    assert_matches_statement(merged, "ledger_change_merge", book.data_dir)
+
+
 def test_archive_and_live_store_together_are_the_ledger(book, tmp_path):
     for _ in range(2):
         split = archive.split_ledger(book.ledger, book.contracts, RUN_DAY, str(tmp_path))
