@@ -43,6 +43,7 @@ def implied_rate(terms: str, financed: str, repayable: str) -> Column:
 
     `repayable` is the sum of their cash. The logarithm of their present value is convex and falls
     with log(1 + rate), so Newton's method climbs from 0 to the one solution without overshooting.
+    Should it ever fail to get there, the job stops rather than report a rate that is too low.
     """
     target = F.col(financed).cast("double")
 
@@ -54,15 +55,20 @@ def implied_rate(terms: str, financed: str, repayable: str) -> Column:
         def next_guess(sums: Column) -> Column:
             excess = F.log(sums["value"] / target)
             growth = guess["growth"] + excess * sums["value"] / sums["slope"]
-            return _record(growth=F.greatest(growth, guess["growth"]), final=excess < _TOLERANCE)
+            final = (excess < _TOLERANCE) | (growth <= guess["growth"])
+            return _record(growth=F.greatest(growth, guess["growth"]), final=final)
 
         nothing = _record(value=F.lit(0.0), slope=F.lit(0.0))
         improved = F.aggregate(terms, nothing, add_term, next_guess)
         return F.when(guess["final"], guess).otherwise(improved)
 
     start = _record(growth=F.lit(0.0), final=F.col(repayable) <= F.col(financed))
-    solution = F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, improve)
-    return F.expm1(solution["growth"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_STEPS)), start, improve, _rate_of)
+
+
+def _rate_of(solution: Column) -> Column:
+    failure = F.raise_error(F.lit(f"a contract's rate did not converge in {_MAX_STEPS} steps"))
+    return F.when(~solution["final"], failure).otherwise(F.expm1(solution["growth"]))
 
 
 def _record(**fields: Column) -> Column:

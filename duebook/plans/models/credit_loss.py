@@ -6,14 +6,14 @@ A contract's expected loss is the present value of the cash that it is expected
 
 A term is lost if the contract defaults before it is paid. Stage 1 (at most 30 days overdue) counts
 defaults within twelve months, stage 2 (31 to 90 days) those over the remaining life, and stage 3 is
-in default already. Default and recovery rates are learned from the in-house ledger and applied to
-both books, since the partner bank sends no history.
+in default already. Days overdue run from the oldest open instalment, both here and in the learned
+rates, so an unpaid fee puts no contract in default. The rates are learned from the in-house ledger
+and applied to both books.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,15 +26,11 @@ from duebook.plans.accounting.yields import implied_rate
 from duebook.plans.history.cohorts import recovery_curves
 from duebook.plans.history.month_ends import roll_rates
 from duebook.plans.models.transitions import STATES, RollModel
-from duebook.plans.snapshot.combined import delinquency_snapshot
+from duebook.plans.snapshot.combined import snapshot_keys
 from duebook.plans.snapshot.layout import INHOUSE, PARTNER
 from duebook.rules import Rules
-from duebook.sources.ledger import charges_as_of
 
 STAGE_1_MONTHS = 12
-LIFETIME_MONTHS = 120
-# Recoveries later than this after default are not counted on.
-WORKOUT_MONTHS = 24
 # A missed term is more than 90 days overdue, at the latest, so many month ends after its own.
 MONTHS_TO_DEFAULT = 4
 
@@ -42,22 +38,16 @@ MONTHS_TO_DEFAULT = 4
 def book_credit_loss(book: Book, month_end: date) -> DataFrame:
     """Learn the rates from the book's history up to the month end, and provide for its contracts.
 
-    In-house payments after the month end are ignored. The partner tables have no payment days and
-    are taken as they stand.
+    The contracts are those of the snapshot, by the last copy of the register up to the month end.
+    In-house payments after the month end are ignored. The partner's balances have no payment days
+    and are taken as they stand.
     """
     start, rules = book.settings.history_start, book.settings.rules
-    snapshot = delinquency_snapshot(
-        book.contracts,
-        charges_as_of(book.charges, month_end),
-        book.partner_plan,
-        book.partner_terms,
-        month_end,
-        rules,
-        book.excluded_codes,
-        with_branch=True,
-    )
+    (register_day,) = book.contracts.where(F.col("dt") <= month_end).agg(F.max("dt")).first()
+    if register_day is None and not book.instalments.isEmpty():
+        raise ValueError(f"the contract register has no copy on or before {month_end}")
     return expected_credit_loss(
-        snapshot,
+        snapshot_keys(book, register_day or month_end),
         term_cash_flows(book.instalments, book.partner_terms, month_end, rules),
         RollModel.fit(roll_rates(book.instalments, start, month_end)),
         monthly_recoveries(recovery_curves(book.instalments, start, month_end, rules)),
@@ -66,24 +56,20 @@ def book_credit_loss(book: Book, month_end: date) -> DataFrame:
 
 
 def expected_credit_loss(
-    snapshot: DataFrame,
+    contracts: DataFrame,
     cash_flows: DataFrame,
     defaults: RollModel,
     recoveries: Sequence[float],
     month_end: date,
 ) -> DataFrame:
-    """The provision for each `branch` and id of the snapshot that has cash outstanding.
+    """The provision for each `branch` and `applyid` of `contracts` that has cash outstanding.
 
-    An id with several snapshot rows is staged by the worst. `exposure` is the outstanding cash
-    discounted at the contract's own rate, and `expected_loss` is the product of `exposure`,
-    `default_chance` and `loss_given_default`.
+    `exposure` is the outstanding cash discounted at the contract's own rate, and `expected_loss`
+    is the product of `exposure`, `default_chance` and `loss_given_default`.
     """
-    days = F.col("overduedays")
-    standing = (
-        snapshot.groupBy("branch", "applyid")
-        .agg(F.greatest(F.max(days), F.lit(0)).alias("overduedays"))
-        .withColumn("stage", F.when(days > DEFAULT_DAYS, 3).when(days > BAD_DAYS, 2).otherwise(1))
-    )
+    days, contract = F.col("overduedays"), ["branch", "applyid"]
+    stage = F.when(days > DEFAULT_DAYS, 3).when(days > BAD_DAYS, 2).otherwise(1)
+    curves = defaults.whole_curves()
 
     def discounted(cash: Column, months: Column) -> Column:
         return cash * F.pow(1 + F.col("monthly_rate"), -months)
@@ -92,9 +78,14 @@ def expected_credit_loss(
         return discounted(term["outstanding"], term["months_out"])
 
     def at_risk(term: Column) -> Column:
-        horizon = F.when(F.col("stage") == 1, STAGE_1_MONTHS).otherwise(LIFETIME_MONTHS)
+        # A curve stays level beyond its last month, so that month stands for all later ones.
+        horizon = F.when(F.col("stage") == 1, STAGE_1_MONTHS).otherwise(curves.shape[1] - 1)
         months = F.least(term["months_out"] + MONTHS_TO_DEFAULT, horizon)
-        return worth(term) * _default_curve(defaults, aging_bucket(days))[months]
+        chances = [
+            F.when(aging_bucket(days) == state, _doubles(curve)[months])
+            for state, curve in zip(STATES, curves)
+        ]
+        return worth(term) * F.coalesce(*chances)
 
     recovered = _array_sum(F.transform(_doubles(recoveries), discounted))
     exposure = _array_sum(F.transform("terms", worth))
@@ -105,11 +96,15 @@ def expected_credit_loss(
     }
     loss = F.col("exposure") * F.col("default_chance") * F.col("loss_given_default")
     return (
-        standing.join(_schedules(cash_flows, month_end), ["branch", "applyid"])
+        _schedules(cash_flows, month_end)
+        .join(contracts.select(contract).distinct(), contract, "left_semi")
+        .withColumn("stage", stage)
         .withColumns(parts)
         .select(
             F.lit(month_end).alias("month_end"),
-            *standing.columns,
+            *contract,
+            "overduedays",
+            "stage",
             "outstanding",
             "monthly_rate",
             *parts,
@@ -121,13 +116,17 @@ def expected_credit_loss(
 def term_cash_flows(
     instalments: DataFrame, partner_terms: DataFrame, month_end: date, rules: Rules
 ) -> DataFrame:
-    """Each term of both books with its planned `cash`, its `capital` and what is `outstanding`."""
+    """Each term of both books with its planned `cash`, its `capital` and what is `outstanding`.
+
+    `open_since` is the due day from which the term counts as overdue, if it is open.
+    """
     cents = to_cents("amount")
     own = instalments.select(
         F.lit(INHOUSE).alias("branch"),
         "applyid",
         "seqno",
         "due_day",
+        F.when(is_open_on(month_end), F.col("due_day")).alias("open_since"),
         cents.alias("cash"),
         F.when(has_type(rules.capital), cents).alias("capital"),
         F.when(is_open_on(month_end), cents).alias("outstanding"),
@@ -139,6 +138,7 @@ def term_cash_flows(
         "applyid",
         F.col("termno").alias("seqno"),
         F.col("termenddate").alias("due_day"),
+        F.when(~settled & (owed > 0), F.col("termenddate")).alias("open_since"),
         to_cents(plus(owed, "paidprinbal", "paidintbal")).alias("cash"),
         to_cents(plus("termnomprin", "termovdprin", "paidprinbal")).alias("capital"),
         F.when(~settled, to_cents(owed)).alias("outstanding"),
@@ -147,25 +147,24 @@ def term_cash_flows(
     return (
         own.unionByName(partner)
         .groupBy("branch", "applyid", "seqno")
-        .agg(F.min("due_day").alias("due_day"), *sums)
-        .where(F.col("cash") > 0)
+        .agg(F.min("due_day").alias("due_day"), F.min("open_since").alias("open_since"), *sums)
     )
 
 
 def monthly_recoveries(curves: DataFrame) -> list[float]:
-    """The share of defaulted capital that comes back in month 0, 1, ... WORKOUT_MONTHS.
+    """The share of defaulted capital that comes back in month 0, 1, ..., as far as any was seen.
 
     Each month pools the cohorts that are old enough to have reached it.
     """
     before = F.lag("recovered").over(Window.partitionBy("default_month").orderBy("months_since"))
     pooled = (
-        curves.where((F.col("months_since") <= WORKOUT_MONTHS) & (F.col("exposure") > 0))
+        curves.where(F.col("exposure") > 0)
         .withColumn("received", F.col("recovered") - or_zero(before))
         .groupBy("months_since")
         .agg(ratio(F.sum("received"), F.sum("exposure")))
     )
     shares = dict(pooled.collect())
-    return [shares.get(month, 0.0) for month in range(WORKOUT_MONTHS + 1)]
+    return [shares.get(month, 0.0) for month in range(max(shares, default=0) + 1)]
 
 
 def _schedules(cash_flows: DataFrame, month_end: date) -> DataFrame:
@@ -178,27 +177,25 @@ def _schedules(cash_flows: DataFrame, month_end: date) -> DataFrame:
         F.greatest(months_apart("due_day", F.lit(month_end)), F.lit(0)).alias("months_out"),
     )
     rate = F.when(F.col("financed") > 0, implied_rate("terms", "financed", "repayable"))
+    pays = F.col("cash") > 0
+    days_overdue = F.greatest(F.datediff(F.lit(month_end), F.min("open_since")), F.lit(0))
     return (
         cash_flows.groupBy("branch", "applyid")
         .agg(
-            total("capital").alias("financed"),
-            total("cash").alias("repayable"),
-            total(outstanding).alias("outstanding"),
-            F.sort_array(F.collect_list(term)).alias("terms"),
+            days_overdue.alias("overduedays"),
+            total("capital", pays).alias("financed"),
+            total("cash", pays).alias("repayable"),
+            total(outstanding, pays).alias("outstanding"),
+            F.sort_array(F.collect_list(F.when(pays, term))).alias("terms"),
         )
         .where(F.col("outstanding") > 0)
         .withColumn("monthly_rate", or_zero(rate))
     )
 
 
-def _default_curve(defaults: RollModel, bucket: Column) -> Column:
-    """The bucket's chances of default within 0, 1, ... LIFETIME_MONTHS months."""
-    curves = zip(STATES, defaults.default_chances(LIFETIME_MONTHS))
-    return F.coalesce(*[F.when(bucket == state, _doubles(curve)) for state, curve in curves])
-
-
 def _doubles(values: Sequence[float]) -> Column:
-    return F.lit(np.array(values, dtype=float))
+    """An array constant. As text it reaches the JVM in one call rather than one per value."""
+    return F.split(F.lit(",".join(repr(float(x)) for x in values)), ",").cast("array<double>")
 
 
 def _array_sum(values: Column) -> Column:

@@ -4,6 +4,8 @@ Scores and evidence are for the latest month end whose outcome is complete by th
 they can be checked. To score a later day, set `scoring_day`.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.book import Book
@@ -18,13 +20,15 @@ def default_risk_scores(
 ) -> DataFrame:
     """Each performing contract's learned chance of going more than 30 days overdue in 90 days."""
     day = settings.scoring_day or settings.last_month_end(OUTLOOK_DAYS)
-    return scores.default_risk_scores(Book(spark, data_dir, settings).instalments, day)
+    instalments = Book(spark, data_dir, settings).instalments
+    return scores.default_risk_scores(instalments, day, settings.training_cutoffs)
 
 
 def cure_scores(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """Each overdue contract's learned chance of catching up within 30 days."""
     day = settings.scoring_day or settings.last_month_end(CURE_DAYS)
-    return scores.cure_scores(Book(spark, data_dir, settings).instalments, day)
+    instalments = Book(spark, data_dir, settings).instalments
+    return scores.cure_scores(instalments, day, settings.training_cutoffs)
 
 
 def collections_forecast(
@@ -32,7 +36,9 @@ def collections_forecast(
 ) -> DataFrame:
     """The learned share of each contract's dues that will come in over the next 90 days."""
     day = settings.scoring_day or settings.last_month_end(OUTLOOK_DAYS)
-    return scores.collections_forecast(Book(spark, data_dir, settings).instalments, day)
+    instalments = Book(spark, data_dir, settings).instalments
+    whole_history = max(0, (day - settings.history_start).days // OUTLOOK_DAYS)
+    return scores.collections_forecast(instalments, day, whole_history)
 
 
 def scorecard_evidence(
@@ -45,8 +51,7 @@ def scorecard_evidence(
 
 def score_backtest(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """The default risk scores by grade, against what really happened to the contracts."""
-    instalments = Book(spark, data_dir, settings).instalments
-    scored = scores.default_risk_scores(instalments, settings.last_month_end(OUTLOOK_DAYS))
+    scored = default_risk_scores(spark, data_dir, replace(settings, scoring_day=None))
     return scorecard.score_backtest(scored)
 
 

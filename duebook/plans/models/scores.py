@@ -1,7 +1,8 @@
 """Scores from logistic regression on payment behaviour.
 
-Each model is trained on earlier cutoffs whose outcomes were complete by the scoring day. The
-actual outcome is returned beside each score, for back-testing once it is complete too.
+Each model is trained on `n_cutoffs` earlier days, one outcome period apart, so that their outcomes
+were complete by the scoring day. The actual outcome is returned beside each score, for back-testing
+once it is complete too.
 """
 
 from collections.abc import Sequence
@@ -16,52 +17,55 @@ from pyspark.sql import functions as F
 from duebook.functions.aging import BAD_DAYS, BUCKET_LIMITS, DEFAULT_DAYS
 from duebook.functions.money import or_zero, ratio
 from duebook.plans.models.behaviour import CURE_DAYS, OUTLOOK_DAYS, is_performing, payment_behaviour
-from duebook.sources.scratch import materialize
+from duebook.sources.scratch import materialize, scratch_scope
 
-TRAINING_CUTOFFS = 4
 _RIDGE_PENALTY = 0.003
 
 
-def default_risk_scores(instalments: DataFrame, day: date) -> DataFrame:
+def default_risk_scores(instalments: DataFrame, day: date, n_cutoffs: int) -> DataFrame:
     """Each performing contract's chance of going more than 30 days overdue within 90 days."""
-    went_bad = F.col("went_bad").cast("double")
-    return _score(instalments, day, OUTLOOK_DAYS, is_performing(), went_bad, ["went_bad"])
+    cutoffs, went_bad = _cutoffs(day, OUTLOOK_DAYS, n_cutoffs), F.col("went_bad").cast("double")
+    return _score(instalments, cutoffs, is_performing(), went_bad, ["went_bad"])
 
 
-def cure_scores(instalments: DataFrame, day: date) -> DataFrame:
+def cure_scores(instalments: DataFrame, day: date, n_cutoffs: int) -> DataFrame:
     """The chance that a contract 1 to 90 days overdue pays all its arrears within 30 days."""
+    cutoffs, cured = _cutoffs(day, CURE_DAYS, n_cutoffs), F.col("cured").cast("double")
     overdue = F.col("overduedays").between(1, DEFAULT_DAYS)
-    cured = F.col("cured").cast("double")
-    return _score(instalments, day, CURE_DAYS, overdue, cured, ["overduedays", "cured"])
+    return _score(instalments, cutoffs, overdue, cured, ["overduedays", "cured"])
 
 
-def collections_forecast(instalments: DataFrame, day: date) -> DataFrame:
+def collections_forecast(instalments: DataFrame, day: date, n_cutoffs: int) -> DataFrame:
     """The share of each contract's arrears and coming dues expected within 90 days."""
-    share = ratio("collected", "owed")
-    scored = _score(instalments, day, OUTLOOK_DAYS, F.col("owed") > 0, share, ["owed", "collected"])
+    cutoffs, share = _cutoffs(day, OUTLOOK_DAYS, n_cutoffs), ratio("collected", "owed")
+    scored = _score(instalments, cutoffs, F.col("owed") > 0, share, ["owed", "collected"])
     return scored.withColumnRenamed("score", "predicted_share")
 
 
+def _cutoffs(day: date, horizon_days: int, n_earlier: int) -> list[date]:
+    return [day - timedelta(days=horizon_days * back) for back in range(n_earlier + 1)]
+
+
 def _score(
     instalments: DataFrame,
-    day: date,
-    horizon_days: int,
+    cutoffs: Sequence[date],
     population: Column,
     target: Column,
     shown: Sequence[str],
 ) -> DataFrame:
-    """Learn a `target` between 0 and 1 from the past, and estimate it for `day` as `score`."""
-    cutoffs = [day - timedelta(days=horizon_days * back) for back in range(TRAINING_CUTOFFS + 1)]
+    """Learn a `target` between 0 and 1, and estimate it for the latest cutoff as `score`."""
     features = {name: value.cast("double") for name, value in _features().items()}
-    examples = materialize(
-        payment_behaviour(instalments, cutoffs)
-        .where(population)
-        .withColumns({"target": target, **features})
-        .select("applyid", "cutoff", *shown, "target", *features),
-        "examples",
-    )
-    score = _fit(examples.where(F.col("cutoff") < day), list(features))
-    return examples.where(F.col("cutoff") == day).select("applyid", *shown, score.alias("score"))
+    is_past = F.col("cutoff") < max(cutoffs)
+    with scratch_scope(instalments.sparkSession) as keep:
+        examples = materialize(
+            payment_behaviour(instalments, cutoffs)
+            .where(population)
+            .withColumns({"target": target, **features})
+            .select("applyid", "cutoff", *shown, "target", *features),
+            "examples",
+        )
+        score = _fit(examples.where(is_past), list(features)).alias("score")
+        return keep(examples.where(~is_past).select("applyid", *shown, score), "scores")
 
 
 def _features() -> dict[str, Column]:

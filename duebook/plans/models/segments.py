@@ -1,5 +1,6 @@
 """Segments of contracts that pay alike."""
 
+import logging
 from datetime import date
 
 from pyspark.ml.clustering import KMeans
@@ -11,8 +12,11 @@ from duebook.functions.charges import is_open_on, is_upcoming
 from duebook.plans.models.behaviour import delay_so_far
 from duebook.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 N_SEGMENTS = 5
 
+_MAX_STEPS = 300
 _TRAITS = ("late_share", "unpaid_share", "mean_delay")
 
 
@@ -41,7 +45,9 @@ def repayment_segments(
         return profiles.withColumn("segment", F.lit(0))
 
     points = profiles.select(array_to_vector(F.array(scaled)).alias("features"))
-    model = KMeans(k=n_segments, maxIter=50, tol=0.01, seed=1).fit(points)
+    model = KMeans(k=n_segments, maxIter=_MAX_STEPS, tol=0.01, seed=1).fit(points)
+    if model.summary.numIter >= _MAX_STEPS:
+        log.warning("The segments did not converge in %d steps", _MAX_STEPS)
     candidates = [
         F.struct(
             sum((x - float(mean)) ** 2 for x, mean in zip(scaled, centre)).alias("distance"),

@@ -14,6 +14,10 @@ STATES = (*BUCKET_LIMITS, DEFAULTED, SETTLED)
 
 _DEFAULTED = STATES.index(DEFAULTED)
 
+# No two dates lie further apart than this, and chances closer than this are the same.
+_CALENDAR_MONTHS = 12 * 10_000
+_SAME_CHANCE = 1e-10
+
 
 @dataclass(frozen=True)
 class RollModel:
@@ -47,6 +51,15 @@ class RollModel:
             chances.append(step @ chances[-1])
         return np.minimum(np.array(chances), self.lifetime_chances()).T
 
+    def whole_curves(self) -> np.ndarray:
+        """`default_chances` up to the month from which they rise no further."""
+        months, final = 12, self.lifetime_chances()
+        while True:
+            curves = self.default_chances(months)
+            if months >= _CALENDAR_MONTHS or np.all(final - curves[:, -1] < _SAME_CHANCE):
+                return curves
+            months *= 2
+
     def lifetime_chances(self) -> np.ndarray:
         """For each state, its chance of ever defaulting."""
         step = self.monthly_chances()

@@ -1,5 +1,6 @@
 """The loss provision, by hand on a few contracts and by its laws on whole books."""
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -7,8 +8,9 @@ import pytest
 
 from duebook.plans.models import credit_loss, queries
 from duebook.plans.models.transitions import STATES, RollModel
+from duebook.settings import PINNED
 from duebook.sources.schemas import DAY, ID, NUMBER, SUM, TEXT, columns
-from tests.books import rows_of
+from tests.books import rows_of, write_book
 from tests.support import frame
 
 MONTH_END = date(2020, 2, 29)
@@ -19,37 +21,45 @@ def table(spark, schema, text):
 
 
 def test_provision_by_hand(spark):
-    snapshot = table(
+    contracts = table(
         spark,
-        columns(branch=TEXT, applyid=ID, overduedays=NUMBER),
+        columns(branch=TEXT, applyid=ID),
         """
-        inhouse 1 -
-        inhouse 2 -
-        inhouse 2 45  # the worse of an id's rows counts
-        partner 1 91
-        partner 3 -   # nothing outstanding
+        inhouse 1
+        inhouse 2
+        inhouse 2
+        inhouse 4
+        partner 1
+        partner 3  # nothing outstanding
         """,
     )
-    term = columns(branch=TEXT, applyid=ID, seqno=NUMBER, due_day=DAY)
+    term = columns(branch=TEXT, applyid=ID, seqno=NUMBER, due_day=DAY, open_since=DAY)
     cash_flows = table(
         spark,
         columns(term, cash=SUM, capital=SUM, outstanding=SUM),
         """
-        inhouse 1 1 2020-04-10 100 100 100
-        inhouse 1 2 2021-10-10 100 100 100
-        inhouse 2 2 2021-10-10 121 100 121
-        partner 1 1 2019-11-30 125 100 125
-        partner 3 1 2019-11-30 125 100 0
+        inhouse 1 1 2020-04-10 2020-04-10 100 100 100
+        inhouse 1 2 2021-10-10 2021-10-10 100 100 100
+        inhouse 2 1 2020-01-15 2020-01-15 0   0   0
+        inhouse 2 2 2021-10-10 2021-10-10 121 100 121
+        inhouse 4 1 2019-12-15 2019-12-15 0   0   0
+        inhouse 4 2 2040-02-10 2040-02-10 100 100 100  # twenty years to run
+        partner 1 1 2019-11-30 2019-11-30 125 100 125
+        partner 3 1 2019-11-30 -          125 100 0
         """,
     )
     moves = {("current", "current"): 9, ("current", "91+"): 1}
     moves |= {("31-60", "31-60"): 4, ("31-60", "91+"): 1}
+    moves |= {("61-90", "61-90"): 99, ("61-90", "91+"): 1}
     defaults = RollModel(np.array([[moves.get((a, b), 0) for b in STATES] for a in STATES]))
-    result = credit_loss.expected_credit_loss(snapshot, cash_flows, defaults, [0.1, 0.5], MONTH_END)
+    result = credit_loss.expected_credit_loss(
+        contracts, cash_flows, defaults, [0.1, 0.5], MONTH_END
+    )
 
     expected = {
         ("inhouse", 1): (1, 200, ((1 - 0.9**6) + (1 - 0.9**12)) / 2, 0.4),
         ("inhouse", 2): (2, 17.99, 1 - 0.8**24, 0.9 - 0.5 / 1.1),
+        ("inhouse", 4): (2, 100, 1 - 0.99**244, 0.4),
         ("partner", 1): (3, 125, 1, 0.9 - 0.5 / 1.25),
     }
     rows = {(row.branch, row.applyid): row for row in result.collect()}
@@ -70,9 +80,27 @@ def test_young_cohorts_do_not_dilute_late_recoveries(spark):
         2020-01-01 0 100 10
         2020-01-01 1 100 60
         2020-02-01 0 300 70
+        2017-01-01 30 50 5
         """,
     )
-    assert credit_loss.monthly_recoveries(curves)[:3] == pytest.approx([0.2, 0.5, 0])
+    assert credit_loss.monthly_recoveries(curves) == pytest.approx([0.2, 0.5, *[0] * 28, 0.1])
+
+
+def test_an_old_fee_is_no_default_and_an_earlier_register_copy_serves(spark, tmp_path):
+    ledger = """
+        applyid seqno paytype amount repaydate  realpaiddate repaymonth
+        1       1     12      500    2019-09-10 2019-09-10   201909
+        1       1     9       5      2019-09-10 -            201909
+        1       2     12      500    2020-03-10 -            202003
+        2       1     12      500    2019-09-10 2020-03-01   201909
+    """
+    register = "applyid applycd dt fininstid\n1 A 2020-02-27 4\n2 B 2020-02-27 4"
+    tables = {"contracts": register, "repay_schedule": ledger}
+    book = write_book(tmp_path, **{name: rows_of(name, text) for name, text in tables.items()})
+    provisions = queries.expected_credit_loss(spark, book).select("applyid", "overduedays", "stage")
+    assert sorted(provisions.collect()) == [(1, 0, 1), (2, 172, 3)]
+    with pytest.raises(ValueError, match="no copy on or before 2020-01-31"):
+        queries.expected_credit_loss(spark, book, replace(PINNED, run_day=date(2020, 2, 28)))
 
 
 def checked_provisions(spark, data_dir):

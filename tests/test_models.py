@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook import Book
-from duebook.plans.accounting.yields import contract_yield
-from duebook.plans.models import queries, scorecard, scores
+from duebook.plans.accounting import yields
+from duebook.plans.models import queries, scorecard, scores, segments
 from duebook.plans.models.transitions import STATES, RollModel
 from duebook.settings import PINNED
 from duebook.sources.ledger import charges_as_of
@@ -77,7 +77,7 @@ def test_scores_do_not_see_later_payments_or_debit_results(spark, data_root, mod
     instalments = Book(spark, str(data_root / "sf0.01"), PINNED).instalments
     blinded = charges_as_of(instalments, day).withColumn("resultflg", F.lit(0))
     seeing, blind = (
-        [(row.applyid, row[-1]) for row in model(rows, day).collect()]
+        [(row.applyid, row[-1]) for row in model(rows, day, 4).collect()]
         for rows in (instalments, blinded)
     )
     assert len({score for _, score in seeing}) > 1
@@ -118,7 +118,7 @@ def test_default_chances_with_a_closed_loop_and_a_bucket_without_moves():
     assert model.default_chances(2)[STATES.index("1-30")] == pytest.approx([0, 1 / 4, 5 / 16])
 
 
-def test_yield_of_lopsided_schedules(spark):
+def test_yield_of_lopsided_schedules(spark, monkeypatch):
     cent, far = Decimal("0.01"), 2**31 - 1
     schedules = {
         1: [(1, 12, 100), (3, 14, 100)],
@@ -131,5 +131,16 @@ def test_yield_of_lopsided_schedules(spark):
         for applyid, charges in schedules.items()
         for seqno, paytype, amount in charges
     ]
-    rates = contract_yield(frame(spark, "repay_schedule", ledger)).select("applyid", "monthly_rate")
+    charges = frame(spark, "repay_schedule", ledger)
+    rates = yields.contract_yield(charges).select("applyid", "monthly_rate")
     assert dict(rates.collect()) == pytest.approx({1: 0, 2: 0.1, 3: 1e18, 4: 0.5}, rel=1e-12, abs=0)
+
+    monkeypatch.setattr(yields, "_MAX_STEPS", 1)
+    with pytest.raises(Exception, match="did not converge"):
+        yields.contract_yield(charges).collect()
+
+
+def test_segments_that_do_not_converge_are_reported(spark, messy_book, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "_MAX_STEPS", 1)
+    queries.repayment_segments(spark, messy_book)
+    assert "did not converge" in caplog.text
