@@ -62,6 +62,12 @@ def is_owed_penalty(rules: Rules) -> Column:
     return F.coalesce(has_type(rules.penalty) & is_unpaid() & stands, F.lit(False))
 
 
+def is_released_penalty(rules: Rules) -> Column:
+    """Whether the charge is a penalty known to be waived or cancelled."""
+    released = F.col("resultflg").isin(rules.waived_flag, rules.cancelled_flag)
+    return F.coalesce(has_type(rules.penalty) & released, F.lit(False))
+
+
 def is_repaid_capital(rules: Rules) -> Column:
     """Whether the charge is paid principal or balloon, which makes its term count as repaid."""
     return has_type(rules.capital) & is_paid()

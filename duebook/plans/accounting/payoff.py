@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.charges import has_type, is_matured, is_owed_penalty, is_unpaid
+from duebook.functions.charges import has_type, is_released_penalty, is_unpaid
 from duebook.functions.money import TOTAL, or_zero, plus, to_cents, total, total_cents
 from duebook.plans.snapshot.scope import open_contract_ids
 from duebook.rules import DEFAULT_RULES, Rules
@@ -14,19 +14,22 @@ from duebook.rules import DEFAULT_RULES, Rules
 def payoff_quotes(
     contracts: DataFrame, charges: DataFrame, run_day: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """For each open contract in the ledger, the amount that settles it on the run day.
+    """For each open contract, the amount that settles it on the run day; 0 if it has no charges.
 
-    That is its unpaid capital, penalties and fees, the interest fallen due, and the share of the
-    next interest that the days since the last have earned, in whole cents. The rest of the future
-    interest is `interest_saved`.
+    That is every unpaid charge other than interest, due or not, less the penalties that were waived
+    or cancelled; the interest fallen due; and the share of the next interest that the days since
+    the last have earned, in whole cents. The rest of the future interest is `interest_saved`.
     """
+    fee_types = rules.legal_fee + rules.collection_fee
+    is_known = F.coalesce(has_type(rules.instalment + rules.penalty + fee_types), F.lit(False))
     due_day, interest = F.col("due_day"), has_type(rules.interest)
     ahead = F.coalesce(due_day > run_day, F.lit(False))
     owed = {
         "principal": has_type(rules.capital),
         "interest_due": interest & ~ahead,
-        "penalties": is_owed_penalty(rules) & is_matured(run_day),
-        "fees": has_type(rules.legal_fee + rules.collection_fee),
+        "penalties": has_type(rules.penalty) & ~is_released_penalty(rules),
+        "fees": has_type(fee_types),
+        "other_charges": ~is_known,
     }
     sums = owed | {"interest_ahead": interest & ahead}
     figures = (
@@ -50,12 +53,13 @@ def payoff_quotes(
     }
     accrued = F.expr("next_interest * 100 * days_earned div days_in_period * 0.01")
     return (
-        figures.join(open_contract_ids(contracts, run_day), "applyid")
+        open_contract_ids(contracts, run_day)
+        .join(figures, "applyid", "left")
         .withColumns(period)
         .withColumn("interest_accrued", or_zero(accrued).cast(TOTAL))
         .select(
             "applyid",
-            *owed,
+            *[or_zero(name).alias(name) for name in owed],
             "interest_accrued",
             plus(*owed, "interest_accrued").alias("payoff"),
             plus("interest_ahead", -F.col("interest_accrued")).alias("interest_saved"),

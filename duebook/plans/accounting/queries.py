@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.book import Book
-from duebook.plans.accounting import journal, movements, payoff, yields
+from duebook.plans.accounting import journal, losses, movements, payoff, yields
+from duebook.plans.snapshot.combined import combine_portfolios
 from duebook.settings import PINNED, Settings
 
 
@@ -53,7 +54,14 @@ def receipts_by_owning_funder(
 def payoff_quotes(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
     """What each open in-house contract must pay to settle on the run day."""
     book = Book(spark, data_dir, settings)
-    return payoff.payoff_quotes(book.contracts, book.charges, settings.run_day, settings.rules)
+    return payoff.payoff_quotes(book.contracts, book.all_charges, settings.run_day, settings.rules)
+
+
+def write_offs(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:
+    """The debt of both books that was unpaid at closing, and how much has come back since."""
+    book = Book(spark, data_dir, settings)
+    charges = combine_portfolios(book.charges, book.partner_charges, with_branch=True)
+    return losses.write_offs(book.contracts, charges, settings.run_day, settings.rules)
 
 
 def contract_yield(spark: SparkSession, data_dir: str, settings: Settings = PINNED) -> DataFrame:

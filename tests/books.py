@@ -87,6 +87,7 @@ def messy_tables(seed):
         "partner_terms": _spoil(rng, terms),
         "partner_feed": [_line(rng, lineid, rng.choice(ids[60:])) for lineid in range(300)],
         "excluded_codes": [{"applycd": code} for code in ("SKIP", "C9", "C60")],
+        "partner_schedule": _spoil(rng, _ledger(rng, ids[20:])),
     }
 
 

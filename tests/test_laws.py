@@ -50,6 +50,11 @@ def test_the_contracts_in_scope_are_those_of_the_snapshot(result):
     assert in_scope and in_scope == {row[:2] for row in result("inhouse_snapshot")}
 
 
+def test_every_contract_of_the_snapshot_has_a_payoff_quote(result):
+    covered = {row.applyid for row in result("inhouse_snapshot")} - {None}
+    assert covered and covered <= {row.applyid for row in result("payoff_quotes")}
+
+
 def test_a_sample_has_one_hit_per_selection_point(spark, messy_book):
     charges = Book(spark, messy_book, SETTINGS).charges_with_ids
     unpaid = sum(max(row.amount or 0, 0) for row in charges.collect() if not row.paid_day)
