@@ -35,10 +35,10 @@ _SET = ["fingerprint", "line"]
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, *, rarity_bits: int = 20) -> DataFrame:
     """Remove every line that is at least `similarity` alike to any earlier line of the corpus.
 
-    Lines end at LF or CR LF, and are compared by the Jaccard similarity of their sets of lower-case
-    words, which lie between spaces and tabs. They are ordered by `doc_id`, then by their place in
-    the text. An earlier line counts even if it is itself removed, so the result depends on nothing
-    but that order.
+    Lines end at line feeds, and are compared by the Jaccard similarity of their sets of lower-case
+    words, which lie between spaces, tabs and carriage returns. They are ordered by `doc_id`, then
+    by their place in the text. An earlier line counts even if it is itself removed, so the result
+    depends on nothing but that order.
 
     Lines without a word always stay, and a null text stays null. Null ids come last, different
     texts under one id are ordered by their hash, and repeated rows count once and get the same
@@ -55,20 +55,34 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, *, rarity_bits: int =
     """
     threshold = JaccardThreshold(similarity)
     with scratch_scope(docs.sparkSession) as keep:
-        sets = materialize(_distinct_sets(_lines(docs), threshold, rarity_bits), "line-sets")
+        sets = materialize(_distinct_sets(docs, threshold, rarity_bits), "line-sets")
         near_copies = _near_copies(docs, sets, threshold)
         survivors = keep(_numbers_by_row(sets.join(near_copies, _SET, "left_anti")), "survivors")
     return _rebuilt(join_by_row(docs, survivors, "left"))
 
 
+def _folded(text: Column) -> Column:
+    """A text in lower case, with plain spaces between its words.
+
+    Splitting at one literal character is several times as fast as at any pattern.
+    """
+    has_other_space = text.contains("\t") | text.contains("\r")
+    return F.lower(F.when(has_other_space, F.regexp_replace(text, r"[\t\r]", " ")).otherwise(text))
+
+
+def _word_hashes(folded_line: Column) -> Column:
+    """The distinct 64-bit hashes of a line's words."""
+    hashes = F.transform(F.split(folded_line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """The `content` of each line with a word, and `line`, a struct that sorts in corpus order."""
-    contents = F.transform(F.split("text", "\n"), _trimmed)
+    """The folded `content` of each line with a word, and `line`, which sorts in corpus order."""
     numbered = docs.select(row_key(), "text").select(
-        "key", F.posexplode(contents).alias("number", "content")
+        "key", F.posexplode(F.split(_folded(F.col("text")), "\n")).alias("number", "content")
     )
     line = F.struct("key", "number").alias("line")
-    return numbered.where(F.col("content") != "").select(line, "content")
+    return numbered.where(F.ltrim("content") != "").select(line, "content")
 
 
 def _numbers_by_row(sets: DataFrame) -> DataFrame:
@@ -79,52 +93,40 @@ def _numbers_by_row(sets: DataFrame) -> DataFrame:
     )
 
 
-def _word_hashes() -> Column:
-    """The distinct 64-bit hashes of the words of a line's `content`."""
-    return F.array_distinct(F.transform(_words(), lambda word: F.xxhash64(word)))
-
-
-def _words() -> Column:
-    """The lower-case words of a line's `content`. Splitting at one character is much the fastest."""
-    content = F.col("content")
-    spaced = F.when(content.contains("\t"), F.replace(content, F.lit("\t"), F.lit(" ")))
-    return F.array_remove(F.split(F.lower(spaced.otherwise(content)), " "), "")
-
-
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
-
-
-def _bucket(word_hash: Column, bits: int) -> Column:
+def _low_bits(word_hash: Column, bits: int) -> Column:
     return word_hash.bitwiseAND(2**bits - 1)
 
 
-def _frequency_grades(lines: DataFrame, bits: int) -> Column:
-    """An array with the logarithm of the number of tokens that fall in each hash bucket."""
-    tokens = lines.select(F.explode(_words()).alias("word"))
-    counts = tokens.groupBy(_bucket(F.xxhash64("word"), bits).alias("id")).count()
+def _frequency_grades(docs: DataFrame, bits: int) -> Column:
+    """An array with the logarithm of the number of words that fall in each hash bucket."""
+    spaced = F.replace(_folded(F.col("text")), F.lit("\n"), F.lit(" "))
+    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
+    every_bucket = docs.sparkSession.range(2**bits)
     grade = F.floor(F.log2(F.coalesce("count", F.lit(1))) * _GRADES_PER_DOUBLING)
-    in_bucket_order = F.sort_array(F.collect_list(F.col("id") * 128 + grade))
+    in_bucket_order = F.sort_array(F.collect_list(F.col("id") * 128 + grade)).alias("entries")
     return (
-        lines.sparkSession.range(2**bits)
-        .join(counts, "id", "left")
-        .agg(F.transform(in_bucket_order, lambda entry: (entry % 128).cast("tinyint")))
+        words.groupBy(_low_bits(F.xxhash64("word"), bits).alias("id"))
+        .count()
+        .hint("shuffle_hash")
+        .join(every_bucket, "id", "right")
+        .agg(in_bucket_order)
+        .select(F.transform("entries", lambda entry: (entry % 128).cast("tinyint")))
         .scalar()
     )
 
 
-def _distinct_sets(lines: DataFrame, threshold: JaccardThreshold, bits: int) -> DataFrame:
+def _distinct_sets(docs: DataFrame, threshold: JaccardThreshold, bits: int) -> DataFrame:
     """Per distinct token set: its first line, its number of copies and what the filters need."""
 
     def ranked(word_hash: Column) -> Column:
-        grade = F.get("grades", _bucket(word_hash, bits).cast("int")).cast("bigint")
-        token = F.shiftleft(grade, _HASH_BITS).bitwiseOR(_bucket(word_hash, _HASH_BITS))
+        grade = F.get("grades", _low_bits(word_hash, bits).cast("int")).cast("bigint")
+        token = F.shiftleft(grade, _HASH_BITS).bitwiseOR(_low_bits(word_hash, _HASH_BITS))
         # Spark sorts an array much faster if its type rules out nulls.
         return F.coalesce(token, F.lit(0))
 
-    tokenized = lines.withColumn("grades", _frequency_grades(lines, bits)).select(
-        "line", F.sort_array(F.transform(_word_hashes(), ranked)).alias("tokens")
-    )
+    in_order = F.sort_array(F.transform(_word_hashes(F.col("content")), ranked)).alias("tokens")
+    graded = _lines(docs).withColumn("grades", _frequency_grades(docs, bits))
+    tokenized = graded.select("line", in_order)
     tokens, size = F.col("tokens"), F.size("tokens").cast("bigint")
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
     prefix = F.slice(tokens, 1, threshold.prefix_length(size))
@@ -231,8 +233,9 @@ def _whole_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
         join_by_row(docs.select("doc_id", "text"), wanted, "inner")
         .select("key", "numbers", F.split("row.text", "\n").alias("contents"))
         .select("key", "contents", F.explode("numbers").alias("number"))
-        .withColumn("content", _trimmed(F.col("contents")[F.col("number")]))
-        .select(F.struct("key", "number").alias("line"), _word_hashes().alias("words"))
+        .withColumn("content", _folded(F.col("contents")[F.col("number")]))
+        .withColumn("words", _word_hashes(F.col("content")))
+        .select(F.struct("key", "number").alias("line"), "words")
         .distinct()
     )
 
@@ -260,17 +263,21 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
     original, contents = F.coalesce("row.text", F.lit("")), F.col("contents")
     numbers = F.transform(contents, lambda _, number: number)
     surviving = F.coalesce("numbers", F.array().cast("array<int>"))
+    others = F.array_except(numbers, surviving)
     staying = F.array_except(numbers, "removed_lines")
-    text = F.array_join(F.transform(staying, lambda number: contents[number]), "\n")
+    shortened = F.array_join(F.transform(staying, lambda number: contents[number]), "\n")
     return (
         rows.withColumn("contents", F.split(original, "\n"))
-        .withColumn("worded", F.filter(numbers, lambda number: _trimmed(contents[number]) != ""))
-        .withColumn("removed_lines", F.array_except("worded", surviving))
+        .withColumn("removed_lines", F.filter(others, lambda number: _has_word(contents[number])))
         .select(
             "row",
-            F.when(F.col("row.text").isNotNull(), text).alias("text"),
-            F.size("worded").alias("n_lines"),
+            F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("row.text")).alias("text"),
+            (F.size(surviving) + F.size("removed_lines")).alias("n_lines"),
             "removed_lines",
-            (F.col("numbers").isNull() & original.rlike(r"[^ \t\r\n]")).alias("emptied"),
+            (F.col("numbers").isNull() & _has_word(original)).alias("emptied"),
         )
     )
+
+
+def _has_word(text: Column) -> Column:
+    return text.rlike(r"[^ \t\r\n]")

@@ -17,7 +17,7 @@ def by_brute_force(rows, similarity):
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         lines, removed, n_lines = (text or "").split("\n"), [], 0
         for number, line in enumerate(lines):
-            if words := frozenset(re.findall("[^ \t]+", line.strip(" \t\r").lower())):
+            if words := frozenset(re.findall("[^ \t\r]+", line.lower())):
                 n_lines += 1
                 sized = (other for other in earlier if len(other) >= float(similarity) * len(words) - 1)
                 if any(is_similar(words, other, similarity) for other in sized):
