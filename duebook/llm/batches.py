@@ -17,16 +17,18 @@ from pyspark.sql.types import StructType
 from duebook.llm.ragged import Ragged
 
 # A task works on about this much text at a time, or on one longer text.
-_SLICE_BYTES = 2**22
+_SLICE_BYTES = 2**21
 
 Columns = Sequence[pa.Array | np.ndarray | list]
 
 
-def bounded_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices that each hold a bounded amount of `text`."""
+def bounded_slices(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices that each hold about `slice_bytes` of `text`."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(filled // _SLICE_BYTES, prepend=-1)).tolist()
+        starts = np.flatnonzero(np.diff(filled // slice_bytes, prepend=-1)).tolist()
         for start, stop in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

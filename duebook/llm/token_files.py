@@ -31,6 +31,8 @@ _BLOCKS = (
 )
 _SHARDS = "shard int, start bigint, n_ids bigint"
 
+# Every slice of text searches all remembered chunks once, so slices are larger than elsewhere.
+_SLICE_BYTES = 2**23
 _CHUNKS_PER_TEXT = 64
 
 # Blocks are large and already compressed, so row groups must be allowed to close after any row.
@@ -200,7 +202,7 @@ def _can_be_chunked(definition: dict) -> bool:
 def _tokenized(
     batches: Iterable[pa.RecordBatch], tokenizer: TextTokenizer, end_id: int
 ) -> Iterator[tuple[pa.Array, Ragged]]:
-    for batch in bounded_slices(batches):
+    for batch in bounded_slices(batches, _SLICE_BYTES):
         ids = tokenizer.encode(texts_of(batch))
         ended = np.insert(ids.values, ids.offsets[1:], end_id)
         yield batch["doc_id"], Ragged.from_sizes(ended, ids.sizes + 1)
