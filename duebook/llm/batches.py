@@ -134,7 +134,7 @@ def _numbered(lists: pa.ListArray) -> tuple[Ragged, pa.Array]:
 
 
 class _WithCode:
-    """Unpickles as the wrapped object. Spark's own pickler would name its classes, not send them."""
+    """Unpickles as the wrapped object. Spark's own pickler would only name its classes."""
 
     def __init__(self, value: Any):
         self._value = value

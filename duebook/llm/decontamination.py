@@ -135,7 +135,8 @@ def _padded_words(seeds: SpacedSeeds, beyond: int) -> Column:
     """The hashes of the words of `text`, with a margin on both sides."""
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     margin = F.array_repeat(F.lit(beyond).cast("bigint"), seeds.margin)
-    return F.concat(margin, F.transform(found, lambda word: F.xxhash64(word)), margin).alias("words")
+    hashes = F.transform(found, lambda word: F.xxhash64(word))
+    return F.concat(margin, hashes, margin).alias("words")
 
 
 def _word(offset: int) -> Column:

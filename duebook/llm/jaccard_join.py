@@ -33,21 +33,27 @@ class NearDuplicates:
     Attributes:
         classes: Per input row: its `key`, `doc_id` and `n_shingles`; `component_id`, the smallest
             id in its class; and `is_first`, which marks one distinct row of each class.
-        links: Verified pairs of different sets, enough to connect each class: `left_id` and
-            `right_id`, the first document with each set, and their `similarity`.
+        links: Verified pairs of different sets, at least enough to connect each class: `left_id`
+            and `right_id`, the first document with each set, and their `similarity`.
     """
 
     classes: DataFrame
     links: DataFrame
 
 
-def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> NearDuplicates:
+def jaccard_join(
+    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, *, all_links: bool = False
+) -> NearDuplicates:
     """Link the documents whose shingle sets are at least `similarity` alike, and form classes.
 
     Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a
     shingle is one shingle. A null text or one without words has none and is linked with nothing.
     Rows are judged by their text, whether or not their ids are null or repeated; a class with
     null ids only has a null `component_id`.
+
+    Args:
+        all_links: Also list the links that the classes do not need. A family of n different near
+            copies then gives n * (n - 1) / 2 of them.
     """
     if shingle_words < 1:
         raise ValueError("a shingle has at least one word")
@@ -61,7 +67,8 @@ def jaccard_join(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.
 
         shared = shared_shingles(texts.select(number, "text"), described, shingle_words)
         sets = _with_prefixes(members, materialize(shared, "shared-shingles"), threshold)
-        links = keep(_links(materialize(sets, "prefixed-sets"), threshold), "links")
+        find_links = _all_links if all_links else _connecting_links
+        links = keep(find_links(materialize(sets, "prefixed-sets"), threshold), "links")
         classes = keep(_classes(described, members, links), "classes")
     ends = [id_in(F.col(f"{side}_key")).alias(f"{side}_id") for side in ("left", "right")]
     return NearDuplicates(classes, links.select(*ends, "similarity"))
@@ -102,7 +109,13 @@ def _with_prefixes(members: DataFrame, shared: DataFrame, threshold: JaccardThre
     )
 
 
-def _links(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
+def _all_links(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
+    """Every similar pair of members. With each as its own hub, no pair is left out."""
+    alone = sets.drop("key", "shared").withColumn("hub", F.col("member"))
+    return _verified(_open_pairs(alone, threshold), sets, threshold)
+
+
+def _connecting_links(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
     """Verified pairs of members that connect the same classes as all similar pairs would."""
     to_hubs = materialize(_verified(_hub_pairs(sets, threshold), sets, threshold), "hub-links")
     hubs = to_hubs.select(F.col("left").alias("member"), F.col("right").alias("hub"))

@@ -61,7 +61,8 @@ class LanguageModel:
         if not len(self.features):
             return [[UNDETERMINED] * len(texts), np.zeros(len(texts))]
         numbers, spellings = _letter_words(texts)
-        totals = np.stack([numbers.looked_up(gains).sums() for gains in self._word_gains(spellings)])
+        per_language = self._word_gains(spellings)
+        totals = np.stack([numbers.looked_up(gains).sums() for gains in per_language])
         has_word = numbers.sizes > 0
         best = np.where(has_word, totals.argmax(axis=0), len(self.languages))
         probability = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)

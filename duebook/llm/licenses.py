@@ -70,8 +70,8 @@ def patience_alignment(text: Sequence[str], template: Sequence[str]) -> list[tup
         here, there = gaps.pop()
         if not here or not there:
             continue
-        unique_here, unique_there = _unique_places(text, here), _unique_places(template, there)
-        shared = [(at, unique_there[word]) for word, at in unique_here.items() if word in unique_there]
+        in_text, in_template = _unique_places(text, here), _unique_places(template, there)
+        shared = [(at, in_template[word]) for word, at in in_text.items() if word in in_template]
         # A gap without unique words can still shrink from an end at which both sides agree.
         ends = [(here[0], there[0]), (here[-1], there[-1])]
         anchors = _longest_rising(shared) or [(a, b) for a, b in ends if text[a] == template[b]][:1]

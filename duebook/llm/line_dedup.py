@@ -264,15 +264,15 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
     numbers = F.transform(contents, lambda _, number: number)
     surviving = F.coalesce("numbers", F.array().cast("array<int>"))
     others = F.array_except(numbers, surviving)
-    staying = F.array_except(numbers, "removed_lines")
+    staying, n_removed = F.array_except(numbers, "removed_lines"), F.size("removed_lines")
     shortened = F.array_join(F.transform(staying, lambda number: contents[number]), "\n")
     return (
         rows.withColumn("contents", F.split(original, "\n"))
         .withColumn("removed_lines", F.filter(others, lambda number: _has_word(contents[number])))
         .select(
             "row",
-            F.when(F.size("removed_lines") > 0, shortened).otherwise(F.col("row.text")).alias("text"),
-            (F.size(surviving) + F.size("removed_lines")).alias("n_lines"),
+            F.when(n_removed > 0, shortened).otherwise(F.col("row.text")).alias("text"),
+            (F.size(surviving) + n_removed).alias("n_lines"),
             "removed_lines",
             (F.col("numbers").isNull() & _has_word(original)).alias("emptied"),
         )

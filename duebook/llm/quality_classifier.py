@@ -96,8 +96,8 @@ def _with_outcomes(weighed: DataFrame, known: DataFrame) -> DataFrame:
     names = known.columns[1:]
     rates = known.agg(*[(F.count_if(name) + 1) / (F.count(name) + 2) for name in names]).first()
     outcomes = {
-        name: F.coalesce(F.col(name).cast("double"), _updated(F.lit(rate), F.col(f"{name}_evidence")))
-        for name, rate in zip(names, rates)
+        name: F.coalesce(F.col(name).cast("double"), _updated(rate, F.col(f"{name}_evidence")))
+        for name, rate in zip(names, map(F.lit, rates))
     }
     labelled = lookup_join(weighed, known, ["doc_id"], "left", spread_by=["key"])
     return materialize(labelled.withColumns(outcomes), "outcomes")

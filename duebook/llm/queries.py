@@ -80,7 +80,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_index(
     spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write the corpus as compressed token ids, and list each document as the files give it back."""
+    """Write the corpus as compressed token ids, and list each document as it is read back."""
     folder = folder or scratch_path(spark, "token-files")
     tokenizer = TextTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizer_dir))
     write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer, end_id=0)
@@ -102,7 +102,9 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
     docs = read_table(spark, data_dir, "documents")
     return encode_texts(docs, multilingual_vocabulary(tokenizer_dir), decode=True).select(
@@ -115,8 +117,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the base rules and the learned ones keep it."""
-    statistics = materialize(text_statistics(read_table(spark, data_dir, "documents")), "statistics")
-    rules = learn_decision_list(statistics, read_table(spark, data_dir, "labels"))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    statistics = materialize(text_statistics(docs), "statistics")
+    rules = learn_decision_list(statistics, labels)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     judged = apply_quality_rules(statistics, rules)
     return judged.select("doc_id", *counts, "base_failed", "kept", "rule")

@@ -68,8 +68,8 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in that order. Arrow copies each as a whole, which beats indexing."""
-        width = self.values.itemsize
-        buffers = [None, *map(pa.py_buffer, (self.offsets * width, np.ascontiguousarray(self.values)))]
+        values, width = np.ascontiguousarray(self.values), self.values.itemsize
+        buffers = [None, pa.py_buffer(self.offsets * width), pa.py_buffer(values)]
         taken = pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(rows)
         _, offsets, data = taken.buffers()
         bounds = np.frombuffer(offsets, np.int64, len(rows) + 1) // width

@@ -45,7 +45,7 @@ _PACKETS = "bucket int, owners binary, shingles binary"
 
 
 def shingle_sets(word_hashes: Ragged, width: int) -> Ragged:
-    """Each row's distinct runs of `width` words, sorted. A shorter row is one run; an empty, none."""
+    """Each row's distinct runs of `width` words, sorted. Fewer words, if any, are one run."""
     sizes = word_hashes.sizes
     starts = word_hashes.offsets[:-1] + np.arange(len(sizes)) * (width - 1)
     spaced = np.zeros(len(word_hashes.values) + len(sizes) * (width - 1), np.uint64)
@@ -75,8 +75,8 @@ def describe_sets(rows: DataFrame, width: int) -> DataFrame:
             pa.ListArray.from_arrays([0] + [len(repeats)] * len(sets), repeats),
         ]
 
-    added = "size bigint, fingerprint binary, repeats array<struct<shingle:bigint,documents:bigint>>"
-    return map_texts(rows, describe, added)
+    counts = "array<struct<shingle:bigint,documents:bigint>>"
+    return map_texts(rows, describe, f"size bigint, fingerprint binary, repeats {counts}")
 
 
 def shared_shingles(texts: DataFrame, described: DataFrame, width: int) -> DataFrame:
@@ -175,7 +175,7 @@ def _packets(
     The numbers' first bytes are stored together, then their second bytes, and so on, which lets
     the shuffle's compression remove most of the owners.
     """
-    bucket = (scramble(route.view(np.uint64)) >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    bucket = (scramble(route.view(np.uint64)) >> 32) * buckets >> 32
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
     bounds = _run_bounds(bucket[order])
 
@@ -184,7 +184,8 @@ def _packets(
         return pa.array([planes[:, a:b].tobytes() for a, b in pairwise(bounds)], pa.binary())
 
     numbers = bucket[order[bounds[:-1]]].astype(np.int32)
-    return pa.record_batch({"bucket": numbers, "owners": packed(owners), "shingles": packed(shingles)})
+    columns = {"bucket": numbers, "owners": packed(owners), "shingles": packed(shingles)}
+    return pa.record_batch(columns)
 
 
 def _unpacked(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:

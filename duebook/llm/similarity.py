@@ -14,7 +14,7 @@ class JaccardThreshold:
 
     def __init__(self, similarity: float):
         if not 0 < similarity <= 1:
-            raise ValueError(f"a similarity threshold lies above 0 and up to 1, not at {similarity}")
+            raise ValueError(f"a threshold lies above 0 and up to 1, not at {similarity}")
         ratio = Fraction(similarity).limit_denominator(10**6)
         self._shared, self._union = ratio.numerator, ratio.denominator
 

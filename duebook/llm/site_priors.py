@@ -17,16 +17,17 @@ from duebook.sources.scratch import materialize
 _MIN_STRENGTH, _MAX_STRENGTH = 1.0, 1e12
 
 
-def with_site_rates(rows: DataFrame, outcomes: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def with_site_rates(
+    rows: DataFrame, outcomes: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
     """Add `<outcome>_host_rate` and `<outcome>_path_rate` for each column of values from 0 to 1.
 
     These are posterior means over the *other* rows of the same `host`, and of the same `host` and
     `path`, so no row vouches for itself. A null host gets the corpus's rate and a null path its
     host's. `rows` is read several times, and `spread_by` tells the rows of a hot site apart.
     """
-    sited = rows.withColumns(
-        {"host_key": F.struct("host"), "path_key": F.struct("host", "path")}
-    )
+    # Inside a struct, null joins with null.
+    sited = rows.withColumns({"host_key": F.struct("host"), "path_key": F.struct("host", "path")})
     sums = [F.sum(name).alias(f"{name}_path_sum") for name in outcomes]
     paths = sited.groupBy("host_key", "path_key").agg(F.count("*").alias("path_size"), *sums)
     paths = materialize(paths, "path-totals")
@@ -39,7 +40,9 @@ def with_site_rates(rows: DataFrame, outcomes: Sequence[str], spread_by: Sequenc
     for name in outcomes:
         rates |= _posterior_rates(name, *_priors(rows, sites, name))
     counts = sites.select("path_key", F.col("path_size").alias("count"))
-    joined = lookup_join(sited, sites, ["path_key"], "inner", spread_by=spread_by, key_counts=counts)
+    joined = lookup_join(
+        sited, sites, ["path_key"], "inner", spread_by=spread_by, key_counts=counts
+    )
     return joined.withColumns(rates).select(*rows.columns, *rates)
 
 
@@ -49,7 +52,8 @@ def _priors(rows: DataFrame, sites: DataFrame, name: str) -> tuple[float, float,
     overall, variance = ((total or 0) + 1) / (n_rows + 2), variance or 0
 
     path_size, host_size = F.col("path_size"), F.col("host_size")
-    path_mean, host_mean = F.col(f"{name}_path_sum") / path_size, F.col(f"{name}_host_sum") / host_size
+    path_mean = F.col(f"{name}_path_sum") / path_size
+    host_mean = F.col(f"{name}_host_sum") / host_size
     share_of_host = path_size / host_size
     # One-way analysis of variance at each level: the spread of the means beyond what chance gives,
     # and the effective number of rows behind it. A host's terms are dealt out over its paths.

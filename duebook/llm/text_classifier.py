@@ -139,7 +139,8 @@ def _cue_words(labelled: DataFrame, n_rows: int, n_marked: int, max_cues: int) -
         profile = TextProfile(texts_of(batch))
         sets = profile.present(forms := profile.distinct_forms()).as_sets()
         marked = sets.values[flags(batch["label"])[sets.owners]]
-        return [forms, *(np.bincount(found, minlength=len(forms)) for found in (sets.values, marked))]
+        counts = [np.bincount(found, minlength=len(forms)) for found in (sets.values, marked)]
+        return [forms, *counts]
 
     def surprise(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0)

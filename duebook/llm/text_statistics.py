@@ -91,7 +91,6 @@ def _repeated_starts(windows: Column) -> Column:
 
 def _covered_words(starts: Column) -> Column:
     """The number of words under the windows that begin at these sorted places."""
-    own_words = F.transform(
-        starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(_REPEAT_WINDOW))
-    )
-    return F.aggregate(own_words, F.lit(0), lambda total, more: total + more)
+    gaps = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+    whole = F.lit(_REPEAT_WINDOW)
+    return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, whole))

@@ -181,7 +181,7 @@ def _read_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _can_be_chunked(definition: dict) -> bool:
-    """Whether a tokenizer splits by the plain byte-level pattern, and no cut harms a special token."""
+    """Whether a tokenizer splits by the plain byte-level pattern and has no token with a cut."""
 
     def stays_whole(token: dict) -> bool:
         content = token["content"]

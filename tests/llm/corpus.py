@@ -50,8 +50,8 @@ def long_text(n_words=60_000):
 
 def table(spark, columns, rows):
     """A DataFrame of tuples, given each column's Arrow type by name."""
-    schema = pa.schema(columns)
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns, r)) for r in rows], schema))
+    named = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(columns)))
 
 
 def documents(spark, rows, **more_columns):
@@ -67,7 +67,12 @@ def with_odd_rows(texts):
 
 
 def stored_rows(folder, name, *columns):
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values()))
+
+
+def labelled_corpus(spark, folder):
+    return [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels")]
 
 
 def assert_as_stated(result, name, folder):

@@ -21,9 +21,9 @@ def words_of(text):
 
 
 def overlap(text, item_id, item):
-    here, there, matched = words_of(text), words_of(item), set()
+    here, there, matched = dict(enumerate(words_of(text))), words_of(item), set()
     for shift in range(-len(there), len(here)) if len(there) >= 8 else []:
-        agree = [at for at, word in enumerate(there) if at + shift >= 0 and [word] == here[at + shift :][:1]]
+        agree = [at for at, word in enumerate(there) if word == here.get(at + shift)]
         for first in agree:
             window = [at for at in agree if first <= at < first + 13]
             if len(window) >= min(11, len(there)):
@@ -42,20 +42,21 @@ def test_passages_with_substitutions(spark, seeds_per_pass):
         passage = item.split()[rng.choice([0, 0, 1, 2]) :][: rng.choice([11, 13, 20, 99])]
         for at in rng.sample(range(len(passage)), rng.choice([0, 0, 1, 2, 2, 3])):
             passage[at] = "other"
-        around = [prose(rng, rng.choice([0, 9])) for _ in range(2)]
-        texts.append(f"{around[0]} {rng.choice([' ', ', ', chr(10)]).join(passage).title()} {around[1]}")
+        before, after = (prose(rng, rng.choice([0, 9])) for _ in range(2))
+        texts.append(rng.choice([" ", ", ", "\n"]).join([before, *passage, after]).title())
 
     odd_items = [*items, items[-1], (20, None), (21, "")]
     docs = documents(spark, list(enumerate(texts)))
-    found = find_overlaps(docs, benchmark(spark, odd_items), seeds_per_pass=seeds_per_pass).collect()
+    found = find_overlaps(docs, benchmark(spark, odd_items), seeds_per_pass=seeds_per_pass)
     expected = [[hit for item in items for hit in overlap(text, *item)] for text in texts]
-    assert sorted(found) == [(n, bool(hits), hits) for n, hits in enumerate(expected)]
+    assert sorted(found.collect()) == [(n, bool(hits), hits) for n, hits in enumerate(expected)]
     assert 40 < sum(map(bool, expected)) < len(texts) - 40
 
 
 def test_rows_are_dropped_by_their_text_whatever_the_ids(spark):
     item, clean = prose(random.Random(2), 20), long_text()
-    rows = [(1, f"{clean} {item}"), (1, clean), (2, item), (2, item), (None, item), *[(None, None)] * 2]
+    rows = [(1, f"{clean} {item}"), (1, clean), (2, item), (2, item), (None, item)]
+    rows += [(None, None)] * 2
     kept = decontaminate(docs := documents(spark, rows), benchmark(spark, [(None, item)]))
     assert kept.dtypes == docs.dtypes
     assert_same_rows(kept.select("doc_id", "text").collect(), [(1, clean), *[(None, None)] * 2])

@@ -16,19 +16,23 @@ def shingles_of(text, width):
     return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
 
 
+def is_similar(left, right, percent):
+    shared = len(left & right)
+    return shared and 100 * shared >= percent * (len(left) + len(right) - shared)
+
+
 def by_brute_force(rows, width, percent):
     sets = {doc_id: shingles_of(text, width) for doc_id, text in rows}
     classes = {doc_id: {doc_id} for doc_id in sets}
     for a, b in combinations(sets, 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+        if is_similar(sets[a], sets[b], percent):
             merged = classes[a] | classes[b]
             classes.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(sets[doc_id]), min(classes[doc_id])) for doc_id in sets]
 
 
 def families(seed):
-    """Stars and chains of near copies, texts that share a passage, and odd ones, under random ids."""
+    """Stars and chains of near copies, texts that share a passage, and odd ones."""
     rng = random.Random(seed)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One", "É", "é", "a b", "b a", "a a a a a a", "a " * 9]
     for size in (6, 20, 45, 120):
@@ -41,7 +45,9 @@ def families(seed):
 
 
 @pytest.mark.parametrize(
-    ("width", "percent", "settings"), [(4, 85, {}), (2, 70, LARGE_SCALE_PLANS)], ids=["small", "large"]
+    ("width", "percent", "settings"),
+    [(4, 85, {}), (2, 70, LARGE_SCALE_PLANS)],
+    ids=["small", "large"],
 )
 def test_classes_and_links(spark, monkeypatch, width, percent, settings):
     if settings:
@@ -67,6 +73,17 @@ def test_a_large_family_is_linked_without_forming_its_pairs(spark):
     assert found.links.count() < 2 * 500
 
 
+def test_all_links_between_different_sets_can_be_listed(spark):
+    rows, firsts = families(seed=5), {}
+    for doc_id, text in sorted(rows):
+        firsts.setdefault(frozenset(shingles_of(text, 5)), doc_id)
+    similar = [
+        (firsts[a], firsts[b]) for a, b in combinations(firsts, 2) if is_similar(a, b, percent=80)
+    ]
+    links = jaccard_join(documents(spark, rows), all_links=True).links.collect()
+    assert_same_rows([sorted(link[:2]) for link in links], similar)
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     first, second, third = (prose(random.Random(seed), 100) for seed in range(3))
     rows = [(1, first), (1, first), (2, first + " x"), (2, second), (None, second + " y")]
@@ -83,4 +100,5 @@ def test_no_documents(spark):
 
 def test_query_on_the_sample_corpus(spark, data_root):
     folder = str(data_root / "sf0.01")
-    assert_as_stated(queries.near_duplicate_classes(spark, folder), "near_duplicate_classes", folder)
+    result = queries.near_duplicate_classes(spark, folder)
+    assert_as_stated(result, "near_duplicate_classes", folder)

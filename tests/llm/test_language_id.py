@@ -39,8 +39,9 @@ def by_the_book(rows, texts):
     for text in texts:
         totals = dict.fromkeys(LANGUAGES, 0.0)
         for word in text.split():
-            levels = ([(n, f) for f in features(word, n) if (n, f) in gains] for n in (0, 4, 3, 2, 1))
-            known = next(filter(None, levels), [])
+            for order in (0, 4, 3, 2, 1):
+                if known := [(order, f) for f in features(word, order) if (order, f) in gains]:
+                    break
             for lang in totals:
                 totals[lang] += sum(gains[feature][lang] / len(known) for feature in known)
         best = max(totals, key=totals.get)
@@ -85,6 +86,7 @@ def test_nothing_to_learn_from_or_to_predict(spark, model):
 def test_query_is_accurate_on_held_out_documents(spark, data_root):
     truth = dict(stored_rows(folder := data_root / "sf0.01", "documents", "doc_id", "lang"))
     rows = queries.document_languages(spark, str(folder)).collect()
-    assert {r.doc_id: r.held_out for r in rows} == {n: zlib.crc32(b"%d" % n) % 4 == 2 for n in truth}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2 for doc_id in truth}
+    assert {row.doc_id: row.held_out for row in rows} == held_out
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.99 * len(right)

@@ -40,8 +40,8 @@ def test_unique_words_get_their_longest_increasing_subsequence(text):
 
 
 def test_every_standard_notice_is_told_from_the_others(spark):
-    rng = random.Random(1)
-    texts = [f"{prose(rng, 30)} {notice.text.upper()} {prose(rng, 30)}" for notice in STANDARD_NOTICES]
+    around = prose(random.Random(1), 30)
+    texts = [f"{around} {notice.text.upper()} {around}" for notice in STANDARD_NOTICES]
     found = [[(n.license, n.coverage) for n in row.notices] for row in scanned(spark, texts)]
     assert found == [[(notice.license, 1.0)] for notice in STANDARD_NOTICES]
 

@@ -19,8 +19,7 @@ def by_brute_force(rows, similarity):
         for number, line in enumerate(lines):
             if words := frozenset(re.findall("[^ \t\r]+", line.lower())):
                 n_lines += 1
-                sized = (other for other in earlier if len(other) >= float(similarity) * len(words) - 1)
-                if any(is_similar(words, other, similarity) for other in sized):
+                if any(is_similar(words, other, similarity) for other in earlier):
                     removed.append(number)
                 earlier.add(words)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -30,7 +29,8 @@ def by_brute_force(rows, similarity):
 
 def is_similar(left, right, similarity):
     shared = len(left & right)
-    return shared * similarity.denominator >= (len(left) + len(right) - shared) * similarity.numerator
+    union = len(left) + len(right) - shared
+    return shared * similarity.denominator >= union * similarity.numerator
 
 
 def deduplicated(spark, rows, similarity=0.8):
@@ -58,7 +58,8 @@ def test_hot_tokens_lose_no_match(spark, monkeypatch):
     rng = random.Random(2)
     crowded = [(n, "a b c " + prose(rng, rng.randint(1, 4), "x y")) for n in range(400)]
     with session_settings(spark, LARGE_SCALE_PLANS | {"spark.sql.shuffle.partitions": "8"}):
-        assert_same_rows(deduplicated(spark, crowded, 0.7), by_brute_force(crowded, Fraction(7, 10)))
+        found = deduplicated(spark, crowded, 0.7)
+    assert_same_rows(found, by_brute_force(crowded, Fraction(7, 10)))
 
 
 def test_order_ties_and_the_exact_threshold(spark):

@@ -42,10 +42,11 @@ def test_each_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path)
         f"{prose(rng, 50)} {item} {prose(rng, 50)}",
     ]
     texts = clean + junk + toxic + planted
+    labels = [(n, int(texts[n] not in junk), int(texts[n] in toxic)) for n in range(120) if n % 5]
     folder = write_corpus(
         tmp_path,
         documents=[(n, text, "en", f"site{n % 4}", len(text)) for n, text in enumerate(texts)],
-        labels=[(n, int(texts[n] not in junk), int(texts[n] in toxic)) for n in range(120) if n % 5],
+        labels=labels,
         benchmark=[(0, item)],
     )
     decoded = decode_ids(corpus_pipeline.run(spark, folder), queries.multilingual_vocabulary())
@@ -53,7 +54,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay_whole(spark, tmp_path)
     assert_same_rows(decoded.collect(), [(doc_id, text.encode()) for doc_id, text in expected])
 
 
-@pytest.mark.parametrize("texts", [None, ["twice\ntwice", long_text()]], ids=["no rows", "odd rows"])
+@pytest.mark.parametrize("texts", [None, ["twice\ntwice", long_text()]], ids=["empty", "odd"])
 def test_stages_keep_the_columns_of_their_input(spark, tmp_path, texts):
     rows = with_odd_rows(texts) if texts else []
     original = docs = documents(spark, rows, **MORE_COLUMNS)

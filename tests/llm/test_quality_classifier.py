@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from duebook.llm import queries
 from duebook.llm.site_priors import with_site_rates
-from tests.llm.corpus import documents, long_text, prose, table, with_odd_rows
+from tests.llm.corpus import documents, labelled_corpus, long_text, prose, table, with_odd_rows
 from tests.support import LARGE_SCALE_PLANS, assert_same_rows, session_settings
 
 SITE = {"source": pa.string(), "lang": pa.string()}
+ODD_LABELS = [(0, 0, None), (1, 1, 1), (1, 1, 0), (2, None, None), (3, 0, 1), (None, 0, 1)]
 
 
 def labels_of(spark, rows):
@@ -20,7 +21,7 @@ def labels_of(spark, rows):
 
 def rates_by_site(spark, sites):
     """The rates that a good document sees on each site, given its numbers of bad and good ones."""
-    rows = [(*site, float(n < bad)) for site, (bad, good) in sites.items() for n in range(bad + good)]
+    rows = [(*site, x) for site, (bad, good) in sites.items() for x in [1.0] * bad + [0.0] * good]
     columns = {"n": pa.int64(), "host": pa.string(), "path": pa.string(), "bad": pa.float64()}
     numbered = table(spark, columns, [(n, *row) for n, row in enumerate(rows)])
     rated = with_site_rates(numbered, ["bad"], spread_by=["n"]).collect()
@@ -56,8 +57,8 @@ def test_the_site_decides_where_the_text_does_not(spark):
     rng = random.Random(1)
     rows = [(n, prose(rng, 60), "spam" if n % 3 == 0 else "fine", "en") for n in range(300)]
     labels = [(n, int((n % 3 > 0) != (n % 50 == 1)), 0) for n in range(300)]
-    doubtful = prose(rng, 60)
-    rows += [(300, doubtful, "spam", "en"), (301, doubtful, "fine", "de"), (302, doubtful, "new", "en")]
+    text = prose(rng, 60)
+    rows += [(300, text, "spam", "en"), (301, text, "fine", "de"), (302, text, "new", "en")]
     judged = queries.judge_quality(documents(spark, rows, **SITE), labels_of(spark, labels))
     on_spam, on_fine, on_new = judged.where("doc_id >= 300").sort("doc_id").collect()
     assert on_spam.junk_evidence == on_fine.junk_evidence
@@ -65,15 +66,12 @@ def test_the_site_decides_where_the_text_does_not(spark):
     assert (on_spam.kept, on_fine.kept, on_spam.toxic_risk) == (False, True, 0)
 
 
-@pytest.mark.parametrize(
-    "labels",
-    [[], [(0, 0, None), (1, 1, 1), (1, 1, 0), (2, None, None), (3, 0, 1), (None, 0, 1), (99, 0, 0)]],
-    ids=["no labels", "odd labels"],
-)
+@pytest.mark.parametrize("labels", [[], [*ODD_LABELS, (99, 0, 0)]], ids=["no labels", "odd labels"])
 def test_odd_rows(spark, labels):
     texts = with_odd_rows(["$$$ ###", long_text()])
     rows = [(*row, *site) for row, site in zip(texts, [("a", "en"), (None, "en"), ("a", None)] * 9)]
-    judged = queries.judge_quality(documents(spark, rows, **SITE), labels_of(spark, labels)).collect()
+    docs = documents(spark, rows, **SITE)
+    judged = queries.judge_quality(docs, labels_of(spark, labels)).collect()
     assert_same_rows([(row.doc_id,) for row in judged], [row[:1] for row in rows])
     assert all(0 <= row.junk_risk <= 1 and 0 <= row.toxic_risk <= 1 for row in judged)
     assert labels or all(row.kept for row in judged)
@@ -85,7 +83,7 @@ def test_no_documents(spark):
 
 
 def test_held_out_documents_of_the_sample_corpus(spark, data_root):
-    docs, labels = (queries.read_table(spark, data_root / "sf0.1", n) for n in ("documents", "labels"))
+    docs, labels = labelled_corpus(spark, data_root / "sf0.1")
     is_held_out = F.col("doc_id") % 3 == 0
     judged = queries.judge_quality(docs, labels.where(~is_held_out))
     rows = judged.join(labels.where(is_held_out), "doc_id").collect()

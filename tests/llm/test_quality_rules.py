@@ -15,7 +15,14 @@ from duebook.llm.quality_rules import (
     learn_decision_list,
 )
 from duebook.llm.text_statistics import text_statistics
-from tests.llm.corpus import assert_as_stated, documents, long_text, prose, table, with_odd_rows
+from tests.llm.corpus import (
+    assert_as_stated,
+    documents,
+    labelled_corpus,
+    long_text,
+    table,
+    with_odd_rows,
+)
 from tests.support import assert_same_rows, physical_plan
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -76,7 +83,7 @@ def test_a_disjunction_of_conjunctions_is_recovered_from_noisy_labels(spark):
 
 
 def test_nothing_is_learned_from_missing_tied_or_inseparable_labels(spark):
-    statistics = text_statistics(documents(spark, [(n, "same text") for n in (1, 1, 2, 3, 4, None)]))
+    statistics = text_statistics(documents(spark, [(n, "same") for n in (1, 1, 2, 3, 4, None)]))
     odd_labels = [(1, 0), (1, 1), (2, None), (None, 0), (3, 0), (4, 1), (9, 0)]
     for labels in ([], odd_labels):
         assert learn_decision_list(statistics, labels_of(spark, labels)).rules == ()
@@ -86,7 +93,7 @@ def test_nothing_is_learned_from_missing_tied_or_inseparable_labels(spark):
 
 
 def test_rules_learned_on_the_sample_corpus_hold_on_other_documents(spark, data_root):
-    docs, labels = (queries.read_table(spark, data_root / "sf0.01", n) for n in ("documents", "labels"))
+    docs, labels = labelled_corpus(spark, data_root / "sf0.01")
     statistics, is_held_out = text_statistics(docs), F.col("doc_id") % 3 == 0
     rules = learn_decision_list(statistics, labels.where(~is_held_out))
     judged = apply_quality_rules(statistics, rules).join(labels.where(is_held_out), "doc_id")

@@ -39,7 +39,8 @@ def test_many_rules_with_colliding_hash_prefixes(spark, settings):
         winner = max(fitting, default=(None, "allow"))[-2:]
         expected.append((f"http://{host}{path}", host, path, *winner))
     with session_settings(spark, settings):
-        assert_same_rows(judged(spark, [row[0] for row in expected], rules, prefix_bytes=1), expected)
+        found = judged(spark, [row[0] for row in expected], rules, prefix_bytes=1)
+    assert_same_rows(found, expected)
 
 
 def test_odd_addresses_and_rules(spark):
