@@ -137,10 +137,11 @@ def test_a_payoff_covers_every_unpaid_charge_but_released_penalties(spark, tmp_p
         1       19      8      0         2020-03-01 -            202003
         1       -       16     0         -          -            -
     """
+    charges = rows_of("repay_schedule", ledger)
     book = write_book(
         tmp_path,
         contracts=[{"applyid": n, "dt": SETTINGS.run_day} for n in (1, 2, 3)],
-        repay_schedule=rows_of("repay_schedule", ledger),
+        repay_schedule=charges,
         legacy_schedule=rows_of("legacy_schedule", "applyid paytype amount\n2 14 700"),
     )
     expected = [
@@ -150,5 +151,5 @@ def test_a_payoff_covers_every_unpaid_charge_but_released_penalties(spark, tmp_p
     ]
     quotes = sorted(QUERIES["payoff_quotes"](spark, book).collect())
     assert quotes == expected
-    unpaid = sum(row["amount"] for row in rows_of("repay_schedule", ledger) if not row["realpaiddate"])
+    unpaid = sum(row["amount"] for row in charges if not row["realpaiddate"])
     assert quotes[0].payoff + quotes[0].interest_saved == unpaid - 2 * 500

@@ -42,7 +42,8 @@ def test_lookup_join_gives_the_rows_of_a_plain_join(spark, skewed, how):
 def test_lookup_join_spreads_a_hot_key(skewed, spread_by):
     rows, lookup = skewed.select("key", *spread_by), skewed.groupBy("key").count()
     assert largest_task_share(rows.join(lookup, "key", "left")) >= 0.6
-    assert largest_task_share(lookup_join(rows, lookup, ["key"], "left", spread_by=spread_by)) < 0.45
+    spread = lookup_join(rows, lookup, ["key"], "left", spread_by=spread_by)
+    assert largest_task_share(spread) < 0.45
 
 
 def test_the_hot_keys_are_bounded_by_their_share_and_not_by_a_cut(spark):

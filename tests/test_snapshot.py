@@ -135,7 +135,8 @@ def test_a_text_partition_day_is_converted_on_request_and_still_pruned(spark, ex
         (tmp_path / "register" / f"dt={other_day}").mkdir()
         (tmp_path / "register" / f"dt={other_day}" / "part.parquet").write_text("not to be read")
 
-    settings = replace(PINNED, tables={"contracts": spark.read.schema(loose.schema).parquet(folder)})
+    stored = spark.read.schema(loose.schema).parquet(folder)
+    settings = replace(PINNED, tables={"contracts": stored})
     with pytest.raises(ValueError, match="dt is string"):
         queries.delinquency_snapshot(spark, example, settings)
     snapshot = queries.delinquency_snapshot(spark, example, replace(settings, loose_types=True))

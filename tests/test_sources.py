@@ -156,7 +156,8 @@ def test_existing_target_keeps_its_own_columns_and_their_order(spark, target):
 
 def test_a_keyless_table_gets_real_types_and_keeps_repeats_but_not_retries(spark, target):
     paid, stage = datetime(2020, 3, 8, 2, 30), jdbc._stage
-    rows = frame(spark, DECLARED, [{"applyid": 1, "amount": Decimal("0.10"), "repaydate": paid}, {}] * 2)
+    filled = {"applyid": 1, "amount": Decimal("0.10"), "repaydate": paid}
+    rows = frame(spark, DECLARED, [filled, {}] * 2)
     with patch.object(jdbc, "_stage", lambda sent, staging: stage(sent.union(sent), staging)):
         jdbc.write_jdbc(rows, target.url, target.table, {})
     stored = spark.read.jdbc(target.url, target.table)

@@ -106,7 +106,7 @@ def test_a_rerun_picks_up_what_was_added_to_the_stored_log(spark, tmp_path, monk
 
 def spoil_other_partitions(folder, kept):
     """Overwrite the files of all other partitions, so that any job which opens one fails."""
-    others = [path for path in folder.glob("*/part=*/*.parquet") if path.parent.name != f"part={kept}"]
+    others = set(folder.glob("*/part=*/*.parquet")) - set(folder.glob(f"*/part={kept}/*"))
     assert others
     for path in others:
         path.write_text("not to be read")
