@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.llm.documents import join_by_row, row_key
+from duebook.llm.hash_tables import dense_array, may_be_among
 from duebook.llm.similarity import JaccardThreshold
 from duebook.operators.skew import hot_key_hashes, lookup_join
 from duebook.sources.scratch import materialize, scratch_scope
@@ -101,18 +102,9 @@ def _frequency_grades(docs: DataFrame, bits: int) -> Column:
     """An array with the logarithm of the number of words that fall in each hash bucket."""
     spaced = F.replace(_folded(F.col("text")), F.lit("\n"), F.lit(" "))
     words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
-    every_bucket = docs.sparkSession.range(2**bits)
-    grade = F.floor(F.log2(F.coalesce("count", F.lit(1))) * _GRADES_PER_DOUBLING)
-    in_bucket_order = F.sort_array(F.collect_list(F.col("id") * 128 + grade)).alias("entries")
-    return (
-        words.groupBy(_low_bits(F.xxhash64("word"), bits).alias("id"))
-        .count()
-        .hint("shuffle_hash")
-        .join(every_bucket, "id", "right")
-        .agg(in_bucket_order)
-        .select(F.transform("entries", lambda entry: (entry % 128).cast("tinyint")))
-        .scalar()
-    )
+    grade = F.floor(F.log2(F.count("*")) * _GRADES_PER_DOUBLING).alias("value")
+    buckets = words.groupBy(_low_bits(F.xxhash64("word"), bits).alias("id"))
+    return dense_array(buckets.agg(grade), 2**bits, "tinyint")
 
 
 def _distinct_sets(docs: DataFrame, threshold: JaccardThreshold, bits: int) -> DataFrame:
@@ -221,16 +213,20 @@ def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
     )
     suspected = own.join(other, is_partner, "left_semi").union(postings.where(is_hot))
     reach = suspected.groupBy("fingerprint").agg((F.max("position") + 1).alias("reach"))
-    return sets.join(materialize(reach, "suspected"), "fingerprint").withColumn(
-        "prefix", F.slice("prefix", 1, F.col("reach"))
+    reach = materialize(reach, "suspected")
+    return (
+        sets.where(may_be_among(F.col("fingerprint"), reach, "fingerprint"))
+        .join(reach, "fingerprint")
+        .withColumn("prefix", F.slice("prefix", 1, F.col("reach")))
     )
 
 
 def _whole_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The hashes of all `words` of each listed `line`, read again from its document."""
     wanted = materialize(_numbers_by_row(sets), "wanted-lines")
+    texts = docs.select("doc_id", "text").where(may_be_among(row_key()["id"], wanted, "key.id"))
     return (
-        join_by_row(docs.select("doc_id", "text"), wanted, "inner")
+        join_by_row(texts, wanted, "inner")
         .select("key", "numbers", F.split("row.text", "\n").alias("contents"))
         .select("key", "contents", F.explode("numbers").alias("number"))
         .withColumn("content", _folded(F.col("contents")[F.col("number")]))
