@@ -116,15 +116,21 @@ def _distinct_sets(docs: DataFrame, threshold: JaccardThreshold, bits: int) -> D
         # Spark sorts an array much faster if its type rules out nulls.
         return F.coalesce(token, F.lit(0))
 
-    in_order = F.sort_array(F.transform(_word_hashes(F.col("content")), ranked)).alias("tokens")
-    graded = _lines(docs).withColumn("grades", _frequency_grades(docs, bits))
-    tokenized = graded.select("line", in_order)
-    tokens, size = F.col("tokens"), F.size("tokens").cast("bigint")
+    # Used twice, `hashes` keeps a projection of its own, where it is compiled. Used once, `grades`
+    # is folded into the lambda instead of being copied to every row.
+    sized = {"size": F.size("hashes").cast("bigint"), "grades": _frequency_grades(docs, bits)}
+    tokenized = (
+        _lines(docs)
+        .select("line", _word_hashes(F.col("content")).alias("hashes"))
+        .withColumns(sized)
+        .select("line", "size", F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
+    )
+    tokens, size = F.col("tokens"), F.col("size")
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
     prefix = F.slice(tokens, 1, threshold.prefix_length(size))
     described = tokenized.select(
         F.xxhash64(tokens).alias("fingerprint"),
-        size.alias("size"),
+        size,
         _bitmap(tokens).alias("bitmap"),
         F.when(size >= _WIDE_BITMAP_SIZE, _bitmap(upper_half)).otherwise(0).alias("upper_bitmap"),
         F.struct("line", prefix.alias("prefix")).alias("first"),

@@ -8,8 +8,9 @@ import pytest
 
 from duebook.llm import line_dedup, queries
 from duebook.llm.line_dedup import dedup_lines
+from duebook.llm.similarity import JaccardThreshold
 from tests.llm.corpus import ODD_TEXTS, documents, edited, long_text, prose, stored_rows
-from tests.support import LARGE_SCALE_PLANS, assert_same_rows, session_settings
+from tests.support import LARGE_SCALE_PLANS, assert_same_rows, physical_plan, session_settings
 
 
 def by_brute_force(rows, similarity):
@@ -83,6 +84,12 @@ def test_order_ties_and_the_exact_threshold(spark):
     assert_same_rows(deduplicated(spark, rows), expected)
 
 
+def test_lines_are_split_once_and_the_frequency_table_is_not_copied_to_rows(spark):
+    sets = line_dedup._distinct_sets(documents(spark, [(1, "a")]), JaccardThreshold(0.8), bits=8)
+    plan = physical_plan(sets)
+    assert plan.count("split(content") == 1 and not re.search("grades|Python|Arrow|Pandas", plan)
+
+
 def test_no_documents(spark):
     assert deduplicated(spark, []) == []
 
