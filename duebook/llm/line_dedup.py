@@ -229,14 +229,19 @@ def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
 
 def _whole_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """The hashes of all `words` of each listed `line`, read again from its document."""
+
+    def picked(contents: Column) -> Column:
+        """As the argument of a lambda, a text is split once however many lines are wanted."""
+        return F.transform(
+            "numbers", lambda n: F.struct(n.alias("number"), contents[n].alias("content"))
+        )
+
     wanted = materialize(_numbers_by_row(sets), "wanted-lines")
     texts = docs.select("doc_id", "text").where(may_be_among(row_key()["id"], wanted, "key.id"))
     return (
         join_by_row(texts, wanted, "inner")
-        .select("key", "numbers", F.split("row.text", "\n").alias("contents"))
-        .select("key", "contents", F.explode("numbers").alias("number"))
-        .withColumn("content", _folded(F.col("contents")[F.col("number")]))
-        .withColumn("words", _word_hashes(F.col("content")))
+        .select("key", F.inline(F.flatten(F.transform(F.array(F.split("row.text", "\n")), picked))))
+        .withColumn("words", _word_hashes(_folded(F.col("content"))))
         .select(F.struct("key", "number").alias("line"), "words")
         .distinct()
     )
