@@ -39,8 +39,7 @@ def snapshots_for_days(
         covered.withColumnRenamed("dt", "run_day"), figures, ["applyid", "run_day"]
     )
 
-    terms = partner_terms.withColumn("run_day", F.explode(F.lit(days)))
-    rollup = partner.partner_rollup(terms, F.col("run_day"), rules, by=["run_day"])
+    rollup = partner.partner_rollups(partner_terms, days, rules)
     partner_rows = partner.match_partner_plan(
         exclude_contracts(rollup, excluded_codes), partner.partner_arrears(partner_plan)
     )

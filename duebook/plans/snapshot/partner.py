@@ -1,12 +1,21 @@
 """The partner half of the snapshot, from the partner bank's headers and term balances."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.money import TOTAL, grand_totals, or_zero, split_cents, to_cents, zero
+from duebook.functions.money import (
+    TOTAL,
+    grand_totals,
+    half_names,
+    or_zero,
+    split_cents,
+    subtotals,
+    to_cents,
+    zero,
+)
 from duebook.operators.skew import lookup_join
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, exclude_contracts
@@ -14,6 +23,21 @@ from duebook.rules import DEFAULT_RULES, Rules
 
 _BALANCES = ("termnomprin", "termnomint", "termovdprin", "termovdint", "paidprinbal", "paidintbal")
 
+# The amounts that count whatever the run day, while a term is to come, and once it has fallen due.
+_ALWAYS = ("remainseed", "remaininterest")
+_WHILE_UPCOMING = ("remainamount",)
+_ONCE_DUE = ("receiverefundamount", "realreceiverefundamount")
+
+# The other measures, and how the values of several terms combine.
+_MERGED_BY = {
+    "dueterms": F.sum,
+    "remaincount": F.sum,
+    "leasehold": F.sum,
+    "duedate": F.min,
+    "dueseqno": F.min,
+    "maxduedate": F.max,
+}
+
 
 def partner_snapshot(
     partner_plan: DataFrame,
@@ -31,53 +55,31 @@ def partner_snapshot(
 
 
 def partner_rollup(
-    partner_terms: DataFrame,
-    run_day: date | Column,
-    rules: Rules = DEFAULT_RULES,
-    by: Sequence[str] = (),
+    partner_terms: DataFrame, run_day: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The measures that come from the terms alone, per id, code and `by`.
+    """The measures that come from the terms alone, per id and code.
 
     Terms are counted by their status, but the overdue dates follow the overdue amounts whatever
     the status or due day, so `overduedays` can be 0 or negative. In a sum, a term that is not
     selected adds 0 and a selected term with an unknown balance is skipped.
     """
-    principal, interest, late_principal, late_interest, paid_principal, paid_interest = map(
-        F.col, _BALANCES
-    )
-    current = principal + interest
-    late = late_principal + late_interest
-    paid = paid_principal + paid_interest
+    return _summed(_contributions(partner_terms, rules), F.lit(run_day))
 
-    status, due_day = F.col("status"), F.col("termenddate")
-    settled = status == rules.settled_status
-    fallen_due = due_day < run_day
-    is_late = late > 0
-    late_since = F.min(F.when(is_late, due_day))
 
-    amounts = {
-        "remainseed": F.when(~settled, principal + late_principal),
-        "remaininterest": F.when(~settled, interest + late_interest),
-        "remainamount": F.when(~fallen_due, current + late),
-        "receiverefundamount": F.when(fallen_due, current + paid),
-        "realreceiverefundamount": F.when(fallen_due, paid),
-    }
-    return (
-        partner_terms.withColumns({name: to_cents(name) for name in _BALANCES})
-        .withColumns(split_cents({name: cents.otherwise(0) for name, cents in amounts.items()}))
-        .groupBy("applyid", "applycd", *by)
-        .agg(
-            F.count_if(status == rules.overdue_status).alias("dueterms"),
-            F.count_if(~settled).alias("remaincount"),
-            *grand_totals("remainseed", "remaininterest"),
-            F.count_if(settled).alias("leasehold"),
-            *grand_totals("remainamount", "receiverefundamount", "realreceiverefundamount"),
-            late_since.alias("duedate"),
-            F.min(F.when(is_late, F.col("termno"))).alias("dueseqno"),
-            F.max(F.when(is_late, due_day)).alias("maxduedate"),
-            F.datediff(F.lit(run_day), late_since).alias("overduedays"),
-        )
+def partner_rollups(partner_terms: DataFrame, run_days: Sequence[date], rules: Rules) -> DataFrame:
+    """`partner_rollup` for each `run_day`.
+
+    Terms due before all of the days, or after them, are pooled before they are repeated per day.
+    """
+    due_day, earliest, latest = F.col("termenddate"), min(run_days), max(run_days)
+    alike = F.when(due_day < earliest, earliest - timedelta(days=1)).when(due_day > latest, latest)
+    pooled = (
+        _contributions(partner_terms, rules)
+        .groupBy("applyid", "applycd", alike.otherwise(due_day).alias("termenddate"))
+        .agg(*subtotals(*_ALWAYS, *_WHILE_UPCOMING, *_ONCE_DUE), *_merged(*_MERGED_BY))
     )
+    per_day = pooled.withColumn("run_day", F.explode(F.lit(list(run_days))))
+    return _summed(per_day, F.col("run_day"), by=["run_day"])
 
 
 def partner_arrears(partner_plan: DataFrame) -> DataFrame:
@@ -112,3 +114,56 @@ def align_partner(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             "receiverefundamount": or_zero("receiverefundamount"),
         }
     ).select(*keep, *SNAPSHOT.names)
+
+
+def _contributions(partner_terms: DataFrame, rules: Rules) -> DataFrame:
+    """What each term adds to each measure on the days that it counts."""
+    principal, interest, late_principal, late_interest, paid_principal, paid_interest = map(
+        F.col, _BALANCES
+    )
+    current = principal + interest
+    late = late_principal + late_interest
+    paid = paid_principal + paid_interest
+    settled = F.col("status") == rules.settled_status
+    amounts = {
+        "remainseed": F.when(~settled, principal + late_principal).otherwise(0),
+        "remaininterest": F.when(~settled, interest + late_interest).otherwise(0),
+        "remainamount": current + late,
+        "receiverefundamount": current + paid,
+        "realreceiverefundamount": paid,
+    }
+    others = {
+        "dueterms": F.when(F.col("status") == rules.overdue_status, 1).otherwise(0),
+        "remaincount": F.when(~settled, 1).otherwise(0),
+        "leasehold": F.when(settled, 1).otherwise(0),
+        "duedate": F.when(late > 0, F.col("termenddate")),
+        "dueseqno": F.when(late > 0, F.col("termno")),
+        "maxduedate": F.when(late > 0, F.col("termenddate")),
+    }
+    in_cents = partner_terms.withColumns({name: to_cents(name) for name in _BALANCES})
+    return in_cents.withColumns(split_cents(amounts) | others)
+
+
+def _summed(contributions: DataFrame, run_day: Column, by: Sequence[str] = ()) -> DataFrame:
+    fallen_due = F.col("termenddate") < run_day
+    on_the_day = {
+        half: F.when(counts, F.col(half)).otherwise(0)
+        for names, counts in ((_WHILE_UPCOMING, ~fallen_due), (_ONCE_DUE, fallen_due))
+        for half in half_names(*names)
+    }
+    return (
+        contributions.withColumns(on_the_day)
+        .groupBy("applyid", "applycd", *by)
+        .agg(
+            *_merged("dueterms", "remaincount"),
+            *grand_totals(*_ALWAYS),
+            *_merged("leasehold"),
+            *grand_totals(*_WHILE_UPCOMING, *_ONCE_DUE),
+            *_merged("duedate", "dueseqno", "maxduedate"),
+            F.datediff(run_day, F.min("duedate")).alias("overduedays"),
+        )
+    )
+
+
+def _merged(*names: str) -> list[Column]:
+    return [_MERGED_BY[name](name).alias(name) for name in names]
