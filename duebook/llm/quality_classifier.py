@@ -78,7 +78,7 @@ def _trained(
     """One classifier per label column. Copies count once, or all their words would become cues."""
     names = known.columns[1:]
     drawn = labelled_sample(docs.select("doc_id", "text"), known, max_rows).drop("doc_id")
-    distinct = drawn.repartition(shuffle_partitions(docs), "text").distinct()
+    distinct = drawn.distinct().repartition(shuffle_partitions(docs), "text")
     sample = materialize(distinct, "training-sample")
     return {name: train_text_classifier(sample, name, max_cues) for name in names}
 
