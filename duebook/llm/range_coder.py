@@ -23,14 +23,15 @@ import numpy as np
 _HEADER = "<4sIII"
 _MAGIC = b"TID1"
 
-_LANE_IDS = 512
+# Every lane costs ten bytes and every step some time, so a small block gets shorter lanes.
+_MAX_LANE_IDS = 512
+_LANES_PER_STEP = 8
 
 # Order-0 frequencies add up to 2**20 and mixing weights to 2**10, so probabilities have 30 bits.
 _FREQUENCY_BITS = 20
 _WEIGHT_BITS = 10
 _PROBABILITY_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _ORDER2_BITS = 18
-_STEPS_PER_REFRESH = 64
 
 # A lane's range has 64 bits, and a word is shifted out whenever it falls below 32.
 _WORD = 2**32
@@ -53,7 +54,7 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
     padded = np.zeros(lanes * steps, np.int32)
     padded[: len(ids)] = ids
     model, encoders = _Model(vocabulary_size, lanes), _Encoders(lanes)
-    for step_ids in np.ascontiguousarray(padded.reshape(lanes, steps).T):
+    for step_ids in _transposed(padded.reshape(lanes, steps)):
         mixture = model.predict()
         encoders.narrow(*mixture.interval(step_ids))
         model.learn(step_ids)
@@ -82,17 +83,25 @@ def decode_block(block: bytes) -> np.ndarray:
         decoders.narrow(*mixture.interval(step_ids))
         model.learn(step_ids)
 
-    ids = decoded.T.ravel()[:n_ids]
+    ids = _transposed(decoded).ravel()[:n_ids]
     if _checksum(ids) != checksum:
         raise CorruptBlockError("the decoded ids of a token block do not match their checksum")
     return ids
 
 
 def _shape(n_ids: int) -> tuple[int, int]:
-    lanes = math.ceil(n_ids / _LANE_IDS)
+    lanes = math.ceil(n_ids / min(math.isqrt(n_ids // _LANES_PER_STEP) + 64, _MAX_LANE_IDS))
     return lanes, math.ceil(n_ids / lanes)
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made in strips that fit the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), 64):
+        result[:, start : start + 64] = matrix[start : start + 64].T
+    return result
+
+
 def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<i4"))
 
@@ -188,10 +197,11 @@ class _Model:
         # only the first, only the second and both were right.
         self._outcome_counts = np.tile([8, 1, 1, 0], (32, 1))
         self._steps, self._new_ids, self._new_outcomes = 0, [], []
-        self._rescale()
 
     def predict(self) -> _Mixture:
         """The distribution of each lane's next id."""
+        if 2 * len(self._new_ids) >= self._steps:
+            self._refresh()
         first, second = self._order1, self._order2
         first.consult(self._last)
         second.consult((self._before_last * 0x9E3779B1 >> 13 ^ self._last) & 2**_ORDER2_BITS - 1)
@@ -204,22 +214,21 @@ class _Model:
         return _Mixture(self._frequencies, weight0, first.expected, mass1, second.expected, mass2)
 
     def learn(self, ids: np.ndarray) -> None:
-        """Take in the ids that really came. Counts take effect at growing intervals."""
+        """Take in the ids that really came. Counts take effect whenever they have doubled."""
         outcomes = self._order1.learn(ids) + 2 * self._order2.learn(ids)
         self._before_last, self._last = self._last, ids.astype(np.intp)
-        self._new_ids.append(self._last)
+        self._new_ids.append(ids)
         self._new_outcomes.append(4 * self._situations + outcomes)
         self._steps += 1
-        if len(self._new_ids) >= min(self._steps / 2, _STEPS_PER_REFRESH):
-            for counts, seen in (
-                (self._id_counts, self._new_ids),
-                (self._outcome_counts.reshape(-1), self._new_outcomes),
-            ):
-                counts += np.bincount(np.concatenate(seen), minlength=len(counts))
-                seen.clear()
-            self._rescale()
-
-    def _rescale(self) -> None:
+
+    def _refresh(self) -> None:
+        for counts, seen in (
+            (self._id_counts, self._new_ids),
+            (self._outcome_counts.reshape(-1), self._new_outcomes),
+        ):
+            for start in range(0, len(seen), 32):
+                counts += np.bincount(np.concatenate(seen[start : start + 32]), None, len(counts))
+            seen.clear()
         self._frequencies = _Frequencies(self._id_counts)
         counts, whole = self._outcome_counts, 2**_WEIGHT_BITS
         weight1, weight2 = (
