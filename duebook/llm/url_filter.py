@@ -45,7 +45,8 @@ def judge_urls(
         listed = materialize(_checked(rules), "url-rules")
         addresses = located.select("host", "path").distinct()
         winners = keep(_winning_rules(addresses, listed, prefix_bytes), "url-verdicts")
-    judged = located.join(winners, ["host", "path"], "left")
+    # Addresses compress so well that their files look small enough to broadcast when they are not.
+    judged = located.join(winners.hint("merge"), ["host", "path"], "left")
     own_columns = [located[f"`{name}`"] for name in located.columns]
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
     return judged.select(*own_columns, "rule", verdict)
