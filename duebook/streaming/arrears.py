@@ -86,7 +86,8 @@ class ArrearsJob(ChangeJob):
         matured = (F.col("last_past_due") < self.run_day) & is_billed(self.run_day, "billed_in")
         once_matured = ("last_past_due", "lowest_flag", *half_names(*ARREARS))
         bearing = tallies.where((F.col("first_due") < self.run_day) | F.col("waived"))
-        current = _added(bearing).where(F.col("n_charges") > 0)
+        # Once added up a contract has few tallies, so one shuffle serves both further aggregations.
+        current = _added(bearing).where(F.col("n_charges") > 0).repartition("applyid")
         facts = current.withColumns({name: F.when(matured, F.col(name)) for name in once_matured})
         return sum_arrears_facts(facts, self.run_day, self.rules)
 

@@ -12,7 +12,7 @@ from duebook.sources.versioned import VersionedTable
 
 # The session setting for the number of partitions of a new stream's tables, and its default.
 PARTITIONS_SETTING = "spark.duebook.streamPartitions"
-_PARTITIONS = 16
+_PARTITIONS = 8
 
 # So many batches are merged into one version, so many of those into one, and so on.
 MERGE_FACTOR = 8
