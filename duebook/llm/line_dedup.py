@@ -2,8 +2,8 @@
 
 All steps are DataFrame operations:
 
-1. Every token is ranked by how rare it is, and each line becomes a set sorted by that rank.
-2. Equal sets collapse into their first line, so copies cost nothing from here on.
+1. Lines with the same words collapse into the first of them, so copies cost nothing from here on.
+2. Every token is ranked by how few of these lines hold it, and each set is sorted by that rank.
 3. A semi-join on prefix tokens, with the length, positional and bitmap filters, finds the few
    lines that have any possible partner. Only these get their words back.
 4. Each of them is verified against the leaders of its prefix tokens, which settles a family of
@@ -23,7 +23,7 @@ from duebook.sources.scratch import materialize, scratch_scope
 _HASH_BITS = 55
 _GRADES_PER_DOUBLING = 2
 
-# Tokens that occur fewer than 2**12 times cannot crowd a task, so their postings are not counted.
+# Tokens in fewer than 2**12 sets cannot crowd a task, so their postings are not counted.
 _FIRST_COMMON_TOKEN = 12 * _GRADES_PER_DOUBLING << _HASH_BITS
 
 # From this size on, a set's bitmap has 128 bits instead of 64.
@@ -98,17 +98,30 @@ def _low_bits(word_hash: Column, bits: int) -> Column:
     return word_hash.bitwiseAND(2**bits - 1)
 
 
-def _frequency_grades(docs: DataFrame, bits: int) -> Column:
-    """An array with the logarithm of the number of words that fall in each hash bucket."""
-    spaced = F.replace(_folded(F.col("text")), F.lit("\n"), F.lit(" "))
-    words = docs.select(F.explode(F.split(spaced, " ")).alias("word"))
+def _first_lines(docs: DataFrame) -> DataFrame:
+    """Per distinct list of word `hashes`: its fingerprint, first `line` and number of `copies`."""
+    hashed = _lines(docs).select("line", _word_hashes(F.col("content")).alias("hashes"))
+    # Used twice, `hashes` keeps a projection of its own, where it is compiled.
+    return (
+        hashed.withColumn("fingerprint", F.xxhash64("hashes"))
+        .groupBy("fingerprint", "hashes")
+        .agg(F.min("line").alias("line"), F.count("*").alias("copies"))
+    )
+
+
+def _frequency_grades(first_lines: DataFrame, bits: int) -> Column:
+    """An array with the logarithm of the number of tokens that fall in each hash bucket."""
+    # Every row passes. Asking for all columns lets the count read the same shuffle as the ranking,
+    # where a narrower plan would split and hash the whole corpus a second time.
+    whole_rows = first_lines.where(F.col("line").isNotNull() & (F.col("copies") > 0))
+    tokens = whole_rows.select(F.explode_outer("hashes").alias("hash"))
     grade = F.floor(F.log2(F.count("*")) * _GRADES_PER_DOUBLING).alias("value")
-    buckets = words.groupBy(_low_bits(F.xxhash64("word"), bits).alias("id"))
+    buckets = tokens.groupBy(_low_bits(F.col("hash"), bits).alias("id"))
     return dense_array(buckets.agg(grade), 2**bits, "tinyint")
 
 
 def _distinct_sets(docs: DataFrame, threshold: JaccardThreshold, bits: int) -> DataFrame:
-    """Per distinct token set: its first line, its number of copies and what the filters need."""
+    """Each of the first lines, with its number of copies and what the filters need."""
 
     def ranked(word_hash: Column) -> Column:
         grade = F.get("grades", _low_bits(word_hash, bits).cast("int")).cast("bigint")
@@ -116,30 +129,23 @@ def _distinct_sets(docs: DataFrame, threshold: JaccardThreshold, bits: int) -> D
         # Spark sorts an array much faster if its type rules out nulls.
         return F.coalesce(token, F.lit(0))
 
-    # Used twice, `hashes` keeps a projection of its own, where it is compiled. Used once, `grades`
-    # is folded into the lambda instead of being copied to every row.
-    sized = {"size": F.size("hashes").cast("bigint"), "grades": _frequency_grades(docs, bits)}
-    tokenized = (
-        _lines(docs)
-        .select("line", _word_hashes(F.col("content")).alias("hashes"))
-        .withColumns(sized)
-        .select("line", "size", F.sort_array(F.transform("hashes", ranked)).alias("tokens"))
+    # Used once, `grades` is folded into the lambda instead of being copied to every row.
+    first_lines = _first_lines(docs)
+    tokenized = first_lines.withColumn("grades", _frequency_grades(first_lines, bits)).select(
+        *_SET,
+        "copies",
+        F.size("hashes").cast("bigint").alias("size"),
+        F.sort_array(F.transform("hashes", ranked)).alias("tokens"),
     )
     tokens, size = F.col("tokens"), F.col("size")
     upper_half = F.filter(tokens, lambda token: token.bitwiseAND(64) > 0)
-    prefix = F.slice(tokens, 1, threshold.prefix_length(size))
-    described = tokenized.select(
-        F.xxhash64(tokens).alias("fingerprint"),
+    return tokenized.select(
+        *_SET,
+        "copies",
         size,
         _bitmap(tokens).alias("bitmap"),
         F.when(size >= _WIDE_BITMAP_SIZE, _bitmap(upper_half)).otherwise(0).alias("upper_bitmap"),
-        F.struct("line", prefix.alias("prefix")).alias("first"),
-    )
-    identity = ["fingerprint", "size", "bitmap", "upper_bitmap"]
-    return (
-        described.groupBy(*identity)
-        .agg(F.min("first").alias("first"), F.count("*").alias("copies"))
-        .select(*identity, "first.*", "copies")
+        F.slice(tokens, 1, threshold.prefix_length(size)).alias("prefix"),
     )
 
 

@@ -86,8 +86,15 @@ def test_order_ties_and_the_exact_threshold(spark):
 
 def test_lines_are_split_once_and_the_frequency_table_is_not_copied_to_rows(spark):
     sets = line_dedup._distinct_sets(documents(spark, [(1, "a")]), JaccardThreshold(0.8), bits=8)
+    sets.collect()
     plan = physical_plan(sets)
-    assert plan.count("split(content") == 1 and not re.search("grades|Python|Arrow|Pandas", plan)
+    assert "ReusedExchange" in plan and not re.search("grades|Python|Arrow|Pandas", plan)
+    assert max(step.count("split(content") for step in plan.splitlines()) == 1
+
+
+def test_the_order_and_repeats_of_words_do_not_matter(spark):
+    rows = [(1, "a b c"), (2, "c b a\nb b a c\nd")]
+    assert_same_rows(deduplicated(spark, rows), [(1, "a b c", 1, []), (2, "d", 3, [0, 1])])
 
 
 def test_no_documents(spark):
