@@ -184,6 +184,22 @@ def _postings(sets: DataFrame, *carried: str) -> DataFrame:
     return sets.select(*carried, "size", "bitmap", "upper_bitmap", token)
 
 
+def _banded_postings(sets: DataFrame) -> DataFrame:
+    """Postings with a `slot` that stands for their token and a power of two of the overlap.
+
+    A set shares at least its size less the spare prefix with a partner, and at most what remains
+    from their first common token on. It is posted in each band of that range, which is mostly one.
+    Sets of unlike sizes thus never meet, and similar ones meet in the band of their true overlap.
+    """
+    size, band = F.col("size"), F.col("band")
+    lowest, highest = (F.length(F.bin(n)) - 1 for n in (size - F.size("prefix") + 1, size))
+    reach = size - F.call_function("shiftleft", F.lit(1), band) + 1
+    banded = sets.withColumn("band", F.explode(F.sequence(lowest, highest))).withColumn(
+        "prefix", F.slice("prefix", 1, reach.cast("int"))
+    )
+    return _postings(banded, "fingerprint", "band").withColumn("slot", F.col("token") + band)
+
+
 def _as_other(postings: DataFrame) -> DataFrame:
     return postings.toDF(*(c if c == "token" else f"other_{c}" for c in postings.columns))
 
@@ -213,13 +229,13 @@ def _suspects(sets: DataFrame, threshold: JaccardThreshold) -> DataFrame:
     The semi-join stops at a posting's first partner and emits no pairs. The postings of a hot token
     would meet in one task, so their sets are suspected without that test.
     """
-    postings = _postings(sets, "fingerprint")
-    hot = hot_key_hashes(postings.where(F.col("token") >= _FIRST_COMMON_TOKEN), ["token"])
+    postings = _banded_postings(sets)
+    hot = hot_key_hashes(_postings(sets).where(F.col("token") >= _FIRST_COMMON_TOKEN), ["token"])
     is_hot = F.xxhash64("token").isin(hot) if hot else F.lit(False)
     # With their columns not renamed, the two sides share one shuffle.
     own, other = (postings.where(~is_hot).alias(side) for side in ("own", "other"))
     is_partner = (
-        (F.col("own.token") == F.col("other.token"))
+        (F.col("own.slot") == F.col("other.slot"))
         & _may_match(threshold, "own.", "other.")
         & (F.col("own.fingerprint") != F.col("other.fingerprint"))
     )
