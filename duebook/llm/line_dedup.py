@@ -6,8 +6,8 @@ All steps are DataFrame operations:
 2. Every token is ranked by how few of these lines hold it, and each set is sorted by that rank.
 3. A semi-join on prefix tokens, with the length, positional and bitmap filters, finds the few
    lines that have any possible partner. Only these get their words back.
-4. Each of them is verified against the leaders of its prefix tokens, which settles a family of
-   near copies in linear time. The lines still standing are verified against all their candidates.
+4. Where many of them share a token, each is verified against its leaders, which settles a family
+   of near copies in linear time. The lines still standing are verified against all candidates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +29,9 @@ _FIRST_COMMON_TOKEN = 12 * _GRADES_PER_DOUBLING << _HASH_BITS
 # From this size on, a set's bitmap has 128 bits instead of 64.
 _WIDE_BITMAP_SIZE = 64
 
+# A token with more suspects than this gets leaders. Fewer are quicker to compare directly.
+_FEW_SUSPECTS = 8
+
 # A set is known by its first line. The fingerprint goes first because it is quicker to sort by.
 _SET = ["fingerprint", "line"]
 
@@ -172,7 +175,12 @@ def _near_copies(docs: DataFrame, sets: DataFrame, threshold: JaccardThreshold)
         candidates = pairs.where(_may_match(threshold) & (F.col("other_line") < F.col("line")))
         return _verified(candidates, whole_sets, threshold)
 
-    with_leaders = lookup_join(postings, _leaders(postings), ["token"], "inner", spread_by=["line"])
+    crowds = postings.groupBy("token").count().where(F.col("count") > _FEW_SUSPECTS)
+    crowds = materialize(crowds, "crowded-tokens")
+    crowded = materialize(postings.join(crowds, "token", "left_semi"), "crowded-postings")
+    with_leaders = lookup_join(
+        crowded, _leaders(crowded), ["token"], "inner", spread_by=["line"], key_counts=crowds
+    )
     settled = materialize(matches(with_leaders), "settled-sets")
     standing = _postings(suspects.join(settled, _SET, "left_anti"), *_SET)
     pairs = lookup_join(_as_other(postings), standing, ["token"], "inner", spread_by=["other_line"])
