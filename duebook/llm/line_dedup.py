@@ -60,8 +60,7 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, *, rarity_bits: int =
     threshold = JaccardThreshold(similarity)
     with scratch_scope(docs.sparkSession) as keep:
         sets = materialize(_distinct_sets(docs, threshold, rarity_bits), "line-sets")
-        near_copies = _near_copies(docs, sets, threshold)
-        survivors = keep(_numbers_by_row(sets.join(near_copies, _SET, "left_anti")), "survivors")
+        survivors = keep(_survivors(sets, _near_copies(docs, sets, threshold)), "survivors")
     return _rebuilt(join_by_row(docs, survivors, "left"))
 
 
@@ -89,12 +88,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     return numbered.where(F.ltrim("content") != "").select(line, "content")
 
 
-def _numbers_by_row(sets: DataFrame) -> DataFrame:
-    """The line `numbers` of the given sets, per row `key`."""
-    grouped = sets.groupBy("line.key.id", "line.key.variant")
-    return grouped.agg(F.collect_list("line.number").alias("numbers")).select(
-        F.struct("id", "variant").alias("key"), "numbers"
+def _numbers_by_row(sets: DataFrame, numbers: Column) -> DataFrame:
+    """Per row `key`, the given aggregate of its sets' line `numbers`."""
+    grouped = sets.groupBy("line.key.id", "line.key.variant").agg(numbers.alias("numbers"))
+    return grouped.select(F.struct("id", "variant").alias("key"), "numbers")
+
+
+def _survivors(sets: DataFrame, near_copies: DataFrame) -> DataFrame:
+    """The `numbers` of the lines that stay. Subtracting them per row spares all sets a join."""
+    marked = sets.select("line", F.lit(None).alias("gone")).union(
+        near_copies.select("line", "line.number")
     )
+    staying = F.array_except(F.collect_list("line.number"), F.collect_set("gone"))
+    return _numbers_by_row(marked, staying)
 
 
 def _low_bits(word_hash: Column, bits: int) -> Column:
@@ -266,7 +272,7 @@ def _whole_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
             "numbers", lambda n: F.struct(n.alias("number"), contents[n].alias("content"))
         )
 
-    wanted = materialize(_numbers_by_row(sets), "wanted-lines")
+    wanted = materialize(_numbers_by_row(sets, F.collect_list("line.number")), "wanted-lines")
     texts = docs.select("doc_id", "text").where(may_be_among(row_key()["id"], wanted, "key.id"))
     return (
         join_by_row(texts, wanted, "inner")
