@@ -317,7 +317,7 @@ def _rebuilt(rows: DataFrame) -> DataFrame:
             F.when(n_removed > 0, shortened).otherwise(F.col("row.text")).alias("text"),
             (F.size(surviving) + n_removed).alias("n_lines"),
             "removed_lines",
-            (F.col("numbers").isNull() & _has_word(original)).alias("emptied"),
+            ((F.size(surviving) == 0) & _has_word(original)).alias("emptied"),
         )
     )
 

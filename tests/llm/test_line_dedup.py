@@ -92,9 +92,19 @@ def test_lines_are_split_once_and_the_frequency_table_is_not_copied_to_rows(spar
     assert max(step.count("split(content") for step in plan.splitlines()) == 1
 
 
-def test_the_order_and_repeats_of_words_do_not_matter(spark):
-    rows = [(1, "a b c"), (2, "c b a\nb b a c\nd")]
-    assert_same_rows(deduplicated(spark, rows), [(1, "a b c", 1, []), (2, "d", 3, [0, 1])])
+def test_copies_in_any_word_order_and_near_copies_empty_a_document(spark):
+    texts = ["a b c d", "a b c d", "d c b b a", "a b c d e", "b a c d\nx", " \n", None]
+    result = dedup_lines(documents(spark, list(enumerate(texts))), rarity_bits=8)
+    assert_same_rows(result.where("emptied").select("row.doc_id").collect(), [(1,), (2,), (3,)])
+
+
+def test_partners_meet_on_both_sides_of_a_power_of_two(spark):
+    sizes = [(size, size - lost) for size in range(2, 84) for lost in (size // 5, size // 5 + 1)]
+    rows = [
+        (doc_id, "\n".join(" ".join(f"w{doc_id}.{n}" for n in range(size)) for size in pair))
+        for doc_id, pair in enumerate(sizes)
+    ]
+    assert_same_rows(deduplicated(spark, rows), by_brute_force(rows, Fraction(4, 5)))
 
 
 def test_no_documents(spark):
