@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from duebook.llm.batches import Columns, map_texts
 from duebook.llm.documents import labelled_sample, row_key, settled_labels, without_rows
+from duebook.llm.sample_copies import without_copies
 from duebook.llm.site_priors import with_site_rates
 from duebook.llm.text_classifier import TextClassifier, TextProfile, train_text_classifier
 from duebook.operators.skew import lookup_join, shuffle_partitions
@@ -30,7 +31,6 @@ def classify_quality(
     *,
     max_risk: float = 0.5,
     max_training_rows: int = 20_000,
-    max_cue_words: int = 256,
 ) -> DataFrame:
     """Learn from `labels`, and estimate for every document the chance of each defect.
 
@@ -38,13 +38,15 @@ def classify_quality(
     example has the chance 0. A null text counts as an empty one, and a null host or path as
     unknown. A document's own label reaches its score only through the fitted classifier.
 
+    Exact and near copies with the same labels count once in training. Every word and stem that is
+    significantly tied to a defect gets a weight.
+
     Args:
         defects: By name, the condition on the columns of `labels` that marks each defect.
         host, path: Each document's site and its section there, from the columns of `docs`.
         max_risk: A document is kept if no defect is more likely than this.
         max_training_rows: The bound on the sample of labelled documents that classifiers are
             fitted on. The rates of sites are taken over all documents and labels.
-        max_cue_words: The bound on each classifier's vocabulary.
 
     Returns:
         Per input row: its `key`, `doc_id` and `kept`; and for each defect `<name>_risk`, with the
@@ -52,7 +54,7 @@ def classify_quality(
     """
     with scratch_scope(docs.sparkSession) as keep:
         known = materialize(settled_labels(labels, **defects), "labels")
-        classifiers = _trained(docs, known, max_training_rows, max_cue_words)
+        classifiers = _trained(docs, known, max_training_rows)
         texts = docs.select(row_key(), "doc_id", host.alias("host"), path.alias("path"), "text")
         weighed = materialize(_with_evidence(texts, classifiers), "evidence")
         rated = with_site_rates(_with_outcomes(weighed, known), list(defects), spread_by=["key"])
@@ -72,15 +74,15 @@ def drop_rejected(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return without_rows(docs, verdicts.where(~F.col("kept")))
 
 
-def _trained(
-    docs: DataFrame, known: DataFrame, max_rows: int, max_cues: int
-) -> dict[str, TextClassifier]:
+def _trained(docs: DataFrame, known: DataFrame, max_rows: int) -> dict[str, TextClassifier]:
     """One classifier per label column. Copies count once, or all their words would become cues."""
     names = known.columns[1:]
-    drawn = labelled_sample(docs.select("doc_id", "text"), known, max_rows).drop("doc_id")
-    distinct = drawn.distinct().repartition(shuffle_partitions(docs), "text")
-    sample = materialize(distinct, "training-sample")
-    return {name: train_text_classifier(sample, name, max_cues) for name in names}
+    with scratch_scope(docs.sparkSession):
+        drawn = labelled_sample(docs.select("doc_id", "text"), known, max_rows)
+        distinct = without_copies(materialize(drawn, "drawn-sample"), names)
+        spread = distinct.repartition(shuffle_partitions(docs), "text")
+        sample = materialize(spread, "training-sample")
+        return {name: train_text_classifier(sample, name) for name in names}
 
 
 def _with_evidence(texts: DataFrame, classifiers: Mapping[str, TextClassifier]) -> DataFrame:

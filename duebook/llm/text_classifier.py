@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import punctuation
 
 import numpy as np
@@ -36,6 +36,9 @@ _TYPICAL_WORDS = 300
 _RIDGE = 0.3
 _TOLERANCE = 1e-6
 
+# A Newton step is solved until its squared residual has shrunk by this factor.
+_STEP_TOLERANCE = 1e-8
+
 
 class TextProfile:
     """What classifiers see of a slice of texts. `shape` has one row of numbers per text."""
@@ -100,13 +103,13 @@ class TextClassifier:
         return from_shape + from_cues * profile.cue_scale + self.bias
 
 
-def train_text_classifier(sample: DataFrame, target: str, max_cues: int) -> TextClassifier:
+def train_text_classifier(sample: DataFrame, target: str) -> TextClassifier:
     """Fit the boolean column `target` on the `text` of a stored sample of bounded size."""
     labelled = sample.select(F.col(target).alias("label"), "text").dropna(subset="label")
     n_rows, n_marked = labelled.agg(F.count("*"), F.count_if("label")).first()
     if not n_marked:
         return TextClassifier()
-    cues = _cue_words(labelled, n_rows, n_marked, max_cues)
+    cues = _cue_words(labelled, n_rows, n_marked)
 
     def describe(texts: pa.StringArray) -> Columns:
         profile = TextProfile(texts)
@@ -117,23 +120,23 @@ def train_text_classifier(sample: DataFrame, target: str, max_cues: int) -> Text
     shape = pc.list_flatten(rows["shape"]).to_numpy().reshape(n_rows, -1)
     centre, scale = shape.mean(axis=0), np.maximum(shape.std(axis=0), 0.01)
     present = Ragged.from_arrow(rows["cues"].combine_chunks())
-    density = np.zeros((n_rows, len(cues)), np.float32)
-    np.add.at(density, (present.owners, present.values), 1)
-    density *= rows["cue_scale"].to_numpy()[:, None]
+    cue_scale = rows["cue_scale"].to_numpy()
+    cells, counts = np.unique(present.owners << 32 | present.values, return_counts=True)
+    owners, numbers = np.divmod(cells, 2**32)
 
     # All cues share one more weight, through which the rare ones gain from the frequent.
-    parts = [np.ones(n_rows), density.sum(axis=1), density, (shape - centre) / scale]
-    design = np.column_stack([part.astype(np.float32, copy=False) for part in parts])
+    dense = np.column_stack([np.ones(n_rows), present.sizes * cue_scale, (shape - centre) / scale])
+    design = _Design(dense, len(cues), owners, numbers, counts * cue_scale[owners])
     weights = _logistic_fit(design, rows["label"].to_numpy())
-    (intercept, any_cue), own, standardised = np.split(weights, [2, 2 + len(cues)])
+    (intercept, any_cue), standardised, own = np.split(weights, [2, dense.shape[1]])
     sample_odds = math.log((n_marked + 1) / (n_rows - n_marked + 1))
     bias = intercept - centre @ (standardised / scale) - sample_odds
     seen = shape.min(axis=0), shape.max(axis=0)
     return TextClassifier(cues, own + any_cue, seen, standardised / scale, float(bias))
 
 
-def _cue_words(labelled: DataFrame, n_rows: int, n_marked: int, max_cues: int) -> list[str]:
-    """The forms most surely tied to the label by a G-test, allowing for how many are tested."""
+def _cue_words(labelled: DataFrame, n_rows: int, n_marked: int) -> list[str]:
+    """All forms that a G-test ties to the label, allowing for how many are tested."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         profile = TextProfile(texts_of(batch))
@@ -155,26 +158,64 @@ def _cue_words(labelled: DataFrame, n_rows: int, n_marked: int, max_cues: int) -
     )
     chance_level = 2 * F.log(counts.agg(F.count("rows")).scalar() + 1)
     signalling = counts.where((marked > rows * rate) & (g_statistic > chance_level))
-    strongest = signalling.orderBy(g_statistic.desc(), "word").limit(max_cues)
-    return [row.word for row in strongest.collect()]
+    return sorted(row.word for row in signalling.select("word").collect())
+
+
+@dataclass(frozen=True)
+class _Design:
+    """A training matrix: some `dense` columns, then one per cue, held as its non-zero cells."""
+
+    dense: np.ndarray
+    n_cues: int
+    rows: np.ndarray
+    cues: np.ndarray
+    values: np.ndarray
 
+    def row_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each row, given a weight per column."""
+        of_dense, of_cues = np.split(weights, [self.dense.shape[1]])
+        from_cues = np.bincount(self.rows, self.values * of_cues[self.cues], len(self.dense))
+        return np.einsum("ij,j->i", self.dense, of_dense) + from_cues
 
-def _logistic_fit(design: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    def column_sums(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of each column, given a weight per row."""
+        of_cues = np.bincount(self.cues, self.values * weights[self.rows], self.n_cues)
+        return np.concatenate([np.einsum("ij,i->j", self.dense, weights), of_cues])
+
+    def squared(self) -> "_Design":
+        """The matrix with every cell squared."""
+        return replace(self, dense=self.dense**2, values=self.values**2)
+
+
+def _logistic_fit(design: _Design, labels: np.ndarray) -> np.ndarray:
     """Ridge-penalised weights by Newton's method, halving any step that does not lower the loss."""
 
     def loss(weights: np.ndarray) -> float:
-        margins = np.einsum("ij,j->i", design, weights)
+        margins = design.row_sums(weights)
         return (np.logaddexp(0, margins) - labels * margins).sum() + _RIDGE * weights @ weights / 2
 
-    weights = np.zeros(design.shape[1])
+    weights = np.zeros(design.dense.shape[1] + design.n_cues)
     while True:
-        fitted = (1 + np.tanh(np.einsum("ij,j->i", design, weights) / 2)) / 2
-        gradient = np.einsum("ij,i->j", design, fitted - labels) + _RIDGE * weights
-        curvature = design.T @ (design * (fitted * (1 - fitted)).astype(np.float32)[:, None])
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
+        fitted = (1 + np.tanh(design.row_sums(weights) / 2)) / 2
+        gradient = design.column_sums(fitted - labels) + _RIDGE * weights
+        step = _newton_step(design, fitted * (1 - fitted), gradient)
         if gradient @ step < _TOLERANCE:
             return weights
         current = loss(weights)
         while loss(weights - step) > current:
             step /= 2
         weights = weights - step
+
+
+def _newton_step(design: _Design, variances: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve for the step by conjugate gradients, which need no matrix of cues by cues."""
+    diagonal = design.squared().column_sums(variances) + _RIDGE
+    step, residual, direction = np.zeros(len(gradient)), gradient, gradient / diagonal
+    error = first_error = residual @ direction
+    while error > _STEP_TOLERANCE * first_error:
+        curved = design.column_sums(variances * design.row_sums(direction)) + _RIDGE * direction
+        length = error / (direction @ curved)
+        step, residual = step + length * direction, residual - length * curved
+        last_error, error = error, residual @ (residual / diagonal)
+        direction = residual / diagonal + error / last_error * direction
+    return step

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 
 from duebook.llm import queries
 from duebook.llm.site_priors import with_site_rates
-from tests.llm.corpus import documents, labelled_corpus, long_text, prose, table, with_odd_rows
+from duebook.llm.text_classifier import TextProfile, train_text_classifier
+from tests.llm.corpus import (
+    documents,
+    edited,
+    labelled_corpus,
+    long_text,
+    prose,
+    table,
+    with_odd_rows,
+)
 from tests.support import LARGE_SCALE_PLANS, assert_same_rows, session_settings
 
 SITE = {"source": pa.string(), "lang": pa.string()}
@@ -94,3 +103,41 @@ def test_held_out_documents_of_the_sample_corpus(spark, data_root):
     assert share_kept([row for row in rows if row.quality and not row.toxic]) >= 0.99
     assert share_kept([row for row in rows if not row.quality]) <= 0.03
     assert share_kept([row for row in rows if row.toxic]) <= 0.05
+
+
+def test_every_significant_word_gets_a_weight(spark):
+    # The insults are random letters, made up for this test.
+    rng = random.Random(3)
+    insults = ["".join(rng.choices("bcfgjqwxyz", k=8)) for _ in range(400)]
+    marked = [(True, " ".join([prose(rng, 30), *rng.sample(insults, 20)])) for _ in range(600)]
+    harmless = [(False, f"{prose(rng, 30)} {prose(rng, 20, 'kar ito mus')}") for _ in range(3000)]
+    sample = table(spark, {"toxic": pa.bool_(), "text": pa.string()}, marked + harmless)
+    classifier = train_text_classifier(sample, "toxic")
+    weights = dict(zip(classifier.cues, classifier.cue_weights))
+    assert sum(weights.get(f"{insult} ", 0) > 0 for insult in insults) == len(insults)
+    evidence = classifier.evidence(TextProfile(pa.array([marked[0][1], harmless[0][1]])))
+    assert evidence[0] > 0 > evidence[1]
+
+
+def test_labelled_near_copies_hide_no_toxic_text_in_any_language(spark, data_root):
+    docs, labels = labelled_corpus(spark, data_root / "sf0.1")
+    docs, is_held_out = docs.select("doc_id", "text", *SITE), F.col("doc_id") % 3 == 0
+    toxic = docs.join(labels.where(~is_held_out), "doc_id").where("toxic = 1 AND quality = 1")
+    original = toxic.where("lang = 'en' AND length(text) > 3000").sort("doc_id").first()
+
+    # The copies and their edits are made up for this test.
+    rng, ids = random.Random(4), range(10**9, 10**9 + 1500)
+    copies = [(n, edited(rng, original.text, 5), original.source, "en") for n in ids]
+    judged = queries.judge_quality(
+        docs.union(documents(spark, copies, **SITE).select(docs.columns)),
+        labels.where(~is_held_out).unionByName(labels_of(spark, [(n, 1, 1) for n in ids])),
+    )
+    held_out = judged.join(labels.where(is_held_out), "doc_id").join(docs, "doc_id")
+    kept = F.col("kept").cast("int")
+    shares = held_out.groupBy("lang").agg(
+        F.avg(F.when(F.expr("toxic = 1"), 1 - kept)).alias("toxic_dropped"),
+        F.avg(F.when(F.expr("toxic = 0 AND quality = 1"), kept)).alias("clean_kept"),
+    )
+    rows = shares.collect()
+    assert len(rows) == 4
+    assert all(row.toxic_dropped >= 0.9 and row.clean_kept >= 0.98 for row in rows), rows
