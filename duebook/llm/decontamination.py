@@ -7,6 +7,7 @@ are DataFrame operations, and the corpus is never shuffled: only hits are.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -82,7 +83,7 @@ def find_overlaps(
 
     Words are lower-case runs of letters and digits. A document overlaps an item if, in some
     alignment without gaps, `window - substitutions` words agree within `window` consecutive ones.
-    An item with fewer words than that must occur whole, and one shorter than a mask is no evidence.
+    An item with fewer words than that must occur whole, however short it is.
 
     Null and empty texts overlap nothing. Rows with the same `item_id`, null included, are parts of
     one item. Repeated documents get the same result.
@@ -124,10 +125,10 @@ def _overlaps_by_row(
         item_seeds = materialize(_item_seeds(benchmark, seeds), "benchmark-seeds")
         passes = max(1, math.ceil(item_seeds.count() / seeds_per_pass))
         block = F.pmod(F.xxhash64(*item_seeds.columns), F.lit(passes))
-        hits = [
-            materialize(_hits(docs, item_seeds.where(block == number), seeds), "seed-hits")
-            for number in range(passes)
-        ]
+        short = item_seeds.select("item_words").where(F.col("item_words") < seeds.span).distinct()
+        lengths = sorted(length for (length,) in short.collect())
+        blocks = [item_seeds.where(block == number) for number in range(passes)]
+        hits = [materialize(_hits(docs, part, seeds, lengths), "seed-hits") for part in blocks]
         return keep(_verified(reduce(DataFrame.union, hits), seeds), "overlaps")
 
 
@@ -144,14 +145,23 @@ def _word(offset: int) -> Column:
     return F.get("words", F.col("start") + offset)
 
 
-def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """One row per mask and `start`, the number of the first word under the mask."""
-    last_start = F.size("words") - 2 * seeds.margin - seeds.span
+def _whole_seed(length: Column, seeds: SpacedSeeds) -> Column:
+    """The hash of all `length` words from `start`, for items that no mask fits into."""
+    return F.xxhash64(-length, F.slice("words", F.col("start") + seeds.margin + 1, length))
+
+
+def _with_seeds(texts: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int] = ()) -> DataFrame:
+    """One row per mask and `start`, the number of the first word under the mask.
+
+    Each of the `lengths` of short items acts as one more mask, without gaps.
+    """
+    last_start = F.size("words") - 2 * seeds.margin - min([seeds.span, *lengths])
     starts = F.when(last_start >= 0, F.sequence(F.lit(0), last_start))
     hashes = [
         F.xxhash64(F.lit(number), *[_word(seeds.margin + offset) for offset in offsets])
         for number, offsets in enumerate(seeds.picks)
     ]
+    hashes += [_whole_seed(F.lit(length), seeds) for length in lengths]
     return texts.withColumn("start", F.explode(starts)).withColumn(
         "seed", F.explode(F.array(*hashes))
     )
@@ -159,20 +169,25 @@ def _with_seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
 
 def _item_seeds(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     items = benchmark.select("item_id", _padded_words(seeds, _BEYOND_ITEM))
+    length = F.size("words") - 2 * seeds.margin
+    short = items.where(length.between(1, seeds.span - 1)).withColumn("start", F.lit(0))
     return (
         _with_seeds(items, seeds)
+        .unionByName(short.withColumn("seed", _whole_seed(length, seeds)))
         .select(
             "seed",
             "item_id",
             F.col("start").alias("item_start"),
-            (F.size("words") - 2 * seeds.margin).alias("item_words"),
+            length.alias("item_words"),
             F.slice("words", F.col("start") + 1, seeds.window + seeds.margin).alias("around"),
         )
         .distinct()
     )
 
 
-def _hits(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _hits(
+    docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds, lengths: Sequence[int]
+) -> DataFrame:
     """One row per pair of equal seeds, with a bit set of the words around them that `agree`."""
     agree = [
         F.when(_word(offset) == F.get("around", offset), 1 << offset).otherwise(0).cast("bigint")
@@ -180,7 +195,7 @@ def _hits(docs: DataFrame, item_seeds: DataFrame, seeds: SpacedSeeds) -> DataFra
     ]
     texts = docs.select(row_key(), _padded_words(seeds, _BEYOND_DOCUMENT))
     return (
-        _with_seeds(texts, seeds)
+        _with_seeds(texts, seeds, lengths)
         .join(F.broadcast(item_seeds), "seed")
         .select(
             "key", "start", "item_id", "item_start", "item_words", reduce(add, agree).alias("agree")

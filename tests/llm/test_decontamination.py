@@ -22,7 +22,7 @@ def words_of(text):
 
 def overlap(text, item_id, item):
     here, there, matched = dict(enumerate(words_of(text))), words_of(item), set()
-    for shift in range(-len(there), len(here)) if len(there) >= 8 else []:
+    for shift in range(-len(there), len(here)):
         agree = [at for at, word in enumerate(there) if word == here.get(at + shift)]
         for first in agree:
             window = [at for at in agree if first <= at < first + 13]
@@ -53,6 +53,18 @@ def test_passages_with_substitutions(spark, seeds_per_pass):
     assert 40 < sum(map(bool, expected)) < len(texts) - 40
 
 
+def test_items_shorter_than_a_mask_are_found_whole(spark):
+    items = [(size, " ".join(f"w{size}x{at}" for at in range(size))) for size in range(1, 9)]
+    texts = [None, "", "?!"]
+    for _, item in items:
+        texts += [item, f"See: {item.upper()}, and {item}", item.replace("x0", "y"), item[:-1]]
+    docs = documents(spark, list(enumerate(texts)))
+    found = sorted(find_overlaps(docs, benchmark(spark, [*items, (9, "?!")])).collect())
+    assert [row.contaminated for row in found] == [False] * 3 + [True, True, False, False] * 8
+    expected = [[hit for item in items for hit in overlap(text, *item)] for text in texts]
+    assert [row.overlaps for row in found] == expected
+
+
 def test_rows_are_dropped_by_their_text_whatever_the_ids(spark):
     item, clean = prose(random.Random(2), 20), long_text()
     rows = [(1, f"{clean} {item}"), (1, clean), (2, item), (2, item), (None, item)]
