@@ -119,19 +119,35 @@ class _Pattern:
         """The places in `words` of the best alignment around a leading key word, if good enough.
 
         Uniqueness is judged within a window, since a text may hold the same notice twice. The
-        window is first just the template's size, and then as wide as a notice may be stretched.
+        window is first just the template's size, and then as wide as a notice may be stretched, in
+        every position around the key word, since the inserted words may all lie on one side.
         """
-        before = self.words.index(self.key_words[0])
+        size, widest = len(self.words), _MAX_STRETCH * len(self.words)
+        earliest = max(0, lead - widest + 1)
+        most = self._most_aligned(words[earliest : lead + widest], min_coverage)
+        if not most:
+            return []
+        exact = lead - self.words.index(self.key_words[0])
+        starts = [at for at in range(lead, earliest - 1, -1) if words[at] in self._counts]
         best: list[int] = []
-        for slack in (0, (_MAX_STRETCH - 1) * len(self.words) // 2 + 1):
-            start = max(0, lead - before - slack)
-            window = words[start : lead - before + len(self.words) + slack]
-            most = (Counter(window) & self._counts).total()
-            if most > len(best) and most / len(self.words) >= min_coverage:
+        for start, stop in [(max(0, exact), exact + size), *[(at, at + widest) for at in starts]]:
+            window = words[start:stop]
+            while window[-1] not in self._counts:
+                window.pop()
+            if self._most_aligned(window, min_coverage) > len(best):
                 places = [start + at for at, _ in patience_alignment(window, self.words)]
                 if len(places) > len(best) and {words[at] for at in places} >= set(self.key_words):
                     best = places
-        return best if len(best) / len(self.words) >= min_coverage else []
+            if len(best) == most:
+                break
+        return best if len(best) / size >= min_coverage else []
+
+    def _most_aligned(self, window: list[str], min_coverage: float) -> int:
+        """A bound on the words that can be aligned in a window; 0 if it can hold no notice."""
+        if not all(word in window for word in self.key_words):
+            return 0
+        most = (Counter(window) & self._counts).total()
+        return most if most / len(self.words) >= min_coverage else 0
 
 
 class _Scanner:

@@ -63,6 +63,19 @@ def test_edited_repeated_and_misleading_notices(spark):
     assert [row.license for row in rows[1:]] == ["MIT", None, None]
 
 
+def test_a_notice_may_be_stretched_twofold_on_either_side_and_no_further(spark):
+    def stretched(notice, at, n_inserted):
+        words = notice.split()
+        return " ".join([around, *words[:at], *["other"] * n_inserted, *words[at:], around])
+
+    around, mit = prose(random.Random(1), 30), "Released under the MIT License"
+    within = ["Released under the terms and conditions of the MIT License"]
+    within += [stretched(mit, at, n) for at in range(1, 5) for n in range(1, 6)]
+    beyond = [stretched(mit, 3, 7), stretched(mit, 4, 7), stretched("All rights reserved", 1, 4)]
+    found = [row[1:3] for row in scanned(spark, within + beyond)]
+    assert found == [("MIT", 1.0)] * len(within) + [(None, 0.0)] * len(beyond)
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = with_odd_rows(["MIT " * 20_000])
     found = scan_licenses(documents(spark, rows)).collect()
