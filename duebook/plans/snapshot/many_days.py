@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.charges import is_billed, is_matured, is_upcoming
 from duebook.functions.money import half_names, subtotals
+from duebook.operators.tasks import tasks_for
 from duebook.plans.snapshot import inhouse, partner
 from duebook.plans.snapshot.layout import DATED_SNAPSHOT
 from duebook.plans.snapshot.measures import BALANCES, RECEIVABLES, term_arrears
@@ -51,14 +52,16 @@ def snapshots_for_days(
 
 
 def _term_parts(charges: DataFrame, days: list[date], rules: Rules) -> DataFrame:
-    """Each term's sums, split by the days `upcoming_until` and `matured_from`."""
+    """Each term's sums in parts of one `upcoming_until` and `matured_from`, dealt by contract."""
     first, last = days[0], days[-1]
     # Days and months beyond either end of the run days make no difference, so they are cut off.
     timing = {
         "upcoming_until": F.when(is_upcoming(first), F.least("due_day", F.lit(last))),
         "billed_in": F.when(is_matured(last), F.greatest("repaymonth", F.lit(f"{first:%Y%m}"))),
     }
-    parts = inhouse.sum_charges(charges.withColumns(timing), first, last, rules, by=list(timing))
+    timed, n_tasks = charges.withColumns(timing), tasks_for(charges)
+    parts = inhouse.sum_charges(timed, first, last, rules, by=list(timing), n_tasks=n_tasks)
+    parts = parts.repartition(n_tasks, "applyid") if n_tasks > 1 else parts.repartition("applyid")
 
     months = sorted({day.replace(day=1) for day in days})
     billed_from = F.coalesce(*[F.when(is_billed(m, "billed_in"), F.lit(m)) for m in months])
@@ -83,7 +86,6 @@ def _pooled(parts: DataFrame) -> DataFrame:
     }
     return (
         parts.withColumn("never_late", F.isnull("last_past_due"))
-        .repartition("applyid")
         .withColumns(shared)
         .groupBy("applyid", "seqno", F.isnull("last_past_due"), "upcoming_until", "matured_from")
         .agg(

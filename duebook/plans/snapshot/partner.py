@@ -17,6 +17,7 @@ from duebook.functions.money import (
     zero,
 )
 from duebook.operators.skew import lookup_join
+from duebook.operators.tasks import spread
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, exclude_contracts
 from duebook.rules import DEFAULT_RULES, Rules
@@ -78,7 +79,8 @@ def partner_rollups(partner_terms: DataFrame, run_days: Sequence[date], rules: R
         .groupBy("applyid", "applycd", alike.otherwise(due_day).alias("termenddate"))
         .agg(*subtotals(*_ALWAYS, *_WHILE_UPCOMING, *_ONCE_DUE), *_merged(*_MERGED_BY))
     )
-    per_day = pooled.withColumn("run_day", F.explode(F.lit(list(run_days))))
+    by_contract = spread(pooled, "applyid", "applycd")
+    per_day = by_contract.withColumn("run_day", F.explode(F.lit(list(run_days))))
     return _summed(per_day, F.col("run_day"), by=["run_day"])
 
 

@@ -3,7 +3,9 @@
 import math
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from duebook import crosscheck
 from duebook.operators.skew import HOT_KEY_ROWS_SETTING
+from duebook.operators.tasks import BYTES_PER_TASK_SETTING
 from duebook.sources.schemas import TABLES
 
 # These make small tables take the paths of large ones: no broadcasts, hot keys and many ranges.
@@ -111,6 +114,26 @@ def largest_task_share(rows):
     return max(size["counts"].as_py() for size in placed["task"].value_counts()) / len(placed)
 
 
+def most_tasks_in_a_stage(spark, action):
+    """Run `action`, and return the number of tasks in its widest stage."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    return max(stage.numTasks for stage in stages if stage)
+
+
+def filling_tasks(spark, data_dir, n_tasks, table="repay_schedule"):
+    """Session settings under which a small book's table is work for so many tasks."""
+    size = Path(data_dir, f"{table}.parquet").stat().st_size
+    return session_settings(spark, {BYTES_PER_TASK_SETTING: str(size // n_tasks)})
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

@@ -24,7 +24,9 @@ from tests.support import (
     STOP,
     assert_matches_statement,
     assert_same_rows,
+    filling_tasks,
     frame,
+    most_tasks_in_a_stage,
     stated_result,
     stopping,
 )
@@ -139,6 +141,19 @@ def test_backfill_resumes_and_reruns_single_days(spark, messy_book, tmp_path):
     assert_matches_statement(history.read(), "snapshot_backfill", messy_book)
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_backfill_gives_a_larger_ledger_more_tasks(spark, messy_book, settings):
+    scattered = Book(spark, messy_book, PINNED).ledger.repartition(3)
+    settings = replace(settings, tables={"repay_schedule": scattered})
+
+    def compare():
+        history = queries.snapshot_backfill(spark, messy_book, settings)
+        assert_matches_statement(history, "snapshot_backfill", messy_book)
+
+    with filling_tasks(spark, messy_book, 24):
+        assert most_tasks_in_a_stage(spark, compare) >= 24
+
+
 def test_a_delivery_replaces_the_last_and_is_ordinary_csv(spark, messy_book, tmp_path, settings):
     other_book = write_book(tmp_path / "other", **worked_example.TABLES)
     queries.funder_statement_export(spark, other_book, settings)
