@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from duebook.operators.tasks import tasks_for
 from duebook.sources.files import matching_paths, touch
 from duebook.sources.schemas import NUMBER, columns
 from duebook.sources.versioned import VersionedTable
@@ -57,7 +58,7 @@ class History:
         if absorbed := set(_versions(number - 1)) - set(_versions(number)):
             earlier = self.table.read_versions(absorbed).drop("part")
             rows = self.condense(earlier.unionByName(rows))
-        self.table.commit(rows.withColumn("part", self.partition).hint("rebalance", "part"), number)
+        self.table.commit(_dealt_to_writers(rows.withColumn("part", self.partition)), number)
 
     def up_to(self, number: int, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows added up to version `number`, in all partitions or just the given ones."""
@@ -81,6 +82,14 @@ def by_hash(spark: SparkSession, folder: str, key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_partitions)).cast("int")
 
 
+def _dealt_to_writers(rows: DataFrame) -> DataFrame:
+    """Bring each `part` together. A writer sorts its rows, so a large part gets several."""
+    n_tasks = tasks_for(rows)
+    if n_tasks == 1:
+        return rows.hint("rebalance", "part")
+    return rows.repartitionByRange(n_tasks, "part", F.xxhash64(*rows.columns))
+
+
 def _versions(last: int) -> Iterator[int]:
     """The versions that together hold every row up to version `last` once."""
     span = 1

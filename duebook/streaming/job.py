@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from duebook.operators.skew import lookup_join
+from duebook.operators.sieve import with_keys_in
 from duebook.sources.schemas import LEDGER_CHANGES
 from duebook.sources.scratch import materialize, scratch_scope
 from duebook.streaming.feed import replay_changes
@@ -74,4 +74,4 @@ class ChangeJob(ABC):
 
 def of_same_charges(rows: DataFrame, changes: DataFrame) -> DataFrame:
     """Those of `rows` whose `chargeid` occurs in `changes`."""
-    return lookup_join(rows, changes.select("chargeid").distinct(), ["chargeid"], "left_semi")
+    return with_keys_in(rows, changes, ["chargeid"])

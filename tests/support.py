@@ -114,6 +114,20 @@ def largest_task_share(rows):
     return max(size["counts"].as_py() for size in placed["task"].value_counts()) / len(placed)
 
 
+def rows_shuffled(rows):
+    """Compute the rows, and return how many rows all shuffles together wrote for that."""
+
+    def written(node):
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        metric, inputs = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(written(inputs.apply(n)) for n in range(inputs.size()))
+
+    rows.collect()
+    return written(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def most_tasks_in_a_stage(spark, action):
     """Run `action`, and return the number of tasks in its widest stage."""
     context, group = spark.sparkContext, uuid4().hex

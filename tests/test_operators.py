@@ -13,6 +13,7 @@ from duebook.operators.running import (
     running_min,
     running_sum,
 )
+from duebook.operators.sieve import with_keys_in, without_keys_in
 from duebook.operators.skew import hot_key_hashes, lookup_join, split_hot
 from duebook.sources.schemas import ID, columns
 from tests.support import assert_same_rows, frame, largest_task_share, session_settings
@@ -46,6 +47,16 @@ def test_lookup_join_spreads_a_hot_key(skewed, spread_by):
     assert largest_task_share(spread) < 0.45
 
 
+@pytest.mark.parametrize("n_others", [0, 40, 4000], ids=["empty", "sparse", "overfull"])
+def test_sieved_joins_give_the_rows_of_plain_joins(spark, skewed, n_others):
+    keys = ["key", "value"]
+    others = spark.range(n_others).selectExpr("int(nullif(id, 7)) AS key", "id % 9 - 4 AS value")
+    for sieved, how in ((with_keys_in, "left_semi"), (without_keys_in, "left_anti")):
+        found = sieved(skewed, others, keys).select(skewed.columns)
+        plain = skewed.join(others, keys, how).select(skewed.columns)
+        assert_same_rows(found.collect(), plain.collect())
+
+
 def test_the_hot_keys_are_bounded_by_their_share_and_not_by_a_cut(spark):
     rows = spark.range(N_ROWS).selectExpr("id % 50 AS key")
     assert hot_key_hashes(rows, ["key"]) == []

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from duebook.registry import QUERIES
@@ -15,6 +16,7 @@ from duebook.streaming import history
 from duebook.streaming.arrears import ArrearsJob
 from duebook.streaming.feed import read_changes
 from duebook.streaming.hourly import HourlyCollectionsJob
+from duebook.streaming.job import of_same_charges
 from duebook.streaming.recoveries import RecoveriesJob, failed_debit_recoveries
 from duebook.streaming.results import ResultTable
 from duebook.streaming.reversals import ReversalsJob
@@ -24,7 +26,9 @@ from tests.support import (
     assert_matches_statement,
     assert_same_rows,
     failing,
+    filling_tasks,
     frame,
+    rows_shuffled,
     session_settings,
     stopping,
 )
@@ -104,6 +108,31 @@ def test_a_rerun_picks_up_what_was_added_to_the_stored_log(spark, tmp_path, monk
     assert assert_matches_statement(result, name, book) > 0
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+@pytest.mark.parametrize("name", ["stream_payment_reversals", "stream_arrears"])
+def test_a_large_ledger_enters_the_log_through_many_writers(spark, tmp_path, messy_book, name):
+    settings = replace(
+        PINNED, run_day=date(2020, 4, 15), output_dir=str(tmp_path), replay_batches=1
+    )
+    with (
+        session_settings(spark, {history.PARTITIONS_SETTING: "2"}),
+        filling_tasks(spark, messy_book, 10),
+    ):
+        assert_matches_statement(QUERIES[name](spark, messy_book, settings), name, messy_book)
+    opening = tmp_path.glob(f"{name}/log/version=0000000000-*/part=*/*.parquet")
+    sizes = [pq.read_metadata(path).num_rows for path in opening]
+    assert max(sizes) < sum(sizes) / 5
+
+
+@pytest.mark.usefixtures("large_scale_plans")
+def test_a_batch_does_not_shuffle_the_charges_that_it_leaves_alone(spark):
+    logged = spark.range(20_000).selectExpr("id AS chargeid")
+    changes = spark.range(100).selectExpr("id % 50 * 400 AS chargeid")
+    touched = of_same_charges(logged, changes)
+    assert rows_shuffled(touched) < 2000
+    assert sorted(row.chargeid for row in touched.collect()) == list(range(0, 20_000, 400))
+
+
 def spoil_other_partitions(folder, kept):
     """Overwrite the files of all other partitions, so that any job which opens one fails."""
     others = set(folder.glob("*/part=*/*.parquet")) - set(folder.glob(f"*/part={kept}/*"))
