@@ -13,6 +13,7 @@ from duebook.plans.ingest import archive, catalog, ledger_changes, partner_feed,
 from duebook.plans.quality import validation
 from duebook.settings import PINNED
 from duebook.sources.readers import SchemaError
+from duebook.sources.schemas import LEDGER, LEDGER_CHANGES
 from duebook.sources.versioned import COMPACTION_SETTING, VersionedTable
 from tests.books import RUN_DAY
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     assert_same_rows,
     failing,
     physical_plan,
+    rows_shuffled,
     session_settings,
     stated_result,
     stopping,
@@ -120,6 +122,21 @@ def test_a_later_merge_writes_only_the_charges_that_have_news(book, tmp_path):
     assert_matches_statement(merged, "ledger_change_merge", book.data_dir)
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_a_merge_does_not_shuffle_the_charges_that_have_no_news(spark):
+    ledger = spark.range(20_000).selectExpr("id AS chargeid", "1 AS seqno").to(LEDGER)
+    changes = spark.range(50).selectExpr(
+        "id AS changeid",
+        "id * 400 AS chargeid",
+        "if(id < 10, 'D', 'U') AS changetype",
+        "2 AS seqno",
+    )
+    merged = ledger_changes.apply_ledger_changes(ledger, changes.to(LEDGER_CHANGES))
+    assert rows_shuffled(merged) < 2000
+    per_term = ledger_changes.live_charges(merged).groupBy("seqno").count()
+    assert_same_rows(per_term.collect(), [(1, 19_950), (2, 40)])
+
+
 def test_archive_and_live_store_together_are_the_ledger(book, tmp_path):
     for _ in range(2):
         split = archive.split_ledger(book.ledger, book.contracts, RUN_DAY, str(tmp_path))
