@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duebook.operators.skew import shuffle_partitions, split_hot
+from duebook.operators.tasks import spread, tasks_for
 from duebook.sources.scratch import materialize
 
 # `accumulate` or `accumulate_in_ranges`, which take the same arguments and give the same rows.
@@ -65,10 +66,14 @@ def accumulate_in_ranges(
     earlier ranges. Spark draws range bounds from a sample, so the ranges are stored before they
     are read twice.
     """
-    in_ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(in_ranges, "ranges")
+    n_ranges = tasks_for(rows)
+    if n_ranges > shuffle_partitions(rows):
+        in_ranges = rows.repartitionByRange(n_ranges, *by, *order)
+    else:
+        n_ranges, in_ranges = shuffle_partitions(rows), rows.repartitionByRange(*by, *order)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()), "ranges")
     # Left to hash the range numbers, Spark would give some tasks several ranges and others none.
-    one_per_task = ranged.repartitionById(shuffle_partitions(rows), "_range")
+    one_per_task = ranged.repartitionById(n_ranges, "_range")
     within = accumulate(one_per_task, ["_range", *by], order, **columns)
 
     # Only the first group of a range can have begun earlier, so this is one row per range at most.
@@ -90,9 +95,10 @@ def by_group_size(
     """Run a per-group `job` with the accumulator that suits each group's size.
 
     Hot groups pay for the extra shuffle of `accumulate_in_ranges`; all others use a plain window.
+    In a large table the others are dealt out ahead of the job, which then needs no further shuffle.
     """
     ordinary, hot = split_hot(rows, keys)
-    result = job(ordinary, accumulate)
+    result = job(spread(ordinary, *keys), accumulate)
     return result if hot is None else result.unionByName(job(hot, accumulate_in_ranges))
 
 

@@ -39,7 +39,8 @@ def running_balance(charges: DataFrame, run_day: date) -> DataFrame:
         side = F.when(is_credit, "credit").otherwise("debit")
         return balanced.withColumns({"side": side, "balance": F.col("balance").cast(TOTAL)})
 
-    return by_group_size(charges.dropna(subset=["applyid", "amount"]), ["applyid"], journal)
+    entered = charges.where(F.least("due_day", "paid_day") <= run_day)
+    return by_group_size(entered.dropna(subset=["applyid", "amount"]), ["applyid"], journal)
 
 
 def oldest_first_allocation(instalments: DataFrame) -> DataFrame:
