@@ -54,6 +54,8 @@ class History:
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store the rows of version `number`, unless that was done before."""
+        if number in self.table.folders():
+            return
         rows = rows.to(self.schema)
         if absorbed := set(_versions(number - 1)) - set(_versions(number)):
             earlier = self.table.read_versions(absorbed).drop("part")
