@@ -96,6 +96,7 @@ def test_row_order_and_partitioning_change_nothing(spark, messy_book):
         "snapshot_from_mixed_ledgers",
         "combine_portfolios",
         "conform_output",
+        "inhouse_snapshot",
     ],
 )
 def test_snapshots_give_a_larger_ledger_more_tasks(spark, messy_book, name):
