@@ -97,6 +97,7 @@ def test_row_order_and_partitioning_change_nothing(spark, messy_book):
         "combine_portfolios",
         "conform_output",
         "inhouse_snapshot",
+        "snapshot_with_custom_rules",
     ],
 )
 def test_snapshots_give_a_larger_ledger_more_tasks(spark, messy_book, name):
