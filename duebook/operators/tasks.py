@@ -4,14 +4,19 @@ Spark sizes tasks by compressed bytes, and never has more than the session's shu
 A hash table or sort over ledger rows takes ten times those bytes and more.
 """
 
+import re
 from math import ceil
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 # The session setting for how many bytes of source files one task works on, and its default.
 BYTES_PER_TASK_SETTING = "spark.duebook.bytesPerTask"
 _BYTES_PER_TASK = 8 * 2**20
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal large `rows` to `tasks_for` tasks by keys that are not hot; leave small ones be."""
@@ -28,11 +33,28 @@ def tasks_for(rows: DataFrame) -> int:
 
 
 def source_bytes(rows: DataFrame) -> int:
-    """The size of the tables that `rows` are computed from, as far as Spark knows it.
+    """The size of the tables that `rows` are computed from, as far as it can be known.
 
     Spark's estimate for the rows themselves will not do, since it multiplies sizes at each join.
+    A partitioned catalog table has no size until it is analysed, so its files count instead.
     """
     unknown = rows.sparkSession._jconf.defaultSizeInBytes()
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size()))
-    return sum(size for size in sizes if size < unknown)
+    sizes = [int(str(tables.apply(n).stats().sizeInBytes())) for n in range(tables.size())]
+    known = sum(size for size in sizes if size < unknown)
+    return known if max(sizes) < unknown else max(known, _file_bytes(rows))
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    """The size of the files behind `rows`, from a listing; 0 if they cannot be listed."""
+    paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in rows.inputFiles()]
+    if not paths:
+        return 0
+    try:
+        files = rows.sparkSession.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    except AnalysisException as error:
+        # A Hive table names only its own folder, which need not exist if its data lies elsewhere.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return source_bytes(files)

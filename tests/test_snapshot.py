@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook import Book, Rules
+from duebook.operators.tasks import BYTES_PER_TASK_SETTING, source_bytes
 from duebook.plans.reports.queries import collection_worklist
 from duebook.plans.snapshot import parts, queries, steps
 from duebook.plans.snapshot.inhouse import inhouse_snapshot
@@ -118,6 +119,24 @@ def test_a_term_counts_once_across_the_partitions_of_a_large_ledger(spark, messy
     assert "chargeid" not in scan
 
 
+def test_a_catalog_ledger_without_statistics_gets_the_tasks_it_needs(spark, messy_book, tmp_path):
+    folder, name = tmp_path / "ledger 100%", "snapshot_from_mixed_ledgers"
+    ledger = Book(spark, messy_book, PINNED).ledger.withColumn("office", F.lit("north: [1]"))
+    ledger.write.saveAsTable("unanalysed_ledger", partitionBy="office", path=str(folder))
+    settings = replace(PINNED, tables={"repay_schedule": "unanalysed_ledger"})
+
+    def compare():
+        assert_matches_statement(QUERIES[name](spark, messy_book, settings), name, messy_book)
+
+    try:
+        stored_bytes = sum(part.stat().st_size for part in folder.rglob("*.parquet"))
+        assert source_bytes(Book(spark, messy_book, settings).charges) == stored_bytes
+        with session_settings(spark, {BYTES_PER_TASK_SETTING: str(stored_bytes // 32)}):
+            assert most_tasks_in_a_stage(spark, compare) >= 32
+    finally:
+        spark.sql("DROP TABLE unanalysed_ledger")
+
+
 def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
     plan = physical_plan(queries.delinquency_snapshot(spark, example))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
