@@ -16,8 +16,8 @@ from duebook.functions.money import (
     to_cents,
     zero,
 )
-from duebook.operators.skew import lookup_join
-from duebook.operators.tasks import spread
+from duebook.operators.skew import lookup_join, shuffle_partitions
+from duebook.operators.tasks import spread, tasks_for
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, exclude_contracts
 from duebook.rules import DEFAULT_RULES, Rules
@@ -64,6 +64,8 @@ def partner_rollup(
     the status or due day, so `overduedays` can be 0 or negative. In a sum, a term that is not
     selected adds 0 and a selected term with an unknown balance is skipped.
     """
+    if tasks_for(partner_terms) > shuffle_partitions(partner_terms):
+        return partner_rollups(partner_terms, [run_day], rules).drop("run_day")
     return _summed(_contributions(partner_terms, rules), F.lit(run_day))
 
 
@@ -71,13 +73,21 @@ def partner_rollups(partner_terms: DataFrame, run_days: Sequence[date], rules: R
     """`partner_rollup` for each `run_day`.
 
     Terms due before all of the days, or after them, are pooled before they are repeated per day.
+    A book that outgrows the session's shuffle partitions is dealt out to more tasks first, where
+    the terms of one contract stay as spread as they came until they are pooled.
     """
+    keys, n_tasks = ["applyid", "applycd"], tasks_for(partner_terms)
+    if n_tasks > shuffle_partitions(partner_terms):
+        keys.append("_origin")
+        marked = partner_terms.withColumn("_origin", F.spark_partition_id())
+        partner_terms = marked.repartition(n_tasks, *keys)
     due_day, earliest, latest = F.col("termenddate"), min(run_days), max(run_days)
     alike = F.when(due_day < earliest, earliest - timedelta(days=1)).when(due_day > latest, latest)
     pooled = (
         _contributions(partner_terms, rules)
-        .groupBy("applyid", "applycd", alike.otherwise(due_day).alias("termenddate"))
+        .groupBy(*keys, alike.otherwise(due_day).alias("termenddate"))
         .agg(*subtotals(*_ALWAYS, *_WHILE_UPCOMING, *_ONCE_DUE), *_merged(*_MERGED_BY))
+        .drop("_origin")
     )
     by_contract = spread(pooled, "applyid", "applycd")
     per_day = by_contract.withColumn("run_day", F.explode(F.lit(list(run_days))))

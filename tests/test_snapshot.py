@@ -137,6 +137,15 @@ def test_a_catalog_ledger_without_statistics_gets_the_tasks_it_needs(spark, mess
         spark.sql("DROP TABLE unanalysed_ledger")
 
 
+def test_a_larger_partner_book_is_summed_in_more_tasks(spark, messy_book):
+    scattered = Book(spark, messy_book, PINNED).partner_terms.repartition(5)
+    settings = replace(PINNED, tables={"partner_terms": scattered})
+    with filling_tasks(spark, messy_book, 16, "partner_terms"):
+        assert queries.partner_rollup(spark, messy_book, settings).rdd.getNumPartitions() >= 16
+        for name in ("partner_rollup", "combine_portfolios"):
+            assert_matches_statement(QUERIES[name](spark, messy_book, settings), name, messy_book)
+
+
 def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
     plan = physical_plan(queries.delinquency_snapshot(spark, example))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
