@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.tasks import tasks_for
+
 # The session setting for the number of rows up to which a key is never hot, and its default.
 HOT_KEY_ROWS_SETTING = "spark.duebook.hotKeyRows"
 _HOT_KEY_ROWS = 100_000
@@ -28,6 +30,7 @@ def lookup_join(
     *,
     spread_by: Sequence[str] = (),
     key_counts: DataFrame | None = None,
+    wide: bool = False,
 ) -> DataFrame:
     """Join `rows`, whose keys may be hot or null, to `lookup`, which has few rows per key.
 
@@ -39,6 +42,8 @@ def lookup_join(
         spread_by: Narrow columns that tell the rows of a hot key apart. Without them the rows
             stay spread as they come, by input partition, but filters cannot pass the join.
         key_counts: `keys` with their `count` in `rows`, if the caller has them. This saves a scan.
+        wide: Whether the lookup rows take much memory to sort. If their sources outgrow the
+            session's shuffle partitions, the join then gets as many tasks as they need.
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup join is one of {', '.join(_LOOKUP_JOINS)}, not {how}")
@@ -61,7 +66,11 @@ def lookup_join(
         .fillna({"_slice": 0})
         for side, slices in ((rows, one_slice), (lookup, every_slice))
     )
-    return salted_rows.join(copied_lookup, [*keys, "_slice"], how).drop("_slice")
+    sliced_keys = [*keys, "_slice"]
+    if wide and (n_tasks := tasks_for(lookup)) > shuffle_partitions(lookup):
+        salted_rows = salted_rows.repartition(n_tasks, *sliced_keys)
+        copied_lookup = copied_lookup.repartition(n_tasks, *sliced_keys)
+    return salted_rows.join(copied_lookup, sliced_keys, how).drop("_slice")
 
 
 def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

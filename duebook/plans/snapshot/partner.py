@@ -108,7 +108,7 @@ def partner_arrears(partner_plan: DataFrame) -> DataFrame:
 
 def match_partner_plan(rollup: DataFrame, arrears: DataFrame) -> DataFrame:
     """Pair term measures with header measures; a contract that lacks either drops out."""
-    return lookup_join(arrears, rollup, ["applyid"], "inner")
+    return lookup_join(arrears, rollup, ["applyid"], "inner", wide=True)
 
 
 def align_partner(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
