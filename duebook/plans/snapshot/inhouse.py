@@ -111,7 +111,8 @@ def with_ledger_figures(covered: DataFrame, figures: DataFrame, keys: Sequence[s
     A blanket default would be wrong here: a balance whose amounts are all unknown stays null.
     """
     no_charges = F.isnull("remaincount")
-    return lookup_join(covered, figures, keys, "left", spread_by=["applycd"]).withColumns(
+    joined = lookup_join(covered, figures, keys, "left", spread_by=["applycd"], wide=True)
+    return joined.withColumns(
         {
             name: F.when(no_charges, 0).otherwise(F.col(name))
             for name in (*measures.BALANCES, "remaincount")

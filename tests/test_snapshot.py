@@ -154,6 +154,14 @@ def test_a_larger_partner_book_meets_its_headers_in_more_tasks(spark, messy_book
         assert_matches_statement(conformed, "conform_output", messy_book)
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_a_larger_ledger_meets_the_register_in_more_tasks(spark, messy_book):
+    with filling_tasks(spark, messy_book, 16):
+        snapshot = queries.inhouse_snapshot(spark, messy_book)
+        assert snapshot.rdd.getNumPartitions() >= 16
+        assert_matches_statement(snapshot, "inhouse_snapshot", messy_book)
+
+
 def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
     plan = physical_plan(queries.delinquency_snapshot(spark, example))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
