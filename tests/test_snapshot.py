@@ -162,6 +162,14 @@ def test_a_larger_ledger_meets_the_register_in_more_tasks(spark, messy_book):
         assert_matches_statement(snapshot, "inhouse_snapshot", messy_book)
 
 
+@pytest.mark.usefixtures("large_scale_plans")
+def test_another_portfolio_is_joined_in_more_tasks_too(spark, messy_book):
+    with filling_tasks(spark, messy_book, 16):
+        snapshot = queries.snapshot_with_custom_rules(spark, messy_book)
+        assert snapshot.rdd.getNumPartitions() >= 16
+        assert_matches_statement(snapshot, "snapshot_with_custom_rules", messy_book)
+
+
 def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
     plan = physical_plan(queries.delinquency_snapshot(spark, example))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
