@@ -5,16 +5,25 @@ A hash table or sort over ledger rows takes ten times those bytes and more.
 """
 
 import re
+from collections.abc import Sequence
 from math import ceil
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The session setting for how many bytes of source files one task works on, and its default.
 BYTES_PER_TASK_SETTING = "spark.duebook.bytesPerTask"
 _BYTES_PER_TASK = 8 * 2**20
 
+# Spark's setting for how many partitions a task writes straight to disk, and its default.
+_UNBUFFERED_PARTITIONS_SETTING = "spark.shuffle.sort.bypassMergeThreshold"
+_UNBUFFERED_PARTITIONS = 200
+
+# A split of source files that is work for no more than so many tasks is small enough to buffer.
+_TASKS_PER_SMALL_SPLIT = 4
+
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
 
@@ -24,11 +33,30 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(n_tasks, *keys) if n_tasks > 1 else rows
 
 
+def deal_out(
+    rows: DataFrame, n_tasks: int, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Deal `rows` to `n_tasks` by `keys`, which may be hot, and by their partition of `_origin`.
+
+    A task that writes to many partitions holds all its rows in memory first, and a split of
+    compressed files has many millions. Such rows take one more shuffle, to few enough partitions
+    to be written straight to disk, which Spark then reads in pieces of its advisory size.
+
+    Args:
+        spread_by: Narrow columns that tell the rows of a hot key apart.
+    """
+    spark, marked = rows.sparkSession, rows.withColumn("_origin", F.spark_partition_id())
+    unbuffered = int(spark.conf.get(_UNBUFFERED_PARTITIONS_SETTING, str(_UNBUFFERED_PARTITIONS)))
+    small_split = _TASKS_PER_SMALL_SPLIT * _bytes_per_task(spark)
+    if n_tasks > unbuffered > 0 and spark._jconf.filesMaxPartitionBytes() > small_split:
+        marked = marked.hint("rebalance", unbuffered, *keys, *spread_by)
+    return marked.repartition(n_tasks, *keys, "_origin")
+
+
 def tasks_for(rows: DataFrame) -> int:
     """1 if the sources of `rows` fit one task; else as many as they need, one per core at least."""
     spark = rows.sparkSession
-    per_task = int(spark.conf.get(BYTES_PER_TASK_SETTING, str(_BYTES_PER_TASK)))
-    needed = ceil(source_bytes(rows) / per_task)
+    needed = ceil(source_bytes(rows) / _bytes_per_task(spark))
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else 1
 
 
@@ -45,6 +73,10 @@ def source_bytes(rows: DataFrame) -> int:
     return known if max(sizes) < unknown else max(known, _file_bytes(rows))
 
 
+def _bytes_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(BYTES_PER_TASK_SETTING, str(_BYTES_PER_TASK)))
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """The size of the files behind `rows`, from a listing; 0 if they cannot be listed."""
     paths = [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in rows.inputFiles()]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from duebook.functions.charges import is_matured, is_past_due, is_repaid_capital
 from duebook.functions.money import grand_totals, or_zero, split_cents, subtotals
 from duebook.operators.skew import lookup_join
-from duebook.operators.tasks import tasks_for
+from duebook.operators.tasks import deal_out, tasks_for
 from duebook.plans.snapshot import measures
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, covered_contracts
@@ -69,8 +69,7 @@ def sum_charges(
     its contracts are dealt out first, and a term gets a row for each partition that it occurs in.
     """
     if n_tasks > 1:
-        marked = charges.withColumn("_origin", F.spark_partition_id())
-        charges, by = marked.repartition(n_tasks, "applyid", "_origin"), [*by, "_origin"]
+        charges, by = deal_out(charges, n_tasks, ["applyid"], ["seqno"]), [*by, "_origin"]
     matured = is_matured(last_day)
     repays_term = is_repaid_capital(rules) & F.isnotnull("seqno")
     term_matters = measures.bears_on_arrears(last_day, rules) | repays_term

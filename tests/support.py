@@ -33,6 +33,12 @@ EAGER_SKEW_SPLITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
 
+# These make Spark read a shuffle of small tables in many pieces, as it does one of large tables.
+SMALL_SHUFFLE_READS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+}
+
 STOP = "stopped for the test"
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -128,6 +134,24 @@ def rows_shuffled(rows):
     return written(rows._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def rows_buffered_per_task(rows):
+    """Compute the rows, and return the most rows that a buffering shuffle wrote per task.
+
+    Spark buffers what a task writes to more than 200 partitions.
+    """
+
+    def buffered(node):
+        if node.nodeName().endswith("QueryStage"):
+            return buffered(node.plan())
+        own, inputs = 0, node.children()
+        if node.nodeName() == "Exchange" and node.numPartitions() > 200:
+            own = node.metrics().apply("shuffleRecordsWritten").value() / node.numMappers()
+        return max([own, *(buffered(inputs.apply(n)) for n in range(inputs.size()))])
+
+    rows.collect()
+    return buffered(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def most_tasks_in_a_stage(spark, action):
     """Run `action`, and return the number of tasks in its widest stage."""
     context, group = spark.sparkContext, uuid4().hex

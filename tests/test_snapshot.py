@@ -20,12 +20,14 @@ from tests import worked_example
 from tests.books import RUN_DAY, write_book
 from tests.support import (
     EAGER_SKEW_SPLITS,
+    SMALL_SHUFFLE_READS,
     assert_matches_statement,
     assert_same_rows,
     filling_tasks,
     largest_task_share,
     most_tasks_in_a_stage,
     physical_plan,
+    rows_buffered_per_task,
     scans_run,
     session_settings,
 )
@@ -170,6 +172,21 @@ def test_another_portfolio_is_joined_in_more_tasks_too(spark, messy_book):
         assert_matches_statement(snapshot, "snapshot_with_custom_rules", messy_book)
 
 
+def test_no_task_buffers_a_whole_split_of_a_very_large_ledger(spark, messy_book):
+    n_charges = Book(spark, messy_book, PINNED).ledger.count()
+    with filling_tasks(spark, messy_book, 201), session_settings(spark, SMALL_SHUFFLE_READS):
+        snapshot = queries.snapshot_with_custom_rules(spark, messy_book)
+        assert 0 < rows_buffered_per_task(snapshot) < n_charges / 10
+        assert_matches_statement(snapshot, "snapshot_with_custom_rules", messy_book)
+
+
+@pytest.mark.parametrize("n_tasks, split_size", [(100, "128m"), (201, "128b")])
+def test_few_tasks_or_small_splits_need_no_extra_shuffle(spark, messy_book, n_tasks, split_size):
+    splits = {"spark.sql.files.maxPartitionBytes": split_size}
+    with filling_tasks(spark, messy_book, n_tasks), session_settings(spark, splits):
+        assert "REBALANCE" not in physical_plan(queries.inhouse_snapshot(spark, messy_book))
+
+
 def test_plan_reads_each_source_once_and_only_what_it_needs(spark, example):
     plan = physical_plan(queries.delinquency_snapshot(spark, example))
     scans = [line for line in plan.splitlines() if "FileScan" in line]
