@@ -17,7 +17,7 @@ from duebook.functions.money import (
     zero,
 )
 from duebook.operators.skew import lookup_join, shuffle_partitions
-from duebook.operators.tasks import spread, tasks_for
+from duebook.operators.tasks import deal_out, spread, tasks_for
 from duebook.plans.snapshot.layout import SNAPSHOT
 from duebook.plans.snapshot.scope import ExcludedCodes, exclude_contracts
 from duebook.rules import DEFAULT_RULES, Rules
@@ -78,9 +78,8 @@ def partner_rollups(partner_terms: DataFrame, run_days: Sequence[date], rules: R
     """
     keys, n_tasks = ["applyid", "applycd"], tasks_for(partner_terms)
     if n_tasks > shuffle_partitions(partner_terms):
+        partner_terms = deal_out(partner_terms, n_tasks, keys, ["termno"])
         keys.append("_origin")
-        marked = partner_terms.withColumn("_origin", F.spark_partition_id())
-        partner_terms = marked.repartition(n_tasks, *keys)
     due_day, earliest, latest = F.col("termenddate"), min(run_days), max(run_days)
     alike = F.when(due_day < earliest, earliest - timedelta(days=1)).when(due_day > latest, latest)
     pooled = (

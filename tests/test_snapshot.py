@@ -180,6 +180,19 @@ def test_no_task_buffers_a_whole_split_of_a_very_large_ledger(spark, messy_book)
         assert_matches_statement(snapshot, "snapshot_with_custom_rules", messy_book)
 
 
+def test_no_task_buffers_a_whole_split_of_loosely_typed_partner_terms(spark, messy_book):
+    terms = Book(spark, messy_book, PINNED).partner_terms
+    loose = terms.withColumn("termenddate", F.col("termenddate").cast("string"))
+    settings = replace(PINNED, tables={"partner_terms": loose}, loose_types=True)
+    with (
+        filling_tasks(spark, messy_book, 201, "partner_terms"),
+        session_settings(spark, SMALL_SHUFFLE_READS),
+    ):
+        rollup = queries.partner_rollup(spark, messy_book, settings)
+        assert 0 < rows_buffered_per_task(rollup) < terms.count() / 3
+        assert_matches_statement(rollup, "partner_rollup", messy_book)
+
+
 @pytest.mark.parametrize("n_tasks, split_size", [(100, "128m"), (201, "128b")])
 def test_few_tasks_or_small_splits_need_no_extra_shuffle(spark, messy_book, n_tasks, split_size):
     splits = {"spark.sql.files.maxPartitionBytes": split_size}
